@@ -1,0 +1,58 @@
+"""Which fields producers send."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.functions import open_json
+from millrace.functions.times import utc_date
+from millrace.operators.json_fields import flattened_fields, json_objects, top_level_fields
+
+# Column types, narrowest first, with the kinds of JSON value that each can hold. Text holds any mix.
+KINDS_BY_TYPE = {
+    "bigint": ["integer"],
+    "double": ["integer", "number"],
+    "boolean": ["boolean"],
+    "struct": ["object"],
+    "array": ["array"],
+}
+
+
+def infer_json_schema(lines: DataFrame) -> DataFrame:
+    """The type and frequency of each top-level field and of each field directly inside one, from all lines."""
+    own = F.struct(F.lit(None).cast("string").alias("parent"), "name", open_json.kind_of(F.col("value")).alias("kind"))
+    inner = F.transform(
+        F.map_entries("children"),
+        lambda child: F.struct(
+            F.col("name").alias("parent"), child["key"].alias("name"), open_json.kind_of(child["value"]).alias("kind")
+        ),
+    )
+    fields = top_level_fields(json_objects(lines.select("line"))).select(
+        F.inline(F.array_append(F.coalesce(inner, F.array()), own))
+    )
+
+    kind, count = F.col("kind"), F.col("count")
+    summary = fields.groupBy("parent", "name", kind).count().groupBy("parent", "name").agg(
+        F.collect_set(F.nullif(kind, F.lit("null"))).alias("kinds"),
+        F.sum(count).alias("present"),
+        F.sum(F.when(kind == "null", count).otherwise(0)).alias("nulls"),
+    )
+    inferred = F.when(F.size("kinds") == 0, "string")
+    for name, kinds in KINDS_BY_TYPE.items():
+        inferred = inferred.when(F.size(F.array_except("kinds", F.lit(kinds))) == 0, name)
+    return summary.select("parent", "name", inferred.otherwise("string").alias("inferred_type"), "present", "nulls")
+
+
+def schema_drift(lines: DataFrame, target: StructType) -> DataFrame:
+    """Per landing date and flattened field: how common it is, whether the lake keeps it, and whether it is new."""
+    date, name = F.col("landed_date"), F.col("column_name")
+    objects = json_objects(lines.select(utc_date(F.col("landed_at")).alias("landed_date"), "line"))
+    seen = flattened_fields(objects).groupBy(date, name).agg(F.count("*").alias("lines"))
+    return seen.join(objects.groupBy(date).count(), "landed_date").select(
+        date,
+        name,
+        "lines",
+        (F.col("lines") / F.col("count")).alias("share"),
+        F.lower(name).isin([column.lower() for column in target.names]).alias("in_catalog"),
+        (date == F.min(date).over(Window.partitionBy(name))).alias("is_new"),
+    )

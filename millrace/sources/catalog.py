@@ -1,0 +1,50 @@
+"""The lake as a named table of the session's catalog."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.functions.columns import quoted
+from millrace.sources.zone import Zone
+
+
+def _identifier(table: str) -> str:
+    return ".".join(quoted(part) for part in table.split("."))
+
+
+def register_table(lake: Zone, table: str) -> None:
+    """Make the lake an external catalog table, unless it is one, and tell the catalog of new partitions."""
+    name, location = _identifier(table), lake.create().location.replace("\\", "\\\\").replace("'", "\\'")
+    lake.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({lake.schema.toDDL()}) USING {lake.format} "
+        f"PARTITIONED BY ({', '.join(map(quoted, lake.partition_by))}) LOCATION '{location}'"
+    )
+    lake.spark.catalog.recoverPartitions(name)
+
+
+def table_schema(spark: SparkSession, table: str) -> StructType:
+    """The columns of a catalog table or view; none of its rows is read."""
+    return spark.table(_identifier(table)).schema
+
+
+def add_columns(spark: SparkSession, table: str, columns: StructType) -> StructType:
+    """Add the columns that the table lacks and return its schema. Existing files read as null in them."""
+    known = {name.lower() for name in table_schema(spark, table).names}
+    new = StructType([column for column in columns if column.name.lower() not in known])
+    if new.names:
+        spark.sql(f"ALTER TABLE {_identifier(table)} ADD COLUMNS ({new.toDDL()})")
+    return table_schema(spark, table)
+
+
+def scan_table(spark: SparkSession, table: str, event_types: Sequence[str], first: date, last: date) -> DataFrame:
+    """The events of these types from the `first` day to the `last`. Only their partitions are opened."""
+    year, month, day = F.col("year"), F.col("month"), F.col("day")
+    # Plain comparisons, unlike a computed date, can be answered by the catalog itself.
+    from_first = (year > first.year) | (month > first.month) | ((month == first.month) & (day >= first.day))
+    up_to_last = (year < last.year) | (month < last.month) | ((month == last.month) & (day <= last.day))
+    is_dated = year.between(first.year, last.year) & month.isNotNull() & day.isNotNull()
+    is_wanted = F.col("event_type").isin(list(event_types)) & is_dated & from_first & up_to_last
+    return spark.table(_identifier(table)).where(is_wanted)
