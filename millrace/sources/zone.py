@@ -57,7 +57,11 @@ class Zone:
         """The stored rows. Naming partition `folders` spares listing the others."""
         reader = self.spark.read.format(self.format).schema(self.schema).options(**FORMAT_OPTIONS.get(self.format, {}))
         paths = [f"{self.location}/{name}" for name in folders] or [self.location]
-        return reader.option("basePath", self.location).load(paths).select(*map(named, self.schema.names))
+        rows = reader.option("basePath", self.location).load(paths)
+        if self.format == "text" and not rows.inputFiles():
+            # With no folders to learn from, the text reader would take the partition columns for content.
+            rows = reader.load(paths, format="parquet")
+        return rows.select(*map(named, self.schema.names))
 
     def read_partitions_of(self, token: str) -> DataFrame:
         """The rows of the partitions that a complete change added to."""
