@@ -7,6 +7,8 @@ bring their own header and their row order decides which put wins, so they are s
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import DECIMAL, parse_integer
+
 # Cell contents that stand for "no value", as spreadsheet and dataframe tools write them.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
@@ -40,6 +42,12 @@ def is_missing(cell: Column) -> Column:
     return F.coalesce(cell, F.lit("")).isin(*MISSING_MARKERS)
 
 
+def narrowest_type(cell: Column) -> Column:
+    """An aggregate: the first of `bigint`, `double` and `string` that holds all filled cells; `double` if none is."""
+    width = F.when(is_missing(cell), None).when(parse_integer(cell).isNotNull(), 0).when(cell.rlike(DECIMAL), 1)
+    return F.lit(["bigint", "double", "string"])[F.coalesce(F.max(width.otherwise(2)), F.lit(1))]
+
+
 def clean_name(header: Column) -> Column:
     """A header trimmed and lower-cased, with `_` for each remaining space."""
     return F.replace(F.lower(F.regexp_replace(header, r"(?U)\A\s+|\s+\z", "")), F.lit(" "), F.lit("_"))

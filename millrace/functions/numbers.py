@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
 INTEGER = r"\A[+-]?\d+\z"
 DECIMAL = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -19,6 +20,15 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL), finite(text.try_cast("double")))
 
 
+def parse_number(text: Column, kind: NumericType) -> Column:
+    """Text as a number of the given type; null if it spells none, or one that the type cannot hold."""
+    if isinstance(kind, IntegralType):
+        return parse_integer(text).try_cast(kind)
+    if isinstance(kind, DecimalType):
+        return F.when(text.rlike(DECIMAL), text.try_cast(kind))
+    return parse_decimal(text).cast(kind)
+
+
 def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite, so that one bad value cannot spoil a sum."""
     return F.when(F.abs(number) < math.inf, number)

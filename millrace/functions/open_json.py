@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, TimestampType
 
 from millrace.functions.columns import any_of
-from millrace.functions.numbers import DECIMAL, parse_decimal, parse_integer
+from millrace.functions.numbers import parse_decimal, parse_integer, parse_number
 from millrace.functions.times import parse_iso_time
 
 WHITE_SPACE = " \t\r\n"
@@ -92,7 +92,7 @@ def as_type(value: Column, target: DataType) -> Column:
     if isinstance(target, IntegralType):
         return as_integer(value, quoted=True).try_cast(target)
     if isinstance(target, DecimalType):
-        return F.when(as_text(value).rlike(DECIMAL), as_text(value).try_cast(target))
+        return parse_number(as_text(value), target)
     if isinstance(target, FractionalType):
         return as_number(value, quoted=True).cast(target)
     if isinstance(target, TimestampType):

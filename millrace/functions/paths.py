@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import date_parts
 
-# Escaping can triple a name, and most file systems stop at 255 bytes.
-LONGEST_FOLDER_VALUE = 80
+# Most file systems stop at 255 bytes per name, and the column's name takes some of them.
+LONGEST_FOLDER_VALUE = 240
+# The characters that Spark writes as three bytes in the name of a partition folder.
+ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]"""
 
 
 def parquet_sibling(object_key: Column) -> Column:
@@ -22,7 +24,14 @@ def date_folders(instant: Column) -> dict[str, Column]:
     }
 
 
+def fits_folder_name(text: Column) -> Column:
+    """Whether a partition folder can be named after the text."""
+    size = F.octet_length(text)
+    is_short = 3 * size <= LONGEST_FOLDER_VALUE
+    fits_escaped = size + 2 * F.regexp_count(text, F.lit(ESCAPED_IN_FOLDERS)) <= LONGEST_FOLDER_VALUE
+    return (is_short | fits_escaped) & ~text.contains("\0")
+
+
 def folder_value(text: Column) -> Column:
-    """Text that is safe to name a folder after: itself, or its digest if a file system could refuse it."""
-    is_safe = (F.octet_length(text) <= LONGEST_FOLDER_VALUE) & ~text.contains("\0")
-    return F.when(is_safe, text).otherwise(F.sha2(text, 256))
+    """The text itself if a folder can be named after it, or else its digest."""
+    return F.when(fits_folder_name(text), text).otherwise(F.sha2(text, 256))

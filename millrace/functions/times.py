@@ -1,10 +1,11 @@
 """Instants and UTC calendar values. No result here depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -42,15 +43,25 @@ def micros_between(earlier: Column, later: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def periods_since(start: datetime, instant: Column, length: timedelta) -> Column:
+    """How many whole periods lie between `start` and the instant; -1 for the period just before `start`."""
+    elapsed = micros_between(F.lit(start), instant)
+    return F.call_function("div", elapsed - F.pmod(elapsed, micros(length)), F.lit(micros(length)))
+
+
 def slot_number(instant: Column, width: timedelta) -> Column:
-    """Which of the equally long slots since 1970 holds the instant; negative before 1970."""
-    since_epoch = F.unix_micros(instant)
-    return F.call_function("div", since_epoch - F.pmod(since_epoch, micros(width)), F.lit(micros(width)))
+    """Which of the equally long slots since 1970 holds the instant."""
+    return periods_since(EPOCH, instant, width)
+
+
+def hours_after(start: datetime, hours: Column) -> Column:
+    """The instant that many whole hours after `start`."""
+    return F.timestamp_micros(F.unix_micros(F.lit(start)) + hours * micros(HOUR))
 
 
 def utc_hour(instant: Column) -> Column:
     """The start of the instant's UTC hour."""
-    return F.timestamp_micros(slot_number(instant, HOUR) * micros(HOUR))
+    return hours_after(EPOCH, slot_number(instant, HOUR))
 
 
 def utc_date(instant: Column) -> Column:

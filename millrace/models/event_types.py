@@ -1,5 +1,6 @@
 """Proposing a type for events that lack one, by naive Bayes over their other fields."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import open_json
 from millrace.operators.json_fields import flattened_fields, json_objects
+from millrace.operators.reuse import with_column_once
 
 TYPE_FIELDS = ("event_type", "type")
 
@@ -19,54 +21,63 @@ MIN_OCCURRENCES = 5
 WEIGHT_UNIT = 1e-6
 
 
+def _typed_objects(lines: DataFrame) -> DataFrame:
+    objects = json_objects(lines.select("line_id", "line"))
+    return objects.withColumn("event_type", open_json.as_text(F.col("record"), "event_type"))
+
+
 def _features(objects: DataFrame) -> DataFrame:
     """One hashed `feature` per field: its name with its text, its kind, or its number's size in half octaves."""
-    name, value, kind = F.col("column_name"), F.col("value"), F.col("kind")
+    value, kind, number = F.col("value"), F.col("kind"), F.col("number")
     fields = flattened_fields(objects, skip=TYPE_FIELDS).withColumn("kind", open_json.kind_of(value))
-    number = value.try_cast("double")
-    magnitude = F.concat_ws(" ", F.signum(number), F.rint(2 * F.log2(F.abs(number))))
-    gist = F.when(kind.isin("integer", "number"), magnitude).when(kind.isin("object", "array"), kind)
-    return fields.withColumn("feature", F.xxhash64(name, gist.otherwise(open_json.as_text(value))))
+    measured = fields.withColumn("number", F.when(kind.isin("integer", "number"), value.cast("double")))
+    magnitude = F.struct(F.signum(number), F.rint(2 * F.log2(F.abs(number))))
+    text = F.when(kind.isin("string", "boolean"), open_json.as_text(value)).when(number.isNull(), kind)
+    return with_column_once(measured, "feature", F.xxhash64("column_name", text, magnitude))
+
+
+def _priors(examples: DataFrame) -> dict[str, float]:
+    """The most frequent types with their shares."""
+    sizes = dict(examples.groupBy("event_type").count().orderBy(F.desc("count"), "event_type").take(MAX_TYPES))
+    return {name: size / sum(sizes.values()) for name, size in sizes.items()}
 
 
 def _weights(examples: DataFrame, priors: dict[str, float]) -> DataFrame:
     """Per feature, the log of how much more likely it makes each type."""
-    by_type = _features(examples).groupBy("feature", "event_type").count()
-    counts = by_type.where(F.col("event_type").isin(*priors)).groupBy("feature").agg(
-        F.sum("count").alias("seen"), F.map_from_entries(F.collect_list(F.struct("event_type", "count"))).alias("counts")
+    event_type, seen = F.col("event_type"), F.col("seen")
+    by_type = _features(examples.where(event_type.isin(*priors))).groupBy("feature", event_type).count()
+    counts = by_type.groupBy("feature").agg(
+        F.sum("count").alias("seen"),
+        F.array(*[F.sum(F.when(event_type == name, F.col("count")).otherwise(0)) for name in priors]).alias("counts"),
     )
-    common = counts.where(F.col("seen") >= MIN_OCCURRENCES).orderBy(F.desc("seen"), "feature").limit(MAX_FEATURES)
+    common = counts.where(seen >= MIN_OCCURRENCES).orderBy(seen.desc(), "feature").limit(MAX_FEATURES)
     lifts = [
-        (F.zeroifnull(F.col("counts")[name]) / prior + PRIOR_WEIGHT) / (F.col("seen") + PRIOR_WEIGHT)
-        for name, prior in priors.items()
+        (F.col("counts")[index] / prior + PRIOR_WEIGHT) / (seen + PRIOR_WEIGHT)
+        for index, prior in enumerate(priors.values())
     ]
     return common.select("feature", F.array(*[F.floor(F.log(lift) / WEIGHT_UNIT) for lift in lifts]).alias("weights"))
 
 
 def predict_types(lines: DataFrame, split: datetime) -> DataFrame:
     """Learn from the typed lines that landed before `split`, and give each later one a type and a confidence."""
+    examples = _typed_objects(lines.where(F.col("landed_at") < split)).where(F.col("event_type").isNotNull())
+    targets = _typed_objects(lines.where(F.col("landed_at") >= split))
+    priors = _priors(examples)
+    if not priors:
+        nothing_learnt = {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
+        return targets.drop("record").withColumns(nothing_learnt)
 
-    def typed(rows: DataFrame) -> DataFrame:
-        return json_objects(rows.select("line_id", "line")).withColumn("event_type", open_json.as_text(F.col("record"), "event_type"))
-
-    examples = typed(lines.where(F.col("landed_at") < split)).where(F.col("event_type").isNotNull())
-    targets = typed(lines.where(F.col("landed_at") >= split))
-    sizes = dict(examples.groupBy("event_type").count().orderBy(F.desc("count"), "event_type").take(MAX_TYPES))
-    if not sizes:
-        return targets.drop("record").withColumns({"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
-
-    priors = {name: size / sum(sizes.values()) for name, size in sizes.items()}
-    evidence = _features(targets).join(F.broadcast(_weights(examples, priors)), "feature").select("line_id", "event_type", "weights")
+    evidence = _features(targets).join(F.broadcast(_weights(examples, priors)), "feature")
+    every_line = targets.drop("record").unionByName(evidence, allowMissingColumns=True)
     log_odds = [
-        F.log(F.lit(prior)) + F.zeroifnull(F.sum(F.col("weights")[index])) * WEIGHT_UNIT
+        math.log(prior) + F.zeroifnull(F.sum(F.col("weights")[index])) * WEIGHT_UNIT
         for index, prior in enumerate(priors.values())
     ]
-    every_line = evidence.unionByName(targets.drop("record"), allowMissingColumns=True)
     scored = every_line.groupBy("line_id", "event_type").agg(F.array(*log_odds).alias("scores"))
-    best = F.array_max("scores")
-    return scored.select(
+    best = F.col("best")
+    return scored.withColumn("best", F.array_max("scores")).select(
         "line_id",
         "event_type",
         F.lit(list(priors))[F.array_position("scores", best) - 1].alias("predicted_type"),
-        (1 / F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))).alias("confidence"),
+        (1 / sum(F.exp(F.col("scores")[index] - best) for index in range(len(priors)))).alias("confidence"),
     )

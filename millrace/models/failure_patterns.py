@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import open_json
+from millrace.functions.columns import first_true
 from millrace.functions.payloads import base64_bytes
+from millrace.operators.lookup import frequent_keys, join_lookup
 from millrace.operators.routing import FORMER_NAMES
 from millrace.schemas import REQUIRED_NAMES
 from millrace.session import checkpointed
@@ -12,58 +14,63 @@ from millrace.session import checkpointed
 WILDCARD = "<*>"
 
 
-def _missing_names(record: Column) -> Column:
+def _unreadable_because(reason: Column, payload: Column) -> Column:
+    """What keeps a payload from being JSON; null for free text, whose pattern has to be learnt."""
+    starts_like_json = open_json.opener(payload).isin("{", "[")
+    opened, closed = (F.regexp_count(payload, F.lit(brackets)) for brackets in (r"[{\[]", r"[}\]]"))
+    causes = {
+        "no data": payload.isNull(),
+        "characters outside the base64 alphabet": (reason == "base64") & payload.rlike(r"[^A-Za-z0-9+/=\s]"),
+        "base64 of the wrong length": reason == "base64",
+        "JSON that is not in UTF-8": (reason == "utf8") & F.startswith(base64_bytes(payload), F.lit(b"{")),
+        "binary data": reason == "utf8",
+        "blank message": ~payload.rlike(r"\S"),
+        "JSON with single quotes": payload.rlike(r"\A\s*[{\[]\s*'"),
+        "JSON cut short": starts_like_json & (opened > closed),
+        "malformed JSON": starts_like_json,
+    }
+    return first_true(**causes)
+
+
+def _no_event_because(payload: Column, record: Column) -> Column:
+    """What keeps valid JSON from being an event."""
+
     def has(name: str) -> Column:
         return open_json.field(record, name).isNotNull()
 
     lacking = F.concat_ws(" and ", *[F.when(~has(name), name) for name in REQUIRED_NAMES])
     hints = [F.when(has(old) & ~has(new), f"has {old} instead") for old, new in FORMER_NAMES]
-    return F.concat_ws(", ", F.concat(F.lit("object without "), lacking), *hints)
-
-
-def _diagnosis(reason: Column, payload: Column, record: Column) -> Column:
-    """The cause in words, or null for free text, whose pattern has to be learnt."""
-    starts_like_json = open_json.opener(payload).isin("{", "[")
-    by_reason = {
-        "base64": F.when(payload.isNull(), "no data")
-        .when(payload.rlike(r"[^A-Za-z0-9+/=\s]"), "characters outside the base64 alphabet")
-        .otherwise("base64 of the wrong length"),
-        "utf8": F.when(F.startswith(base64_bytes(payload), F.lit(b"{")), "JSON that is not in UTF-8").otherwise("binary data"),
-        "json": F.when(~payload.rlike(r"\S"), "blank message")
-        .when(payload.rlike(r"\A\s*[{\[]\s*'"), "JSON with single quotes")
-        .when(starts_like_json & (F.regexp_count(payload, F.lit(r"[{\[]")) > F.regexp_count(payload, F.lit(r"[}\]]"))), "JSON cut short")
-        .when(starts_like_json, "malformed JSON"),
-    }
-    valid_json = (
-        F.when(open_json.opener(payload) != "{", F.concat(F.lit("JSON "), open_json.kind_of(record), F.lit(" instead of an object")))
+    other_kind = F.format_string("JSON %s instead of an object", open_json.kind_of(record))
+    return (
+        F.when(open_json.opener(payload) != "{", other_kind)
         .when(payload.rlike(r"\A\s*\{\s*\}"), "empty object")
-        .otherwise(_missing_names(record))
+        .otherwise(F.concat_ws(", ", F.format_string("object without %s", lacking), *hints))
     )
-    diagnosis = F.when(~reason.isin(*by_reason), valid_json)
-    for name, cause in by_reason.items():
-        diagnosis = diagnosis.when(reason == name, cause)
-    return diagnosis
 
 
 def text_templates(texts: DataFrame, min_share: float = 0.3) -> DataFrame:
-    """A `template` for each distinct `text`, weighted by its `messages`, with a wildcard for each varying word.
+    """Per `text_id` a `template` of its `text` with a wildcard for each varying word. Texts weigh their `messages`.
 
     Texts are compared with those of the same first word and length. A word is fixed if at least
     `min_share` of them have it in the same place (after Vaarandi's log clustering, 2003).
     """
     words = F.split("text", " ")
-    numbered = texts.select(F.sha2("text", 256).alias("text_id"), "messages", F.xxhash64(words[0], F.size(words)).alias("family"), words.alias("words"))
-    placed = numbered.select("text_id", "messages", "family", F.posexplode("words").alias("place", "word"))
-    families = numbered.groupBy("family").agg(F.sum("messages").alias("family_messages"))
-    uses = placed.groupBy("family", "place", "word").agg(F.sum("messages").alias("uses")).join(families, "family")
-    fixed = uses.where(F.col("uses") >= min_share * F.col("family_messages"))
+    members = texts.withColumn("family", F.xxhash64(words[0], F.size(words)))
+    placed = members.select("text_id", "messages", "family", F.posexplode(words).alias("place", "word"))
+    placed = placed.withColumn("use", F.xxhash64("family", "place", "word"))
 
-    shown = F.when(F.col("uses").isNull(), WILDCARD).otherwise(F.col("word")).alias("word")
+    families = members.groupBy("family").agg(F.sum("messages").alias("family_messages"))
+    uses = placed.groupBy("family", "use").agg(F.sum("messages").alias("messages"))
+    compared = join_lookup(uses, families, "family", "inner", frequent_keys(members, "family"))
+    fixed = compared.where(F.col("messages") >= min_share * F.col("family_messages"))
+    marked = join_lookup(placed, checkpointed(fixed.select("use", F.lit(True).alias("is_fixed"))), "use", "left")
+
+    shown = F.when(F.col("is_fixed"), F.col("word")).otherwise(WILDCARD).alias("word")
     in_order = F.sort_array(F.collect_list(F.struct("place", shown)))["word"]
-    return placed.join(fixed, ["family", "place", "word"], "left").groupBy("text_id").agg(F.array_join(in_order, " ").alias("template"))
+    return marked.groupBy("text_id").agg(F.array_join(in_order, " ").alias("template"))
 
 
-def _merged(groups: DataFrame, *keys: str | Column) -> DataFrame:
+def _merged(groups: DataFrame, *keys: Column) -> DataFrame:
     return groups.groupBy("route", "reason", *keys).agg(
         F.sum("messages").alias("messages"), F.min("first").alias("first"), F.max("last_seen").alias("last_seen")
     )
@@ -71,10 +78,12 @@ def _merged(groups: DataFrame, *keys: str | Column) -> DataFrame:
 
 def failure_patterns(letters: DataFrame) -> DataFrame:
     """One row per route, reason and `pattern`, with its messages, when it was seen, and the first one as `example`."""
-    payload, pattern = F.col("payload"), F.col("pattern")
+    payload, record, pattern, first = F.col("payload"), F.col("record"), F.col("pattern"), F.col("first")
+    is_json = F.col("reason").isin("schema", "not_object")
+    cause = F.when(is_json, _no_event_because(payload, record)).otherwise(_unreadable_because(F.col("reason"), payload))
     diagnosed = letters.withColumn("record", F.try_parse_json(payload)).withColumns(
         {
-            "pattern": _diagnosis(F.col("reason"), payload, F.col("record")),
+            "pattern": cause,
             "messages": F.lit(1),
             "first": F.struct("received_at", "batch_id", "position", payload),
             "last_seen": F.col("received_at"),
@@ -83,12 +92,10 @@ def failure_patterns(letters: DataFrame) -> DataFrame:
     without_numbers = F.trim(F.regexp_replace(F.regexp_replace(payload, r"\d+", WILDCARD), r"\s+", " "))
     groups = checkpointed(_merged(diagnosed, pattern, F.when(pattern.isNull(), without_numbers).alias("text")))
 
-    free_text = groups.where(pattern.isNull())
-    learnt = free_text.join(text_templates(free_text), F.sha2("text", 256) == F.col("text_id"))
-    patterns = groups.where(pattern.isNotNull()).drop("text").unionByName(
-        _merged(learnt, F.concat(F.lit("text: "), "template").alias("pattern"))
-    )
-    first = F.col("first")
+    free_text = groups.where(pattern.isNull()).withColumn("text_id", F.sha2("text", 256))
+    with_template = free_text.join(text_templates(free_text), "text_id")
+    learnt = _merged(with_template, F.format_string("text: %s", "template").alias("pattern"))
+    patterns = groups.where(pattern.isNotNull()).drop("text").unionByName(learnt)
     return patterns.select(
         "route",
         "reason",

@@ -2,33 +2,58 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, TimestampType
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType, TimestampType
 
 from millrace.functions import open_json
+from millrace.functions.columns import named
 from millrace.functions.times import utc_date
 from millrace.operators.json_fields import flattened_fields, json_objects
 from millrace.operators.keyed import last_per_key
 from millrace.operators.screening import flattened_field, producer_columns
 
-
-def _neighbourhood(value: Column, kind: DataType) -> Column:
-    """What alike values share: a block of ids, an order of magnitude, a year, or the very text."""
-    if isinstance(kind, IntegralType):
-        value = F.shiftright(value, 10)
-    elif isinstance(kind, FractionalType):
-        value = F.signum(value) * F.rint(F.log1p(F.abs(value)))
-    elif isinstance(kind, TimestampType):
-        value = F.year(utc_date(value))
-    return F.when(value.isNotNull(), F.xxhash64(value))
+ABBREVIATION_SIMILARITY = 0.7
 
 
 def name_similarity(field: Column, column: Column) -> Column:
-    """From 0 to 1: by edit distance ignoring case and punctuation, and at least 0.7 for an abbreviation."""
+    """From 0 to 1, by edit distance ignoring case and punctuation. Abbreviations such as `ts` also score well."""
     short, full = (F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "") for name in (field, column))
     alike = 1 - F.levenshtein(short, full) / F.greatest(F.length(short), F.length(full), F.lit(1))
     letters_in_order = F.concat(F.lit("(?:^|_)"), F.regexp_replace(short, "(?<=.)(.)", "[^$1]*+$1"))
     abbreviates = F.when(F.length(short).between(2, F.length(full)), F.regexp_like(F.lower(column), letters_in_order))
-    return F.greatest(alike, F.when(abbreviates, 0.7))
+    return F.greatest(alike, F.when(abbreviates, ABBREVIATION_SIMILARITY))
+
+
+def _placed(column: StructField, value: Column, *others: Column) -> Column:
+    """A value by what alike values of its column share: a block of ids, a magnitude, a year, or the very text."""
+    if isinstance(column.dataType, IntegralType):
+        value = F.shiftright(value, 10)
+    elif isinstance(column.dataType, FractionalType):
+        value = F.signum(value) * F.rint(F.log1p(F.abs(value)))
+    elif isinstance(column.dataType, TimestampType):
+        value = F.year(utc_date(value))
+    return F.struct(F.lit(column.name).alias("catalog_column"), value.cast("string").alias("vicinity"), *others)
+
+
+def _readings(lines: DataFrame, target: StructType) -> DataFrame:
+    """Each dropped field read as each column: the `lines` per vicinity, and the `gaps` that they would fill."""
+    columns, count = producer_columns(target), F.col("count")
+    given = {name: open_json.is_given(flattened_field(F.col("record"), name)) for name in columns.names}
+    lacks = F.struct(*[(~is_given).alias(name) for name, is_given in given.items()])
+    fields = flattened_fields(json_objects(lines.select("line")).withColumn("lacks", lacks))
+    # Values repeat a lot, so each distinct one is converted only once.
+    distinct = fields.where(~F.col("column_name").isin(target.names)).groupBy(
+        F.col("column_name").alias("raw_field"), "lacks", F.to_json("value").alias("json")
+    )
+    values = distinct.count().withColumn("value", F.parse_json("json"))
+
+    def reading(column: StructField) -> Column:
+        is_gap = F.col("lacks")[column.name].alias("is_gap")
+        return _placed(column, open_json.as_type(F.col("value"), column.dataType), is_gap)
+
+    read = values.select("raw_field", count, F.inline(F.array(*map(reading, columns))))
+    return read.groupBy("raw_field", "catalog_column", "vicinity").agg(
+        F.sum(count).alias("lines"), F.sum(F.when(F.col("is_gap"), count).otherwise(0)).alias("gaps")
+    )
 
 
 def suggest_mappings(lines: DataFrame, lake: DataFrame, min_score: float = 0.6) -> DataFrame:
@@ -38,29 +63,20 @@ def suggest_mappings(lines: DataFrame, lake: DataFrame, min_score: float = 0.6)
     type (`type_fit`), lies near values stored there (`value_overlap`), and comes in place of the column
     instead of beside it (`fills_gap`).
     """
-    columns, name = producer_columns(lake.schema), F.col("column_name")
-    gaps = F.array(*[~open_json.is_given(flattened_field(F.col("record"), column)) for column in columns.names])
-    fields = flattened_fields(json_objects(lines.select("line")).withColumn("gaps", gaps))
-
-    def as_column(column: StructField, value: Column, *others: Column) -> Column:
-        return F.struct(F.lit(column.name).alias("column"), _neighbourhood(value, column.dataType).alias("near"), *others)
-
-    readings = [
-        as_column(column, open_json.as_type(F.col("value"), column.dataType), F.col("gaps")[index].alias("is_gap"))
-        for index, column in enumerate(columns)
-    ]
-    unknown = fields.where(~name.isin(lake.columns)).select(name.alias("field"), F.inline(F.array(*readings)))
-    stored = lake.select(F.inline(F.array(*[as_column(column, F.col(column.name)) for column in columns]))).distinct()
-
-    count = F.col("count")
-    counted = unknown.groupBy("field", "column", "near").agg(F.count("*").alias("count"), F.count_if("is_gap").alias("gaps"))
-    compared = counted.join(stored.withColumn("is_stored", F.lit(True)), ["column", "near"], "left").groupBy("field", "column").agg(
-        F.sum(count).alias("lines"),
-        name_similarity(F.col("field"), F.col("column")).alias("name_similarity"),
-        (F.sum(F.when(F.col("near").isNotNull(), count).otherwise(0)) / F.sum(count)).alias("type_fit"),
-        (F.sum(F.when(F.col("is_stored"), count).otherwise(0)) / F.sum(count)).alias("value_overlap"),
-        (F.sum("gaps") / F.sum(count)).alias("fills_gap"),
+    cells = F.array(*[_placed(column, named(column.name)) for column in producer_columns(lake.schema)])
+    stored = lake.select(F.inline(cells)).distinct().withColumn("is_stored", F.lit(True))
+    compared = _readings(lines, lake.schema).join(stored, ["catalog_column", "vicinity"], "left")
+
+    def share(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0)) / F.sum("lines")
+
+    pairs = compared.groupBy("raw_field", "catalog_column").agg(
+        F.sum("lines").alias("lines"),
+        name_similarity(F.col("raw_field"), F.col("catalog_column")).alias("name_similarity"),
+        share(F.col("vicinity").isNotNull()).alias("type_fit"),
+        share(F.col("is_stored")).alias("value_overlap"),
+        (F.sum("gaps") / F.sum("lines")).alias("fills_gap"),
     )
     score = F.col("type_fit") * (F.col("name_similarity") + F.col("value_overlap") + F.col("fills_gap")) / 3
-    best = last_per_key(compared.withColumn("score", score), ["field"], ["score", "column"])
-    return best.where(F.col("score") >= min_score).withColumnsRenamed({"field": "raw_field", "column": "catalog_column"})
+    best = last_per_key(pairs.withColumn("score", score), ["raw_field"], ["score", "catalog_column"])
+    return best.where(F.col("score") >= min_score)

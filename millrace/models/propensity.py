@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import DAY, micros, micros_between
+from millrace.functions.times import DAY, periods_since
 from millrace.reports.audience import user_events
 from millrace.session import checkpointed
 
@@ -15,7 +15,7 @@ from millrace.session import checkpointed
 def _snapshots(lake: DataFrame, cut_off: datetime, earlier_weeks: int) -> DataFrame:
     """Each user as known at the cut-off and at each of the weeks before, and whether a purchase followed."""
     event_type = F.col("event_type")
-    day = F.floor(micros_between(F.lit(cut_off), F.col("timestamp")) / micros(DAY)).alias("day")
+    day = periods_since(cut_off, F.col("timestamp"), DAY).alias("day")
     days = user_events(lake).where(F.col("timestamp") < cut_off + 7 * DAY).groupBy("user_id", day).agg(
         F.count("*").alias("events"),
         F.count_if(event_type == "cart").alias("carts"),
@@ -30,10 +30,12 @@ def _snapshots(lake: DataFrame, cut_off: datetime, earlier_weeks: int) -> DataFr
         return F.log1p(F.sum(weighted) / 1e6)
 
     days_away = F.log(F.least(F.min(F.when(is_past, age)), F.lit(90)))
-    snapshots = days.withColumn("weeks_back", F.explode(F.lit(list(range(earlier_weeks + 1))))).groupBy("user_id", "weeks_back").agg(
+    features = [faded("events", 3), faded("events", 28), faded("carts", 28), faded("purchases", 28), days_away]
+    per_snapshot = days.withColumn("weeks_back", F.explode(F.lit(list(range(earlier_weeks + 1)))))
+    snapshots = per_snapshot.groupBy("user_id", "weeks_back").agg(
         F.sum(F.when(is_past, F.col("events"))).alias("past_events"),
         F.bool_or(age.between(-6, 0) & (F.col("purchases") > 0)).alias("purchased"),
-        F.array(faded("events", 3), faded("events", 28), faded("carts", 28), faded("purchases", 28), days_away).alias("features"),
+        F.array(*features).alias("features"),
     )
     return snapshots.where(F.col("past_events").isNotNull())
 
@@ -42,7 +44,8 @@ def _fitted_score(examples: DataFrame) -> Column:
     total, purchasers = examples.agg(F.count("*"), F.count_if("purchased")).first()
     if purchasers in (0, total):
         return F.lit((purchasers + 1) / (total + 2))
-    training = examples.select(array_to_vector(F.col("features")).alias("features"), F.col("purchased").cast("double").alias("label"))
+    label = F.col("purchased").cast("double").alias("label")
+    training = examples.select(array_to_vector(F.col("features")).alias("features"), label)
     model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
     # The last digits of a distributed fit vary with the order in which tasks finish.
     terms = [F.col("features")[index] * round(float(weight), 5) for index, weight in enumerate(model.coefficients)]

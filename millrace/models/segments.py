@@ -36,4 +36,5 @@ def segment_users(lake: DataFrame, segments: int = 4, event_types: Sequence[str]
     centres = assigned.groupBy("segment").agg(F.array(*[F.avg(shares[index]) for index in indexes]).alias("centre"))
     distance = F.sqrt(sum((shares[index] - F.col("centre")[index]) ** 2 for index in indexes))
     # There is one centre per segment.
-    return assigned.join(F.broadcast(centres), "segment").select("user_id", "events", "segment", distance.alias("distance"))
+    centred = assigned.join(F.broadcast(centres), "segment")
+    return centred.select("user_id", "events", "segment", distance.alias("distance"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import HOUR, micros, micros_between
+from millrace.functions.times import HOUR, hours_after, periods_since
 
 WEEK = 168
 
@@ -20,7 +20,7 @@ def forecast_week(lake: DataFrame, start: datetime, history_weeks: int = 5) -> D
     first_hour, hour, events, total = -history_weeks * WEEK, F.col("hour"), F.col("events"), F.col("total")
     timestamp = F.col("timestamp")
     period = lake.where((timestamp >= start + first_hour * HOUR) & (timestamp < start + WEEK * HOUR))
-    counted = period.select(F.floor(micros_between(F.lit(start), timestamp) / micros(HOUR)).alias("hour"), F.lit(1).alias("events"))
+    counted = period.select(periods_since(start, timestamp, HOUR).alias("hour"), F.lit(1).alias("events"))
     calendar = lake.sparkSession.range(first_hour, WEEK, numPartitions=1).withColumn("events", F.lit(0))
     hours = counted.union(calendar).groupBy(hour).agg(F.sum(events).alias("events"))
 
@@ -35,5 +35,4 @@ def forecast_week(lake: DataFrame, start: datetime, history_weeks: int = 5) -> D
     level = F.coalesce(*[F.median(past_total).over(Window.partitionBy(group)) for group in (F.pmod(day, 7), F.lit(0))])
     share = F.avg(F.try_divide(events, past_total).cast("decimal(13, 12)")).over(Window.partitionBy(F.pmod(hour, 24)))
     forecasts = days.withColumn("forecast", F.zeroifnull(level * share)).where(hour >= 0)
-    hour_start = F.timestamp_micros(F.unix_micros(F.lit(start)) + hour * micros(HOUR))
-    return forecasts.select(hour_start.alias("hour_start"), events.alias("actual"), "forecast")
+    return forecasts.select(hours_after(start, hour).alias("hour_start"), events.alias("actual"), "forecast")

@@ -5,31 +5,31 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StructType, TimestampType
 
 from millrace.functions.columns import named
 from millrace.functions.csv_text import clean_name, is_missing, split_cells, split_records
-from millrace.functions.numbers import DECIMAL, parse_decimal, parse_integer
+from millrace.functions.numbers import parse_number
 from millrace.functions.paths import parquet_sibling
 from millrace.functions.times import date_parts, parse_iso_time
 from millrace.operators.reuse import with_column_once
+from millrace.operators.shape import conform, normalize_names
+from millrace.schemas import INSTANT, struct
 
 FILE_COLUMNS = ("file_id", "object_key", "uploaded_at")
-
-# The types that a CSV column can be inferred to have; each holds all values of those before it.
-WIDENING_TYPES = ("bigint", "double", "string")
+ROW = "row_in_file"
 
 
 def csv_rows(files: DataFrame, **per_header: Column) -> DataFrame:
-    """One row per CSV row, with its file's columns, its `position` from 0 and the arrays `header` and `cells`.
+    """One row per CSV row, with its file's columns, its `row_in_file` from 0 and the arrays `header` and `cells`.
 
-    A file without rows gives one row whose `position` is null. `per_header` are further columns
+    A file without rows gives one row whose `row_in_file` is null. `per_header` are further columns
     that depend on `header` alone and are computed once per file.
     """
     records = F.col("records")
     split = with_column_once(files, "records", split_records(F.col("body"))).drop("body")
     headed = split.withColumn("header", split_cells(F.get(records, 0))).withColumns(per_header)
-    rows = headed.select("*", F.posexplode_outer(F.slice(records, 2, F.size(records))).alias("position", "record"))
+    rows = headed.select("*", F.posexplode_outer(F.slice(records, 2, F.size(records))).alias(ROW, "record"))
     return with_column_once(rows.drop("records"), "cells", split_cells(F.col("record"))).drop("record")
 
 
@@ -43,31 +43,27 @@ def cells_by_name(files: DataFrame, names: Sequence[str]) -> DataFrame:
         return F.when(place > 0, F.when(is_missing(cell), "").otherwise(cell))
 
     cells = [text_at(F.col("places")[index]).alias(name) for index, name in enumerate(names)]
-    return rows.select(*FILE_COLUMNS, "position", *cells)
+    return rows.select(*FILE_COLUMNS, ROW, *cells)
 
 
 def clean_cell(text: Column, kind: DataType) -> Column:
     """A cell as its column's type. Missing numbers become 0 and missing text stays empty; junk becomes null."""
-    if isinstance(kind, StringType):
-        return text
     if isinstance(kind, TimestampType):
         return parse_iso_time(text)
     if isinstance(kind, NumericType):
-        parse = parse_integer if isinstance(kind, IntegralType) else parse_decimal
-        return F.when(text == "", 0).otherwise(parse(text)).try_cast(kind)
+        return F.when(text == "", F.lit(0).cast(kind)).otherwise(parse_number(text, kind))
     return text.try_cast(kind)
 
 
 def clean_rows(files: DataFrame, schema: StructType) -> DataFrame:
     """Every row of every file in the schema's columns, each file read by its own header."""
-    rows = cells_by_name(files, schema.names).where(F.col("position").isNotNull())
+    rows = cells_by_name(files, schema.names).where(F.col(ROW).isNotNull())
     return rows.withColumns({column.name: clean_cell(named(column.name), column.dataType) for column in schema})
 
 
 def distinct_clean_rows(files: DataFrame, schema: StructType) -> DataFrame:
     """`clean_rows` without those that equal an earlier row of their file after cleaning."""
-    by_content = clean_rows(files, schema).groupBy(*FILE_COLUMNS, *map(named, schema.names))
-    return by_content.agg(F.min("position").alias("position"))
+    return clean_rows(files, schema).groupBy(*FILE_COLUMNS, *map(named, schema.names)).agg(F.min(ROW).alias(ROW))
 
 
 def with_derived_columns(rows: DataFrame, clock: datetime | Column) -> DataFrame:
@@ -78,10 +74,12 @@ def with_derived_columns(rows: DataFrame, clock: datetime | Column) -> DataFrame
     return rows.withColumns({**derived, "processed_at": F.lit(clock)})
 
 
-def narrowest_type(cell: Column) -> Column:
-    """An aggregate: the narrowest type that holds all filled cells; `double` if none is filled."""
-    width = F.when(is_missing(cell), None).when(parse_integer(cell).isNotNull(), 0).when(cell.rlike(DECIMAL), 1)
-    return F.lit(list(WIDENING_TYPES))[F.coalesce(F.max(width.otherwise(2)), F.lit(1))]
+def clean_table(rows: DataFrame, clock: datetime) -> DataFrame:
+    """The same cleaning for a table that has its types already. Rows that it makes equal collapse."""
+    filled = normalize_names(rows).fillna(0).fillna("")
+    if "date" in filled.columns:
+        filled = conform(filled, struct(filled.schema, date=INSTANT))
+    return with_derived_columns(filled.distinct(), clock)
 
 
 def completion_notices(files: DataFrame) -> DataFrame:

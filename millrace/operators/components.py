@@ -2,12 +2,12 @@
 
 In each pass every node joins the neighbour that ranks first in a fresh pseudo-random order, which
 removes a constant share of the nodes whatever the graph's shape (Łącki, Mirrokni and Włodarczyk,
-"Connected Components at Scale via Local Contractions", 2018). A hub needs no special care: its choice
-is a pre-aggregated minimum, and its edges are joined with a table that has one row per node.
+"Connected Components at Scale via Local Contractions", 2018). A hub's choice is a pre-aggregated
+minimum, and its edges are relabelled where they lie, so they never meet in one task.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.lookup import frequent_keys, join_lookup
 from millrace.schemas import BIGINT, struct
 from millrace.session import checkpointed
 
@@ -40,10 +41,14 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return checkpointed(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("component")))
 
 
-def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components. Nodes that have none stay as they are."""
-    lookup = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+def relabel(rows: DataFrame, columns: Sequence[str], components: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns by their components. Nodes that have none stay as they are."""
+    hubs = {column: frequent_keys(rows, column) for column in columns}
+    for column in columns:
+        labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
+        labelled = join_lookup(rows, labels, column, "left", hubs[column])
+        rows = labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return rows
 
 
 def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,9 +70,9 @@ def connected_components(edges: DataFrame, residual_edges: int = RESIDUAL_EDGES)
     edges, contractions = _simplified(edges), []
     while edges.count() > residual_edges:
         contractions.append(_leaders(edges, seed=len(contractions)))
-        edges = _simplified(relabel(relabel(edges, "a", contractions[-1]), "b", contractions[-1]))
+        edges = _simplified(relabel(edges, ["a", "b"], contractions[-1]))
 
     components = checkpointed(edges.coalesce(1).mapInArrow(_settle, struct(node=BIGINT, component=BIGINT)))
     for contraction in reversed(contractions):
-        components = checkpointed(relabel(contraction, "component", components).select("node", "component"))
+        components = checkpointed(relabel(contraction, ["component"], components).select("node", "component"))
     return components

@@ -15,6 +15,12 @@ def json_objects(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("record").isNotNull()).drop("line")
 
 
+def array_elements(documents: DataFrame) -> DataFrame:
+    """One row per element of each `body` that is a JSON array, with its `position` from 0 and the parsed `record`."""
+    elements = F.try_parse_json("body").try_cast("array<variant>")
+    return documents.select("object_key", F.posexplode(elements).alias("position", "record"))
+
+
 def top_level_fields(objects: DataFrame) -> DataFrame:
     """One row per `name` and `value` of each `record`; for a value that is an object, `children` are its members."""
     fields = objects.select("*", F.explode(open_json.members(F.col("record"))).alias("name", "value"))
@@ -22,7 +28,7 @@ def top_level_fields(objects: DataFrame) -> DataFrame:
 
 
 def flattened_fields(objects: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
-    """One row per `column_name` and non-null `value` of each `record` flattened one level, without the names in `skip`."""
+    """One row per `column_name` and non-null `value` of each `record` flattened one level, less `skip`."""
     fields = top_level_fields(objects).where(~F.col("name").isin(list(skip)))
     fields = fields.select("*", F.explode_outer("children").alias("child", "child_value"))
     flat = fields.select(

@@ -13,8 +13,8 @@ def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column, Column], Column]
 ) -> DataFrame:
     others = F.struct(*[named(name) for name in rows.columns if name not in keys])
-    chosen = rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_chosen"))
-    return chosen.select(*[F.col(name) if name in keys else F.col("_chosen")[name].alias(name) for name in rows.columns])
+    chosen = rows.groupBy(*map(named, keys)).agg(choose(others, F.struct(*map(named, order))).alias("_chosen"))
+    return chosen.select("*", "_chosen.*").select(*map(named, rows.columns))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import first_true
 from millrace.functions.payloads import encode_json, routing_key
-from millrace.operators.reuse import with_column_once
 from millrace.schemas import STREAM_POSITION
 
 
@@ -23,7 +22,7 @@ def send_fault(key: Column, body: Column, max_bytes: int | None) -> Column:
 def address(records: DataFrame, key: Column, max_bytes: int | None = None) -> DataFrame:
     """Each record as a `key`, a JSON `body` of all its columns, and the `reason` if it cannot be sent."""
     drafts = records.select(routing_key(key).alias("key"), encode_json(F.struct("*")).alias("body"))
-    return with_column_once(drafts, "reason", send_fault(F.col("key"), F.col("body"), max_bytes))
+    return drafts.withColumn("reason", send_fault(F.col("key"), F.col("body"), max_bytes))
 
 
 def outgoing(rows: DataFrame, key: Column, body: Column) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import shuffle_partitions
+
 SLICE = "slice"
 SLICES_PER_TASK = 4
 MAX_SLICES = 4096
@@ -21,7 +23,7 @@ Aggregate = Callable[[Column], Column]
 
 def slice_cuts(rows: DataFrame, position: Column) -> list[float]:
     """Values of a numeric `position` that cut the rows into a few slices per shuffle task."""
-    slices = min(SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     positions = rows.select(position.cast("double").alias("position"))
     return sorted(set(positions.approxQuantile("position", [cut / slices for cut in range(1, slices)], 0.25 / slices)))
 
@@ -30,6 +32,7 @@ def with_slices(rows: DataFrame, position: Column, cuts: Sequence[float]) -> Dat
     """Add `slice`, which rises with `position`. Equal positions share a slice, and null ones come first."""
     bucketizer = Bucketizer(splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="_position", outputCol=SLICE)
     sliced = bucketizer.transform(rows.withColumn("_position", F.coalesce(position.cast("double"), F.lit(-math.inf))))
+    # A slice is never null. Saying so keeps joins from checking it, which would compute it twice.
     return sliced.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(0))).drop("_position")
 
 

@@ -21,7 +21,10 @@ def distribution(rows: DataFrame, key: str, value: str, fractions: Mapping[str,
 
     group = Window.partitionBy(key)
     slices = sliced.groupBy(key, SLICE).agg(
-        F.sum(copies).alias("size"), F.min(value).alias("low"), F.max(value).alias("high"), F.sum(number * copies).alias("sum")
+        F.sum(copies).alias("size"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.sum(number * copies).alias("sum"),
     )
     located = slices.select(
         key,

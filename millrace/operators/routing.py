@@ -21,16 +21,20 @@ def unnest_batches(batches: DataFrame) -> DataFrame:
     return batches.select("batch_id", "received_at", F.posexplode("records.kinesis.data").alias("position", "data"))
 
 
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Add `data` as bytes (`content`), as `text` and as JSON (`record`); each is null if its step fails."""
+    return (
+        messages.withColumn("content", base64_bytes(F.col("data")))
+        .withColumn("text", utf8_text(F.col("content")))
+        .withColumn("record", F.try_parse_json("text"))
+    )
+
+
 def lacks_a_name(record: Column, required: Sequence[str] = REQUIRED_NAMES) -> Column:
     """Whether a required name is absent. Its value does not matter yet: null and junk pass."""
     return any_of(open_json.field(record, name).isNull() for name in required)
 
 
-def raw_type_of(record: Column) -> Column:
-    """The type that an accepted event is filed under."""
-    return F.coalesce(open_json.as_text(record, "event_type"), F.lit("unknown"))
-
-
 def route_messages(messages: DataFrame, required: Sequence[str] = REQUIRED_NAMES) -> DataFrame:
     """Replace `data` by the message's `route`, `reason`, `raw_type` and `payload`.
 
@@ -38,11 +42,6 @@ def route_messages(messages: DataFrame, required: Sequence[str] = REQUIRED_NAMES
     and `error` the rest. `payload` is the decoded text, or `data` as received where there is no text.
     """
     content, text, record, reason = F.col("content"), F.col("text"), F.col("record"), F.col("reason")
-    decoded = (
-        messages.withColumn("content", base64_bytes(F.col("data")))
-        .withColumn("text", utf8_text(content))
-        .withColumn("record", F.try_parse_json(text))
-    )
     fault = first_true(
         base64=content.isNull(),
         utf8=text.isNull(),
@@ -52,10 +51,11 @@ def route_messages(messages: DataFrame, required: Sequence[str] = REQUIRED_NAMES
     )
     outcome = {
         "route": F.when(reason.isNull(), "raw").when(reason == "schema", "invalid").otherwise("error"),
-        "raw_type": F.when(reason.isNull(), raw_type_of(record)),
+        "raw_type": F.when(reason.isNull(), F.coalesce(open_json.as_text(record, "event_type"), F.lit("unknown"))),
         "payload": F.coalesce(text, "data"),
     }
-    return with_column_once(decoded, "reason", fault).withColumns(outcome).drop("data", "content", "text", "record")
+    checked = with_column_once(decode_messages(messages), "reason", fault)
+    return checked.withColumns(outcome).drop("data", "content", "text", "record")
 
 
 def route_batches(batches: DataFrame, required: Sequence[str] = REQUIRED_NAMES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions import open_json
 from millrace.functions.columns import any_of, first_true, named
+from millrace.functions.paths import fits_folder_name
 from millrace.functions.payloads import encode_json, utf8_text
 from millrace.functions.times import date_parts, from_epoch_millis, parse_iso_time
 from millrace.operators.reuse import with_column_once
@@ -87,9 +88,18 @@ def screen_table(rows: DataFrame, target: StructType = EVENT) -> DataFrame:
     return with_column_once(screened, "reason", fault).withColumns(as_sent).drop("row", "given")
 
 
+def _also_reject(screened: DataFrame, **faults: Column) -> DataFrame:
+    return screened.withColumn("reason", F.coalesce("reason", first_true(**faults)))
+
+
 def require_id(screened: DataFrame) -> DataFrame:
     """Also reject events that cannot be matched with the lake, giving the reason `missing_id`."""
-    return screened.withColumn("reason", F.coalesce("reason", first_true(missing_id=F.col("event.event_id").isNull())))
+    return _also_reject(screened, missing_id=F.col("event.event_id").isNull())
+
+
+def require_storable_type(screened: DataFrame) -> DataFrame:
+    """Also reject events whose type can name no folder and would fail the whole write, as `unstorable_type`."""
+    return _also_reject(screened, unstorable_type=~fits_folder_name(F.col("event.event_type")))
 
 
 def without_accepted_text(screened: DataFrame) -> DataFrame:
@@ -107,9 +117,8 @@ def lake_rows(events: DataFrame, target: StructType, run: Run, *also: str) -> Da
     """Accepted events in the target's columns, stamped and dated by their own time, and `also` other columns."""
     event = F.col("event")
     added = run.stamps() | date_parts(event["timestamp"])
-    return events.select(
-        *[added.get(column.name, event[column.name]).cast(column.dataType).alias(column.name) for column in target], *also
-    )
+    values = {column: added.get(column.name, event[column.name]) for column in target}
+    return events.select(*[value.cast(column.dataType).alias(column.name) for column, value in values.items()], *also)
 
 
 def quarantine_rows(screened: DataFrame, run: Run) -> DataFrame:

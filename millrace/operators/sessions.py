@@ -15,7 +15,7 @@ VISIT_GAP = timedelta(minutes=30)
 
 
 def slot_spans(events: DataFrame, key: str, gap: timedelta, *totals: Column) -> DataFrame:
-    """The `start` and `end` of each key's activity per slot. A slot is too short to hide a silence longer than `gap`."""
+    """The `start` and `end` of each key's activity per slot. No silence longer than `gap` fits in a slot."""
     timed = events.where(F.col(key).isNotNull() & F.col("timestamp").isNotNull())
     slots = timed.groupBy(key, slot_number(F.col("timestamp"), gap).alias("slot"))
     return slots.agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"), *totals).drop("slot")

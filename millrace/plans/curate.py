@@ -5,14 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from millrace.operators import screening
 from millrace.operators.reuse import cached
 from millrace.run import Run
-from millrace.sources import catalog, zones
+from millrace.sources import zones
+from millrace.sources.lake import Lake
 from millrace.sources.lines import read_lines
-from millrace.sources.zone import Zone
 
 log = logging.getLogger(__name__)
 
@@ -27,52 +26,42 @@ class CurateCounts:
 
 def store_screened(screened: DataFrame, store: Callable[[DataFrame], int], quarantine: str, run: Run) -> CurateCounts:
     """Hand the accepted events to `store` and quarantine the rest, screening the input only once."""
-    with cached(screening.without_accepted_text(screened)) as rows:
+    rejects = zones.quarantine_zone(screened.sparkSession, quarantine)
+    with cached(screening.without_accepted_text(screening.require_storable_type(screened))) as rows:
         counts = CurateCounts(
             written=store(screening.accepted(rows)),
-            quarantined=zones.quarantine_zone(rows.sparkSession, quarantine).append(
-                screening.quarantine_rows(rows, run), run.id
-            ),
+            quarantined=rejects.append(screening.quarantine_rows(rows, run), run.id),
         )
     log.info("Run %s: %s", run.id, counts)
     return counts
 
 
-def _append_screened(screened: DataFrame, lake: Zone, quarantine: str, run: Run) -> CurateCounts:
+def _append_screened(screened: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
     def append(events: DataFrame) -> int:
         return lake.append(screening.lake_rows(events, lake.schema, run), run.id)
 
     return store_screened(screened, append, quarantine, run)
 
 
-def curate_lines(lines: DataFrame, lake: Zone, quarantine: str, run: Run) -> CurateCounts:
+def curate_lines(lines: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
     """Append each non-blank line to the lake, under its own date however late, or quarantine it with a reason."""
     return _append_screened(screening.screen_lines(lines, lake.schema), lake, quarantine, run)
 
 
+def curate_table(events: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
+    """Append each row of a typed, possibly nested table to the lake, or quarantine it with a reason."""
+    return _append_screened(screening.screen_table(events, lake.schema), lake, quarantine, run)
+
+
 def curate(spark: SparkSession, raw: str, processed: str, quarantine: str, table: str, run: Run) -> CurateCounts:
-    """Curate the JSON Lines files under `raw` into the lake at `processed`, in the columns of the catalog `table`."""
-    lake = zones.lake_zone(spark, processed, catalog.table_schema(spark, table))
-    counts = curate_lines(read_lines(spark, raw), lake, quarantine, run)
-    catalog.register_table(lake, table)
-    return counts
+    """Curate the JSON Lines files under `raw` into the lake at `processed`, in the columns of its catalog `table`."""
+    return curate_lines(read_lines(spark, raw), Lake.from_catalog(spark, processed, table), quarantine, run)
 
 
-def backfill(events: DataFrame, lake: Zone, quarantine: str, run: Run) -> CurateCounts:
+def backfill(events: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
     """Make a typed event table the whole content of the partitions that it covers, so a rerun adds nothing."""
 
     def replace(accepted: DataFrame) -> int:
         return lake.replace_partitions(screening.lake_rows(accepted, lake.schema, run), run.id)
 
     return store_screened(screening.screen_table(events, lake.schema), replace, quarantine, run)
-
-
-def evolve_and_append(
-    events: DataFrame, new_columns: StructType, processed: str, quarantine: str, table: str, run: Run
-) -> CurateCounts:
-    """Add columns to the catalog table and append typed events that carry them. Old files stay as they are."""
-    spark = events.sparkSession
-    lake = zones.lake_zone(spark, processed, catalog.add_columns(spark, table, new_columns))
-    counts = _append_screened(screening.screen_table(events, lake.schema), lake, quarantine, run)
-    catalog.register_table(lake, table)
-    return counts

@@ -9,9 +9,8 @@ from millrace.operators.enrichment import mark_enriched
 from millrace.plans.curate import curate_lines
 from millrace.plans.publish import Downstream, publish
 from millrace.run import Run
-from millrace.sources import catalog, zones
+from millrace.sources.lake import Lake
 from millrace.sources.lines import read_lines
-from millrace.sources.zone import Zone
 
 
 @dataclass(frozen=True)
@@ -24,16 +23,15 @@ class DeliveryCounts:
     failed_record_count: int
 
 
-def deliver_lines(lines: DataFrame, lake: Zone, quarantine: str, downstream: Downstream, run: Run) -> DeliveryCounts:
+def deliver_lines(lines: DataFrame, lake: Lake, quarantine: str, downstream: Downstream, run: Run) -> DeliveryCounts:
     """Curate the lines, then publish what this run added to the lake, enriched and keyed by event type.
 
     Publishing reads the lake, not the lines. So a failed stage stops those after it, and a retry with
     the same run id does not repeat those before it.
     """
     curated = curate_lines(lines, lake, quarantine, run)
-    appended = lake.read_partitions_of(run.id).where(F.col("processing_id") == run.id)
     # A curated event always has a type, so a null partition value was the empty one.
-    enriched = mark_enriched(appended.fillna({"event_type": ""}))
+    enriched = mark_enriched(lake.written_by(run.id).fillna({"event_type": ""}))
     sent = publish(enriched, F.col("event_type"), downstream, run.id)
     return DeliveryCounts(curated.quarantined, curated.written, sent.published, sent.failed_record_count)
 
@@ -42,7 +40,5 @@ def curate_and_publish(
     spark: SparkSession, raw: str, processed: str, quarantine: str, table: str, downstream: Downstream, run: Run
 ) -> DeliveryCounts:
     """Deliver the JSON Lines files under `raw`, in the columns of the catalog `table`."""
-    lake = zones.lake_zone(spark, processed, catalog.table_schema(spark, table))
-    counts = deliver_lines(read_lines(spark, raw), lake, quarantine, downstream, run)
-    catalog.register_table(lake, table)
-    return counts
+    lake = Lake.from_catalog(spark, processed, table)
+    return deliver_lines(read_lines(spark, raw), lake, quarantine, downstream, run)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.columns import named
 from millrace.functions.paths import parquet_sibling
 from millrace.operators import cleaning
 from millrace.operators.reuse import cached
@@ -18,13 +19,49 @@ from millrace.sources import zones
 from millrace.sources.documents import Documents
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.named_files import read_parquet_files, write_parquet_files
+from millrace.sources.scans import scan_csv
 from millrace.sources.zone import Zone
 
 log = logging.getLogger(__name__)
 
 # Where a loaded record came from. Keeping this lets a file that is found late lose against newer data.
-PROVENANCE = struct(source_key=TEXT, uploaded_at=INSTANT, file_id=BIGINT, position=INT)
-UPLOAD_ORDER = ("uploaded_at", "file_id", "position", "processed_at")
+PLACE_IN_UPLOADS = struct(uploaded_at=INSTANT, file_id=BIGINT, row_in_file=INT)
+
+
+@dataclass(frozen=True)
+class LoadTargets:
+    """Where a load writes, and the CSV `columns` by cleaned name, of which `keys` identify a record.
+
+    To keep the Parquet copies beside their sources, give the uploads' folder as `copies`.
+    """
+
+    table: str
+    copies: str
+    rejects: str
+    notices: str
+    columns: StructType = field(default_factory=lambda: PURCHASE)
+    keys: tuple[str, ...] = ("event_id",)
+
+    def records(self, spark: SparkSession) -> KeyedTable:
+        """The key-value table, in which the last row of the latest upload holds."""
+        schema = struct(_cleaned_schema(spark, self.columns), PLACE_IN_UPLOADS, source_key=TEXT)
+        return KeyedTable(spark, self.table, schema, self.keys, order=(*PLACE_IN_UPLOADS.names, "processed_at"))
+
+
+@dataclass(frozen=True)
+class LoadCounts:
+    """Files loaded and rows rejected for lacking a key."""
+
+    files: int
+    rejected_rows: int
+
+
+def _cleaned_schema(spark: SparkSession, columns: StructType) -> StructType:
+    return cleaning.with_derived_columns(conform(spark.range(0), columns), F.current_timestamp()).schema
+
+
+def _with_copy_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("parquet_key", parquet_sibling(F.col("object_key")))
 
 
 def apply_puts(puts: DataFrame, table: KeyedTable, rejects: str, run_id: str, *, merge: bool = True) -> int:
@@ -41,14 +78,6 @@ def apply_puts(puts: DataFrame, table: KeyedTable, rejects: str, run_id: str, *,
     return rejected
 
 
-def _cleaned_schema(spark: SparkSession, columns: StructType) -> StructType:
-    return cleaning.with_derived_columns(conform(spark.range(0), columns), F.current_timestamp()).schema
-
-
-def _copy_keys(files: DataFrame) -> DataFrame:
-    return files.select(parquet_sibling(F.col("object_key")).alias("parquet_key"))
-
-
 def cleaned_files(files: DataFrame, clock: datetime, columns: StructType = PURCHASE) -> DataFrame:
     """The distinct cleaned rows of each file with their derived columns."""
     return cleaning.with_derived_columns(cleaning.distinct_clean_rows(files, columns), clock)
@@ -59,41 +88,15 @@ def write_copies(files: DataFrame, cleaned: DataFrame, folder: str) -> None:
 
     Rows name their source in `object_key`, since `a.csv` and `a.txt` share the copy `a.parquet`.
     """
-    rows = cleaned.drop("file_id", "uploaded_at", "position").withColumn("parquet_key", parquet_sibling(F.col("object_key")))
-    write_parquet_files(rows, folder, "parquet_key", _copy_keys(files))
+    rows = _with_copy_key(cleaned.drop(*PLACE_IN_UPLOADS.names))
+    write_parquet_files(rows, folder, "parquet_key", _with_copy_key(files).select("parquet_key"))
 
 
 def read_copies(files: DataFrame, folder: str, columns: StructType = PURCHASE) -> DataFrame:
-    """The rows of the Parquet copies of these files, with their `parquet_key`."""
-    schema = struct(struct(object_key=TEXT), _cleaned_schema(files.sparkSession, columns))
-    return read_parquet_files(_copy_keys(files), folder, schema)
-
-
-@dataclass(frozen=True)
-class LoadTargets:
-    """Where a load writes, and the CSV `columns` by cleaned name, of which `keys` identify a record.
-
-    To keep the Parquet copies beside their sources, give the uploads' folder as `copies`.
-    """
-
-    table: str
-    copies: str
-    rejects: str
-    notices: str
-    columns: StructType = field(default_factory=lambda: PURCHASE)
-    keys: tuple[str, ...] = ("event_id",)
-
-    def records(self, spark: SparkSession) -> KeyedTable:
-        """The key-value table: the last row of the latest upload holds."""
-        return KeyedTable(spark, self.table, struct(_cleaned_schema(spark, self.columns), PROVENANCE), self.keys, UPLOAD_ORDER)
-
-
-@dataclass(frozen=True)
-class LoadCounts:
-    """Files loaded and rows rejected for lacking a key."""
-
-    files: int
-    rejected_rows: int
+    """The rows of the Parquet copies of these files, with their `object_key` and `parquet_key`."""
+    content = _cleaned_schema(files.sparkSession, columns)
+    rows = read_parquet_files(_with_copy_key(files).select("parquet_key"), folder, struct(content, object_key=TEXT))
+    return rows.select("object_key", "parquet_key", *map(named, content.names))
 
 
 def load_files(files: DataFrame, targets: LoadTargets, run: Run, *, merge: bool = True) -> LoadCounts:
@@ -110,5 +113,11 @@ def load_files(files: DataFrame, targets: LoadTargets, run: Run, *, merge: bool
 
 
 def load_csv(spark: SparkSession, uploads: Documents, targets: LoadTargets, run: Run) -> LoadCounts:
-    """Load all uploads at a location. Loading them again changes no record."""
+    """Load all uploads at a location. Loading them again changes no record but for its `processed_at`."""
     return load_files(uploads.read(spark), targets, run)
+
+
+def convert_csv(spark: SparkSession, source: str, target: str, run: Run) -> int:
+    """Replace the Parquet dataset `target` by the cleaned rows of CSV files that share a header, however large."""
+    cleaned = cleaning.clean_table(scan_csv(spark, source), run.clock)
+    return Zone(spark, target, cleaned.schema, rebalance=False).replace(cleaned, run.id)

@@ -7,74 +7,80 @@ from pyspark.sql import functions as F
 
 from millrace.operators import screening
 from millrace.operators.keyed import first_copies, first_per_key, last_per_key
+from millrace.operators.lookup import frequent_keys, join_lookup
 from millrace.operators.reuse import cached
 from millrace.plans.curate import CurateCounts, store_screened
 from millrace.run import Run
-from millrace.session import checkpointed
-from millrace.sources.zone import Zone
+from millrace.session import checkpointed, shuffle_partitions
+from millrace.sources.lake import Lake
 
+ID = "event_id"
 ARRIVAL_ORDER = ("landed_at", "line_id", "object_key")
+ROWS_PER_FILE = 2_000_000
 
 
-def _screen_with_ids(lines: DataFrame, lake: Zone) -> DataFrame:
+def _screen_with_ids(lines: DataFrame, lake: Lake) -> DataFrame:
     return screening.require_id(screening.screen_lines(lines, lake.schema))
 
 
 def _by_id(events: DataFrame) -> DataFrame:
-    return events.select("event.event_id", "event", *ARRIVAL_ORDER)
+    return events.select(f"event.{ID}", "event", *ARRIVAL_ORDER)
 
 
-def append_new_events(lines: DataFrame, lake: Zone, quarantine: str, run: Run) -> CurateCounts:
+def append_new_events(lines: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
     """Append the first arrival of each event id that the lake lacks. Only the lake's id column is read."""
-    known_ids = lake.create().recover().read().select("event_id").distinct()
+    known_ids = lake.create().recover().read().select(ID).distinct()
 
     def append_unknown(events: DataFrame) -> int:
-        new = first_per_key(_by_id(events), ["event_id"], ARRIVAL_ORDER).join(known_ids, "event_id", "left_anti")
+        new = first_per_key(_by_id(events), [ID], ARRIVAL_ORDER).join(known_ids, ID, "left_anti")
         return lake.append(screening.lake_rows(new, lake.schema, run), run.id)
 
     return store_screened(_screen_with_ids(lines, lake), append_unknown, quarantine, run)
 
 
-def merge_corrections(lines: DataFrame, lake: Zone, quarantine: str, run: Run) -> CurateCounts:
+def merge_corrections(lines: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
     """Let the last arrival of each event id replace all stored rows with that id, in whatever partition.
 
-    Only files that hold such a row are rewritten. The winners are unique by id, so adaptive execution
-    can split the lake's side of both joins where an id, or the lack of one, is frequent.
+    A scan of the id column finds the files that hold such rows, and only those are rewritten.
     """
+    stored_ids = lake.create().recover().read().select(ID, "_metadata.file_path")
+    hot_ids = frequent_keys(stored_ids, ID)
 
     def merge(events: DataFrame) -> int:
-        newest = last_per_key(_by_id(events), ["event_id"], ARRIVAL_ORDER)
+        newest = last_per_key(_by_id(events), [ID], ARRIVAL_ORDER)
         with cached(screening.lake_rows(newest, lake.schema, run)) as winners:
-            ids = winners.select("event_id")
-            stored = lake.create().recover().read().select("event_id", "_metadata.file_path")
-            stale_files = lake.files_in(stored.join(ids, "event_id", "left_semi").select("file_path"))
-            survivors = lake.read_files(stale_files).join(ids, "event_id", "left_anti")
+            stale_rows = join_lookup(stored_ids, winners.select(ID), ID, "left_semi", hot_ids)
+            stale_files = lake.files_in(stale_rows.select("file_path"))
+            survivors = join_lookup(lake.read_files(stale_files), winners.select(ID), ID, "left_anti", hot_ids)
             return lake.replace_files(stale_files, survivors.unionByName(winners), run.id)
 
     return store_screened(_screen_with_ids(lines, lake), merge, quarantine, run)
 
 
-def deduplicate(lake: Zone, run_id: str) -> int:
+def deduplicate(lake: Lake, run_id: str) -> int:
     """Rewrite the lake with only the first one written of each set of copies, and return the rows left."""
     files = lake.recover().files()
     return lake.replace_files(files, first_copies(lake.read_files(files)), run_id)
 
 
-def compact(lake: Zone, run_id: str, rows_per_file: int = 2_000_000) -> DataFrame:
+def compact(lake: Lake, run_id: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the partitions that have more files than their rows need.
 
     A large partition is spread over one task per new file, and files appended meanwhile are left alone.
-    Returns every partition with the `files` that it had and the `files_needed`.
+    Returns every partition with its `rows`, the `files` that it had and the `files_needed`.
     """
     partition = F.struct(*lake.partition_by).alias("_partition")
     files = checkpointed(lake.recover().read().groupBy(partition, "_metadata.file_path").count())
-    sizes = files.groupBy("_partition").agg(
-        F.count("*").alias("files"), F.ceil(F.sum("count") / rows_per_file).alias("files_needed")
-    )
+    sizes = files.groupBy("_partition").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    sizes = sizes.withColumn("files_needed", F.ceil(F.col("rows") / rows_per_file))
+    # Once cached, the list of partitions has a known size, by which Spark decides whether to broadcast it.
     with cached(sizes.where(F.col("files") > F.col("files_needed"))) as crowded:
-        small_files = lake.files_in(files.join(crowded, "_partition").select("file_path"))
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
-        rows = lake.read_files(small_files).select("*", partition, place).join(crowded, "_partition")
-        packed = rows.repartition(*lake.partition_by, F.pmod("_place", F.col("files_needed")))
-        replace(lake, rebalance=False).replace_files(small_files, packed, run_id)
-    return sizes.select("_partition.*", "files", "files_needed")
+        (total_rows,) = crowded.agg(F.sum("rows")).first()
+        if total_rows:
+            small_files = lake.files_in(files.join(crowded, "_partition").select("file_path"))
+            place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
+            rows = lake.read_files(small_files).select("*", partition, place).join(crowded, "_partition")
+            tasks = max(shuffle_partitions(lake.spark), total_rows // rows_per_file)
+            packed = rows.repartition(tasks, *lake.partition_by, F.pmod("_place", F.col("files_needed")))
+            replace(lake, rebalance=False).replace_files(small_files, packed, run_id)
+    return sizes.select("_partition.*", "rows", "files", "files_needed")

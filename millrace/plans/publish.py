@@ -1,6 +1,7 @@
 """Publishing: records go downstream as JSON messages, and those that cannot are kept with a reason."""
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,14 +33,16 @@ class PublishCounts:
 
 
 def publish(records: DataFrame, key: Column, downstream: Downstream, run_id: str) -> PublishCounts:
-    """Send each row, with all its columns, under `key` or the default key. Keys are never shuffled on."""
-    with cached(address(records, key, downstream.max_bytes)) as drafts:
-        is_sendable = F.col("reason").isNull()
+    """Send each row, with all its columns, under `key` or the default key. Messages are not shuffled by key."""
+    unsent = zones.unsent_zone(records.sparkSession, downstream.rejects)
+    is_sendable = F.col("reason").isNull()
+    # Without a size limit the key alone tells the rejects, and a second look costs less than keeping all bodies.
+    shared = nullcontext if downstream.max_bytes is None else cached
+    with shared(address(records, key, downstream.max_bytes)) as drafts:
+        messages = outgoing(drafts.where(is_sendable), F.col("key"), F.col("body"))
         counts = PublishCounts(
-            published=downstream.stream.append(outgoing(drafts.where(is_sendable), F.col("key"), F.col("body")), run_id),
-            failed_record_count=zones.unsent_zone(records.sparkSession, downstream.rejects).append(
-                drafts.where(~is_sendable), run_id
-            ),
+            published=downstream.stream.append(messages, run_id),
+            failed_record_count=unsent.append(drafts.where(~is_sendable), run_id),
         )
     log.info("Run %s: %s", run_id, counts)
     return counts

@@ -11,52 +11,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.payloads import encode_json
 from millrace.operators import routing, screening
 from millrace.run import Run
 from millrace.schemas import RAW_LINE, TEXT, struct
 from millrace.sources import zones
+from millrace.sources.lake import Lake
 from millrace.sources.zone import Zone
 
 
-def _ledger(rejects: Zone, columns: StructType) -> Zone:
-    schema = struct(columns, fingerprint=TEXT, entry=TEXT)
+def _ledger(rejects: Zone, *columns: StructType) -> Zone:
+    schema = struct(*columns, fingerprint=TEXT, entry=TEXT)
     return Zone(rejects.spark, f"{rejects.location}/_recovered/entries", schema, partition_by=("entry",)).create()
 
 
 def outstanding(rejects: Zone) -> DataFrame:
     """The dead letters or quarantined lines that have not been recovered, each with a `fingerprint`."""
-    fingerprint = F.sha2(F.to_json(F.struct(*rejects.schema.names), {"timeZone": "UTC"}), 256)
-    recovered = _ledger(rejects, struct()).read().select("fingerprint").distinct()
-    return rejects.read().withColumn("fingerprint", fingerprint).join(recovered, "fingerprint", "left_anti")
+    stored = rejects.read().withColumn("fingerprint", F.sha2(encode_json(F.struct("*")), 256))
+    return stored.join(_ledger(rejects).recover().read().select("fingerprint"), "fingerprint", "left_anti")
 
 
-def _land_once(recovered: DataFrame, rejects: Zone, target: Zone, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+def _land_once(recovered: DataFrame, rejects: Zone, target: Zone, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Enter rows in the ledger, then land every entry that the target lacks, also those of interrupted runs."""
     ledger, entry = _ledger(rejects, recovered.schema), uuid4().hex
     ledger.append(recovered.withColumn("entry", F.lit(entry)), entry)
     for folder in ledger.folder.children():
         if folder.startswith("entry=") and not target.has(folder):
-            target.append(to_rows(ledger.read([folder])), folder)
+            target.append(shape(ledger.read([folder])), folder)
     return ledger.read().where(F.col("entry") == entry).drop("entry", "fingerprint")
 
 
-def _settled_outstanding(rejects: Zone) -> DataFrame:
-    _ledger(rejects, struct()).recover()
-    return outstanding(rejects)
-
-
 def replay_dead_letters(
     spark: SparkSession, error_zone: str, raw_zone: str, renames: Sequence[tuple[str, str]] = routing.FORMER_NAMES
 ) -> DataFrame:
     """Land the dead letters that pass ingestion once former field names are renamed, and return them."""
     letters = zones.dead_letter_zone(spark, error_zone)
-    passing = routing.reroute_renamed(_settled_outstanding(letters), renames).where(F.col("route") == "raw")
+    passing = routing.reroute_renamed(outstanding(letters), renames).where(F.col("route") == "raw")
     return _land_once(passing, letters, zones.raw_zone(spark, raw_zone), routing.raw_events)
 
 
-def reprocess_quarantine(quarantine: str, lake: Zone, run: Run) -> DataFrame:
+def reprocess_quarantine(quarantine: str, lake: Lake, run: Run) -> DataFrame:
     """Append the quarantined events whose only fault is a time in epoch milliseconds, and return them."""
     rejects = zones.quarantine_zone(lake.spark, quarantine)
-    lines = _settled_outstanding(rejects).where(F.col("reason") == "bad_timestamp").select(*RAW_LINE.names, "fingerprint")
-    passing = screening.accepted(screening.screen_lines(lines, lake.schema, screening.epoch_millis_time))
-    return _land_once(screening.lake_rows(passing, lake.schema, run, "object_key", "line_id", "fingerprint"), rejects, lake)
+    lines = outstanding(rejects).where(F.col("reason") == "bad_timestamp").select(*RAW_LINE.names, "fingerprint")
+    screened = screening.require_storable_type(screening.screen_lines(lines, lake.schema, screening.epoch_millis_time))
+    events = screening.lake_rows(screening.accepted(screened), lake.schema, run, "object_key", "line_id", "fingerprint")
+    return _land_once(events, rejects, lake, lambda entered: entered)

@@ -44,7 +44,8 @@ def relay(messages: DataFrame, stream: MessageSink, archive: str, dead_letters:
     with cached(enrich_messages(messages, clock)) as enriched:
         archived = zones.dated_archive(spark, archive).append(_archive_rows(enriched, clock), run.id)
         stream.append(outgoing(_decodable(enriched), routing_key(F.col("partition_key")), F.col("line")), run.id)
-        counts = RelayCounts(archived, zones.undecodable_zone(spark, dead_letters).append(_undecodable(enriched), run.id))
+        undecodable = zones.undecodable_zone(spark, dead_letters).append(_undecodable(enriched), run.id)
+    counts = RelayCounts(archived, undecodable)
     log.info("Run %s: %s", run.id, counts)
     return counts
 

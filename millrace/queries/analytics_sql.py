@@ -70,7 +70,9 @@ FROM lake_events WHERE isfinite(value) GROUP BY ALL"""
 
 ACTIVE_USERS = f"""
 WITH {USER_EVENTS},
-days AS (SELECT DISTINCT user_id, timestamp::DATE AS seen, min(seen) OVER (PARTITION BY user_id) AS first FROM user_events)
+days AS (
+    SELECT DISTINCT user_id, timestamp::DATE AS seen, min(seen) OVER (PARTITION BY user_id) AS first FROM user_events
+)
 SELECT seen + age::INT AS event_date, count(*) FILTER (age = 0) AS daily_users, count(DISTINCT user_id) AS weekly_users,
        count(*) FILTER (age = 0 AND seen = first) AS new_users
 FROM (SELECT *, unnest(range(7)) AS age FROM days) GROUP BY 1 HAVING daily_users > 0"""
@@ -78,7 +80,8 @@ FROM (SELECT *, unnest(range(7)) AS age FROM days) GROUP BY 1 HAVING daily_users
 COHORT_RETENTION = f"""
 WITH {USER_EVENTS},
 weeks AS (
-    SELECT user_id, date_trunc('week', timestamp)::DATE AS monday, min(monday) OVER (PARTITION BY user_id) AS cohort_week
+    SELECT user_id, date_trunc('week', timestamp)::DATE AS monday,
+           min(monday) OVER (PARTITION BY user_id) AS cohort_week
     FROM user_events
 )
 SELECT cohort_week, ((monday - cohort_week) // 7)::INT AS weeks_later, count(DISTINCT user_id) AS users,

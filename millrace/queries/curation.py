@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.models.event_types import predict_types
 from millrace.models.field_mappings import suggest_mappings
@@ -16,8 +15,8 @@ from millrace.queries.replay import RUN
 from millrace.reports import lake_health, raw_schema, summaries
 from millrace.schemas import REQUIRED_NAMES
 from millrace.session import scratch_folder
-from millrace.sources import catalog, zones
-from millrace.sources.named_files import write_text_files
+from millrace.sources import zones
+from millrace.sources.lake import Lake
 from millrace.sources.tables import read_table
 from millrace.sources.zone import Zone
 from millrace.streaming import flows
@@ -35,48 +34,41 @@ def _stored_quarantine(spark: SparkSession, folder: str) -> Zone:
     return quarantine
 
 
-def _land(lines: DataFrame, raw: str) -> None:
-    """Write a file per object key. One that outgrows a task's share of the lines comes in several parts."""
-    order = ("object_key", "line_id")
-    name = F.format_string("%s-%d.jsonl", F.md5("object_key"), F.spark_partition_id())
-    text = F.concat_ws("", "line", F.lit("\n"))
-    write_text_files(lines.repartitionByRange(*order).sortWithinPartitions(*order), raw, name, text)
-
-
 def curate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Curate the raw files into an empty lake and read it back."""
     work = scratch_folder(spark)
-    lake = replay.empty_lake(spark, folder, work)
-    curate(spark, replay.raw_files(spark, folder, work), lake.location, f"{work}/quarantine", replay.in_catalog(lake), RUN)
-    return lake.read()
+    lake = replay.in_catalog(replay.empty_lake(spark, folder, work))
+    curate(spark, replay.raw_files(spark, folder, work), lake.location, f"{work}/quarantine", lake.table, RUN)
+    return lake.events()
 
 
 def stream_curate(spark: SparkSession, folder: str) -> DataFrame:
     """Curate the raw files as they land, with a restart, and read the lake back."""
     work = scratch_folder(spark)
-    raw, lake = zones.raw_zone(spark, f"{work}/raw").create().location, replay.empty_lake(spark, folder, work)
-    for delivery in replay.two_deliveries(_lines(spark, folder), replay.drawn_early("object_key")):
-        _land(delivery, raw)
+    lake = replay.empty_lake(spark, folder, work)
+    for raw in replay.landing_raw_files(spark, folder, work):
         flows.stream_curate(raw, lake, f"{work}/quarantine", replay.runner_in(work))
     return lake.read().select(*EVENT_ESSENTIALS)
 
 
 def curate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store the lines that curation rejects and read them back."""
-    return _stored_quarantine(spark, folder).read().select("object_key", "reason", *REQUIRED_NAMES, "line", "processing_id")
+    quarantine = _stored_quarantine(spark, folder)
+    return quarantine.read().select("object_key", "reason", *REQUIRED_NAMES, "line", "processing_id")
 
 
 def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Move the quarantined events that carry epoch milliseconds to a lake, and list them."""
-    lake = zones.lake_zone(spark, scratch_folder(spark))
+    lake = Lake(spark, scratch_folder(spark))
     recovered = recover.reprocess_quarantine(_stored_quarantine(spark, folder).location, lake, RUN)
     return recovered.replace("", None, "event_type").select("line_id", *EVENT_ESSENTIALS)
 
 
 def daily_event_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Write the well-formed events to a lake, and total it per type and day."""
-    lake = zones.lake_zone(spark, scratch_folder(spark))
-    lake.append(screening.lake_rows(screening.accepted(screening.screen_lines(_lines(spark, folder))), lake.schema, RUN))
+    lake = Lake(spark, scratch_folder(spark))
+    events = screening.accepted(screening.require_storable_type(screening.screen_lines(_lines(spark, folder))))
+    lake.append(screening.lake_rows(events, lake.schema, RUN))
     return summaries.daily_totals(lake.read())
 
 
@@ -117,8 +109,8 @@ def flatten_structs(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The nested events in the columns of the lake's catalog table."""
-    table = replay.in_catalog(replay.empty_lake(spark, folder, scratch_folder(spark)))
-    return shape.conform(flatten_structs(spark, folder), catalog.table_schema(spark, table))
+    lake = replay.in_catalog(replay.empty_lake(spark, folder, scratch_folder(spark)))
+    return shape.conform(flatten_structs(spark, folder), lake.schema)
 
 
 def invalid_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from millrace.functions import open_json
 from millrace.functions.numbers import finite
 from millrace.functions.payloads import decode_json
+from millrace.operators.json_fields import array_elements
 from millrace.operators.messages import requested_records
 from millrace.operators.reuse import with_column_once
 from millrace.plans import arrays, deliver
@@ -37,9 +38,8 @@ def enrich_files(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark)
     arrays.enrich_files(spark, Documents(table_location(folder, "array_files"), packed=True), target, RUN.id)
     written = arrays.enrichment_listing(spark, target).read().where(F.col("reason").isNull()).select("object_key")
-    elements = F.posexplode(F.parse_json("body").cast("array<variant>")).alias("position", "record")
     record = F.col("record")
-    return read_text_files(written, target).select("object_key", elements).select(
+    return array_elements(read_text_files(written, target)).select(
         "object_key",
         "position",
         open_json.as_integer(open_json.field(record, "event_id")).alias("event_id"),
@@ -89,9 +89,9 @@ def publish_keyed(spark: SparkSession, folder: str) -> DataFrame:
 def curate_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Curate, enrich and publish the raw files, and read the outgoing stream back."""
     work = scratch_folder(spark)
-    raw, lake = replay.raw_files(spark, folder, work), replay.empty_lake(spark, folder, work)
+    raw, lake = replay.raw_files(spark, folder, work), replay.in_catalog(replay.empty_lake(spark, folder, work))
     outbox = zones.outbox(spark, f"{work}/outbox")
     downstream = Downstream(outbox, f"{work}/unsent")
-    deliver.curate_and_publish(spark, raw, lake.location, f"{work}/quarantine", replay.in_catalog(lake), downstream, RUN)
-    shown = ("event_id", "timestamp", "user_id", "device_id", "value", "campaign", "processing_id")
-    return _received(outbox, struct(StructType([lake.schema[name] for name in shown]), enriched=BOOLEAN)).drop("field_count")
+    deliver.curate_and_publish(spark, raw, lake.location, f"{work}/quarantine", lake.table, downstream, RUN)
+    shown = lake.read().select("event_id", "timestamp", "user_id", "device_id", "value", "campaign", "processing_id")
+    return _received(outbox, struct(shown.schema, enriched=BOOLEAN)).drop("field_count")

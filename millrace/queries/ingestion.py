@@ -75,7 +75,9 @@ def ingest_to_downstream(spark: SparkSession, folder: str) -> DataFrame:
     )
     for outcome, zone in rejects.items():
         outcomes = outcomes.unionByName(zone.read().select(F.lit(outcome).alias("outcome")), allowMissingColumns=True)
-    return outcomes.groupBy("outcome", "partition_key").agg(F.count("*").alias("messages"), F.sum("value").alias("total_value"))
+    return outcomes.groupBy("outcome", "partition_key").agg(
+        F.count("*").alias("messages"), F.sum("value").alias("total_value")
+    )
 
 
 def ingest_dead_letters(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from millrace.queries.replay import RUN
 from millrace.run import Run
 from millrace.schemas import BIGINT, DATE_PARTS, TEXT, struct
 from millrace.session import checkpointed, scratch_folder
-from millrace.sources import catalog, zones
+from millrace.sources.lake import Lake
 from millrace.sources.tables import read_table
 
 EVENT_CONTENT = ("event_id", "event_type", "timestamp", "user_id", "value")
@@ -22,8 +22,8 @@ APPENDS_BEFORE_COMPACTION = 3
 
 def scan_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Carts and purchases from 28 December 2023 to 3 January 2024, through the catalog."""
-    table = replay.in_catalog(replay.restored_lake(spark, folder, scratch_folder(spark)))
-    return catalog.scan_table(spark, table, ["cart", "purchase"], date(2023, 12, 28), date(2024, 1, 3))
+    lake = replay.in_catalog(replay.restored_lake(spark, folder, scratch_folder(spark)))
+    return lake.scan(["cart", "purchase"], date(2023, 12, 28), date(2024, 1, 3))
 
 
 def append_new_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def append_new_events(spark: SparkSession, folder: str) -> DataFrame:
     work, run = scratch_folder(spark), Run(clock=RUN.clock)
     lake = replay.restored_lake(spark, folder, work)
     maintain.append_new_events(read_table(spark, folder, "raw_lines"), lake, f"{work}/quarantine", run)
-    return lake.read_partitions_of(run.id).where(F.col("processing_id") == run.id).select(*EVENT_CONTENT, *DATE_PARTS.names)
+    return lake.written_by(run.id).select(*EVENT_CONTENT, *DATE_PARTS.names)
 
 
 def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,40 +46,41 @@ def dedup_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Store the lake without its copies, and list each row kept with the number of `copies` it stood for."""
     events = read_table(spark, folder, "lake_events")
     kept = checkpointed(first_copies(events))
-    zones.lake_zone(spark, scratch_folder(spark), events.schema).append(kept)
+    Lake(spark, scratch_folder(spark), events.schema).append(kept)
     return kept
 
 
 def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Compact a lake that was written in several appends, and describe each partition afterwards."""
     events = read_table(spark, folder, "lake_events")
-    lake = zones.lake_zone(spark, scratch_folder(spark), events.schema)
+    lake = Lake(spark, scratch_folder(spark), events.schema)
     for append in range(APPENDS_BEFORE_COMPACTION):
         lake.append(events.where(F.pmod(F.xxhash64("processing_id"), APPENDS_BEFORE_COMPACTION) == append))
 
-    before = maintain.compact(lake, RUN.id).select(F.struct(*lake.partition_by).alias("partition"), F.col("files").alias("files_before"))
-    rows = lake.read().select(F.struct(*lake.partition_by).alias("partition"), "processing_id", "value", "_metadata.file_name")
-    after = rows.groupBy("partition").agg(
+    partition = F.struct(*lake.partition_by).alias("partition")
+    before = maintain.compact(lake, RUN.id).select(partition, F.col("files").alias("files_before"))
+    after = lake.read().groupBy(partition).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("processing_id").alias("runs"),
         F.sum(finite(F.col("value"))).alias("total_value"),
-        F.count_distinct("file_name").alias("files_after"),
+        F.count_distinct("_metadata.file_name").alias("files_after"),
     )
-    return after.join(before, "partition").select("partition.*", "row_count", "runs", "total_value", "files_before", "files_after")
+    described = after.join(before, "partition")
+    return described.select("partition.*", "row_count", "runs", "total_value", "files_before", "files_after")
 
 
 def backfill_from_table(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill an empty lake from the typed table `events` and read it back."""
     work = scratch_folder(spark)
     lake = replay.empty_lake(spark, folder, work)
-    curate.backfill(read_table(spark, folder, "events").withColumnRenamed("ts", "timestamp"), lake, f"{work}/quarantine", RUN)
+    events = read_table(spark, folder, "events").withColumnRenamed("ts", "timestamp")
+    curate.backfill(events, lake, f"{work}/quarantine", RUN)
     return lake.read()
 
 
 def evolve_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Add three columns to the lake's table, append the nested events, and read old and new files as one."""
     work, new_columns = scratch_folder(spark), struct(device_os=TEXT, props_k=BIGINT, props_page=TEXT)
-    lake = replay.restored_lake(spark, folder, work)
-    table, events = replay.in_catalog(lake), read_table(spark, folder, "nested_events")
-    curate.evolve_and_append(events, new_columns, lake.location, f"{work}/quarantine", table, RUN)
-    return spark.table(table).select(*EVENT_CONTENT, "campaign", "processing_id", *new_columns.names)
+    lake = replay.in_catalog(replay.restored_lake(spark, folder, work)).with_columns(new_columns)
+    curate.curate_table(read_table(spark, folder, "nested_events"), lake, f"{work}/quarantine", RUN)
+    return lake.events().select(*EVENT_CONTENT, "campaign", "processing_id", *new_columns.names)

@@ -1,6 +1,6 @@
 """Laying captured tables out as the files, lakes and streams that the jobs expect. No row is changed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -8,33 +8,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.run import Run
-from millrace.sources import catalog, zones
+from millrace.sources.lake import Lake
+from millrace.sources.named_files import write_text_files
 from millrace.sources.tables import read_table
-from millrace.sources.zone import Zone
 from millrace.streaming.runner import StreamRunner
 
 # A fixed id and clock make every replay give the same rows.
 RUN = Run("run-0001", datetime(2024, 2, 1, tzinfo=UTC))
 
 
-def empty_lake(spark: SparkSession, folder: str, work: str) -> Zone:
+def empty_lake(spark: SparkSession, folder: str, work: str) -> Lake:
     """A lake with the columns of `lake_events` and no rows."""
-    return zones.lake_zone(spark, f"{work}/lake", read_table(spark, folder, "lake_events").schema).create()
+    return Lake(spark, f"{work}/lake", read_table(spark, folder, "lake_events").schema).create()
 
 
-def restored_lake(spark: SparkSession, folder: str, work: str) -> Zone:
+def restored_lake(spark: SparkSession, folder: str, work: str) -> Lake:
     """A lake that holds `lake_events`."""
     events = read_table(spark, folder, "lake_events")
-    lake = zones.lake_zone(spark, f"{work}/lake", events.schema)
+    lake = Lake(spark, f"{work}/lake", events.schema)
     lake.append(events)
     return lake
 
 
-def in_catalog(lake: Zone) -> str:
-    """Register the lake under a name of its own and return that."""
-    table = f"events_{uuid4().hex}"
-    catalog.register_table(lake, table)
-    return table
+def in_catalog(lake: Lake) -> Lake:
+    """The lake as a catalog table with a name of its own."""
+    return lake.register(f"events_{uuid4().hex}")
 
 
 def raw_files(spark: SparkSession, folder: str, work: str) -> str:
@@ -61,6 +59,19 @@ def two_deliveries(rows: DataFrame, is_early: Column) -> tuple[DataFrame, DataFr
     return rows.where(is_early), rows.where(~is_early)
 
 
+def landing_raw_files(spark: SparkSession, folder: str, work: str) -> Iterator[str]:
+    """Let `raw_lines` land as a file per object key in two deliveries, yielding their location after each.
+
+    A file that is larger than one task's share of the lines lands in several parts.
+    """
+    location, order = f"{work}/raw", ("object_key", "line_id")
+    name = F.format_string("%s-%d.jsonl", F.md5("object_key"), F.spark_partition_id())
+    text = F.concat_ws("", "line", F.lit("\n"))
+    for lines in two_deliveries(read_table(spark, folder, "raw_lines"), drawn_early("object_key")):
+        write_text_files(lines.repartitionByRange(*order).sortWithinPartitions(*order), location, name, text)
+        yield location
+
+
 def runner_in(work: str) -> StreamRunner:
     """A runner that stops when it has caught up and uses the fixed clock."""
     return StreamRunner(f"{work}/checkpoint", clock=RUN.clock)

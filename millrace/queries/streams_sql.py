@@ -79,7 +79,9 @@ marked AS (
            timestamp > lag(timestamp) OVER (PARTITION BY partition_key ORDER BY timestamp) + INTERVAL 30 MINUTE AS opens
     FROM well_formed WHERE partition_key IS NOT NULL
 ),
-numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY partition_key ORDER BY timestamp) AS visit FROM marked)
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY partition_key ORDER BY timestamp) AS visit FROM marked
+)
 SELECT partition_key, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS events
 FROM numbered GROUP BY partition_key, visit"""
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import utc_date
 from millrace.operators.components import connected_components, relabel
+from millrace.operators.lookup import join_lookup
 from millrace.session import checkpointed
 
 # A sketch of 2**14 registers takes at most 8 kB and has a standard error of 0.8%.
@@ -30,7 +31,8 @@ def active_users(lake: DataFrame) -> DataFrame:
         F.lag(day).over(in_order).isNull().alias("is_new"),
         F.least(F.datediff(F.lead(day).over(in_order), day), F.lit(7)).alias("length"),
     )
-    reach = stays.groupBy(*stays.columns).count().withColumn("age", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+    ages = F.explode(F.sequence(F.lit(0), F.col("length") - 1))
+    reach = stays.groupBy(*stays.columns).count().withColumn("age", ages)
     users, is_that_day = F.col("count"), F.col("age") == 0
     dates = reach.groupBy(F.date_add(day, "age").alias("event_date")).agg(
         F.sum(F.when(is_that_day, users)).alias("daily_users"),
@@ -77,12 +79,12 @@ def stitch_identities(lake: DataFrame) -> DataFrame:
     """
     user, device = F.col("user_id"), F.col("device_id")
     pairs = checkpointed(lake.select(user, device).distinct())
-    owners = pairs.where(device.isNotNull()).groupBy(device).agg(F.min(user).alias("owner"))
-    sharing = pairs.join(owners, "device_id").select(user.alias("a"), F.col("owner").alias("b"))
+    owners = pairs.where(device.isNotNull()).groupBy(device).agg(F.min(user).alias("group"))
+    sharing = join_lookup(pairs, owners, "device_id", "inner").select(user.alias("a"), F.col("group").alias("b"))
 
-    users = pairs.where(user.isNotNull()).select(F.lit("user").alias("id_kind"), user.alias("id"), user.alias("group"))
-    devices = owners.select(F.lit("device"), device, "owner")
-    members = checkpointed(relabel(users.distinct().union(devices), "group", connected_components(sharing)))
+    users = pairs.select(user).dropna().distinct().select(F.lit("user"), user, user)
+    unlinked = checkpointed(owners.select(F.lit("device").alias("id_kind"), device.alias("id"), "group").union(users))
+    members = checkpointed(relabel(unlinked, ["group"], connected_components(sharing)))
 
     is_user = F.col("id_kind") == "user"
     groups = members.groupBy("group").agg(
@@ -91,4 +93,4 @@ def stitch_identities(lake: DataFrame) -> DataFrame:
         F.count_if(~is_user).alias("group_devices"),
     )
     # A device that no user has touched has no group and stands alone.
-    return members.join(groups, "group", "left").drop("group").fillna({"group_users": 0, "group_devices": 1})
+    return join_lookup(members, groups, "group", "left").drop("group").fillna({"group_users": 0, "group_devices": 1})

@@ -1,52 +1,62 @@
 """What is in the CSV uploads, and what cleaning does to it."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType, TimestampType
 
-from millrace.functions.columns import named
-from millrace.functions.csv_text import clean_name, is_missing
+from millrace.functions.columns import named, quoted
+from millrace.functions.csv_text import clean_name, is_missing, narrowest_type, split_cells, split_records
 from millrace.operators import cleaning
+from millrace.operators.cleaning import ROW
 from millrace.schemas import PURCHASE
 
 
+def headers(files: DataFrame) -> DataFrame:
+    """Each file's header cells with their cleaned names."""
+    cells = F.explode(split_cells(F.get(split_records(F.col("body")), 0))).alias("header")
+    return files.select("file_id", cells).withColumn("column_name", clean_name(F.col("header")))
+
+
+def _cells(files: DataFrame) -> DataFrame:
+    rows = cleaning.csv_rows(files.select("file_id", "body"), names=F.transform("header", clean_name))
+    columns = rows.select("file_id", ROW, "cells", "names", F.posexplode("header").alias("position", "header"))
+    return columns.withColumns({"cell": F.get("cells", "position"), "column_name": F.get("names", "position")})
+
+
 def infer_csv_types(files: DataFrame) -> DataFrame:
     """Per file and column its header, cleaned name, the type of all its cells, and how many are missing."""
-    rows = cleaning.csv_rows(files.select("file_id", "body")).withColumnRenamed("position", "row")
-    columns = rows.select("file_id", "row", "cells", F.posexplode("header").alias("position", "header"))
     cell = F.col("cell")
-    summary = columns.withColumn("cell", F.get("cells", "position")).groupBy("file_id", "position", "header").agg(
-        cleaning.narrowest_type(cell).alias("inferred_type"),
-        F.count("row").alias("rows"),
-        F.count_if(~is_missing(cell)).alias("filled"),
-    )
-    return summary.select(
-        "file_id",
-        "position",
-        "header",
-        clean_name(F.col("header")).alias("column_name"),
-        "inferred_type",
-        (F.col("rows") - F.col("filled")).alias("missing"),
-        "filled",
+    filled = F.count_if(~is_missing(cell))
+    columns = _cells(files).groupBy("file_id", "position", "header", "column_name")
+    return columns.agg(
+        narrowest_type(cell).alias("inferred_type"), (F.count(ROW) - filled).alias("missing"), filled.alias("filled")
     )
 
 
+def infer_columns(files: DataFrame) -> StructType:
+    """Columns to load these files with: every cleaned name, typed so that no cell is junk. `date` is a time."""
+    name = F.col("column_name")
+    kind = F.when(name == "date", "timestamp").otherwise(narrowest_type(F.col("cell")))
+    columns = _cells(files).groupBy(name).agg(kind.alias("kind"), F.min("position").alias("first"))
+    in_order = columns.orderBy("first", name).collect()
+    return StructType.fromDDL(", ".join(f"{quoted(column.column_name)} {column.kind}" for column in in_order))
+
+
 def _how_many(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.add, (F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
 def csv_quality(files: DataFrame, columns: StructType = PURCHASE) -> DataFrame:
     """Per file the rows read and kept, and the gaps, junk numbers and bad dates that cleaning would hide."""
-    cleaned = F.struct(*[cleaning.clean_cell(named(column.name), column.dataType).alias(column.name) for column in columns])
-    rows = cleaning.cells_by_name(files, columns.names).withColumn("_cleaned", F.when(F.col("position").isNotNull(), cleaned))
+    is_row, cleaned = F.col(ROW).isNotNull(), F.col("_cleaned")
+    cells = [cleaning.clean_cell(named(column.name), column.dataType).alias(column.name) for column in columns]
+    rows = cleaning.cells_by_name(files, columns.names).withColumn("_cleaned", F.when(is_row, F.struct(*cells)))
 
     def unreadable(kind: type) -> Column:
         names = [column.name for column in columns if isinstance(column.dataType, kind)]
-        return _how_many((named(name) != "") & F.col("_cleaned")[name].isNull() for name in names)
+        return _how_many((named(name) != "") & cleaned[name].isNull() for name in names)
 
     per_row = {
         "rows_read": F.lit(1),
@@ -54,11 +64,11 @@ def csv_quality(files: DataFrame, columns: StructType = PURCHASE) -> DataFrame:
         "junk_numbers": unreadable(NumericType),
         "bad_dates": unreadable(TimestampType),
     }
-    is_row = F.col("position").isNotNull()
-    distinct = rows.groupBy("file_id", "_cleaned").agg(
+    per_content = rows.groupBy("file_id", cleaned).agg(
         *[F.sum(F.when(is_row, count).otherwise(0)).alias(name) for name, count in per_row.items()]
     )
-    return distinct.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in per_row], F.count("_cleaned").alias("rows_kept"))
+    totals = [F.sum(name).alias(name) for name in per_row]
+    return per_content.groupBy("file_id").agg(*totals, F.count(cleaned).alias("rows_kept"))
 
 
 def monthly_totals(files: DataFrame) -> DataFrame:

@@ -38,33 +38,39 @@ def user_sessions(lake: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     return sessions.agg(F.max("end").alias("session_end"), *[F.sum(name).alias(name) for name in totals])
 
 
-def conversion_funnel(lake: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFrame:
-    """How many users take each step strictly after the one before it.
+def _steps_per_slice(events: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Per user and slice the array `done`: the steps done on leaving it, for each number done on entering it."""
+    timestamp, in_slice, total = F.col("timestamp"), Window.partitionBy("user_id", SLICE), len(steps)
 
-    Each time slice of a user is summed up as the number of steps done on leaving it, for every number
-    done on entering it. Following these short tables through the slices gives the user's progress.
-    """
-    timestamp, event_type = F.col("timestamp"), F.col("event_type")
-    events = user_events(lake).where(event_type.isin(*steps)).select("user_id", timestamp, event_type)
-    sliced, in_slice = _time_slices(events.distinct(), events), Window.partitionBy("user_id", SLICE)
+    def moment(entered: int, taken: int) -> str:
+        return f"step_{entered + taken}_from_{entered}"
 
-    def reached(entered: int, taken: int) -> Column:
-        is_next = event_type == steps[entered + taken]
-        is_later = timestamp > F.col(f"at_{entered}_{taken - 1}") if taken else F.lit(True)
-        return F.min(F.when(is_next & is_later, timestamp)).over(in_slice)
+    def earliest(entered: int, taken: int) -> Column:
+        is_later = timestamp > F.col(moment(entered, taken - 1)) if taken else F.lit(True)
+        return F.min(F.when((F.col("event_type") == steps[entered + taken]) & is_later, timestamp)).over(in_slice)
+
+    def on_leaving(entered: int) -> Column:
+        reached = [F.min(moment(entered, taken)).isNotNull().cast("int") for taken in range(total - entered)]
+        return sum(reached, F.lit(entered))
 
-    total = len(steps)
     for taken in range(total):
-        sliced = sliced.withColumns({f"at_{entered}_{taken}": reached(entered, taken) for entered in range(total - taken)})
+        events = events.withColumns({moment(start, taken): earliest(start, taken) for start in range(total - taken)})
+    return events.groupBy("user_id", SLICE).agg(F.array(*map(on_leaving, range(total + 1))).alias("done"))
 
-    def on_leaving(entered: int) -> Column:
-        return entered + F.size(F.array_compact(F.array(*[F.min(f"at_{entered}_{taken}") for taken in range(total - entered)])))
 
-    tables = sliced.groupBy("user_id", SLICE).agg(F.array(*map(on_leaving, range(total)), F.lit(total)).alias("done"))
+def conversion_funnel(lake: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -> DataFrame:
+    """How many users take each step strictly after the one before it.
+
+    Each time slice of a user is summed up on its own, for every state in which the user could enter
+    it. Following these short tables from slice to slice gives the user's progress, without any join.
+    """
+    events = user_events(lake).where(F.col("event_type").isin(*steps)).select("user_id", "timestamp", "event_type")
+    tables = _steps_per_slice(_time_slices(events.distinct(), events), steps)
     in_order = F.sort_array(F.collect_list(F.struct(SLICE, "done")))
-    progress = tables.groupBy("user_id").agg(F.aggregate(in_order, F.lit(0), lambda done, table: table["done"][done]).alias("done"))
+    followed = F.aggregate(in_order, F.lit(0), lambda done, table: table["done"][done])
+    progress = tables.groupBy("user_id").agg(followed.alias("done"))
 
-    counts = progress.agg(F.array(*[F.count_if(F.col("done") > index) for index in range(total)]).alias("counts"))
+    counts = progress.agg(F.array(*[F.count_if(F.col("done") > index) for index in range(len(steps))]).alias("counts"))
     index = F.col("index")
     return counts.select("counts", F.posexplode("counts").alias("index", "users")).select(
         (index + 1).alias("step"),
@@ -94,7 +100,9 @@ def campaign_attribution(lake: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
     campaign = F.when(micros_between(click["timestamp"], timestamp) <= micros(window), click["campaign"])
     purchases = placed.where(F.col("purchases") > 0).unionByName(unplaced, allowMissingColumns=True)
     return purchases.groupBy(campaign.alias("campaign")).agg(
-        F.sum("purchases").alias("purchases"), F.count_distinct("user_id").alias("buyers"), F.sum("value").alias("total_value")
+        F.sum("purchases").alias("purchases"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.sum("value").alias("total_value"),
     )
 
 

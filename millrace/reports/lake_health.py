@@ -2,12 +2,14 @@
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from millrace.functions.columns import named
-from millrace.functions.times import HOUR, micros, micros_between, utc_date
+from millrace.functions.times import DAY, HOUR, hours_after, micros, micros_between, periods_since, utc_date
 from millrace.operators import screening
+from millrace.operators.lookup import join_lookup
 from millrace.operators.sessions import slot_spans, with_silence
 from millrace.schemas import LAKE_PARTITIONS
 
@@ -30,28 +32,31 @@ def reconcile(lines: DataFrame, lake: DataFrame) -> DataFrame:
     return per_id.where(raw_rows > 0).select("event_id", raw_rows, lake_rows, status.alias("status"))
 
 
+def _repeats_per_run(lake: DataFrame) -> DataFrame:
+    first, last = F.col("first_written"), F.col("last_written")
+    rows = lake.where(F.col("event_id").isNotNull()).select("event_id", "processing_id", "processed_at")
+    ids = rows.groupBy("event_id").agg(
+        F.min("processed_at").alias("first_written"), F.max("processed_at").alias("last_written")
+    )
+    # Few ids were written at more than one time, and only their rows can be repeats.
+    repeats = join_lookup(rows, ids.where(first < last), "event_id", "inner").where(F.col("processed_at") > first)
+    return repeats.groupBy("processing_id").agg(F.count("*").alias("repeated_rows"))
+
+
 def run_audit(lake: DataFrame) -> DataFrame:
-    """Per run what it appended, how many of its ids an earlier run had written, and whether that is all it did."""
-    runs = lake.groupBy("processing_id", *LAKE_PARTITIONS).agg(
+    """Per run what it appended, how many of its ids had been written earlier, and whether that is all it did."""
+    per_partition = lake.groupBy("processing_id", *LAKE_PARTITIONS).agg(
         F.min("processed_at").alias("started_at"), F.count("*").alias("rows"), F.count("event_id").alias("identified")
-    ).groupBy("processing_id").agg(
+    )
+    runs = per_partition.groupBy("processing_id").agg(
         F.min("started_at").alias("started_at"),
         F.sum("rows").alias("row_count"),
         F.count("*").alias("partitions"),
         F.sum("identified").alias("identified"),
     )
-    # Few ids were written at more than one time, and only their rows can be repeats.
-    rewritten = lake.groupBy("event_id").agg(F.min("processed_at").alias("first"), F.max("processed_at").alias("last"))
-    repeats = lake.join(rewritten.where(F.col("first") < F.col("last")), "event_id").where(F.col("processed_at") > F.col("first"))
-    repeated = F.zeroifnull("count")
-    return runs.join(repeats.groupBy("processing_id").count(), "processing_id", "left").select(
-        "processing_id",
-        "started_at",
-        "row_count",
-        "partitions",
-        repeated.alias("repeated_rows"),
-        ((repeated > 0) & (repeated == F.col("identified"))).alias("is_retry"),
-    )
+    repeated = F.col("repeated_rows")
+    audited = runs.join(_repeats_per_run(lake), "processing_id", "left").fillna({"repeated_rows": 0})
+    return audited.withColumn("is_retry", (repeated > 0) & (repeated == F.col("identified"))).drop("identified")
 
 
 def late_arrivals(lake: DataFrame) -> DataFrame:
@@ -90,15 +95,15 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     All columns are counted in one pass. Each cell keeps its type, in a slot that columns of that type share.
     """
-    slots = {kind: f"slot_{index}" for index, kind in enumerate(dict.fromkeys(column.dataType for column in rows.schema))}
-    cells = [
-        F.struct(
-            F.lit(index).alias("index"),
-            named(column.name).isNull().alias("is_null"),
-            *[(named(column.name) if kind == column.dataType else F.lit(None).cast(kind)).alias(slot) for kind, slot in slots.items()],
-        )
-        for index, column in enumerate(rows.schema)
-    ]
+    kinds = dict.fromkeys(column.dataType for column in rows.schema)
+    slots = {kind: f"slot_{index}" for index, kind in enumerate(kinds)}
+
+    def cell(index: int, column: StructField) -> Column:
+        values = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}
+        values |= {slots[column.dataType]: named(column.name), "is_null": named(column.name).isNull()}
+        return F.struct(F.lit(index).alias("index"), *[value.alias(name) for name, value in values.items()])
+
+    cells = [cell(index, column) for index, column in enumerate(rows.schema)]
     count, is_null = F.col("count"), F.col("is_null")
     per_value = rows.select(F.inline(F.array(*cells))).groupBy("index", is_null, *slots.values()).count()
     per_column = per_value.groupBy("index").agg(
@@ -116,10 +121,9 @@ def volume_anomalies(lake: DataFrame, first_day: date, days: int, tolerance: flo
 
     Far is more than `tolerance` times the median absolute deviation, or times 1 if that is greater.
     """
-    start = F.lit(datetime.combine(first_day, time(), UTC))
-    end = F.lit(datetime.combine(first_day + timedelta(days), time(), UTC))
-    hour = F.floor(micros_between(start, F.col("timestamp")) / micros(HOUR)).alias("hour")
-    counts = lake.where((F.col("timestamp") >= start) & (F.col("timestamp") < end)).groupBy("event_type", hour).count()
+    start, timestamp = datetime.combine(first_day, time(), UTC), F.col("timestamp")
+    watched = lake.where((timestamp >= start) & (timestamp < start + days * DAY) & F.col("event_type").isNotNull())
+    counts = watched.groupBy("event_type", periods_since(start, timestamp, HOUR).alias("hour")).count()
 
     by_time_of_day = counts.groupBy("event_type", (F.col("hour") % 24).alias("hour_of_day")).agg(
         F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts")
@@ -134,6 +138,6 @@ def volume_anomalies(lake: DataFrame, first_day: date, days: int, tolerance: flo
         .withColumn("usual", F.median("events").over(peers))
         .withColumn("spread", F.median(distance).over(peers))
     )
-    hour_start = F.timestamp_micros(F.unix_micros(start) + F.col("hour") * micros(HOUR)).alias("hour_start")
+    hour_start = hours_after(start, F.col("hour")).alias("hour_start")
     anomalies = judged.where(distance > tolerance * F.greatest("spread", F.lit(1)))
     return anomalies.select("event_type", hour_start, "events", "usual", "spread")

@@ -12,7 +12,9 @@ def change_feed(stored: DataFrame, puts: DataFrame, key: str, values: Sequence[s
     """Per key that is put: `insert`, `update` or `unchanged`, the number of puts, and the old and new values."""
     old, new = F.col("old"), F.col("new")
     distinct_puts = puts.where(F.col(key).isNotNull()).select(key, "put_seq", *values).distinct()
-    newest = distinct_puts.groupBy(key).agg(F.count("*").alias("puts"), F.max_by(F.struct(*values), "put_seq").alias("new"))
+    newest = distinct_puts.groupBy(key).agg(
+        F.count("*").alias("puts"), F.max_by(F.struct(*values), "put_seq").alias("new")
+    )
     change = F.when(old.isNull(), "insert").when(old == new, "unchanged").otherwise("update")
     return newest.join(stored.select(key, F.struct(*values).alias("old")), key, "left").select(
         key,
@@ -22,42 +24,46 @@ def change_feed(stored: DataFrame, puts: DataFrame, key: str, values: Sequence[s
     )
 
 
-def key_history(stored: DataFrame, puts: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Every version of each record, numbered from 1, with the times from and to which it held.
-
-    A key's entries are compared slice by slice. A summary of each slice then settles whether its first
-    entry is a change, how many versions precede it, and when the first version after it begins.
-    """
-    record, valid_from = F.col("record"), F.col("valid_from")
-    distinct_puts = puts.where(F.col(key).isNotNull()).select(key, "put_seq", "put_at", *values).distinct()
-    entries = distinct_puts.unionByName(
-        stored.select(key, F.col("processed_at").alias("put_at"), *values), allowMissingColumns=True
-    ).select(key, "put_seq", F.struct(*values).alias("record"), F.col("put_at").alias("valid_from"))
-    sliced = with_slices(entries, F.col("put_seq"), slice_cuts(puts, F.col("put_seq")))
+def _changes_in_slices(entries: DataFrame, key: str) -> DataFrame:
+    """The first entry of each key's slice and those that differ from the one before, with their `number` in it."""
+    record, in_slice = F.col("record"), Window.partitionBy(key, SLICE).orderBy("put_seq")
+    changes = entries.withColumn("differs", ~record.eqNullSafe(F.lag(record).over(in_slice))).where("differs")
+    return changes.withColumns(
+        {"number": F.row_number().over(in_slice), "valid_to": F.lead("valid_from").over(in_slice)}
+    )
 
-    in_slice = Window.partitionBy(key, SLICE).orderBy("put_seq")
-    changes = sliced.withColumn("differs", ~record.eqNullSafe(F.lag(record).over(in_slice))).where("differs")
-    numbered = changes.withColumns({"number": F.row_number().over(in_slice), "valid_to": F.lead(valid_from).over(in_slice)})
 
-    number = F.col("number")
-    summaries = numbered.groupBy(key, SLICE).agg(
+def _slice_borders(changes: DataFrame, key: str) -> DataFrame:
+    """Per slice: whether its first entry only `continues` a version, its numbers' `offset`, and the `next_change`."""
+    first, count, continues = F.col("first"), F.col("changes"), F.col("continues")
+    summaries = changes.groupBy(key, SLICE).agg(
         F.count("*").alias("changes"),
-        F.min_by(F.struct(record, valid_from, "valid_to"), number).alias("first"),
-        F.max_by(record, number).alias("last"),
+        F.min_by(F.struct("record", "valid_from", "valid_to"), "number").alias("first"),
+        F.max_by("record", "number").alias("last"),
     )
     in_key = Window.partitionBy(key).orderBy(SLICE)
     later_slices = Window.partitionBy(key).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    continues = F.col("continues")
-    first_change = F.when(continues, F.col("first.valid_to")).otherwise(F.col("first.valid_from"))
-    borders = summaries.withColumn("continues", F.col("first.record").eqNullSafe(F.lag("last").over(in_key))).select(
+    first_change = F.when(continues, first["valid_to"]).otherwise(first["valid_from"])
+    return summaries.withColumn("continues", first["record"].eqNullSafe(F.lag("last").over(in_key))).select(
         key,
         SLICE,
         continues,
-        (F.sum(F.col("changes") - continues.cast("int")).over(in_key) - F.col("changes")).alias("offset"),
+        (F.sum(count - continues.cast("int")).over(in_key) - count).alias("offset"),
         F.last(first_change, ignorenulls=True).over(later_slices).alias("next_change"),
     )
 
-    versions = numbered.join(borders, [key, SLICE]).where(~(continues & (number == 1)))
-    return versions.select(
-        key, (number + F.col("offset")).alias("version"), "record.*", valid_from, F.coalesce("valid_to", "next_change").alias("valid_to")
+
+def key_history(stored: DataFrame, puts: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Every version of each record, numbered from 1, with the times from and to which it held.
+
+    A key's entries are compared slice by slice, so a key that gets many of the puts is spread over all tasks.
+    """
+    record, number = F.struct(*values).alias("record"), F.col("number")
+    distinct_puts = puts.where(F.col(key).isNotNull()).select(key, "put_seq", "put_at", *values).distinct()
+    entries = distinct_puts.select(key, "put_seq", record, F.col("put_at").alias("valid_from")).unionByName(
+        stored.select(key, record, F.col("processed_at").alias("valid_from")), allowMissingColumns=True
     )
+    changes = _changes_in_slices(with_slices(entries, F.col("put_seq"), slice_cuts(puts, F.col("put_seq"))), key)
+    versions = changes.join(_slice_borders(changes, key), [key, SLICE]).where(~(F.col("continues") & (number == 1)))
+    valid_to = F.coalesce("valid_to", "next_change").alias("valid_to")
+    return versions.select(key, (number + F.col("offset")).alias("version"), "record.*", "valid_from", valid_to)

@@ -10,8 +10,8 @@ from millrace.operators.routing import route_batches
 
 
 def _outcomes(batches: DataFrame, by: Column) -> DataFrame:
-    reason = F.col("reason")
-    return route_batches(batches).groupBy(by).agg(F.count_if(reason.isNull()).alias("processed"), F.count(reason).alias("failed"))
+    groups = route_batches(batches).groupBy(by)
+    return groups.agg(F.count_if(F.col("reason").isNull()).alias("processed"), F.count("reason").alias("failed"))
 
 
 def ingest_counts(batches: DataFrame) -> DataFrame:
@@ -41,9 +41,8 @@ def publish_failures(requests: DataFrame, max_bytes: int) -> DataFrame:
         return F.zeroifnull(F.array_size(F.filter("faults", lambda found: found.eqNullSafe(cause)))).cast("bigint")
 
     checked = requests.select("request_id", F.transform(F.array_compact("records"), fault).alias("faults"))
-    counts = checked.select(
-        "request_id", having(None).alias("published"), *[having(cause).alias(cause) for cause in ("empty_key", "too_large")]
-    )
+    failures = [having(cause).alias(cause) for cause in ("empty_key", "too_large")]
+    counts = checked.select("request_id", having(None).alias("published"), *failures)
     return counts.withColumn("failed_record_count", F.col("empty_key") + F.col("too_large"))
 
 

@@ -6,13 +6,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step could have reused the join's partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small append can touch hundreds of partitions; opening those files is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the legacy default, this encoding has statistics, so time filters skip row groups.
@@ -23,7 +21,20 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("millrace").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    limit_listing_tasks(spark)
+    return spark
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Unless told otherwise, list many paths in one task per core. Spark's default is a task for each path."""
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is planned for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -26,7 +26,7 @@ class Documents:
         if self.packed:
             return reader.schema(DOCUMENT).parquet(self.location)
 
-        files = reader.format("binaryFile").schema(BINARY_FILE).option("recursiveFileLookup", "true").load(self.location)
+        files = reader.load(self.location, "binaryFile", BINARY_FILE, recursiveFileLookup="true")
         object_key = F.substr("path", F.lit(len(Folder(spark, self.location).qualified) + 2))
         # Parquet copies are kept beside their sources and are no input.
         return files.where(~F.col("_metadata.file_name").endswith(".parquet")).select(

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from posixpath import dirname
 from urllib.parse import unquote, urlsplit
@@ -7,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+PARALLEL_MOVES = 16
+
 
 class Folder:
     """A folder, reached through the session's Hadoop settings. Names are relative to it."""
@@ -67,12 +71,17 @@ class Folder:
     def move(self, source: str, target: str) -> None:
         """Move a file. A move that has happened already counts as done."""
         origin, destination = self._path(source), self._path(target)
-        if self._system.exists(destination) and not self._system.exists(origin):
-            return
         self.create(dirname(target))
-        if not self._system.rename(origin, destination):
+        if self._system.exists(origin) and self._system.rename(origin, destination):
+            return
+        if self._system.exists(origin) or not self._system.exists(destination):
             raise OSError(f"Could not move {source} to {target} in {self.location}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move each file to its target, several at a time."""
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     def scratch(self, parent: str) -> "ScratchFolder":
         """A new folder with a random name inside `parent`."""
         return ScratchFolder(self, f"{parent}/{uuid4().hex}")

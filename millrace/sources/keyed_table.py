@@ -42,7 +42,7 @@ class KeyedTable:
         return last_per_key(conform(records, self.schema), self.keys, self.order)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """One record per key; with `matching`, a table of some key columns, only records that agree with one of its rows."""
+        """One record per key; with `matching`, a table of some key columns, only the records found in it."""
         records = self._zone.read().drop("layer")
         if matching is not None:
             records = records.join(matching, matching.columns, "left_semi")

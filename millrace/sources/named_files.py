@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.functions.columns import named
 from millrace.schemas import TEXT, struct
 from millrace.sources.folder import Folder
 
@@ -31,6 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+# Steps that an object key may hold, but that would lead a path to another place, even out of its folder.
+SPELT_OUT = {"": "%", ".": "%2E", "..": "%2E%2E"}
+
 
 class _Root:
     """The folder that keys are relative to, as a task sees it."""
@@ -42,9 +46,7 @@ class _Root:
             self.system, self._base = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
     def path(self, key: str) -> str:
-        if ".." in key.split("/"):
-            raise ValueError(f"The key {key!r} leads out of its folder")
-        return f"{self._base}/{key.lstrip('/')}"
+        return "/".join([self._base, *(SPELT_OUT.get(step, step) for step in key.split("/"))])
 
     @contextmanager
     def create(self, key: str) -> Iterator[pa.NativeFile]:
@@ -75,13 +77,19 @@ def _spread(keys: DataFrame) -> DataFrame:
     return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, *keys.columns).distinct()
 
 
+def _created(spark: SparkSession, location: str) -> str:
+    folder = Folder(spark, location)
+    folder.create()
+    return folder.qualified
+
+
 def _run_tasks(rows: DataFrame, task: Callable[[Batches], Batches]) -> None:
     rows.mapInArrow(task, struct(key=TEXT)).write.format("noop").save(mode="append")
 
 
 def write_text_files(rows: DataFrame, location: str, key: Column, text: Column) -> None:
     """Write each key's text, replacing an earlier file. Rows of one key must be adjacent and are concatenated."""
-    uri = Folder(rows.sparkSession, location).qualified
+    uri = _created(rows.sparkSession, location)
 
     def write(batches: Batches) -> Batches:
         root = _Root(uri)
@@ -96,7 +104,7 @@ def write_text_files(rows: DataFrame, location: str, key: Column, text: Column)
 
 def write_parquet_files(rows: DataFrame, location: str, key: str, all_keys: DataFrame) -> None:
     """Write the rows of each value of `key`, replacing an earlier file. Those of `all_keys` without rows are empty."""
-    uri = Folder(rows.sparkSession, location).qualified
+    uri = _created(rows.sparkSession, location)
     columns = rows.drop(key).schema
     schema = to_arrow_schema(struct(columns))
 
@@ -108,7 +116,7 @@ def write_parquet_files(rows: DataFrame, location: str, key: str, all_keys: Data
                     writer.write_batch(pa.RecordBatch.from_struct_array(run["row"].drop_null()).cast(schema))
         return iter(())
 
-    keyed = rows.select(key, F.struct(*columns.names).alias("row")).unionByName(all_keys, allowMissingColumns=True)
+    keyed = rows.select(key, F.struct(*map(named, columns.names)).alias("row")).unionByName(all_keys, allowMissingColumns=True)
     _run_tasks(keyed.repartition(key).sortWithinPartitions(key), write)
 
 

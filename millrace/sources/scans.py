@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import named
-from millrace.functions.csv_text import is_missing
-from millrace.operators.cleaning import narrowest_type
+from millrace.functions.csv_text import is_missing, narrowest_type
 from millrace.schemas import TEXT, struct
 
 STRICT_JSON = {
@@ -19,13 +18,13 @@ STRICT_JSON = {
 RFC_4180 = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
 
 
-def scan_json(spark: SparkSession, location: str, schema: StructType | None = None, *, arrays: bool = False) -> DataFrame:
-    """JSON Lines, or with `arrays` files that each hold an array, as typed rows.
+def scan_json(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """JSON Lines as typed rows. A line that does not fit is kept in `corrupt_record`.
 
-    Text that does not fit is kept in `corrupt_record`. Without a schema, one is inferred in an extra pass.
+    Without a schema, one is inferred in an extra pass.
     """
     with_corrupt = None if schema is None else struct(schema, corrupt_record=TEXT)
-    return spark.read.options(**STRICT_JSON).json(location, with_corrupt, multiLine=arrays)
+    return spark.read.options(**STRICT_JSON).json(location, with_corrupt)
 
 
 def scan_csv(spark: SparkSession, location: str) -> DataFrame:

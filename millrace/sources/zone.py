@@ -3,13 +3,13 @@
 A zone is a plain Spark dataset that any tool can read. Spark writes each change to a hidden folder;
 a receipt then records its files, and only then are they moved into place. A retry with the same token
 finds the receipt and just finishes the moves. Replaced files are never deleted: they are kept under
-`_replaced/`, and leave only after their successors have arrived.
+`_replaced/`, and go there only after their successors have arrived.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from posixpath import basename, dirname
 from typing import Self
@@ -24,11 +24,25 @@ from millrace.functions.payloads import LOSSLESS_JSON
 from millrace.sources.folder import Folder
 
 STAGING, OPEN, DONE, REPLACED = "_staging", "_receipts/open", "_receipts/done", "_replaced"
-PARALLEL_MOVES = 16
-FORMAT_OPTIONS = {"json": LOSSLESS_JSON, "text": {"lineSep": "\n"}}
+FORMAT_OPTIONS = {"parquet": {}, "json": LOSSLESS_JSON, "text": {"lineSep": "\n"}}
 
-# Given the names of the new files, the names of those that they replace.
-Replaces = Callable[[list[str]], Iterable[str]]
+# Spark spells one and the same file both `file:/a` and `file:///a`.
+URI_SCHEME = r"\A[^/]*/+"
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """One change of a zone: the rows written, where they were staged, and the files that come and go."""
+
+    rows: int
+    staging: str
+    added: list[str]
+    replaced: list[str]
+
+    @property
+    def folders(self) -> list[str]:
+        """The partition folders that the change adds to."""
+        return sorted(set(map(dirname, self.added)))
 
 
 @dataclass(frozen=True)
@@ -55,19 +69,14 @@ class Zone:
 
     def read(self, folders: Sequence[str] = ()) -> DataFrame:
         """The stored rows. Naming partition `folders` spares listing the others."""
-        reader = self.spark.read.format(self.format).schema(self.schema).options(**FORMAT_OPTIONS.get(self.format, {}))
+        reader = self.spark.read.schema(self.schema).options(basePath=self.location, **FORMAT_OPTIONS[self.format])
         paths = [f"{self.location}/{name}" for name in folders] or [self.location]
-        rows = reader.option("basePath", self.location).load(paths)
+        rows = reader.load(paths, self.format)
         if self.format == "text" and not rows.inputFiles():
             # With no folders to learn from, the text reader would take the partition columns for content.
-            rows = reader.load(paths, format="parquet")
+            rows = reader.load(paths, "parquet")
         return rows.select(*map(named, self.schema.names))
 
-    def read_partitions_of(self, token: str) -> DataFrame:
-        """The rows of the partitions that a complete change added to."""
-        folders = sorted(set(map(dirname, self.receipt(token)["added"])))
-        return self.read(folders) if folders else self.read().limit(0)
-
     def files(self) -> list[str]:
         """The relative names of the data files."""
         return [self.folder.name_of(uri) for uri in self.read().inputFiles()]
@@ -78,12 +87,12 @@ class Zone:
 
     def read_files(self, names: Iterable[str]) -> DataFrame:
         """The rows of these files; no other file is opened."""
-        rows, wanted = self.read(), set(names)
-        uris = [uri for uri in rows.inputFiles() if self.folder.name_of(uri) in wanted]
-        return rows.where(F.col("_metadata.file_path").isin([uri.replace(":///", ":/", 1) for uri in uris]))
+        rows = self.read()
+        uris = {self.folder.name_of(uri): re.sub(URI_SCHEME, "", uri) for uri in rows.inputFiles()}
+        return rows.where(F.regexp_replace("_metadata.file_path", URI_SCHEME, "").isin([uris[name] for name in names]))
 
     def append(self, rows: DataFrame, token: str | None = None) -> int:
-        """Add rows and return their number. With a token, they are added at most once however often this is called."""
+        """Add rows and return their number. With a token they are added once, however often this is called."""
         if token is None:
             return self._write(rows, self.location)
         return self._commit(rows, token, lambda added: ())
@@ -109,9 +118,9 @@ class Zone:
         """Whether the change with this token is complete."""
         return self.folder.exists(f"{DONE}/{_receipt_name(token)}")
 
-    def receipt(self, token: str) -> dict:
-        """The `rows` written and the files `added` and `replaced` by a complete change."""
-        return json.loads(self.folder.read_text(f"{DONE}/{_receipt_name(token)}"))
+    def receipt(self, token: str) -> Receipt:
+        """What the complete change with this token did."""
+        return self._read_receipt(f"{DONE}/{_receipt_name(token)}")
 
     def is_settled(self) -> bool:
         """Whether no change is halfway through moving its files."""
@@ -120,50 +129,52 @@ class Zone:
     def recover(self) -> Self:
         """Finish interrupted changes. Jobs that decide by a zone's content call this before they read it."""
         for name in self.folder.children(OPEN):
-            self._finish(name)
+            self._finish(name, self._read_receipt(f"{OPEN}/{name}"))
         return self
 
+    def _read_receipt(self, path: str) -> Receipt:
+        return Receipt(**json.loads(self.folder.read_text(path)))
+
     def _write(self, rows: DataFrame, location: str) -> int:
         rows = rows.select(*map(named, self.schema.names))
         if self.rebalance:
             # Adaptive execution packs small partitions into one task and splits a hot one over many.
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.format(self.format)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**FORMAT_OPTIONS[self.format])
         if self.rows_per_file:
             writer.option("maxRecordsPerFile", self.rows_per_file)
-        writer.options(**FORMAT_OPTIONS.get(self.format, {})).partitionBy(*self.partition_by).save(location, mode="append")
+        writer.partitionBy(*self.partition_by).save(location, self.format, "append")
         return written.get["rows"]
 
-    def _commit(self, rows: DataFrame, token: str, replaces: Replaces) -> int:
+    def _commit(self, rows: DataFrame, token: str, replaced_by: Callable[[list[str]], Iterable[str]]) -> int:
         name = _receipt_name(token)
-        if self.has(token):
-            return self.receipt(token)["rows"]
         if self.folder.exists(f"{OPEN}/{name}"):
-            return self._finish(name)
+            self._finish(name, self._read_receipt(f"{OPEN}/{name}"))
+        if self.has(token):
+            return self.receipt(token).rows
 
         staging = self.folder.scratch(STAGING)
         try:
             count = self._write(rows, staging.location)
-            added = Zone(self.spark, staging.location, self.schema, self.format).files() if count else []
-            receipt = {"rows": count, "staging": staging.name, "added": added, "replaced": sorted(replaces(added))}
+            added = Zone(self.spark, staging.location, self.schema).files() if count else []
+            receipt = Receipt(count, staging.name, added, sorted(replaced_by(added)))
         except Exception:
             staging.remove()
             raise
-        self.folder.write_text(f"{OPEN}/{name}", json.dumps(receipt))
-        self._finish(name)
+        self.folder.write_text(f"{OPEN}/{name}", json.dumps(asdict(receipt)))
+        self._finish(name, receipt)
         staging.remove()
         return count
 
-    def _finish(self, name: str) -> int:
-        folder = self.folder
-        receipt = json.loads(folder.read_text(f"{OPEN}/{name}"))
-        staging = receipt["staging"]
-        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-            list(pool.map(lambda file: folder.move(f"{staging}/{file}", file), receipt["added"]))
-            list(pool.map(lambda file: folder.move(file, f"{REPLACED}/{basename(staging)}/{file}"), receipt["replaced"]))
-        folder.move(f"{OPEN}/{name}", f"{DONE}/{name}")
-        return receipt["rows"]
+    def _finish(self, name: str, receipt: Receipt) -> None:
+        self.folder.move_all({f"{receipt.staging}/{file}": file for file in receipt.added})
+        self.folder.move_all({file: f"{REPLACED}/{basename(receipt.staging)}/{file}" for file in receipt.replaced})
+        self._announce(receipt.folders)
+        self.folder.move(f"{OPEN}/{name}", f"{DONE}/{name}")
+
+    def _announce(self, folders: Sequence[str]) -> None:
+        """Called when files have arrived in these folders. A plain zone has nobody to tell."""
 
 
 def _receipt_name(token: str) -> str:

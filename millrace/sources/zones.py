@@ -1,7 +1,6 @@
 """The layout of each kind of zone, in one place for its writers and its readers."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from millrace import schemas
 from millrace.schemas import TEXT, struct
@@ -20,11 +19,6 @@ def dead_letter_zone(spark: SparkSession, location: str) -> Zone:
     return Zone(spark, location, schemas.DEAD_LETTER, "json", ("route",))
 
 
-def lake_zone(spark: SparkSession, location: str, schema: StructType = schemas.EVENT) -> Zone:
-    """Curated events as Parquet by type and event date. An empty type reads back as null."""
-    return Zone(spark, location, schema, "parquet", schemas.LAKE_PARTITIONS)
-
-
 def quarantine_zone(spark: SparkSession, location: str) -> Zone:
     """Lines that curation rejected, as JSON."""
     return Zone(spark, location, schemas.QUARANTINED_LINE, "json")

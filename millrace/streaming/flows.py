@@ -8,48 +8,72 @@ from millrace.plans.ingest import ingest
 from millrace.plans.load import LoadTargets, apply_puts, load_files
 from millrace.plans.publish import Downstream
 from millrace.plans.relay import relay
-from millrace.run import Run
 from millrace.sources import lines, zones
 from millrace.sources.broker import MessageSink
 from millrace.sources.documents import Documents
 from millrace.sources.keyed_table import KeyedTable
-from millrace.sources.zone import Zone
-from millrace.streaming.runner import StreamRunner
+from millrace.sources.lake import Lake
+from millrace.streaming.runner import Stage, StreamRunner
+
+
+def arriving_lines(spark: SparkSession, raw: str, runner: StreamRunner) -> DataFrame:
+    """The lines of each JSON Lines file that lands under `raw`, once."""
+    return lines.with_origin(runner.reader(spark).load(raw, "text", **lines.TEXT_OPTIONS))
+
+
+def _ingestion(batches: DataFrame, raw_zone: str, error_zone: str) -> Stage:
+    return Stage(batches, lambda batch, run: ingest(batch, raw_zone, error_zone, run.id))
+
+
+def _delivery(raw: str, lake: Lake, quarantine: str, downstream: Downstream, runner: StreamRunner) -> Stage:
+    new_lines = arriving_lines(lake.spark, raw, runner)
+    return Stage(new_lines, lambda batch, run: deliver_lines(lines.numbered(batch), lake, quarantine, downstream, run))
 
 
 def stream_ingest(batches: DataFrame, raw_zone: str, error_zone: str, runner: StreamRunner) -> None:
     """Ingest pushed batches as they arrive, logging the counts of each micro-batch."""
-    runner.run(batches, lambda batch, run: ingest(batch, raw_zone, error_zone, run.id))
+    runner.run_stages(ingest=_ingestion(batches, raw_zone, error_zone))
 
 
-def stream_curate(raw: str, lake: Zone, quarantine: str, runner: StreamRunner) -> None:
-    """Curate each JSON Lines file that lands under `raw` once."""
-    text = runner.reader(lake.spark).options(**lines.TEXT_OPTIONS).format("text").load(raw)
-    runner.run(lines.with_origin(text), lambda batch, run: curate_lines(lines.numbered(batch), lake, quarantine, run))
+def stream_curate(raw: str, lake: Lake, quarantine: str, runner: StreamRunner) -> None:
+    """Curate raw files as they land, filing late events under their own day."""
+    new_lines = arriving_lines(lake.spark, raw, runner)
+    runner.run(new_lines, lambda batch, run: curate_lines(lines.numbered(batch), lake, quarantine, run))
 
 
-def ingest_to_downstream(
-    batches: DataFrame, raw_zone: str, error_zone: str, lake: Zone, quarantine: str, downstream: Downstream, runner: StreamRunner
-) -> None:
-    """Run the whole event path: ingest each batch, then curate and publish the raw files that it added."""
+def stream_deliver(raw: str, lake: Lake, quarantine: str, downstream: Downstream, runner: StreamRunner) -> None:
+    """Curate raw files as they land, and publish the rows that they add to the lake."""
+    runner.run_stages(deliver=_delivery(raw, lake, quarantine, downstream, runner))
 
-    def handle(batch: DataFrame, run: Run) -> None:
-        ingest(batch, raw_zone, error_zone, run.id)
-        new_files = [f"{raw_zone}/{name}" for name in zones.raw_zone(lake.spark, raw_zone).receipt(run.id)["added"]]
-        if new_files:
-            deliver_lines(lines.read_lines(lake.spark, new_files), lake, quarantine, downstream, run)
 
-    runner.run(batches, handle)
+def ingest_to_downstream(
+    batches: DataFrame,
+    raw_zone: str,
+    error_zone: str,
+    lake: Lake,
+    quarantine: str,
+    downstream: Downstream,
+    runner: StreamRunner,
+) -> None:
+    """Run the whole event path. Delivery follows the raw zone, so it also takes up replayed dead letters."""
+    zones.raw_zone(lake.spark, raw_zone).create()
+    runner.run_stages(
+        ingest=_ingestion(batches, raw_zone, error_zone),
+        deliver=_delivery(raw_zone, lake, quarantine, downstream, runner),
+    )
 
 
-def stream_relay(messages: DataFrame, stream: MessageSink, archive: str, dead_letters: str, runner: StreamRunner) -> None:
+def stream_relay(
+    messages: DataFrame, stream: MessageSink, archive: str, dead_letters: str, runner: StreamRunner
+) -> None:
     """Enrich, archive and publish again every message of a keyed stream."""
     runner.run(messages, lambda batch, run: relay(batch, stream, archive, dead_letters, run))
 
 
 def stream_load_csv(spark: SparkSession, uploads: Documents, targets: LoadTargets, runner: StreamRunner) -> None:
     """Load each CSV upload once, as it appears. A file that is found late never overwrites newer data."""
-    runner.run(uploads.read(spark, runner.reader(spark)), lambda files, run: load_files(files, targets, run, merge=False))
+    files = uploads.read(spark, runner.reader(spark))
+    runner.run(files, lambda batch, run: load_files(batch, targets, run, merge=False))
 
 
 def stream_upsert(puts: DataFrame, table: KeyedTable, rejects: str, runner: StreamRunner) -> None:

@@ -66,7 +66,8 @@ def first_after_silence(sightings: DataFrame, silence: timedelta) -> DataFrame:
     """
     copies = ["partition_key", "digest"]
     slots = sightings.groupBy(*copies, slot_number(F.col("arrived_at"), silence).alias("slot")).agg(
-        F.min(F.struct(_arrival().alias("arrival"), *MESSAGE_ID)).alias("first"), F.max(_arrival()).alias("last_arrival")
+        F.min(F.struct(_arrival().alias("arrival"), *MESSAGE_ID)).alias("first"),
+        F.max(_arrival()).alias("last_arrival"),
     )
     waited = F.col("first.arrival") - F.lag("last_arrival").over(Window.partitionBy(*copies).orderBy("slot"))
     passes = F.coalesce(waited > micros(silence), F.lit(True))
@@ -112,7 +113,9 @@ def purchases_with_clicks(events: DataFrame, window: timedelta) -> DataFrame:
     return matched.unionByName(purchases.where(key.isNull()), allowMissingColumns=True).select(*ENRICHED_PURCHASE.names)
 
 
-def click_to_purchase(messages: DataFrame, location: str, runner: StreamRunner, window: timedelta = CLICK_WINDOW) -> KeyedTable:
+def click_to_purchase(
+    messages: DataFrame, location: str, runner: StreamRunner, window: timedelta = CLICK_WINDOW
+) -> KeyedTable:
     """Keep a table of purchases with their recent clicks. A click in a later batch corrects the purchases after it."""
     table = KeyedTable(messages.sparkSession, location, ENRICHED_PURCHASE, tuple(MESSAGE_ID), order=("recent_clicks",))
 

@@ -2,16 +2,29 @@
 
 import json
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.run import Run
+from millrace.session import limit_listing_tasks
 from millrace.sources.folder import Folder
 
+Handler = Callable[[DataFrame, Run], object]
+
+
+@dataclass(frozen=True)
+class Stage:
+    """A stream and what to do with each of its batches."""
+
+    stream: DataFrame
+    handle: Handler
+    output_mode: str = "append"
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -28,6 +41,7 @@ class StreamRunner:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader of arriving files that, unlike Spark's default, also takes files dated long ago."""
+        limit_listing_tasks(spark)
         reader = spark.readStream.option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
@@ -35,20 +49,31 @@ class StreamRunner:
         """The rows of the Parquet files that arrive at a location, from the oldest on."""
         return self.reader(spark).schema(schema).parquet(location)
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, Run], object], output_mode: str = "append") -> None:
+    def run(self, stream: DataFrame, handle: Handler, output_mode: str = "append") -> None:
         """Call `handle` for each batch. A batch that is replayed gets the same run id and clock as before."""
-        runs = Folder(stream.sparkSession, f"{self.checkpoint}/runs")
+        self.run_stages(main=Stage(stream, handle, output_mode))
+
+    def run_stages(self, **stages: Stage) -> None:
+        """Run streams that feed each other: in turn when catching up, else side by side until one stops."""
+        with ExitStack() as stack:
+            queries = []
+            for name, stage in stages.items():
+                queries.append(self._start(stage, f"{self.checkpoint}/{name}"))
+                stack.callback(queries[-1].stop)
+                if not self.interval:
+                    queries[-1].awaitTermination()
+            while not any(query.awaitTermination(1) for query in queries):
+                continue
+
+    def _start(self, stage: Stage, checkpoint: str) -> StreamingQuery:
+        runs = Folder(stage.stream.sparkSession, f"{checkpoint}/runs")
 
         def handle_batch(batch: DataFrame, number: int) -> None:
-            handle(batch, self._run_of_batch(runs, f"{number}.json"))
+            stage.handle(batch, self._run_of_batch(runs, f"{number}.json"))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{self.checkpoint}/query")
-        query = writer.trigger(**trigger).foreachBatch(handle_batch).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        writer = stage.stream.writeStream.outputMode(stage.output_mode).trigger(**trigger)
+        return writer.foreachBatch(handle_batch).start(checkpointLocation=f"{checkpoint}/query")
 
     def _run_of_batch(self, runs: Folder, name: str) -> Run:
         if runs.exists(name):

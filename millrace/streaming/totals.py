@@ -21,7 +21,9 @@ from millrace.sources.keyed_table import KeyedTable
 from millrace.streaming.runner import StreamRunner
 
 
-def _keep_updated(totals: DataFrame, keys: tuple[str, ...], count: str, location: str, runner: StreamRunner) -> KeyedTable:
+def _keep_updated(
+    totals: DataFrame, keys: tuple[str, ...], count: str, location: str, runner: StreamRunner
+) -> KeyedTable:
     table = KeyedTable(totals.sparkSession, location, struct(totals.schema), keys, (count,))
 
     def store(changed: DataFrame, run: Run) -> None:

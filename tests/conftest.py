@@ -28,6 +28,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def work(tmp_path) -> str:
+    """A folder whose name needs escaping in a URI."""
+    return str(tmp_path / "work é+1")
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

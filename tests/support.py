@@ -1,17 +1,22 @@
 """Building small tables and comparing results."""
 
+import io
+import itertools
 import json
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.sources.folder import Folder
+
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
 
@@ -57,6 +62,11 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def canonical_json(text: str) -> str:
+    """JSON in one fixed spelling."""
+    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+
+
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a folder of tables."""
     with duckdb.connect() as connection:
@@ -72,13 +82,10 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str, json_colu
     names, expected = run_sql(statement, folder)
     assert result.columns == names
 
-    def respelt(rows):
-        return [
-            [json.dumps(json.loads(cell, parse_int=float), sort_keys=True) if name == json_column else cell for name, cell in zip(names, row)]
-            for row in rows
-        ]
+    def respelt(row) -> list:
+        return [canonical_json(cell) if name == json_column else cell for name, cell in zip(names, row)]
 
-    assert_same_rows(respelt(result.collect()), respelt(expected))
+    assert_same_rows(map(respelt, result.collect()), map(respelt, expected))
 
 
 def data_files(location) -> set[str]:
@@ -87,6 +94,29 @@ def data_files(location) -> set[str]:
     return {str(name) for name in names if not any(part.startswith(("_", ".")) for part in name.parts)}
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan with which the rows were really computed."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def failing_move(location, after: int = 0, towards: str = "") -> Iterator[None]:
+    """Break off the job inside once it has moved `after` data files within `location`, and expect it to fail."""
+    move, moves = Folder.move, itertools.count()
+
+    def move_or_fail(folder: Folder, source: str, target: str) -> None:
+        is_watched = folder.location == str(location) and "part-" in target and target.startswith(towards)
+        if is_watched and next(moves) >= after:
+            raise OSError("the store went away")
+        move(folder, source, target)
+
+    with patch.object(Folder, "move", move_or_fail), pytest.raises(Exception, match="the store went away"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

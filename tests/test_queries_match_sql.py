@@ -17,6 +17,8 @@ from millrace.queries import (
     loading_sql,
     maintenance,
     maintenance_sql,
+    stages,
+    stages_sql,
     streams,
     streams_sql,
 )
@@ -87,6 +89,32 @@ STATEMENTS = {
     analytics.conversion_funnel: analytics_sql.CONVERSION_FUNNEL,
     analytics.campaign_attribution: analytics_sql.CAMPAIGN_ATTRIBUTION,
     analytics.event_transitions: analytics_sql.EVENT_TRANSITIONS,
+    stages.unnest_batches: stages_sql.SINGLE_MESSAGES,
+    stages.decode_payloads: stages_sql.DECODED_MESSAGES,
+    stages.require_keys: stages_sql.NAME_CHECKS,
+    stages.route_messages: stages_sql.ROUTED_MESSAGES,
+    stages.write_raw_zone: stages_sql.RAW_ZONE_LINES,
+    stages.scan_new_files: stages_sql.ARRIVED_LINES,
+    stages.stamp_run: stages_sql.STAMPED_EVENTS,
+    stages.date_parts: stages_sql.DATED_EVENTS,
+    stages.require_not_null: stages_sql.COMPLETE_EVENTS,
+    stages.write_lake: stages_sql.PARTITIONED_EVENTS,
+    stages.enriched_count: stages_sql.RECORDS_PER_ARRAY,
+    stages.mark_enriched: stages_sql.MARKED_RECORDS,
+    stages.default_key: stages_sql.RECORDS_PER_KEY,
+    stages.scan_stream: stages_sql.MESSAGE_TEXTS,
+    stages.parse_payloads: stages_sql.PAYLOAD_KINDS,
+    stages.square_value: stages_sql.SQUARES,
+    stages.stamp_iso_time: stages_sql.ARRIVAL_STAMPS,
+    stages.date_path: stages_sql.MESSAGES_PER_DATE,
+    stages.normalize_names: stages_sql.HEADER_SPELLINGS,
+    stages.scan_csv: stages_sql.TEXT_ROWS,
+    stages.fill_numeric: stages_sql.FILLED_NUMBERS,
+    stages.fill_strings: stages_sql.FILLED_TEXT,
+    stages.coerce_date: stages_sql.PARSED_DATES,
+    stages.line_total: stages_sql.LINE_TOTALS,
+    stages.distinct_rows: stages_sql.KEPT_ROWS,
+    stages.sibling_path: stages_sql.COPY_KEYS,
 }
 
 
@@ -107,6 +135,10 @@ def test_enriched_files_keep_all_other_fields(spark, folder):
     assert_matches_sql(delivery.enrich_files(spark, folder), delivery_sql.ENRICHED_RECORDS, folder, "record")
 
 
+def test_array_files_are_read_element_by_element(spark, folder):
+    assert_matches_sql(stages.scan_json_array(spark, folder), stages_sql.ARRAY_ELEMENTS, folder, "record")
+
+
 def test_relayed_messages_keep_all_other_fields(spark, folder):
     assert_matches_sql(streams.stream_relay(spark, folder), streams_sql.RELAYED_MESSAGES, folder, "payload")
 
