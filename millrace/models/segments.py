@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.session import checkpointed
 
 COMMON_TYPES = ("view", "click", "search", "cart", "purchase", "signup", "error")
-USERS_PER_TASK = 250_000
+MIN_TASKS, USERS_PER_TASK = 8, 250_000
 
 
 def segment_users(lake: DataFrame, segments: int = 4, event_types: Sequence[str] = COMMON_TYPES) -> DataFrame:
@@ -29,7 +29,7 @@ def segment_users(lake: DataFrame, segments: int = 4, event_types: Sequence[str]
         return profiles.select("user_id", "events", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     # Seeding draws by partition and row order, so both are made to depend on the users alone.
-    training = profiles.repartition(users // USERS_PER_TASK + 1, "user_id").sortWithinPartitions("user_id")
+    training = profiles.repartition(max(MIN_TASKS, users // USERS_PER_TASK), "user_id").sortWithinPartitions("user_id")
     assigned = KMeans(k=segments, seed=1, tol=2e-3, predictionCol="segment").fit(training).transform(profiles)
 
     indexes = range(len(event_types))

@@ -20,6 +20,9 @@ MAX_SLICES = 4096
 
 Aggregate = Callable[[Column], Column]
 
+# How two partial results of an aggregate, either of which may be null, make up the whole.
+COMBINE = {F.min: F.least, F.max: F.greatest, F.sum: lambda one, other: F.coalesce(one + other, one, other)}
+
 
 def slice_cuts(rows: DataFrame, position: Column) -> list[float]:
     """Values of a numeric `position` that cut the rows into a few slices per shuffle task."""
@@ -52,11 +55,8 @@ def with_previous(sliced: DataFrame, key: str, order: Sequence[Column], value: C
     return marked.where(~is_first).unionByName(openers).drop("_is_first", "_is_last")
 
 
-def with_running(
-    sliced: DataFrame, key: str, order: str, *, sums: Sequence[str] = (), maxima: Sequence[str] = ()
-) -> DataFrame:
-    """Replace columns by their running sum or maximum within a non-null key. Rows that tie in `order` count too."""
-    aggregates: dict[str, Aggregate] = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+def with_running(sliced: DataFrame, key: str, order: str, **aggregates: Aggregate) -> DataFrame:
+    """Replace columns by their running `F.sum`, `F.min` or `F.max` within a non-null key, ties in `order` included."""
     up_to_row = Window.partitionBy(key, SLICE).orderBy(order)
     earlier_slices = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -64,8 +64,5 @@ def with_running(
     carried = F.struct(*[total(name).over(earlier_slices).alias(name) for name, total in aggregates.items()])
     local = sliced.withColumns({name: total(name).over(up_to_row) for name, total in aggregates.items()})
     joined = local.join(per_slice.select(key, SLICE, carried.alias("_carried")), [key, SLICE])
-
-    before = F.col("_carried")
-    running_sums = {name: F.zeroifnull(name) + F.zeroifnull(before[name]) for name in sums}
-    running_maxima = {name: F.greatest(name, before[name]) for name in maxima}
-    return joined.withColumns(running_sums | running_maxima).drop("_carried")
+    combined = {name: COMBINE[total](F.col(name), F.col("_carried")[name]) for name, total in aggregates.items()}
+    return joined.withColumns(combined).drop("_carried")

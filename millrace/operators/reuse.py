@@ -24,3 +24,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """`cached`, and computed at once, so that Spark decides by their real size whether to broadcast them in a join."""
+    with cached(rows):
+        rows.count()
+        yield rows

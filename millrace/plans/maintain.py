@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators import screening
 from millrace.operators.keyed import first_copies, first_per_key, last_per_key
 from millrace.operators.lookup import frequent_keys, join_lookup
-from millrace.operators.reuse import cached
+from millrace.operators.reuse import cached, measured
 from millrace.plans.curate import CurateCounts, store_screened
 from millrace.run import Run
 from millrace.session import checkpointed, shuffle_partitions
@@ -28,12 +28,17 @@ def _by_id(events: DataFrame) -> DataFrame:
 
 
 def append_new_events(lines: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
-    """Append the first arrival of each event id that the lake lacks. Only the lake's id column is read."""
-    known_ids = lake.create().recover().read().select(ID).distinct()
+    """Append the first arrival of each event id that the lake lacks.
+
+    Only the lake's id column is read, and if the new ids are few enough to broadcast it is not shuffled.
+    """
+    stored_ids = lake.create().recover().read().select(ID).distinct()
 
     def append_unknown(events: DataFrame) -> int:
-        new = first_per_key(_by_id(events), [ID], ARRIVAL_ORDER).join(known_ids, ID, "left_anti")
-        return lake.append(screening.lake_rows(new, lake.schema, run), run.id)
+        earliest = first_per_key(_by_id(events), [ID], ARRIVAL_ORDER)
+        with measured(screening.lake_rows(earliest, lake.schema, run)) as candidates:
+            known_ids = stored_ids.join(candidates.select(ID), ID, "left_semi")
+            return lake.append(candidates.join(known_ids, ID, "left_anti"), run.id)
 
     return store_screened(_screen_with_ids(lines, lake), append_unknown, quarantine, run)
 
@@ -48,7 +53,7 @@ def merge_corrections(lines: DataFrame, lake: Lake, quarantine: str, run: Run) -
 
     def merge(events: DataFrame) -> int:
         newest = last_per_key(_by_id(events), [ID], ARRIVAL_ORDER)
-        with cached(screening.lake_rows(newest, lake.schema, run)) as winners:
+        with measured(screening.lake_rows(newest, lake.schema, run)) as winners:
             stale_rows = join_lookup(stored_ids, winners.select(ID), ID, "left_semi", hot_ids)
             stale_files = lake.files_in(stale_rows.select("file_path"))
             survivors = join_lookup(lake.read_files(stale_files), winners.select(ID), ID, "left_anti", hot_ids)

@@ -12,12 +12,12 @@ from millrace.plans import recover
 from millrace.plans.curate import curate
 from millrace.queries import replay
 from millrace.queries.replay import RUN
-from millrace.reports import lake_health, raw_schema, summaries
+from millrace.reports import lake_health, raw_zone, summaries
 from millrace.schemas import REQUIRED_NAMES
 from millrace.session import scratch_folder
 from millrace.sources import zones
 from millrace.sources.lake import Lake
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_for_parsing, read_table
 from millrace.sources.zone import Zone
 from millrace.streaming import flows
 
@@ -25,7 +25,7 @@ EVENT_ESSENTIALS = ("event_id", "user_id", "value", "event_type", "timestamp", "
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raw_lines")
+    return read_for_parsing(spark, folder, "raw_lines")
 
 
 def _stored_quarantine(spark: SparkSession, folder: str) -> Zone:
@@ -72,14 +72,19 @@ def daily_event_totals(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.daily_totals(lake.read())
 
 
+def raw_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What curation would make of each raw file's lines."""
+    return raw_zone.file_outcomes(_lines(spark, folder))
+
+
 def infer_json_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The raw zone's fields and their types."""
-    return raw_schema.infer_json_schema(_lines(spark, folder))
+    return raw_zone.infer_json_schema(_lines(spark, folder))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day the fields that are sent, which are new, and which the lake would drop."""
-    return raw_schema.schema_drift(_lines(spark, folder), read_table(spark, folder, "lake_events").schema)
+    return raw_zone.schema_drift(_lines(spark, folder), read_table(spark, folder, "lake_events").schema)
 
 
 def reconcile_raw_lake(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,13 @@ DAILY_TOTALS = f"""
 SELECT event_type, year, month, day, count(*) AS events, sum(value) AS total_value
 FROM ({CURATED_EVENTS}) GROUP BY ALL"""
 
+FILE_OUTCOMES = f"""
+WITH {RAW_EVENTS}
+SELECT object_key, count(*) AS lines, count(*) FILTER (fault IS NULL) AS accepted,
+       count(*) FILTER (fault = 'corrupt') AS corrupt, count(*) FILTER (fault = 'missing_field') AS missing_field,
+       count(*) FILTER (fault = 'bad_timestamp') AS bad_timestamp, count(*) FILTER (fault = 'bad_cast') AS bad_cast
+FROM screened GROUP BY object_key"""
+
 RAW_SCHEMA = f"""
 WITH {FIELDS}
 SELECT parent, name,

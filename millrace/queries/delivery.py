@@ -20,7 +20,7 @@ from millrace.session import scratch_folder
 from millrace.sources import zones
 from millrace.sources.documents import Documents
 from millrace.sources.named_files import read_text_files
-from millrace.sources.tables import read_table, table_location
+from millrace.sources.tables import read_for_parsing, read_table, table_location
 from millrace.sources.zone import Zone
 
 MAX_MESSAGE_BYTES = 32_768
@@ -80,7 +80,7 @@ def publish_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the whole lake keyed by user, and read the outgoing stream back."""
-    events, work = read_table(spark, folder, "lake_events"), scratch_folder(spark)
+    events, work = read_for_parsing(spark, folder, "lake_events"), scratch_folder(spark)
     outbox = zones.outbox(spark, f"{work}/outbox")
     publish(events, F.col("user_id"), Downstream(outbox, f"{work}/unsent"), RUN.id)
     return _received(outbox, events.select("event_id", "event_type", "timestamp", "value", "campaign").schema)

@@ -16,14 +16,14 @@ from millrace.reports import traffic
 from millrace.schemas import DOUBLE, REQUIRED_NAMES, struct
 from millrace.session import scratch_folder
 from millrace.sources import zones
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_for_parsing
 from millrace.sources.zone import Zone
 from millrace.streaming import flows
 from millrace.streaming.runner import StreamRunner
 
 
 def _batches(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "pushed_batches")
+    return read_for_parsing(spark, folder, "pushed_batches")
 
 
 def _stored_dead_letters(spark: SparkSession, folder: str) -> Zone:
@@ -108,6 +108,11 @@ def ingest_failure_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.ingest_failure_alarms(_batches(spark, folder))
 
 
+def redelivered_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The batches that only repeat an earlier one under a new id."""
+    return traffic.redelivered_batches(_batches(spark, folder))
+
+
 def cluster_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The recurring causes of rejected messages, with an example each."""
     return failure_patterns(routing.dead_letters(routing.route_batches(_batches(spark, folder))))

@@ -70,3 +70,10 @@ hours AS (
 ),
 high AS (SELECT hour_start FROM hours WHERE 100 * failed > 15 * (processed + failed))
 SELECT *, hour_start IN (FROM high) AND hour_start - INTERVAL 1 HOUR IN (FROM high) AS alarm FROM hours"""
+
+REDELIVERED_BATCHES = """
+SELECT batch_id, first(batch_id) OVER alike AS first_batch_id, len(records)::INT AS messages,
+       (epoch_us(received_at) - epoch_us(first(received_at) OVER alike)) / 1e6 AS delay_seconds
+FROM pushed_batches WHERE len(records) > 0
+WINDOW alike AS (PARTITION BY records ORDER BY received_at, batch_id)
+QUALIFY batch_id <> first_batch_id"""

@@ -14,7 +14,7 @@ from millrace.queries.replay import RUN
 from millrace.reports import traffic
 from millrace.session import scratch_folder
 from millrace.sources import zones
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_for_parsing, read_table
 from millrace.streaming import flows, lookback, sessions, totals
 from millrace.streaming.runner import StreamRunner
 
@@ -25,7 +25,7 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replayed[T](spark: SparkSession, folder: str, job: Callable[..., T], *outputs: object) -> T:
     """Run `job(stream, *outputs, runner)` over all messages."""
-    rows = _messages(spark, folder)
+    rows = read_for_parsing(spark, folder, "stream_messages")
 
     def start(stream: DataFrame, runner: StreamRunner) -> T:
         return job(stream, *outputs, runner)
@@ -62,7 +62,8 @@ def rebuild_dated_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the archive from the retained stream and read it back."""
     work = scratch_folder(spark)
     archive = zones.dated_archive(spark, f"{work}/archive")
-    rebuild_archive(_messages(spark, folder), archive.location, f"{work}/dead_letters", RUN.id)
+    retained = read_for_parsing(spark, folder, "stream_messages")
+    rebuild_archive(retained, archive.location, f"{work}/dead_letters", RUN.id)
     return archive.read().withColumn("record", F.parse_json("line")).select(
         F.concat_ws("/", *archive.partition_by).alias("date_path"),
         _text("processed_at"),

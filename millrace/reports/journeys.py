@@ -26,13 +26,13 @@ def _is_purchase() -> Column:
     return F.col("event_type") == "purchase"
 
 
+def _purchase_value() -> Column:
+    return F.sum(F.when(_is_purchase(), finite(F.col("value"))))
+
+
 def user_sessions(lake: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Each user's visits, which end after more than `gap` of silence, with their events and purchases."""
-    totals = {
-        "events": F.count("*"),
-        "purchases": F.count_if(_is_purchase()),
-        "purchase_value": F.sum(F.when(_is_purchase(), finite(F.col("value")))),
-    }
+    totals = {"events": F.count("*"), "purchases": F.count_if(_is_purchase()), "purchase_value": _purchase_value()}
     spans = slot_spans(lake, "user_id", gap, *[total.alias(name) for name, total in totals.items()])
     sessions = with_session_start(spans, "user_id", gap).groupBy("user_id", "session_start")
     return sessions.agg(F.max("end").alias("session_end"), *[F.sum(name).alias(name) for name in totals])
@@ -82,22 +82,20 @@ def conversion_funnel(lake: DataFrame, steps: Sequence[str] = PURCHASE_FUNNEL) -
 
 def campaign_attribution(lake: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
     """Purchases, buyers and value per campaign last clicked within `window`; null for purchases without one."""
-    timestamp, click = F.col("timestamp"), F.col("click")
+    timestamp, clicked, click = F.col("timestamp"), F.col("clicked"), F.col("click")
     is_click = (F.col("event_type") == "click") & (F.col("campaign") != "")
     is_placed = F.col("user_id").isNotNull() & timestamp.isNotNull()
-    purchase_totals = [
-        F.count_if(_is_purchase()).alias("purchases"),
-        F.sum(F.when(_is_purchase(), finite(F.col("value")))).alias("value"),
-    ]
+    totals = [F.count_if(_is_purchase()).alias("purchases"), _purchase_value().alias("value")]
 
     events = lake.where(is_placed & (is_click | _is_purchase()))
-    moments = events.groupBy("user_id", timestamp).agg(
-        F.min(F.when(is_click, F.struct(timestamp, "campaign"))).alias("click"), *purchase_totals
-    )
-    placed = with_running(_time_slices(moments, events), "user_id", "timestamp", maxima=["click"])
-    unplaced = lake.where(~is_placed & _is_purchase()).groupBy("user_id").agg(*purchase_totals)
-
-    campaign = F.when(micros_between(click["timestamp"], timestamp) <= micros(window), click["campaign"])
+    moments = events.groupBy("user_id", timestamp, F.when(is_click, F.col("campaign")).alias("clicked")).agg(*totals)
+    # The least of these is the latest click, and among tied ones that with the smallest campaign.
+    ranked = F.when(clicked.isNotNull(), F.struct((-F.unix_micros(timestamp)).alias("rank"), clicked, timestamp))
+    sliced = _time_slices(moments.withColumn("click", ranked), events)
+    placed = with_running(sliced, "user_id", "timestamp", click=F.min)
+    unplaced = lake.where(~is_placed & _is_purchase()).groupBy("user_id").agg(*totals)
+
+    campaign = F.when(micros_between(click["timestamp"], timestamp) <= micros(window), click["clicked"])
     purchases = placed.where(F.col("purchases") > 0).unionByName(unplaced, allowMissingColumns=True)
     return purchases.groupBy(campaign.alias("campaign")).agg(
         F.sum("purchases").alias("purchases"),

@@ -1,4 +1,4 @@
-"""Which fields producers send."""
+"""What producers send: which fields, and how much of it is fit for the lake."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 from millrace.functions import open_json
 from millrace.functions.times import utc_date
 from millrace.operators.json_fields import flattened_fields, json_objects, top_level_fields
+from millrace.operators.screening import screen_lines
+from millrace.schemas import EVENT
 
 # Column types, narrowest first, with the kinds of JSON value that each can hold. Text holds any mix.
 KINDS_BY_TYPE = {
@@ -18,6 +20,16 @@ KINDS_BY_TYPE = {
 }
 
 
+def file_outcomes(lines: DataFrame, target: StructType = EVENT) -> DataFrame:
+    """Per raw file its non-blank `lines`, those `accepted`, and those rejected for each reason."""
+    reason, reasons = F.col("reason"), ("corrupt", "missing_field", "bad_timestamp", "bad_cast")
+    return screen_lines(lines, target).groupBy("object_key").agg(
+        F.count("*").alias("lines"),
+        F.count_if(reason.isNull()).alias("accepted"),
+        *[F.count_if(reason == name).alias(name) for name in reasons],
+    )
+
+
 def infer_json_schema(lines: DataFrame) -> DataFrame:
     """The type and frequency of each top-level field and of each field directly inside one, from all lines."""
     own = F.struct(F.lit(None).cast("string").alias("parent"), "name", open_json.kind_of(F.col("value")).alias("kind"))

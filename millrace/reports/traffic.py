@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.payloads import encode_json, routing_key
-from millrace.functions.times import HOUR, shifted, utc_hour
+from millrace.functions.times import EPOCH, HOUR, hours_after, micros_between, slot_number, utc_hour
+from millrace.operators.lookup import join_lookup
 from millrace.operators.messages import send_fault
 from millrace.operators.routing import route_batches
+from millrace.session import checkpointed
 
 
 def _outcomes(batches: DataFrame, by: Column) -> DataFrame:
@@ -22,13 +24,35 @@ def ingest_counts(batches: DataFrame) -> DataFrame:
 
 def ingest_failure_alarms(batches: DataFrame, alarm_above: float = 0.15) -> DataFrame:
     """The failure rate per hour of receipt, with an `alarm` when it is too high for the second hour running."""
-    hour = F.col("hour_start")
-    hours = _outcomes(batches, utc_hour(F.col("received_at")).alias("hour_start"))
-    rated = hours.withColumn("failure_rate", F.col("failed") / (F.col("processed") + F.col("failed")))
-    is_high = F.col("failure_rate") > alarm_above
-    hour_before = rated.select(shifted(hour, HOUR).alias("hour_start"), is_high.alias("was_high"))
-    alarm = is_high & F.coalesce("was_high", F.lit(False))
-    return rated.join(hour_before, "hour_start", "left").withColumn("alarm", alarm).drop("was_high")
+    hour, ahead, failed = F.col("hour"), F.col("ahead"), F.col("failed")
+    hours = _outcomes(batches, slot_number(F.col("received_at"), HOUR).alias("hour"))
+    rated = hours.withColumn("failure_rate", failed / (F.col("processed") + failed))
+    # Each hour also reports to the next, which spares both a second decoding and a window over all time.
+    reports = rated.withColumn("ahead", F.explode(F.lit([0, 1])))
+    pairs = reports.groupBy(hours_after(EPOCH, hour + ahead).alias("hour_start"))
+    own = [F.max(F.when(ahead == 0, F.col(name))).alias(name) for name in ("processed", "failed", "failure_rate")]
+    alarm = F.count_if(F.col("failure_rate") > alarm_above) == 2
+    return pairs.agg(*own, alarm.alias("alarm")).where(failed.isNotNull())
+
+
+def redelivered_batches(batches: DataFrame) -> DataFrame:
+    """Each batch whose messages all equal those of an earlier one, with that first delivery and the time since.
+
+    Ingestion stores such messages again, so this tells how many of the raw zone's copies the stream caused.
+    """
+    original = F.col("original")
+    deliveries = batches.where(F.array_size("records") > 0).select(
+        "batch_id",
+        "received_at",
+        F.array_size("records").alias("messages"),
+        F.sha2(encode_json(F.col("records")), 256).alias("digest"),
+    )
+    deliveries = checkpointed(deliveries)
+    originals = deliveries.groupBy("digest").agg(F.min(F.struct("received_at", "batch_id")).alias("original"))
+    repeats = join_lookup(deliveries, originals, "digest", "inner").where(F.col("batch_id") != original["batch_id"])
+    delay = micros_between(original["received_at"], F.col("received_at")) / 1e6
+    first_batch_id = original["batch_id"].alias("first_batch_id")
+    return repeats.select("batch_id", first_batch_id, "messages", delay.alias("delay_seconds"))
 
 
 def publish_failures(requests: DataFrame, max_bytes: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spark sessions and the shared scratch space."""
 
+import re
 import tempfile
 from collections.abc import Mapping
 from uuid import uuid4
@@ -15,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the legacy default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams build their plans anew for every batch; noting each expression's Python call site slows that down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -38,19 +41,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which outlives any executor."""
+    """The folder that outlives any executor: `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="millrace-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/millrace-{uuid4().hex}"
+    return f"{shared_folder(spark)}/millrace-{spark.sparkContext.applicationId}/{uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

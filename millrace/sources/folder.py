@@ -50,6 +50,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(name)))
 
+    def count(self, name: str) -> int:
+        """The number of `children`, without fetching their names."""
+        return len(self._system.listStatus(self._path(name))) if self.exists(name) else 0
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(name))

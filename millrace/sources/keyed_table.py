@@ -1,5 +1,6 @@
 """A key-value table on plain Parquet."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,15 +13,16 @@ from millrace.operators.shape import conform
 from millrace.schemas import TEXT, struct
 from millrace.sources.zone import Zone
 
-MERGED = "merged"
+LAYER, MERGED, RECENT = "table_layer", "merged", "recent"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """For each key, the record with the greatest `order` holds, whenever and however often it was put.
 
-    A stream should not rewrite the table for every small batch. So `put` only adds a layer, which
-    `read` takes into account, and merges everything once `max_layers` have piled up.
+    A stream should not rewrite the table for every small batch. So `put` only adds recent files, which
+    `read` takes into account. They are merged once they outnumber both the merged files and `max_recent_files`.
+    Files are sorted by `cluster_by`, so that filters on those columns skip most of them.
     """
 
     spark: SparkSession
@@ -28,42 +30,48 @@ class KeyedTable:
     schema: StructType
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    max_layers: int = 32
+    cluster_by: tuple[str, ...] = ()
+    max_recent_files: int = 256
 
     @cached_property
     def _zone(self) -> Zone:
-        schema = struct(self.schema, layer=TEXT)
-        return Zone(self.spark, self.location, schema, partition_by=("layer",), rebalance=False).create()
+        schema = struct(self.schema, **{LAYER: TEXT})
+        return Zone(self.spark, self.location, schema, partition_by=(LAYER,), rebalance=False).create()
 
-    def _layers(self) -> list[str]:
-        return sorted({name.split("/")[0] for name in self._zone.files()})
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """One record per key.
 
-    def _current(self, records: DataFrame) -> DataFrame:
-        return last_per_key(conform(records, self.schema), self.keys, self.order)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """One record per key; with `matching`, a table of some key columns, only the records found in it."""
-        records = self._zone.read().drop("layer")
-        if matching is not None:
-            records = records.join(matching, matching.columns, "left_semi")
-        is_merged = len(self._layers()) <= 1 and self._zone.is_settled()
-        return records if is_merged else self._current(records)
+        `narrow` filters the stored records before they are compared. Wherever it keeps a record, it
+        must keep the newer ones of that key too.
+        """
+        stored = self._zone.read().drop(LAYER)
+        records = narrow(stored) if narrow else stored
+        is_merged = not self._file_count(RECENT) and self._zone.is_settled()
+        return records if is_merged else last_per_key(records, self.keys, self.order)
 
     def restore(self, records: DataFrame) -> None:
         """Fill a new table from a copy that has one record per key. Columns that the copy lacks are null."""
-        if self._layers():
+        if self._file_count(MERGED) or self._file_count(RECENT):
             raise ValueError(f"The table at {self.location} is not empty")
-        self._zone.append(conform(records, self.schema).withColumn("layer", F.lit(MERGED)))
+        self._zone.append(conform(records, self.schema).withColumn(LAYER, F.lit(MERGED)))
 
     def put(self, records: DataFrame, token: str) -> None:
         """Store records at a cost that follows their number, not the table's size."""
-        self._zone.append(self._current(records).withColumn("layer", F.lit(token)), token)
-        if len(self._layers()) > self.max_layers:
+        self._zone.append(self._as_layer(records, RECENT), token)
+        recent_files = self._file_count(RECENT)
+        if recent_files > self.max_recent_files and recent_files > self._file_count(MERGED):
             self.merge(records.limit(0), f"{token}-merge")
 
     def merge(self, records: DataFrame, token: str) -> int:
         """Store records, rewrite the table as one record per key, and return the number of keys."""
         stored = self._zone.recover().read()
-        merged = self._current(stored.drop("layer").unionByName(conform(records, self.schema)))
+        everything = stored.drop(LAYER).unionByName(conform(records, self.schema))
         files = [self._zone.folder.name_of(uri) for uri in stored.inputFiles()]
-        return self._zone.replace_files(files, merged.withColumn("layer", F.lit(MERGED)), token)
+        return self._zone.replace_files(files, self._as_layer(everything, MERGED), token)
+
+    def _as_layer(self, records: DataFrame, layer: str) -> DataFrame:
+        current = last_per_key(conform(records, self.schema), self.keys, self.order).withColumn(LAYER, F.lit(layer))
+        return current.sortWithinPartitions(LAYER, *self.cluster_by) if self.cluster_by else current
+
+    def _file_count(self, layer: str) -> int:
+        return self._zone.folder.count(f"{LAYER}={layer}")

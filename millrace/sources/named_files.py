@@ -116,8 +116,8 @@ def write_parquet_files(rows: DataFrame, location: str, key: str, all_keys: Data
                     writer.write_batch(pa.RecordBatch.from_struct_array(run["row"].drop_null()).cast(schema))
         return iter(())
 
-    keyed = rows.select(key, F.struct(*map(named, columns.names)).alias("row")).unionByName(all_keys, allowMissingColumns=True)
-    _run_tasks(keyed.repartition(key).sortWithinPartitions(key), write)
+    keyed = rows.select(key, F.struct(*map(named, columns.names)).alias("row"))
+    _run_tasks(keyed.unionByName(all_keys, allowMissingColumns=True).repartition(key).sortWithinPartitions(key), write)
 
 
 def read_text_files(keys: DataFrame, location: str) -> DataFrame:

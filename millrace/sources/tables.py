@@ -11,3 +11,9 @@ def table_location(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table with this name."""
     return spark.read.parquet(table_location(folder, name))
+
+
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose rows take long to process. Only if it is too small to occupy all cores is it spread over them."""
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -77,9 +77,9 @@ class Zone:
             rows = reader.load(paths, "parquet")
         return rows.select(*map(named, self.schema.names))
 
-    def files(self) -> list[str]:
-        """The relative names of the data files."""
-        return [self.folder.name_of(uri) for uri in self.read().inputFiles()]
+    def files(self, folders: Sequence[str] = ()) -> list[str]:
+        """The relative names of all data files, or of those in some partition `folders`."""
+        return [self.folder.name_of(uri) for uri in self.read(folders).inputFiles()]
 
     def files_in(self, file_paths: DataFrame) -> list[str]:
         """The relative names for a one-column table of `_metadata.file_path` values."""
@@ -105,8 +105,8 @@ class Zone:
         """Make `rows` the whole content of the partitions that they fall in."""
 
         def in_same_folders(added: list[str]) -> list[str]:
-            folders = set(map(dirname, added))
-            return [name for name in self.files() if dirname(name) in folders]
+            folders = list(filter(self.folder.exists, set(map(dirname, added))))
+            return self.files(folders) if folders else []
 
         return self.recover()._commit(rows, token, in_same_folders)
 

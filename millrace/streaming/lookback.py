@@ -106,7 +106,7 @@ def purchases_with_clicks(events: DataFrame, window: timedelta) -> DataFrame:
     purchases = events.where(is_purchase).select(*MESSAGE_ID, key, "value", arrived_at, F.lit(0).alias("recent_clicks"))
     timeline = steps.unionByName(purchases.where(key.isNotNull()), allowMissingColumns=True)
     sliced = with_slices(timeline, _arrival(), slice_cuts(events, _arrival()))
-    counted = with_running(sliced, "partition_key", "arrived_at", sums=["recent_clicks"], maxima=["last_click_at"])
+    counted = with_running(sliced, "partition_key", "arrived_at", recent_clicks=F.sum, last_click_at=F.max)
     matched = counted.where(F.col("shard").isNotNull()).withColumn(
         "last_click_at", F.when(F.col("recent_clicks") > 0, F.col("last_click_at"))
     )

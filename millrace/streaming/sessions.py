@@ -9,6 +9,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import any_of
+from millrace.functions.times import DAY, EPOCH, shifted, slot_number
 from millrace.operators.reuse import cached
 from millrace.operators.screening import message_events
 from millrace.operators.sessions import VISIT_GAP, slot_spans, with_session_start
@@ -18,17 +20,33 @@ from millrace.sources.keyed_table import KeyedTable
 from millrace.streaming.runner import StreamRunner
 
 KEY = "partition_key"
+MAX_DAYS_IN_FILTER = 32
 SESSION = struct(partition_key=TEXT, session_start=INSTANT, session_end=INSTANT, events=BIGINT, superseded=BOOLEAN)
 
 
 def _table(spark: SparkSession, location: str) -> KeyedTable:
     # A session only grows until an earlier one takes it in, and then its start never comes back.
-    return KeyedTable(spark, location, SESSION, keys=(KEY, "session_start"), order=("superseded", "events"))
+    order = ("superseded", "events")
+    return KeyedTable(spark, location, SESSION, (KEY, "session_start"), order, cluster_by=("session_start",))
 
 
-def read_sessions(spark: SparkSession, location: str, senders: DataFrame | None = None) -> DataFrame:
-    """The sessions as they stand, open ones included; with `senders`, only those of these keys."""
-    return _table(spark, location).read(senders).where(~F.col("superseded")).drop("superseded")
+def _standing(sessions: DataFrame) -> DataFrame:
+    return sessions.where(~F.col("superseded")).drop("superseded")
+
+
+def read_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """The sessions as they stand, open ones included."""
+    return _standing(_table(spark, location).read())
+
+
+def _within_reach(stored: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions of the spans' keys; if the spans fall on few days, just those around these days."""
+    days = spans.select(slot_number(F.col("start"), DAY)).distinct().take(MAX_DAYS_IN_FILTER + 1)
+    if len(days) <= MAX_DAYS_IN_FILTER:
+        epoch, start, end = F.lit(EPOCH), F.col("session_start"), F.col("session_end")
+        reaches = [(shifted(epoch, day * DAY - gap), shifted(epoch, day * DAY + DAY + 2 * gap)) for (day,) in days]
+        stored = stored.where(any_of((end >= first) & (start <= last) for first, last in reaches))
+    return stored.join(spans.select(KEY).distinct(), KEY, "left_semi")
 
 
 def session_changes(stored: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -39,18 +57,17 @@ def session_changes(stored: DataFrame, spans: DataFrame, gap: timedelta) -> Data
         F.max("end").alias("session_end"), F.sum("events").alias("events"), F.bool_or("is_new").alias("is_new")
     )
     taken_in = parts.where(~F.col("is_new") & (F.col("start") != F.col("session_start")))
-    superseded = taken_in.select(KEY, F.col("start").alias("session_start"), F.lit(True).alias("superseded"))
     changed = merged.where("is_new").drop("is_new").withColumn("superseded", F.lit(False))
-    return changed.unionByName(superseded, allowMissingColumns=True)
+    return changed.union(taken_in.select(KEY, "start", "end", "events", F.lit(True)))
 
 
 def stream_sessions(messages: DataFrame, location: str, runner: StreamRunner, gap: timedelta = VISIT_GAP) -> None:
     """Keep each sender's visits, which end after more than `gap` of silence. Messages without a key are ignored."""
 
     def update(events: DataFrame, run: Run) -> None:
-        spark = events.sparkSession
+        table = _table(events.sparkSession, location)
         with cached(slot_spans(events, KEY, gap, F.count("*").alias("events"))) as spans:
-            stored = read_sessions(spark, location, spans.select(KEY).distinct())
-            _table(spark, location).put(session_changes(stored, spans, gap), run.id)
+            stored = _standing(table.read(lambda sessions: _within_reach(sessions, spans, gap)))
+            table.put(session_changes(stored, spans, gap), run.id)
 
     runner.run(message_events(messages).select(KEY, "timestamp"), update)

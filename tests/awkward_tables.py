@@ -17,16 +17,17 @@ from tests.support import at
 
 pick = random.Random(7).choice
 
-TYPES = ["view", "view", "click", "click", "click", "cart", "purchase", "purchase", "Click", " view", "a/b=c", "", "7", "é🙂"]
+TYPES = ["view", "click", "purchase"] * 2 + ["click", "cart", "Click", " view", "a/b=c", "", "7", "é🙂"]
 ABSENT = object()
 JUNK_LINES = [
-    "", "  ", "{}", " { } ", "[1]", '"text"', "5", "true", "null", '{"event_type":', "{'event_type':'view'}", "plain words",
-    '["event_type","timestamp"]', '{"Event_Type":"view","type":null,"ts":"2024-01-01"}', '{"type":7,"timestamp":5}',
+    "", "  ", "{}", " { } ", "[1]", '"text"', "5", "true", "null", '{"event_type":', "{'event_type':'view'}",
+    "plain words", '["event_type","timestamp"]', '{"type":7,"timestamp":5}',
+    '{"Event_Type":"view","type":null,"ts":"2024-01-01"}',
     '{"Event_Type":"cart","ts":null,"a/b":{"~":[[],{},[null,{"":1.5}]]},"ab.c":{},"big":18446744073709551615}',
 ]
 TIMES = [
-    "2024-01-01", "2024-01-01 00:30:00", "2024-01-01T01:00:00.000001Z", "2024-01-01T01:30:00.000001", "2024-01-01T00:45:00Z",
-    "2023-12-31T23:30:00-05:00", "2024-01-01T03:00:00.5+05:30", "1969-12-31T23:59:59.999999Z",
+    "2024-01-01", "2024-01-01 00:30:00", "2024-01-01T01:00:00.000001Z", "2024-01-01T01:30:00.000001",
+    "2024-01-01T00:45:00Z", "2023-12-31T23:30:00-05:00", "2024-01-01T03:00:00.5+05:30", "1969-12-31T23:59:59.999999Z",
 ]
 BAD_TIMES = [
     ABSENT, None, "", "junk", "2024-02-30", "2024-01-01T24:00:00", "2024-01-01T00:00", "2024-01-01\n", "2024-1-1",
@@ -43,14 +44,15 @@ def _event_text() -> str:
         "event_id": _mostly(list(range(120)), [ABSENT, None, "17", "x", True, 1.5, 2**63, -(2**63), " 1"]),
         "event_type": _mostly(TYPES, [ABSENT, None, 7, False]),
         "timestamp": _mostly(TIMES, BAD_TIMES),
-        "value": _mostly([0, 1.5, -2.25, 3, None, ABSENT], ["4.5", "1e2", "NaN", "1d", "", True, False, 9999999999, [1]]),
+        "value": _mostly([0, 1.5, -2.25, 3, None, ABSENT], ["4.5", "1e2", "NaN", "1d", "", True, False, 10**10, [1]]),
         "user": _mostly([{"id": 1}, {"id": 2}, {"id": "3"}], [ABSENT, None, {}, {"id": None}, {"id": "guest"}, "name"]),
         "device": pick([ABSENT, {"id": 1, "screen": {"w": 1}}]),
         "campaign": pick([ABSENT, None, "", "a ", "A", 'quote " and\nbreak', 12]),
         "value_squared": _mostly([ABSENT], [7, "7", None]),
         "processed_at": _mostly([ABSENT], ["earlier", None]),
     }
-    return json.dumps({name: value for name, value in fields.items() if value is not ABSENT}, ensure_ascii=pick([True, False]))
+    present = {name: value for name, value in fields.items() if value is not ABSENT}
+    return json.dumps(present, ensure_ascii=pick([True, False]))
 
 
 def _encoded(content: bytes) -> dict:
@@ -58,11 +60,15 @@ def _encoded(content: bytes) -> dict:
 
 
 def _pushed_batches() -> list[dict]:
-    spread_out = json.dumps({"event_type": "view", "timestamp": "2024-01-01", "note": "a\nb"}, indent=1).replace("\n", "\r\n")
-    damaged = [None, {"kinesis": None}, {"kinesis": {}}, {"kinesis": {"data": "@@@@"}}, _encoded(b"\xff\xfe"), _encoded(b'{"a":"\xe9"}')]
-    lists = [None, [], damaged, [_encoded(text.encode()) for text in [*JUNK_LINES, spread_out, spread_out]]]
+    spread_out = '{\r\n "event_type": "view",\n "timestamp": "2024-01-01", "note": "a\\nb"\r\n}'
+    undecodable = [None, {"kinesis": None}, {"kinesis": {}}, {"kinesis": {"data": "@@@@"}}]
+    damaged = [b"\xff\xfe", b'{"a":"\xe9"}', *(text.encode() for text in [*JUNK_LINES, spread_out, spread_out])]
+    lists = [None, [], undecodable, list(map(_encoded, damaged))]
     lists += [[_encoded(_event_text().encode()) for _ in range(20)] for _ in range(10)]
-    return [{"batch_id": n, "received_at": at(20 * n * pick([1, 1, 2])), "records": records} for n, records in enumerate(lists)]
+    return [
+        {"batch_id": n, "received_at": at(20 * n * pick([1, 1, 2])), "records": records}
+        for n, records in enumerate(lists)
+    ]
 
 
 def _raw_lines() -> list[dict]:
@@ -90,7 +96,7 @@ def _nested_events() -> list[dict]:
 
 
 def _lake_events() -> list[dict]:
-    days = [(2023, 12, 27), (2023, 12, 28), (2024, 1, 3), (2024, 1, 4), (2023, 13, 1), (2024, 1, None), (None, None, None)]
+    days = [(2023, 12, 27), (2023, 12, 28), (2024, 1, 3), (2024, 1, 4), (2023, 13, 1), (2024, 1, None), (None,) * 3]
 
     def event() -> dict:
         run = pick(range(6))
@@ -129,7 +135,8 @@ def _publish_requests() -> list[dict]:
         used = len(json.dumps(record, separators=(",", ":"), ensure_ascii=False).encode())
         return record | {"note": record["note"] + "x" * (size - used)}
 
-    plain = [{"event_type": name, "value": pick([None, 0.1, math.nan]), "enriched": True} for name in [None, " ", *TYPES]]
+    names = [None, " ", *TYPES]
+    plain = [{"event_type": name, "value": pick([None, 0.1, math.nan]), "enriched": False} for name in names]
     lists = [None, [], [None], [{}, {}], plain, [of_size(32768, "view"), of_size(32769, "view"), of_size(40000, "")]]
     return [{"request_id": n, "records": records} for n, records in enumerate(lists)]
 
@@ -151,7 +158,7 @@ def _stream_messages() -> list[dict]:
 
 def _csv_files() -> list[dict]:
     cells = {
-        " Event ID": ["1", "2", "3", "+4", "0", "", "NA", "pending", "1.0", "9223372036854775808", *map(str, range(5, 30))],
+        " Event ID": ["+4", "", "NA", "pending", "1.0", "9223372036854775808", *map(str, range(30))],
         "User ID ": ["1", "0", "null", "guest"],
         "DATE": ["2024-01-31", "2024-01-31T23:30:00-05:00", "2024-02-30", "junk", "#N/A N/A", ""],
         "quantity": ["1", "-2", "", "two", '"3"'],
@@ -175,13 +182,14 @@ def _csv_files() -> list[dict]:
 
 
 def _record() -> dict:
-    return pick([{}, {"user_id": 1, "price": math.nan}, {"user_id": 1, "price": 0.0, "note": ""}, {"note": "a", "quantity": 2}])
+    priced = [{"user_id": 1, "price": math.nan}, {"user_id": 1, "price": 0.0, "note": ""}]
+    return pick([{}, *priced, {"note": "a", "quantity": 2}])
 
 
 def _record_puts() -> list[dict]:
+    keys = [None, *[2] * 20, *range(25)]
     puts = [
-        {"put_seq": 3 * n - 50, "put_at": at(pick(range(99))), "event_id": pick([None, *[2] * 20, *range(25)]), **_record()}
-        for n in range(300)
+        {"put_seq": 3 * n - 50, "put_at": at(pick(range(99))), "event_id": pick(keys), **_record()} for n in range(300)
     ]
     return (puts + puts[::7])[::-1]
 

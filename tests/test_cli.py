@@ -59,7 +59,8 @@ def test_relay_and_rebuild(spark, tmp_path, run):
 def test_csv_commands(tmp_path, run):
     put_file(f"{tmp_path}/uploads/a.csv", "SKU,Price\nx,1\nx,1\n")
     assert run("convert-csv @uploads @converted") == {"rows": 1}
-    assert run("load-csv @uploads @table @rejects @notices --columns infer --key sku") == {"files": 1, "rejected_rows": 0}
+    counts = run("load-csv @uploads @table @rejects @notices --columns infer --key sku")
+    assert counts == {"files": 1, "rejected_rows": 0}
     assert data_files(tmp_path / "uploads") == {"a.csv", "a.parquet"}
 
 

@@ -108,7 +108,8 @@ def test_components_of_chains_hubs_and_cycles(spark, residual_edges):
 
 
 def test_the_forecast_covers_every_hour(spark, folder):
-    hours = Counter(row["timestamp"].replace(minute=0, second=0, microsecond=0) for row in stored_events(folder, "timestamp"))
+    times = [row["timestamp"] for row in stored_events(folder, "timestamp")]
+    hours = Counter(time.replace(minute=0, second=0, microsecond=0) for time in times)
     week = [CUT_OFF + timedelta(hours=hour) for hour in range(168)]
     forecasts = analytics.forecast_event_volume(spark, folder)
     assert bag(forecasts.drop("forecast")) == bag([(hour, hours[hour]) for hour in week])
@@ -171,7 +172,8 @@ def test_segments_do_not_depend_on_row_order(spark, sample_tables):
 def test_predicted_types_beat_the_most_frequent_one(spark, sample_tables):
     predictions = curation.predict_event_type(spark, sample_tables)
     typed = predictions.toPandas().dropna(subset="event_type")
-    assert (typed.event_type == typed.predicted_type).mean() >= typed.event_type.value_counts(normalize=True).max() + 0.2
+    accuracy = (typed.event_type == typed.predicted_type).mean()
+    assert accuracy >= typed.event_type.value_counts(normalize=True).max() + 0.2
     shuffled = read_table(spark, sample_tables, "raw_lines").repartition(5)
     assert bag(predict_types(shuffled, datetime(2024, 1, 31, tzinfo=UTC))) == bag(predictions)
 
@@ -208,8 +210,8 @@ def test_failures_with_one_cause_share_a_pattern(spark):
 
 
 def test_former_names_are_suggested_as_mappings(spark, sample_tables):
-    suggestions = dict(curation.suggest_field_mappings(spark, sample_tables).select("raw_field", "catalog_column").collect())
-    assert suggestions == {"ts": "timestamp", "type": "event_type", "uid": "user_id"}
+    suggestions = curation.suggest_field_mappings(spark, sample_tables).select("raw_field", "catalog_column")
+    assert dict(suggestions.collect()) == {"ts": "timestamp", "type": "event_type", "uid": "user_id"}
 
 
 def test_a_mapping_can_be_found_by_values_alone(spark):

@@ -76,7 +76,8 @@ def test_the_relay_squares_only_numbers_and_booleans(spark, work):
     published = [json.loads(row.value) for row in outbox.read().orderBy("origin").collect()]
     assert published == [sent | added | {"processed_at": "2024-02-01T00:00:00.000000"} for sent, added in cases]
     assert {str(Path(name).parent) for name in data_files(f"{work}/archive")} == {"year=2024/month=02/day=01"}
-    assert bag(zones.undecodable_zone(spark, f"{work}/dead").read().select("payload", "reason")) == [(b"[]", "not_object")]
+    undecodable = zones.undecodable_zone(spark, f"{work}/dead").read()
+    assert bag(undecodable.select("payload", "reason")) == [(b"[]", "not_object")]
 
 
 def test_a_rebuild_replaces_only_its_own_days(spark, work):
@@ -99,7 +100,8 @@ def test_a_load_stores_copies_records_rejects_and_notices(spark, work, targets):
     put_file(f"{work}/uploads/none.parquet", "an earlier copy")
 
     for run in (RUN, NEXT_RUN):
-        assert load.load_csv(spark, Documents(targets.copies), targets, run) == load.LoadCounts(files=3, rejected_rows=1)
+        counts = load.load_csv(spark, Documents(targets.copies), targets, run)
+        assert counts == load.LoadCounts(files=3, rejected_rows=1)
         records = targets.records(spark).read()
         assert bag(records.select("event_id", "total", "note")) == [(1, 6.0, None), (2, None, "old")]
 

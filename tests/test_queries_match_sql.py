@@ -32,11 +32,13 @@ STATEMENTS = {
     ingestion.replay_dead_letters: ingestion_sql.REPLAYED_LETTERS,
     ingestion.ingest_counts: ingestion_sql.COUNTS_PER_BATCH,
     ingestion.ingest_failure_alarms: ingestion_sql.FAILURE_ALARMS,
+    ingestion.redelivered_batches: ingestion_sql.REDELIVERED_BATCHES,
     curation.curate_events: curation_sql.CURATED_EVENTS,
     curation.stream_curate: curation_sql.STREAMED_EVENTS,
     curation.curate_quarantine: curation_sql.QUARANTINED_LINES,
     curation.reprocess_quarantine: curation_sql.EPOCH_TIME_EVENTS,
     curation.daily_event_totals: curation_sql.DAILY_TOTALS,
+    curation.raw_file_report: curation_sql.FILE_OUTCOMES,
     curation.infer_json_schema: curation_sql.RAW_SCHEMA,
     curation.schema_drift_report: curation_sql.SCHEMA_DRIFT,
     curation.reconcile_raw_lake: curation_sql.RAW_AGAINST_LAKE,

@@ -38,7 +38,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
 def test_row_steps_parse_once_and_use_no_shuffle_or_python(spark, sample_tables, name):
-    plan = final_plan(ROW_BY_ROW[name](spark.read.parquet(f"{sample_tables}/{name}.parquet")))
+    plan = final_plan(ROW_BY_ROW[name](read_table(spark, sample_tables, name)))
     assert not re.search("Exchange|Python|Arrow", plan)
     assert plan.count("parseJson") <= 1
 
@@ -77,7 +77,7 @@ def test_sliced_windows_equal_plain_ones_wherever_the_cuts_fall(skewed, cuts):
     previous = with_previous(sliced, "key", [F.col("time"), F.col("id")], F.col("id")).select("id", "previous")
     assert bag(previous) == bag(rows.select("id", F.lag("id").over(in_key.orderBy("time", "id"))))
 
-    running = with_running(sliced, "key", "time", sums=["one"], maxima=["id"]).select("key", "time", "one", "id")
+    running = with_running(sliced, "key", "time", one=F.sum, id=F.max).select("key", "time", "one", "id")
     plain = [total.over(in_key.orderBy("time")) for total in (F.sum("one"), F.max("id"))]
     assert bag(running) == bag(rows.select("key", "time", *plain))
 
@@ -97,13 +97,13 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, skewed, work):
     assert sum(name.startswith("is_hot=true/") for name in data_files(work)) > 1
 
 
-def test_scratch_space_is_the_configured_shared_folder(spark, sample_tables):
-    assert session.scratch_folder(spark).startswith(spark.sparkContext.getCheckpointDir())
-    assert session.checkpointed(read_table(spark, sample_tables, "stored_records")).count()
+def test_scratch_space_is_the_configured_shared_folder(spark):
+    assert session.scratch_folder(spark).startswith(session.shared_folder(spark))
+    assert session.shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
     cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
-    session.shared_folder(cluster)
+    assert session.shared_folder(cluster) == "hdfs:///shared"
     cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")

@@ -98,7 +98,8 @@ def test_with_an_interval_the_stages_run_until_one_is_stopped(spark, work, runne
 
 
 def test_archive_and_stream_agree_after_a_failure_between_them(spark, work, runner, arrive):
-    messages, outbox = arrive(message(1, '{"value": 3}'), message(2, "{}", key=None)), zones.outbox(spark, f"{work}/out")
+    messages = arrive(message(1, '{"value": 3}'), message(2, "{}", key=None))
+    outbox = zones.outbox(spark, f"{work}/out")
     with failing_move(outbox.location):
         flows.stream_relay(messages, outbox, f"{work}/archive", f"{work}/dead", runner)
     flows.stream_relay(messages, outbox, f"{work}/archive", f"{work}/dead", runner)

@@ -1,5 +1,6 @@
 """Zones, the lake and keyed tables under retries and failures."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from uuid import uuid4
@@ -100,15 +101,15 @@ def test_a_scan_opens_no_other_partition(spark, work, in_catalog):
 
 @pytest.fixture
 def keyed(spark, work) -> KeyedTable:
-    return KeyedTable(spark, work, PAIR, keys=("kind",), order=("number",), max_layers=3)
+    return KeyedTable(spark, work, PAIR, keys=("kind",), order=("number",), max_recent_files=3)
 
 
-def test_puts_add_layers_until_these_are_merged(spark, keyed):
-    layers = []
+def test_puts_add_files_until_these_are_merged(spark, keyed):
+    files = []
     for number in (2, 4, 1, 3, 0):
         keyed.put(table(spark, PAIR, [(number, "a"), (number, f"only {number}")]), f"put {number}")
-        layers.append(len({name.split("/")[0] for name in data_files(keyed.location)}))
-    assert layers == [1, 2, 3, 1, 2]
+        files.append(len(data_files(keyed.location)))
+    assert files == [1, 2, 3, 1, 2]
     assert bag(keyed.read()) == bag([(4, "a"), *[(number, f"only {number}") for number in range(5)]])
 
 
@@ -128,3 +129,9 @@ def test_only_a_new_table_can_be_restored(spark, keyed):
     keyed.restore(table(spark, PAIR, [(0, "a")]))
     with pytest.raises(ValueError, match="not empty"):
         keyed.restore(table(spark, PAIR, [(0, "a")]))
+
+
+def test_files_are_sorted_by_the_clustering_columns(spark, keyed):
+    records = table(spark, PAIR, [(number * 37 % 100, str(number)) for number in range(100)])
+    replace(keyed, cluster_by=("number",)).merge(records, "run")
+    assert [row.number for row in keyed.read().collect()] == list(range(100))
