@@ -39,8 +39,12 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
 
     parser.add_argument("--run-id", help="give a failed run's id to finish it without repeating anything")
     parser.add_argument("--clock", type=_instant, help="ISO time to stamp rows with instead of now")
-    if "runner" in inspect.signature(command).parameters:
-        parser.add_argument("--checkpoint", help="run as a stream over new input only, keeping its progress here")
+    if runner := inspect.signature(command).parameters.get("runner"):
+        parser.add_argument(
+            "--checkpoint",
+            required=runner.default is runner.empty,
+            help="run as a stream over new input only, keeping its progress here",
+        )
         parser.add_argument("--interval", help="with --checkpoint: keep running, with a batch every e.g. '1 minute'")
         parser.add_argument("--max-files-per-batch", type=int)
 

@@ -1,5 +1,6 @@
 """The jobs as commands that take locations. Those with a `runner` can also run as a stream."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,20 @@ from millrace.reports.csv_quality import infer_columns
 from millrace.run import Run
 from millrace.sources import zones
 from millrace.sources.documents import Documents
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.lake import Lake
 from millrace.sources.lines import read_lines
 from millrace.streaming import flows
 from millrace.streaming.runner import StreamRunner
 
+COMMANDS: list[Callable] = []
+
+
+def command(function: Callable) -> Callable:
+    """Offer a function on the command line."""
+    COMMANDS.append(function)
+    return function
+
 
 @dataclass(frozen=True)
 class Invocation:
@@ -30,6 +40,10 @@ class Invocation:
         """The lake in the columns of its catalog table, or else in the standard ones."""
         return Lake.from_catalog(self.spark, location, table) if table else Lake(self.spark, location)
 
+    def whole_lake(self, location: str, table: str | None) -> Lake:
+        """The lake for commands that copy stored rows and must not lose a column that has been added to it."""
+        return self.lake(location, table) if table else Lake(self.spark, location).with_stored_columns()
+
     def rows(self, location: str, schema: StructType, runner: StreamRunner | None = None) -> DataFrame:
         """The Parquet files at a location; with a runner, as they arrive."""
         return (runner.reader(self.spark) if runner else self.spark.read).schema(schema).parquet(location)
@@ -39,12 +53,14 @@ class Invocation:
         return publish.Downstream(zones.outbox(self.spark, outbox), unsent, max_bytes)
 
 
+@command
 def ingest_batches(job: Invocation, batches: str, raw: str, errors: str, runner: StreamRunner | None = None) -> object:
     """Decode pushed batches into the raw zone and the dead letters."""
     rows = job.rows(batches, schemas.PUSHED_BATCH, runner)
     return flows.stream_ingest(rows, raw, errors, runner) if runner else ingest.ingest(rows, raw, errors, job.run.id)
 
 
+@command
 def curate_events(
     job: Invocation, raw: str, lake: str, quarantine: str, table: str | None = None, runner: StreamRunner | None = None
 ) -> object:
@@ -54,6 +70,7 @@ def curate_events(
     return curate.curate_lines(read_lines(job.spark, raw), job.lake(lake, table), quarantine, job.run)
 
 
+@command
 def curate_and_publish(
     job: Invocation,
     raw: str,
@@ -72,6 +89,33 @@ def curate_and_publish(
     return deliver.deliver_lines(read_lines(job.spark, raw), *outputs, job.run)
 
 
+@command
+def ingest_to_downstream(
+    job: Invocation,
+    batches: str,
+    raw: str,
+    errors: str,
+    lake: str,
+    quarantine: str,
+    outbox: str,
+    unsent: str,
+    runner: StreamRunner,
+    table: str | None = None,
+    max_bytes: int | None = None,
+) -> None:
+    """Stream pushed batches through the raw zone and the lake to the outgoing stream."""
+    rows, downstream = job.rows(batches, schemas.PUSHED_BATCH, runner), job.downstream(outbox, unsent, max_bytes)
+    flows.ingest_to_downstream(rows, raw, errors, job.lake(lake, table), quarantine, downstream, runner)
+
+
+@command
+def publish_requests(job: Invocation, requests: str, outbox: str, unsent: str, max_bytes: int | None = None) -> object:
+    """Publish the `records` of each row of a Parquet table under their event types."""
+    rows = job.spark.read.parquet(requests)
+    return publish.publish_requests(rows, job.downstream(outbox, unsent, max_bytes), job.run.id)
+
+
+@command
 def publish_table(
     job: Invocation, records: str, outbox: str, unsent: str, key: str = "event_type", max_bytes: int | None = None
 ) -> object:
@@ -80,6 +124,7 @@ def publish_table(
     return publish.publish(rows, F.col(key), job.downstream(outbox, unsent, max_bytes), job.run.id)
 
 
+@command
 def relay_messages(
     job: Invocation, messages: str, outbox: str, archive: str, dead_letters: str, runner: StreamRunner | None = None
 ) -> object:
@@ -90,21 +135,25 @@ def relay_messages(
     return relay.relay(rows, stream, archive, dead_letters, job.run)
 
 
+@command
 def rebuild_archive(job: Invocation, messages: str, archive: str, dead_letters: str) -> object:
     """Replace the archive's days from retained stream messages."""
     return relay.rebuild_archive(job.rows(messages, schemas.STREAM_MESSAGE), archive, dead_letters, job.run.id)
 
 
+@command
 def enrich_files(job: Invocation, source: str, target: str, packed: bool = False) -> object:
     """Mark every record of each JSON array file as enriched."""
     return arrays.enrich_files(job.spark, Documents(source, packed), target, job.run.id)
 
 
+@command
 def export_arrays(job: Invocation, lake: str, target: str, table: str | None = None, max_records: int = 5000) -> object:
     """Write the lake as JSON array files of bounded size."""
-    return {"files": arrays.export_arrays(job.lake(lake, table).events(), target, job.run.id, max_records)}
+    return {"files": arrays.export_arrays(job.whole_lake(lake, table).events(), target, job.run.id, max_records)}
 
 
+@command
 def load_csv(
     job: Invocation,
     uploads: str,
@@ -125,21 +174,43 @@ def load_csv(
     return load.load_csv(job.spark, source, targets, job.run)
 
 
+@command
+def apply_puts(
+    job: Invocation,
+    puts: str,
+    table: str,
+    rejects: str,
+    key: str = "event_id",
+    order: str = "put_seq",
+    runner: StreamRunner | None = None,
+) -> object:
+    """Put the rows of Parquet files into a key-value table, where the greatest --order of each --key holds."""
+    schema = job.spark.read.parquet(puts).schema
+    rows, records = job.rows(puts, schema, runner), KeyedTable(job.spark, table, schema, (key,), (order,))
+    if runner:
+        return flows.stream_upsert(rows, records, rejects, runner)
+    return {"rejected_rows": load.apply_puts(rows, records, rejects, job.run.id)}
+
+
+@command
 def convert_csv(job: Invocation, source: str, target: str) -> object:
     """Clean large CSV files that share a header into one Parquet dataset."""
     return {"rows": load.convert_csv(job.spark, source, target, job.run)}
 
 
+@command
 def append_new_events(job: Invocation, raw: str, lake: str, quarantine: str, table: str | None = None) -> object:
     """Append only the raw events whose id the lake lacks."""
     return maintain.append_new_events(read_lines(job.spark, raw), job.lake(lake, table), quarantine, job.run)
 
 
+@command
 def merge_corrections(job: Invocation, raw: str, lake: str, quarantine: str, table: str | None = None) -> object:
     """Let raw events replace the lake's rows with the same id."""
-    return maintain.merge_corrections(read_lines(job.spark, raw), job.lake(lake, table), quarantine, job.run)
+    return maintain.merge_corrections(read_lines(job.spark, raw), job.whole_lake(lake, table), quarantine, job.run)
 
 
+@command
 def backfill(
     job: Invocation, events: str, lake: str, quarantine: str, table: str | None = None, time_column: str = "timestamp"
 ) -> object:
@@ -148,29 +219,34 @@ def backfill(
     return curate.backfill(rows, job.lake(lake, table), quarantine, job.run)
 
 
+@command
 def dedup_lake(job: Invocation, lake: str, table: str | None = None) -> object:
     """Remove the copies that retries left in the lake."""
-    return {"rows": maintain.deduplicate(job.lake(lake, table), job.run.id)}
+    return {"rows": maintain.deduplicate(job.whole_lake(lake, table), job.run.id)}
 
 
+@command
 def compact_lake(
     job: Invocation, lake: str, table: str | None = None, rows_per_file: int = maintain.ROWS_PER_FILE
 ) -> object:
     """Rewrite partitions of many small files into few large ones."""
-    partitions = maintain.compact(job.lake(lake, table), job.run.id, rows_per_file)
+    partitions = maintain.compact(job.whole_lake(lake, table), job.run.id, rows_per_file)
     return {"partitions_rewritten": partitions.where(F.col("files") > F.col("files_needed")).count()}
 
 
+@command
 def replay_dead_letters(job: Invocation, errors: str, raw: str) -> object:
     """Land the dead letters that pass once former field names are renamed."""
     return {"recovered": recover.replay_dead_letters(job.spark, errors, raw).count()}
 
 
+@command
 def reprocess_quarantine(job: Invocation, quarantine: str, lake: str, table: str | None = None) -> object:
     """Append the quarantined events whose time is in epoch milliseconds."""
     return {"recovered": recover.reprocess_quarantine(quarantine, job.lake(lake, table), job.run).count()}
 
 
+@command
 def query(job: Invocation, name: str, tables: str, output: str | None = None) -> None:
     """Run a ready-made query over a folder of tables, and show its result or write it as Parquet."""
     queries = all_queries()
@@ -181,25 +257,3 @@ def query(job: Invocation, name: str, tables: str, output: str | None = None) ->
         result.write.parquet(output)
     else:
         result.show(truncate=60)
-
-
-COMMANDS = (
-    ingest_batches,
-    curate_events,
-    curate_and_publish,
-    publish_table,
-    relay_messages,
-    rebuild_archive,
-    enrich_files,
-    export_arrays,
-    load_csv,
-    convert_csv,
-    append_new_events,
-    merge_corrections,
-    backfill,
-    dedup_lake,
-    compact_lake,
-    replay_dead_letters,
-    reprocess_quarantine,
-    query,
-)

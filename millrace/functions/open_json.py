@@ -16,6 +16,12 @@ from millrace.functions.numbers import parse_decimal, parse_integer, parse_numbe
 from millrace.functions.times import parse_iso_time
 
 WHITE_SPACE = " \t\r\n"
+# How deep Spark lets JSON nest, and how much of that is safe to work with.
+PARSER_DEPTH, MAX_DEPTH = 1000, 500
+
+# The JSON escapes for the halves of a surrogate pair.
+HIGH_HALF, LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+LONE_SURROGATE = f"{HIGH_HALF}(?!{LOW_HALF})|(?<!{HIGH_HALF}){LOW_HALF}"
 
 
 def opener(text: Column) -> Column:
@@ -23,9 +29,37 @@ def opener(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(WHITE_SPACE)), 1, 1)
 
 
+def _balanced(depth: int) -> str:
+    """A pattern for one pair of brackets or braces, nested at most `depth` deep."""
+    between = r"[^{}\[\]]*+"
+    inner = f"(?:{_balanced(depth - 1)}{between})*+" if depth > 1 else ""
+    return r"[{\[]" + between + inner + r"[}\]]"
+
+
+def may_escape_surrogates(text: Column) -> Column:
+    """A quick test that holds for all JSON text with an escaped half of a surrogate pair."""
+    return text.contains(r"\ud") | text.contains(r"\uD")
+
+
+def parse(text: Column) -> Column:
+    """JSON text as a VARIANT, or null if it is none.
+
+    Spark's parser lets three faults through. It ignores text after the first value, such as a second
+    event on the line. It turns half a surrogate pair into `?`, so that names can collide and fail the job
+    later. And it takes nesting so deep that writing it out overflows the stack. Unless the text is
+    plainly free of all three, it is first parsed in a form in which they are errors.
+    """
+    is_plain = text.rlike(rf"\A{_balanced(5)}\s*\z") & ~may_escape_surrogates(text)
+    padding = F.when(F.octet_length(text) > 2 * MAX_DEPTH, PARSER_DEPTH - MAX_DEPTH - 1).otherwise(1)
+    as_read = F.regexp_replace(text, LONE_SURROGATE, r"\\u003f")
+    opening, closing = (F.repeat(F.lit(bracket), padding) for bracket in "[]")
+    enclosed = F.concat(opening, F.lit('{"text":'), as_read, F.lit("}"), closing)
+    return F.when(is_plain | F.try_parse_json(enclosed).isNotNull(), F.try_parse_json(text))
+
+
 def parse_object(text: Column) -> Column:
     """The text as a VARIANT if it is a JSON object, else null."""
-    return F.when(opener(text) == "{", F.try_parse_json(text))
+    return F.when(opener(text) == "{", parse(text))
 
 
 def one_line(text: Column) -> Column:
@@ -57,6 +91,15 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def type_name(value: Column) -> Column:
+    """Spark's name for the value's type. Containers are not described in full: a deep one would overflow the stack."""
+    return (
+        F.when(F.try_variant_get(value, "$", "struct<>").isNotNull(), "OBJECT")
+        .when(F.try_variant_get(value, "$", "array<struct<>>").isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
+
+
 def kind_of(value: Column) -> Column:
     """One of integer (64 bits, no fraction or exponent), number, string, boolean, object, array and null."""
     kinds = {
@@ -70,19 +113,18 @@ def kind_of(value: Column) -> Column:
         "VOI": "null",
     }
     by_type_name = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    return by_type_name[F.substring(F.schema_of_variant(value), 1, 3)]
+    return by_type_name[F.substring(type_name(value), 1, 3)]
 
 
 def as_integer(value: Column, *, quoted: bool = False) -> Column:
     """A 64-bit JSON integer, or with `quoted` also a string that spells one; else null."""
-    type_name = F.schema_of_variant(value)
-    plain = F.when(type_name == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-    return plain.when(type_name == "STRING", parse_integer(as_text(value))) if quoted else plain
+    plain = F.when(type_name(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    return plain.when(type_name(value) == "STRING", parse_integer(as_text(value))) if quoted else plain
 
 
 def as_number(value: Column, *, quoted: bool = False) -> Column:
     """A JSON number as a double, or with `quoted` also a string that spells one; else null."""
-    is_look_alike = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    is_look_alike = type_name(value).isin("STRING", "BOOLEAN")
     plain = F.when(~is_look_alike, F.try_variant_get(value, "$", "double"))
     return plain.otherwise(parse_decimal(as_text(value))) if quoted else plain
 
@@ -103,7 +145,7 @@ def as_type(value: Column, target: DataType) -> Column:
 def with_fields(text: Column, record: Column, fields: Mapping[str, Column]) -> Column:
     """An object's JSON line with top-level `fields` set, each given as JSON text or as null to leave it alone.
 
-    `record` is `text` parsed. New names are spliced into the text, which is several times faster than
+    `record` is `text` parsed. New names are spliced into the text, which is faster than
     writing the object out again; that is only done where an existing value has to go.
     """
 
@@ -113,6 +155,6 @@ def with_fields(text: Column, record: Column, fields: Mapping[str, Column]) -> C
     clashes = any_of(field(record, name).isNotNull() & value.isNotNull() for name, value in fields.items())
     others = F.when(clashes, F.to_json(F.map_filter(members(record), is_kept))).otherwise(one_line(text))
     added = [F.concat(F.lit(json.dumps(name) + ":"), value) for name, value in fields.items()]
-    opened = F.rtrim(F.regexp_extract(others, r"(?s)\A(.*)\}", 1), F.lit(WHITE_SPACE))
-    body = F.nullif(F.ltrim(opened, F.lit(WHITE_SPACE + "{")), F.lit(""))
-    return F.concat(F.lit("{"), F.concat_ws(",", body, *added), F.lit("}"))
+    # The existing members run from the first quote to the last brace; an empty object has none.
+    existing = F.regexp_extract_all(others, F.lit(r'(?s)(".*)\}'), 1)
+    return F.concat(F.lit("{"), F.concat_ws(",", existing, *added), F.lit("}"))

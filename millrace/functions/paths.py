@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import date_parts
 
+# What Spark calls the partition folder of null and of empty text.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Most file systems stop at 255 bytes per name, and the column's name takes some of them.
 LONGEST_FOLDER_VALUE = 240
 # The characters that Spark writes as three bytes in the name of a partition folder.
@@ -29,7 +31,7 @@ def fits_folder_name(text: Column) -> Column:
     size = F.octet_length(text)
     is_short = 3 * size <= LONGEST_FOLDER_VALUE
     fits_escaped = size + 2 * F.regexp_count(text, F.lit(ESCAPED_IN_FOLDERS)) <= LONGEST_FOLDER_VALUE
-    return (is_short | fits_escaped) & ~text.contains("\0")
+    return (is_short | fits_escaped) & ~text.contains("\0") & (text != NULL_FOLDER)
 
 
 def folder_value(text: Column) -> Column:

@@ -81,7 +81,7 @@ def failure_patterns(letters: DataFrame) -> DataFrame:
     payload, record, pattern, first = F.col("payload"), F.col("record"), F.col("pattern"), F.col("first")
     is_json = F.col("reason").isin("schema", "not_object")
     cause = F.when(is_json, _no_event_because(payload, record)).otherwise(_unreadable_because(F.col("reason"), payload))
-    diagnosed = letters.withColumn("record", F.try_parse_json(payload)).withColumns(
+    diagnosed = letters.withColumn("record", open_json.parse(payload)).withColumns(
         {
             "pattern": cause,
             "messages": F.lit(1),

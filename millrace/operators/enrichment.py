@@ -27,7 +27,7 @@ def enrich_arrays(documents: DataFrame) -> DataFrame:
         mark = F.create_map(F.lit("enriched"), F.lit(True).cast("variant"))
         return F.map_concat(F.map_filter(fields, lambda name, _: name != "enriched"), mark)
 
-    opened = documents.withColumn("parsed", F.try_parse_json(body)).withColumn(
+    opened = documents.withColumn("parsed", open_json.parse(body)).withColumn(
         "objects", F.try_variant_get(parsed, "$", "array<map<string, variant>>")
     )
     fault = first_true(
@@ -46,7 +46,7 @@ def enrich_arrays(documents: DataFrame) -> DataFrame:
 
 def squared(value: Column) -> Column:
     """The square of a JSON number or boolean as a double; null for other values, quoted numbers included."""
-    return F.when(F.schema_of_variant(value) != "STRING", F.pow(F.try_variant_get(value, "$", "double"), 2))
+    return F.when(open_json.type_name(value) != "STRING", F.pow(F.try_variant_get(value, "$", "double"), 2))
 
 
 def enrich_messages(messages: DataFrame, clock: Column) -> DataFrame:
@@ -55,7 +55,7 @@ def enrich_messages(messages: DataFrame, clock: Column) -> DataFrame:
     A payload that is no UTF-8 JSON object gets a `reason` instead. Only such messages keep their `payload`.
     """
     text, record, square, reason = F.col("text"), F.col("record"), F.col("square"), F.col("reason")
-    decoded = messages.withColumn("text", utf8_text(F.col("payload"))).withColumn("record", F.try_parse_json(text))
+    decoded = messages.withColumn("text", utf8_text(F.col("payload"))).withColumn("record", open_json.parse(text))
     fault = first_true(utf8=text.isNull(), json=record.isNull(), not_object=open_json.opener(text) != "{")
     checked = with_column_once(decoded, "reason", fault).withColumn("square", squared(open_json.field(record, "value")))
     fields = {

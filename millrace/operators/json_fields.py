@@ -10,14 +10,14 @@ from millrace.operators.reuse import with_column_once
 
 
 def json_objects(lines: DataFrame) -> DataFrame:
-    """The lines that are JSON objects, with the parsed `record` in place of the text."""
+    """The lines that are JSON objects, with the parsed `record`."""
     parsed = with_column_once(lines, "record", open_json.parse_object(F.col("line")))
-    return parsed.where(F.col("record").isNotNull()).drop("line")
+    return parsed.where(F.col("record").isNotNull())
 
 
 def array_elements(documents: DataFrame) -> DataFrame:
     """One row per element of each `body` that is a JSON array, with its `position` from 0 and the parsed `record`."""
-    elements = F.try_parse_json("body").try_cast("array<variant>")
+    elements = open_json.parse(F.col("body")).try_cast("array<variant>")
     return documents.select("object_key", F.posexplode(elements).alias("position", "record"))
 
 

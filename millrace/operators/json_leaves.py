@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from millrace.functions.open_json import may_escape_surrogates
 from millrace.operators.json_fields import json_objects
 
 # Tasks carry this module's functions with them, so executors need no installed copy of the package.
@@ -64,4 +65,6 @@ def _walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def json_leaves(lines: DataFrame) -> DataFrame:
     """The scalars, empty objects and empty arrays of each line that is a JSON object, by JSON Pointer."""
-    return json_objects(lines).select("line_id", F.to_json("record")).mapInArrow(_walk, from_arrow_schema(LEAF))
+    # Half a surrogate pair is no text that Arrow could hold, so such lines are passed as Spark has read them.
+    text = F.when(may_escape_surrogates(F.col("line")), F.to_json("record")).otherwise(F.col("line"))
+    return json_objects(lines).select("line_id", text.alias("text")).mapInArrow(_walk, from_arrow_schema(LEAF))

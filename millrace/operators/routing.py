@@ -26,7 +26,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumn("content", base64_bytes(F.col("data")))
         .withColumn("text", utf8_text(F.col("content")))
-        .withColumn("record", F.try_parse_json("text"))
+        .withColumn("record", open_json.parse(F.col("text")))
     )
 
 
@@ -84,7 +84,7 @@ def reroute_renamed(letters: DataFrame, renames: Sequence[tuple[str, str]] = FOR
         return F.when(F.map_contains_key(fields, new), fields).otherwise(with_new_name)
 
     objects = with_column_once(
-        letters.where(F.col("reason") == "schema"), "fields", open_json.members(F.try_parse_json("payload"))
+        letters.where(F.col("reason") == "schema"), "fields", open_json.members(open_json.parse(F.col("payload")))
     ).where(fields.isNotNull())
     for old, new in renames:
         objects = objects.withColumn("fields", renamed(old, new))

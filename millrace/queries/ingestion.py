@@ -90,7 +90,7 @@ def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     letters = _stored_dead_letters(spark, folder)
     landed = recover.replay_dead_letters(spark, letters.location, scratch_folder(spark))
     left = routing.reroute_renamed(recover.outstanding(letters)).select(*landed.columns)
-    return landed.union(left).withColumn("record", F.try_parse_json("payload")).select(
+    return landed.union(left).withColumn("record", F.parse_json("payload")).select(
         "batch_id",
         "position",
         (F.col("route") == "raw").alias("recovered"),

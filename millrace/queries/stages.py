@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import open_json, paths, payloads, times
-from millrace.operators import cleaning, enrichment, messages, routing, screening, shape
+from millrace.operators import cleaning, enrichment, messages, routing, shape
 from millrace.operators.cleaning import ROW
 from millrace.operators.json_fields import array_elements
 from millrace.queries import replay
@@ -121,7 +121,7 @@ def encode_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _payload_record() -> Column:
-    return F.try_parse_json(payloads.utf8_text(F.col("payload")))
+    return open_json.parse(payloads.utf8_text(F.col("payload")))
 
 
 def scan_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,6 +67,8 @@ class KeyedTable:
         stored = self._zone.recover().read()
         everything = stored.drop(LAYER).unionByName(conform(records, self.schema))
         files = [self._zone.folder.name_of(uri) for uri in stored.inputFiles()]
+        if files and (lost := set(self.spark.read.parquet(self.location).columns) - set(stored.columns)):
+            raise ValueError(f"Merging would drop the stored columns {', '.join(sorted(lost))}")
         return self._zone.replace_files(files, self._as_layer(everything, MERGED), token)
 
     def _as_layer(self, records: DataFrame, layer: str) -> DataFrame:

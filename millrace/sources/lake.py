@@ -6,16 +6,17 @@ from datetime import date
 from itertools import batched
 from typing import Self
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import quoted
+from millrace.functions.paths import NULL_FOLDER
 from millrace.schemas import EVENT, LAKE_PARTITIONS
 from millrace.sources.zone import Zone
 
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 PARTITIONS_PER_STATEMENT = 500
 
 
@@ -64,6 +65,16 @@ class Lake(Zone):
             self.spark.sql(f"ALTER TABLE {_identifier(self.table)} ADD COLUMNS ({new.toDDL()})")
         return replace(self, schema=StructType([*self.schema, *new]))
 
+    def with_stored_columns(self) -> Self:
+        """The lake with every column that one of its files has. This reads all their footers."""
+        if not self.create().files():
+            return self
+        return self.with_columns(self.spark.read.parquet(self.location, mergeSchema=True).schema)
+
+    def append(self, rows: DataFrame, token: str | None = None) -> int:
+        """As for any zone. A catalog table always gets a token, since its new partitions are read off the receipt."""
+        return super().append(rows, uuid4().hex if token is None and self.table else token)
+
     def events(self) -> DataFrame:
         """All rows; through the catalog if there is a table, so that only the partitions used are even listed."""
         return self.spark.table(_identifier(self.table)) if self.table else self.read()

@@ -6,25 +6,29 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.columns import named
 from millrace.functions.csv_text import is_missing, narrowest_type
+from millrace.functions.open_json import parse_object
+from millrace.operators.reuse import with_column_once
 from millrace.schemas import TEXT, struct
+from millrace.sources.lines import TEXT_OPTIONS, read_lines
 
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt_record",
-    "recursiveFileLookup": "true",
-    "timeZone": "UTC",
-}
+CORRUPT = "corrupt_record"
+JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT, "timeZone": "UTC"}
 RFC_4180 = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
 
 
 def scan_json(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """JSON Lines as typed rows. A line that does not fit is kept in `corrupt_record`.
+    """One typed row per non-blank line. A line that is no object or does not fit is kept in `corrupt_record`.
 
-    Without a schema, one is inferred in an extra pass.
+    Without a schema, one is inferred in an extra pass. Spark's JSON reader is used for nothing else,
+    as it drops a line that is an empty array and ignores text after an object.
     """
-    with_corrupt = None if schema is None else struct(schema, corrupt_record=TEXT)
-    return spark.read.options(**STRICT_JSON).json(location, with_corrupt)
+    if schema is None:
+        schema = spark.read.options(**JSON_OPTIONS, **TEXT_OPTIONS).json(location).schema
+    line, is_object = F.col("line"), F.col("is_object")
+    lines = read_lines(spark, location).where(line.rlike(r"\S")).withColumn("is_object", parse_object(line).isNotNull())
+    typed = F.from_json(F.when(is_object, line).otherwise("{}"), struct(schema, **{CORRUPT: TEXT}), JSON_OPTIONS)
+    row = F.col("row").withField(CORRUPT, F.when(is_object, F.col("row")[CORRUPT]).otherwise(line))
+    return with_column_once(lines, "row", typed).select(row.alias("row")).select("row.*")
 
 
 def scan_csv(spark: SparkSession, location: str) -> DataFrame:

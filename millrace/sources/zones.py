@@ -25,8 +25,9 @@ def quarantine_zone(spark: SparkSession, location: str) -> Zone:
 
 
 def dated_archive(spark: SparkSession, location: str) -> Zone:
-    """Relayed payloads as JSON Lines by processing date."""
-    return Zone(spark, location, struct(struct(line=TEXT), DATE_FOLDERS), "text", tuple(DATE_FOLDERS.names))
+    """Relayed payloads as JSON Lines by processing date. A task meets few dates, so nothing is shuffled."""
+    schema = struct(struct(line=TEXT), DATE_FOLDERS)
+    return Zone(spark, location, schema, "text", tuple(DATE_FOLDERS.names), rebalance=False)
 
 
 def undecodable_zone(spark: SparkSession, location: str) -> Zone:

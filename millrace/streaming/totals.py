@@ -43,7 +43,8 @@ def window_totals(messages: DataFrame, location: str, runner: StreamRunner) -> K
 
 def failure_rate(messages: DataFrame, location: str, runner: StreamRunner, alarm_above: float = 0.05) -> KeyedTable:
     """Keep the share of messages that hold no JSON object, per hour of arrival starting every quarter hour."""
-    checked = with_column_once(messages, "is_failed", parse_object(utf8_text(F.col("payload"))).isNull())
+    texts = messages.select("arrived_at", utf8_text(F.col("payload")).alias("text"))
+    checked = with_column_once(texts, "is_failed", parse_object(F.col("text")).isNull())
     windows = checked.groupBy(F.window("arrived_at", "1 hour", "15 minutes")).agg(
         F.count("*").alias("messages"), F.count_if("is_failed").alias("failed")
     )

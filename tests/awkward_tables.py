@@ -21,6 +21,7 @@ TYPES = ["view", "click", "purchase"] * 2 + ["click", "cart", "Click", " view",
 ABSENT = object()
 JUNK_LINES = [
     "", "  ", "{}", " { } ", "[1]", '"text"', "5", "true", "null", '{"event_type":', "{'event_type':'view'}",
+    '{"event_type":"view","timestamp":"2024-01-01"}{"event_id":2}', "{},{}", "{}}", "[]]", "404 not found",
     "plain words", '["event_type","timestamp"]', '{"type":7,"timestamp":5}',
     '{"Event_Type":"view","type":null,"ts":"2024-01-01"}',
     '{"Event_Type":"cart","ts":null,"a/b":{"~":[[],{},[null,{"":1.5}]]},"ab.c":{},"big":18446744073709551615}',
@@ -121,7 +122,7 @@ def _lake_events() -> list[dict]:
 
 def _array_files() -> list[dict]:
     bodies = [
-        None, "", "[]", " [\n] ", "{}", "[1]", "[{}, null]", "[{}, []]", '[{"a":', '"[]"', "null", "[{}, {}]",
+        None, "", "[]", " [\n] ", "{}", "[1]", "[{}, null]", "[{}, []]", '[{"a":', '"[]"', "null", "[{}, {}]", "[][]",
         '[{"event_id": "1", "enriched": null, "x": {"y": [null]}},\n {"event_id": 1.5, "enriched": "no", "z": null}]',
         '[{"event_id": 9223372036854775808}, {"event_id": -9223372036854775807, "Enriched": false, "é": "🙂\\n"}]',
     ]

@@ -3,10 +3,12 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.cli import main
 from millrace.schemas import STREAM_MESSAGE
-from tests.samples import batch, event, message, put_file
+from millrace.sources.lake import Lake
+from tests.samples import batch, event, lake_rows, message, put_file
 from tests.support import at, bag, column, data_files, table
 
 
@@ -43,6 +45,14 @@ def test_from_pushed_batches_to_enriched_array_files(spark, tmp_path, run):
     assert run("enrich-files @export @enriched") == {"processed": 4, "rejected_files": 0}
 
 
+def test_a_rewrite_keeps_added_columns(spark, tmp_path, run):
+    wider = lake_rows(spark, {}).withColumn("added", F.lit("kept"))
+    Lake(spark, f"{tmp_path}/lake").append(lake_rows(spark, {}))
+    Lake(spark, f"{tmp_path}/lake", wider.schema).append(wider)
+    assert run("compact-lake @lake") == {"partitions_rewritten": 1}
+    assert column(spark.read.parquet(f"{tmp_path}/lake"), "added") == ["kept", None]
+
+
 def test_a_checkpoint_makes_a_command_incremental(spark, tmp_path, run):
     for number in (1, 2):
         put_file(f"{tmp_path}/raw/{number}.json", event(number))
@@ -50,6 +60,23 @@ def test_a_checkpoint_makes_a_command_incremental(spark, tmp_path, run):
     assert column(spark.read.parquet(f"{tmp_path}/lake"), "event_id") == [1, 2]
 
 
+def test_the_whole_event_path_needs_a_checkpoint(spark, tmp_path, run):
+    batch(spark, event()).write.parquet(f"{tmp_path}/batches")
+    command = "ingest-to-downstream @batches @raw @errors @lake @bad @out @unsent"
+    with pytest.raises(SystemExit):
+        run(command)
+    run(f"{command} --checkpoint @progress")
+    assert column(spark.read.parquet(f"{tmp_path}/out"), "key") == ["view"]
+
+
+def test_requests_and_puts(spark, tmp_path, run):
+    table(spark, "records array<struct<event_type: string>>", [([("a",), ("",)],)]).write.parquet(f"{tmp_path}/asked")
+    assert run("publish-requests @asked @out @unsent") == {"published": 1, "failed_record_count": 1}
+    table(spark, "sku string, version int", [("a", 2), ("a", 1), (None, 3)]).write.parquet(f"{tmp_path}/puts")
+    assert run("apply-puts @puts @table @rejects --key sku --order version") == {"rejected_rows": 1}
+    assert column(spark.read.parquet(f"{tmp_path}/table"), "version") == [2]
+
+
 def test_relay_and_rebuild(spark, tmp_path, run):
     table(spark, STREAM_MESSAGE, [message(1, "{}"), message(2, "")]).write.parquet(f"{tmp_path}/in")
     assert run("relay-messages @in @out @archive @dead") == {"archived": 1, "undecodable": 1}

@@ -150,3 +150,19 @@ def test_reprocessing_survives_an_interruption_and_adds_nothing_twice(spark, wor
         assert column(lake.read(), "timestamp") == [at(), at()]
     left = recover.outstanding(zones.quarantine_zone(spark, f"{work}/bad"))
     assert column(left, "reason") == ["bad_timestamp", "corrupt"]
+
+
+def test_hostile_json_stops_no_job(spark, work):
+    # Each text is made up to trip Spark's JSON code: deep nesting, colliding names, or a second event.
+    def renamed(value: str) -> str:
+        return '{"event_type": "view", "ts": "2024-01-01", "value": ' + value + "}"
+
+    deep, too_deep = ('{"a":' * depth + "1" + "}" * depth for depth in (499, 990))
+    damaged = [renamed(too_deep), renamed('{"\\udc00": 1, "\\udc01": 2}'), renamed("1") + renamed("2")]
+    sound = [renamed(deep), renamed('"\\ud83d\\ude42 \\\\ud800"')]
+    ingest(batch(spark, *damaged, *sound), f"{work}/raw", f"{work}/errors", RUN.id)
+    assert column(zones.dead_letter_zone(spark, f"{work}/errors").read(), "reason") == ["json"] * 3 + ["schema"] * 2
+    assert recover.replay_dead_letters(spark, f"{work}/errors", f"{work}/raw").count() == 2
+
+    curate_lines(read_lines(spark, f"{work}/raw"), Lake(spark, f"{work}/lake"), f"{work}/bad", RUN)
+    assert column(zones.quarantine_zone(spark, f"{work}/bad").read(), "reason") == ["bad_cast"] * 2

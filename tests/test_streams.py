@@ -3,22 +3,26 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.plans import recover
 from millrace.plans.load import LoadTargets
 from millrace.plans.publish import Downstream
+from millrace.queries import streams_sql
 from millrace.schemas import BIGINT, STREAM_MESSAGE, struct
 from millrace.sources import zones
 from millrace.sources.documents import Documents
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.lake import Lake
+from millrace.sources.tables import read_table
 from millrace.streaming import flows, lookback, sessions, totals
 from millrace.streaming.runner import StreamRunner
 from tests.samples import batch, event, message, put_file
-from tests.support import at, bag, column, data_files, failing_move, table
+from tests.support import assert_matches_sql, at, bag, column, data_files, failing_move, table
 
 
 @pytest.fixture
@@ -164,3 +168,33 @@ def test_a_click_in_a_later_batch_still_counts(work, runner, arrive):
     later = arrive(message(3, click, minute=30), message(4, click, minute=31))
     purchases = lookback.click_to_purchase(later, f"{work}/table", replace(runner, max_files_per_batch=1))
     assert bag(purchases.read().select("sequence_no", "recent_clicks", "last_click_at")) == [(2, 2, at(30))]
+
+
+def stored_sessions(messages: DataFrame, location: str, runner: StreamRunner) -> DataFrame:
+    sessions.stream_sessions(messages, location, runner)
+    return sessions.read_sessions(messages.sparkSession, location)
+
+
+def forwarded(messages: DataFrame, location: str, runner: StreamRunner) -> DataFrame:
+    outbox = zones.outbox(messages.sparkSession, location)
+    lookback.stream_dedup(messages, outbox, runner)
+    key, size = F.col("key").alias("partition_key"), F.octet_length("value").alias("payload_bytes")
+    return outbox.read().select("origin.shard", "origin.sequence_no", key, "origin.arrived_at", size)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (stored_sessions, streams_sql.SENDER_SESSIONS),
+        (forwarded, streams_sql.FORWARDED_MESSAGES),
+        (lambda *given: lookback.click_to_purchase(*given).read(), streams_sql.PURCHASES_WITH_CLICKS),
+        (lambda *given: totals.window_totals(*given).read(), streams_sql.HOURLY_TOTALS),
+    ],
+    ids=["sessions", "dedup", "clicks", "totals"],
+)
+def test_cuts_in_the_middle_of_tied_arrivals_change_nothing(spark, work, runner, arrive, awkward, job, statement):
+    stored = read_table(spark, awkward, "stream_messages").select(STREAM_MESSAGE.names)
+    messages = stored.orderBy("arrived_at", "shard", "sequence_no").collect()
+    for start, end in pairwise([0, 1, 130, 137, 420, 555, len(messages)]):
+        result = job(arrive(*messages[start:end]), f"{work}/result", runner)
+    assert_matches_sql(result, statement, awkward)

@@ -84,7 +84,7 @@ def test_the_catalog_learns_of_new_partitions(spark, work):
     lake = Lake(spark, work).register(f"events_{uuid4().hex}")
     assert lake.events().count() == 0
     events = lake_rows(spark, *[{"event_type": kind} for kind in ODD_KINDS], {"day": None})
-    lake.append(events, "run")
+    lake.append(events)
     assert bag(lake.events()) == bag(events)
 
 
@@ -125,6 +125,13 @@ def test_a_failed_merge_leaves_the_table_readable(spark, keyed):
     assert bag(keyed.read()) == [(0, "b"), (1, "a")]
 
 
+def test_a_merge_refuses_to_drop_stored_columns(spark, keyed):
+    records = table(spark, PAIR, [(0, "a")])
+    replace(keyed, schema=struct(PAIR, note=TEXT)).restore(records)
+    with pytest.raises(ValueError, match="note"):
+        keyed.merge(records, "run")
+
+
 def test_only_a_new_table_can_be_restored(spark, keyed):
     keyed.restore(table(spark, PAIR, [(0, "a")]))
     with pytest.raises(ValueError, match="not empty"):
