@@ -110,7 +110,7 @@ def ingest_to_downstream(
 
 @command
 def publish_requests(job: Invocation, requests: str, outbox: str, unsent: str, max_bytes: int | None = None) -> object:
-    """Publish the `records` of each row of a Parquet table under their event types."""
+    """Publish the records of a Parquet table of `request_id` and `records` under their event types."""
     rows = job.spark.read.parquet(requests)
     return publish.publish_requests(rows, job.downstream(outbox, unsent, max_bytes), job.run.id)
 

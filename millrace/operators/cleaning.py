@@ -14,6 +14,7 @@ from millrace.functions.paths import parquet_sibling
 from millrace.functions.times import date_parts, parse_iso_time
 from millrace.operators.reuse import with_column_once
 from millrace.operators.shape import conform, normalize_names
+from millrace.operators.unnest import unnest
 from millrace.schemas import INSTANT, struct
 
 FILE_COLUMNS = ("file_id", "object_key", "uploaded_at")
@@ -29,8 +30,9 @@ def csv_rows(files: DataFrame, **per_header: Column) -> DataFrame:
     records = F.col("records")
     split = with_column_once(files, "records", split_records(F.col("body"))).drop("body")
     headed = split.withColumn("header", split_cells(F.get(records, 0))).withColumns(per_header)
-    rows = headed.select("*", F.posexplode_outer(F.slice(records, 2, F.size(records))).alias(ROW, "record"))
-    return with_column_once(rows.drop("records"), "cells", split_cells(F.col("record"))).drop("record")
+    after_header = headed.withColumn("records", F.slice(records, 2, F.size(records)))
+    rows = unnest(after_header, "file_id", "records", ROW, "record", outer=True)
+    return with_column_once(rows, "cells", split_cells(F.col("record"))).drop("record")
 
 
 def cells_by_name(files: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import first_true
 from millrace.functions.payloads import encode_json, routing_key
+from millrace.operators.unnest import unnest
 from millrace.schemas import STREAM_POSITION
 
 
 def requested_records(requests: DataFrame) -> DataFrame:
     """One row per record of the publish requests."""
-    return requests.select(F.inline(F.array_compact("records")))
+    records = unnest(requests.select("request_id", "records"), "request_id", "records", "position", "record")
+    return records.where(F.col("record").isNotNull()).select("record.*")
 
 
 def send_fault(key: Column, body: Column, max_bytes: int | None) -> Column:

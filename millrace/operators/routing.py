@@ -10,6 +10,7 @@ from millrace.functions.columns import any_of, first_true
 from millrace.functions.paths import folder_value
 from millrace.functions.payloads import base64_bytes, utf8_text
 from millrace.operators.reuse import with_column_once
+from millrace.operators.unnest import unnest
 from millrace.schemas import DEAD_LETTER, REQUIRED_NAMES
 
 # Names that older producers use, each with today's name. Earlier pairs go first.
@@ -18,7 +19,8 @@ FORMER_NAMES = (("type", "event_type"), ("Event_Type", "event_type"), ("ts", "ti
 
 def unnest_batches(batches: DataFrame) -> DataFrame:
     """One row per message with its `position` in the batch and its base64 `data`."""
-    return batches.select("batch_id", "received_at", F.posexplode("records.kinesis.data").alias("position", "data"))
+    lists = batches.select("batch_id", "received_at", F.col("records.kinesis.data").alias("messages"))
+    return unnest(lists, "batch_id", "messages", "position", "data")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from millrace.functions import open_json
 from millrace.functions.numbers import finite
 from millrace.functions.payloads import decode_json
 from millrace.operators.json_fields import array_elements
-from millrace.operators.messages import requested_records
 from millrace.operators.reuse import with_column_once
 from millrace.plans import arrays, deliver
 from millrace.plans.publish import Downstream, publish, publish_requests
@@ -70,7 +69,7 @@ def publish_by_type(spark: SparkSession, folder: str) -> DataFrame:
     requests, work = read_table(spark, folder, "publish_requests"), scratch_folder(spark)
     outbox = zones.outbox(spark, f"{work}/outbox")
     publish_requests(requests, Downstream(outbox, f"{work}/unsent", MAX_MESSAGE_BYTES), RUN.id)
-    return _received(outbox, requested_records(requests).schema).drop("field_count")
+    return _received(outbox, requests.schema["records"].dataType.elementType).drop("field_count")
 
 
 def publish_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ messages AS (SELECT *, try(decode(payload)) AS text, {json_object("text")} AS do
 {screened("messages")},
 relayed AS (
     SELECT *, CASE WHEN json_type(doc, 'value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
-                   THEN (doc -> 'value')::DOUBLE ** 2 END AS square,
+                   THEN (doc -> 'value')::DOUBLE * (doc -> 'value')::DOUBLE END AS square,
            CASE WHEN json_type(doc, 'value_squared') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN (doc -> 'value_squared')::DOUBLE END AS given_square
     FROM messages WHERE doc IS NOT NULL

@@ -70,7 +70,8 @@ def test_the_whole_event_path_needs_a_checkpoint(spark, tmp_path, run):
 
 
 def test_requests_and_puts(spark, tmp_path, run):
-    table(spark, "records array<struct<event_type: string>>", [([("a",), ("",)],)]).write.parquet(f"{tmp_path}/asked")
+    requests = table(spark, "request_id long, records array<struct<event_type: string>>", [(1, [("a",), ("",)])])
+    requests.write.parquet(f"{tmp_path}/asked")
     assert run("publish-requests @asked @out @unsent") == {"published": 1, "failed_record_count": 1}
     table(spark, "sku string, version int", [("a", 2), ("a", 1), (None, 3)]).write.parquet(f"{tmp_path}/puts")
     assert run("apply-puts @puts @table @rejects --key sku --order version") == {"rejected_rows": 1}

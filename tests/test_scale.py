@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a job holds up on a cluster."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -11,11 +12,12 @@ from millrace import session
 from millrace.operators import cleaning, enrichment, messages, routing, screening
 from millrace.operators.lookup import frequent_keys, join_lookup
 from millrace.operators.ordered import SLICE, slice_cuts, with_previous, with_running, with_slices
+from millrace.operators.unnest import SPLITS_PER_LARGEST_ROW, unnest
 from millrace.queries import analytics, streams
 from millrace.schemas import PURCHASE
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, table_location
 from millrace.sources.zone import Zone
-from tests.support import bag, column, data_files, final_plan, settings
+from tests.support import bag, column, data_files, final_plan, settings, table
 
 ROW_BY_ROW = {
     "pushed_batches": lambda rows: routing.raw_events(routing.route_batches(rows)),
@@ -37,8 +39,11 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
-def test_row_steps_parse_once_and_use_no_shuffle_or_python(spark, sample_tables, name):
-    plan = final_plan(ROW_BY_ROW[name](read_table(spark, sample_tables, name)))
+def test_on_large_input_row_steps_parse_once_and_use_no_shuffle_or_python(spark, sample_tables, name):
+    splits = 2 * SPLITS_PER_LARGEST_ROW * spark.sparkContext.defaultParallelism
+    split_size = Path(table_location(sample_tables, name)).stat().st_size // splits
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_size)}):
+        plan = final_plan(ROW_BY_ROW[name](read_table(spark, sample_tables, name)))
     assert not re.search("Exchange|Python|Arrow", plan)
     # The check for trailing text, which only unusual rows reach, parses a concatenation.
     assert len(re.findall(r"parseJson\((?!concat)", plan)) <= 1
@@ -65,6 +70,14 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_tables):
     assert "ReadSchema: struct<timestamp:timestamp,user_id:bigint,event_type:string>" in plan
 
 
+@pytest.mark.parametrize("outer", [False, True])
+def test_a_long_list_is_opened_by_several_tasks(spark, outer):
+    lists = table(spark, "id int, numbers array<int>", [(1, list(range(20_001))), (2, [None]), (3, []), (4, None)])
+    opened = unnest(lists, "id", "numbers", "position", "number", outer=outer)
+    assert bag(opened) == bag(lists.select("id", (F.posexplode_outer if outer else F.posexplode)("numbers")))
+    assert opened.where("id = 1").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_slices_spread_a_hot_key(skewed):
     sliced = with_slices(skewed, F.col("time"), slice_cuts(skewed, F.col("time")))
     assert max(column(sliced.groupBy("key", SLICE).count(), "count")) < skewed.count() / 50
