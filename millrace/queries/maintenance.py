@@ -14,7 +14,7 @@ from millrace.run import Run
 from millrace.schemas import BIGINT, DATE_PARTS, TEXT, struct
 from millrace.session import checkpointed, scratch_folder
 from millrace.sources.lake import Lake
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_for_parsing, read_table
 
 EVENT_CONTENT = ("event_id", "event_type", "timestamp", "user_id", "value")
 APPENDS_BEFORE_COMPACTION = 3
@@ -30,7 +30,7 @@ def append_new_events(spark: SparkSession, folder: str) -> DataFrame:
     """Append the raw events whose id the lake lacks, and read these back."""
     work, run = scratch_folder(spark), Run(clock=RUN.clock)
     lake = replay.restored_lake(spark, folder, work)
-    maintain.append_new_events(read_table(spark, folder, "raw_lines"), lake, f"{work}/quarantine", run)
+    maintain.append_new_events(read_for_parsing(spark, folder, "raw_lines"), lake, f"{work}/quarantine", run)
     return lake.written_by(run.id).select(*EVENT_CONTENT, *DATE_PARTS.names)
 
 
@@ -38,7 +38,7 @@ def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the raw events into the lake by id, and read the whole lake back."""
     work = scratch_folder(spark)
     lake = replay.restored_lake(spark, folder, work)
-    maintain.merge_corrections(read_table(spark, folder, "raw_lines"), lake, f"{work}/quarantine", RUN)
+    maintain.merge_corrections(read_for_parsing(spark, folder, "raw_lines"), lake, f"{work}/quarantine", RUN)
     return lake.read().select(*EVENT_CONTENT, "processing_id", *DATE_PARTS.names)
 
 

@@ -1,4 +1,4 @@
-"""Destinations for outgoing messages."""
+"""Message streams that live in a broker instead of in files."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 
 class MessageSink(Protocol):
@@ -17,11 +18,22 @@ class MessageSink(Protocol):
 
 @dataclass(frozen=True)
 class Broker:
-    """Any Spark connector that writes `key` and `value`. A batch that is retried is sent again."""
+    """A Spark connector with the columns of the Kafka one. A batch that is retried is sent again."""
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def follow(self, reader: DataStreamReader) -> DataFrame:
+        """The broker's messages from the oldest on, in the columns that streaming jobs take."""
+        records = reader.load(format=self.format, **{"startingOffsets": "earliest", **self.options})
+        return records.select(
+            F.col("partition").alias("shard"),
+            F.col("offset").alias("sequence_no"),
+            F.col("timestamp").alias("arrived_at"),
+            F.col("key").cast("string").alias("partition_key"),
+            F.coalesce("value", F.lit(b"")).alias("payload"),
+        )
+
     def append(self, rows: DataFrame, token: str) -> int:
         """Send the messages and return their number."""
         sent = Observation()

@@ -111,8 +111,12 @@ class Zone:
         return self.recover()._commit(rows, token, in_same_folders)
 
     def replace(self, rows: DataFrame, token: str) -> int:
-        """Make `rows` the whole content of the zone."""
-        return self.recover()._commit(rows, token, lambda added: self.files())
+        """Make `rows` the whole content of the zone. Files that Spark has not named are not taken for content."""
+
+        def spark_files(_: list[str]) -> list[str]:
+            return [name for name in self.files() if basename(name).startswith("part-")]
+
+        return self.recover()._commit(rows, token, spark_files)
 
     def has(self, token: str) -> bool:
         """Whether the change with this token is complete."""

@@ -15,6 +15,7 @@ from millrace.plans.publish import Downstream
 from millrace.queries import streams_sql
 from millrace.schemas import BIGINT, STREAM_MESSAGE, struct
 from millrace.sources import zones
+from millrace.sources.broker import Broker
 from millrace.sources.documents import Documents
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.lake import Lake
@@ -112,6 +113,16 @@ def test_archive_and_stream_agree_after_a_failure_between_them(spark, work, runn
     assert column(outbox.read(), "key") == ["a", "default"]
 
 
+def test_a_brokers_records_can_be_relayed(spark, work, runner):
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    table(spark, schema, [(b"k", b"{}", 3, 7, at()), (None, None, 3, 8, at())]).write.orc(f"{work}/topic")
+    messages = Broker("orc", {"path": f"{work}/topic"}).follow(spark.readStream.schema(schema))
+    outbox = zones.outbox(spark, f"{work}/out")
+    flows.stream_relay(messages, outbox, f"{work}/archive", f"{work}/dead", runner)
+    assert bag(outbox.read().select("key", "origin")) == [("k", (3, 7, at()))]
+    assert column(zones.undecodable_zone(spark, f"{work}/dead").read(), "sequence_no") == [8]
+
+
 def test_an_upload_found_late_loses_and_each_gets_one_notice(spark, work, runner):
     targets = LoadTargets(f"{work}/table", f"{work}/uploads", f"{work}/rejects", f"{work}/notices")
     put_file(f"{work}/uploads/new.csv", "event_id,note\n1,new\n")

@@ -12,7 +12,7 @@ from millrace.schemas import BIGINT, TEXT, struct
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.lake import Lake
 from millrace.sources.zone import Zone
-from tests.samples import lake_rows
+from tests.samples import lake_rows, put_file
 from tests.support import bag, column, data_files, failing_move, table
 
 PAIR = struct(number=BIGINT, kind=TEXT)
@@ -73,6 +73,12 @@ def test_replaced_files_are_kept_aside(spark, zone, rows):
     assert data_files(kept) == before - data_files(zone.location) != set()
 
 
+def test_a_replacement_leaves_foreign_files_alone(spark, work, rows):
+    put_file(f"{work}/notes.txt", "not part of the zone")
+    Zone(spark, work, PAIR).replace(rows, "run")
+    assert "notes.txt" in data_files(work)
+
+
 def test_single_files_are_read_whatever_their_names(zone, rows):
     zone.append(rows)
     names = zone.files_in(zone.read().where("number > 0").select("_metadata.file_path"))
