@@ -1,6 +1,6 @@
 """Ready-made runs of the jobs and reports over a folder of captured Parquet tables.
 
 Each takes a session and the folder, and returns a DataFrame. A job runs for real, in a fresh place
-under `spark.checkpoint.dir`, and the result is read from what it wrote. Beside each module, one ending
-in `_sql` states the same results in DuckDB's SQL, which the tests compare with.
+under `spark.checkpoint.dir`. Beside each module, one ending in `_sql` states the same results in
+DuckDB's SQL, which the tests compare with.
 """

@@ -21,6 +21,7 @@ from millrace.sources.documents import Documents
 from millrace.sources.named_files import read_text_files
 from millrace.sources.tables import read_for_parsing, read_table, table_location
 from millrace.sources.zone import Zone
+from millrace.streaming import flows
 
 MAX_MESSAGE_BYTES = 32_768
 
@@ -32,6 +33,12 @@ def _received(outbox: Zone, body: StructType) -> DataFrame:
     return messages.select(F.col("key").alias("partition_key"), field_count.alias("field_count"), "body.*")
 
 
+def _received_events(outbox: Zone, lake: Zone) -> DataFrame:
+    shown = ("event_id", "timestamp", "user_id", "device_id", "value", "campaign", "processing_id")
+    body = struct(StructType([lake.schema[name] for name in shown]), enriched=BOOLEAN)
+    return _received(outbox, body).drop("field_count")
+
+
 def enrich_files(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the array files, and list the records of the written ones."""
     target = scratch_folder(spark)
@@ -92,5 +99,14 @@ def curate_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     outbox = zones.outbox(spark, f"{work}/outbox")
     downstream = Downstream(outbox, f"{work}/unsent")
     deliver.curate_and_publish(spark, raw, lake.location, f"{work}/quarantine", lake.table, downstream, RUN)
-    shown = lake.read().select("event_id", "timestamp", "user_id", "device_id", "value", "campaign", "processing_id")
-    return _received(outbox, struct(shown.schema, enriched=BOOLEAN)).drop("field_count")
+    return _received_events(outbox, lake)
+
+
+def stream_deliver(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate, enrich and publish the raw files as they land, with a restart, and read the outgoing stream back."""
+    work = scratch_folder(spark)
+    lake, outbox = replay.empty_lake(spark, folder, work), zones.outbox(spark, f"{work}/outbox").create()
+    downstream = Downstream(outbox, f"{work}/unsent")
+    for raw in replay.landing_raw_files(spark, folder, work):
+        flows.stream_deliver(raw, lake, f"{work}/quarantine", downstream, replay.runner_in(work))
+    return _received_events(outbox, lake).drop("processing_id")

@@ -50,3 +50,5 @@ WITH {RAW_EVENTS}
 SELECT event_type AS partition_key, event_id, timestamp, user_id, device_id, value, campaign,
        'run-0001' AS processing_id, true AS enriched
 FROM well_formed WHERE event_type <> ''"""
+
+STREAMED_MESSAGES = f"SELECT * EXCLUDE (processing_id) FROM ({CURATED_MESSAGES})"

@@ -50,6 +50,7 @@ STATEMENTS = {
     delivery.publish_failures: delivery_sql.PUBLISH_FAILURES,
     delivery.publish_keyed: delivery_sql.LAKE_MESSAGES,
     delivery.curate_and_publish: delivery_sql.CURATED_MESSAGES,
+    delivery.stream_deliver: delivery_sql.STREAMED_MESSAGES,
     streams.rebuild_dated_archive: streams_sql.DATED_ARCHIVE,
     streams.take_oldest: streams_sql.OLDEST_MESSAGES,
     streams.shard_load: streams_sql.SHARD_LOAD,
