@@ -220,17 +220,21 @@ def backfill(
 
 
 @command
-def dedup_lake(job: Invocation, lake: str, table: str | None = None) -> object:
-    """Remove the copies that retries left in the lake."""
-    return {"rows": maintain.deduplicate(job.whole_lake(lake, table), job.run.id)}
+def dedup_lake(job: Invocation, lake: str, table: str | None = None, where: str | None = None) -> object:
+    """Remove the copies that retries left in the lake. --where picks partitions, like 'year = 2024'."""
+    return {"rows": maintain.deduplicate(job.whole_lake(lake, table), job.run.id, where)}
 
 
 @command
 def compact_lake(
-    job: Invocation, lake: str, table: str | None = None, rows_per_file: int = maintain.ROWS_PER_FILE
+    job: Invocation,
+    lake: str,
+    table: str | None = None,
+    rows_per_file: int = maintain.ROWS_PER_FILE,
+    where: str | None = None,
 ) -> object:
-    """Rewrite partitions of many small files into few large ones."""
-    partitions = maintain.compact(job.whole_lake(lake, table), job.run.id, rows_per_file)
+    """Rewrite partitions of many small files into few large ones. --where picks partitions, like 'year = 2024'."""
+    partitions = maintain.compact(job.whole_lake(lake, table), job.run.id, rows_per_file, where)
     return {"partitions_rewritten": partitions.where(F.col("files") > F.col("files_needed")).count()}
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import shuffle_partitions
+from millrace.session import for_sketching, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 SAMPLE_SHARE = 0.01
@@ -12,7 +12,8 @@ SAMPLE_SHARE = 0.01
 def frequent_keys(rows: DataFrame, key: str) -> list:
     """At most `MAX_HOT_KEYS` values of a column, among them those that would fill a shuffle task on their own."""
     limit = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    (keys,) = rows.select(key).sample(SAMPLE_SHARE, seed=0).dropna().freqItems([key], 1 / limit).first()
+    sample = rows.select(key).sample(SAMPLE_SHARE, seed=0).dropna()
+    (keys,) = for_sketching(sample).freqItems([key], 1 / limit).first()
     return keys
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.session import shuffle_partitions
+from millrace.session import for_sketching, shuffle_partitions
 
 SLICE = "slice"
 SLICES_PER_TASK = 4
@@ -27,7 +27,7 @@ COMBINE = {F.min: F.least, F.max: F.greatest, F.sum: lambda one, other: F.coales
 def slice_cuts(rows: DataFrame, position: Column) -> list[float]:
     """Values of a numeric `position` that cut the rows into a few slices per shuffle task."""
     slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    positions = rows.select(position.cast("double").alias("position"))
+    positions = for_sketching(rows.select(position.cast("double").alias("position")))
     return sorted(set(positions.approxQuantile("position", [cut / slices for cut in range(1, slices)], 0.25 / slices)))
 
 

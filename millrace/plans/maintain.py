@@ -62,20 +62,29 @@ def merge_corrections(lines: DataFrame, lake: Lake, quarantine: str, run: Run) -
     return store_screened(_screen_with_ids(lines, lake), merge, quarantine, run)
 
 
-def deduplicate(lake: Lake, run_id: str) -> int:
-    """Rewrite the lake with only the first one written of each set of copies, and return the rows left."""
-    files = lake.recover().files()
+def _data_files(lake: Lake, where: str | None) -> DataFrame:
+    """Each file's partition, `file_path` and row `count`. The condition thus picks whole files, never single rows."""
+    files = lake.recover().read().groupBy(*lake.partition_by, "_metadata.file_path").count()
+    return files.where(where) if where else files
+
+
+def deduplicate(lake: Lake, run_id: str, where: str | None = None) -> int:
+    """Keep only the first one written of each set of copies, and return the rows left in the rewritten partitions.
+
+    `where` is a condition on the partition columns that limits the work, say to recent days.
+    """
+    files = lake.files_in(_data_files(lake, where).select("file_path"))
     return lake.replace_files(files, first_copies(lake.read_files(files)), run_id)
 
 
-def compact(lake: Lake, run_id: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite the partitions that have more files than their rows need.
+def compact(lake: Lake, run_id: str, rows_per_file: int = ROWS_PER_FILE, where: str | None = None) -> DataFrame:
+    """Rewrite the partitions, of all or of those that meet `where`, that have more files than their rows need.
 
     A large partition is spread over one task per new file, and files appended meanwhile are left alone.
-    Returns every partition with its `rows`, the `files` that it had and the `files_needed`.
+    Returns each partition looked at with its `rows`, the `files` that it had and the `files_needed`.
     """
     partition = F.struct(*lake.partition_by).alias("_partition")
-    files = checkpointed(lake.recover().read().groupBy(partition, "_metadata.file_path").count())
+    files = checkpointed(_data_files(lake, where).select(partition, "file_path", "count"))
     sizes = files.groupBy("_partition").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
     sizes = sizes.withColumn("files_needed", F.ceil(F.col("rows") / rows_per_file))
     # Once cached, the list of partitions has a known size, by which Spark decides whether to broadcast it.

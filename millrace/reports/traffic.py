@@ -8,7 +8,7 @@ from millrace.functions.times import EPOCH, HOUR, hours_after, micros_between, s
 from millrace.operators.lookup import join_lookup
 from millrace.operators.messages import send_fault
 from millrace.operators.routing import route_batches
-from millrace.session import checkpointed
+from millrace.session import checkpointed, for_sketching
 
 
 def _outcomes(batches: DataFrame, by: Column) -> DataFrame:
@@ -97,7 +97,7 @@ def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     miss a hot one. A second pass counts just those.
     """
     keys = messages.select(routing_key(F.col("partition_key")).alias("key"))
-    (candidates,) = keys.freqItems(["key"], share / 2).first()
+    (candidates,) = for_sketching(keys).freqItems(["key"], share / 2).first()
     candidate = F.when(F.col("key").isin(candidates), F.col("key")).alias("partition_key")
     counts = keys.groupBy(candidate).agg(F.count("*").alias("approx_messages"))
     summary = counts.agg(F.collect_list(F.struct("*")).alias("keys"), F.sum("approx_messages").alias("total_messages"))

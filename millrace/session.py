@@ -45,6 +45,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in at most a few tasks per core, so that the sketches to be merged do not multiply with the data."""
+    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that outlives any executor: `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext

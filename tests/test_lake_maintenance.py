@@ -74,3 +74,13 @@ def test_an_interrupted_compaction_loses_no_rows(spark, lake):
     assert bag(lake.read().distinct()) == rows
     maintain.compact(lake, NEXT_RUN.id)
     assert bag(lake.read()) == rows
+
+
+@pytest.mark.parametrize("rewrite", [maintain.compact, maintain.deduplicate])
+def test_a_rewrite_of_chosen_partitions_opens_no_others(spark, lake, rewrite):
+    lake.append(lake_rows(spark, {"day": 1}, {"day": 2}))
+    for name in data_files(lake.location):
+        if "day=2" not in name:
+            Path(lake.location, name).write_text("made-up damage that would fail any read")
+    rewrite(lake, RUN.id, where="day = 2")
+    assert files_per_day(data_files(lake.location)) == {1: 2, 2: 1, 3: 1}
