@@ -1,6 +1,6 @@
 """The jobs as commands that take locations. Those with a `runner` can also run as a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from millrace import schemas
 from millrace.plans import arrays, curate, deliver, ingest, load, maintain, publish, recover, relay
 from millrace.queries.catalogue import all_queries
+from millrace.reports import audience, journeys, lake_health, summaries
 from millrace.reports.csv_quality import infer_columns
 from millrace.run import Run
 from millrace.sources import zones
@@ -17,11 +18,37 @@ from millrace.sources.documents import Documents
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.lake import Lake
 from millrace.sources.lines import read_lines
-from millrace.streaming import flows
+from millrace.streaming import flows, lookback, sessions, totals
 from millrace.streaming.runner import StreamRunner
 
 COMMANDS: list[Callable] = []
 
+STREAM_TABLES = {
+    "window-totals": totals.window_totals,
+    "failure-rate": totals.failure_rate,
+    "key-state": totals.key_state,
+    "sessions": sessions.stream_sessions,
+    "click-to-purchase": lookback.click_to_purchase,
+}
+LAKE_REPORTS = {
+    "run-audit": lake_health.run_audit,
+    "late-arrivals": lake_health.late_arrivals,
+    "delay-quantiles": lake_health.delay_quantiles,
+    "delivery-gaps": lake_health.delivery_gaps,
+    "column-profile": lake_health.column_profile,
+    "daily-totals": summaries.daily_totals,
+    "event-rollup": summaries.event_rollup,
+    "top-users": summaries.top_users,
+    "value-percentiles": summaries.value_percentiles,
+    "active-users": audience.active_users,
+    "cohort-retention": audience.cohort_retention,
+    "identities": audience.stitch_identities,
+    "user-sessions": journeys.user_sessions,
+    "conversion-funnel": journeys.conversion_funnel,
+    "campaign-attribution": journeys.campaign_attribution,
+    "event-transitions": journeys.event_transitions,
+}
+
 
 def command(function: Callable) -> Callable:
     """Offer a function on the command line."""
@@ -29,6 +56,19 @@ def command(function: Callable) -> Callable:
     return function
 
 
+def _choose(name: str, choices: Mapping[str, Callable]) -> Callable:
+    if name not in choices:
+        raise SystemExit(f"There is no {name}. Choose from: {', '.join(choices)}")
+    return choices[name]
+
+
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
 @dataclass(frozen=True)
 class Invocation:
     """The session and the run that a command works in."""
@@ -135,6 +175,18 @@ def relay_messages(
     return relay.relay(rows, stream, archive, dead_letters, job.run)
 
 
+@command
+def dedup_messages(job: Invocation, messages: str, outbox: str, runner: StreamRunner) -> None:
+    """Forward stream messages, holding back those that were sent again within an hour."""
+    lookback.stream_dedup(job.rows(messages, schemas.STREAM_MESSAGE, runner), zones.outbox(job.spark, outbox), runner)
+
+
+@command
+def keep_table(job: Invocation, name: str, messages: str, table: str, runner: StreamRunner) -> None:
+    """Keep a table such as window-totals, key-state or sessions up to date from stream messages."""
+    _choose(name, STREAM_TABLES)(job.rows(messages, schemas.STREAM_MESSAGE, runner), table, runner)
+
+
 @command
 def rebuild_archive(job: Invocation, messages: str, archive: str, dead_letters: str) -> object:
     """Replace the archive's days from retained stream messages."""
@@ -250,14 +302,15 @@ def reprocess_quarantine(job: Invocation, quarantine: str, lake: str, table: str
     return {"recovered": recover.reprocess_quarantine(quarantine, job.lake(lake, table), job.run).count()}
 
 
+@command
+def report(
+    job: Invocation, name: str, lake: str, table: str | None = None, where: str = "true", output: str | None = None
+) -> None:
+    """Run a report such as daily-totals or run-audit over the lake, and show it or write it as Parquet."""
+    _hand_over(_choose(name, LAKE_REPORTS)(job.lake(lake, table).events().where(where)), output)
+
+
 @command
 def query(job: Invocation, name: str, tables: str, output: str | None = None) -> None:
     """Run a ready-made query over a folder of tables, and show its result or write it as Parquet."""
-    queries = all_queries()
-    if name not in queries:
-        raise SystemExit(f"No query is called {name}. There are: {', '.join(queries)}")
-    result = queries[name](job.spark, tables)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=60)
+    _hand_over(_choose(name, all_queries())(job.spark, tables), output)

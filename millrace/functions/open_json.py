@@ -18,6 +18,9 @@ from millrace.functions.times import parse_iso_time
 WHITE_SPACE = " \t\r\n"
 # How deep Spark lets JSON nest, and how much of that is safe to work with.
 PARSER_DEPTH, MAX_DEPTH = 1000, 500
+# A VARIANT holds 128 MB and can be several times the size of its text.
+FITS_ONE_VARIANT = 16 * 2**20
+STRICT_GRAMMAR = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The JSON escapes for the halves of a surrogate pair.
 HIGH_HALF, LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
@@ -62,6 +65,14 @@ def parse_object(text: Column) -> Column:
     return F.when(opener(text) == "{", parse(text))
 
 
+def parse_elements(text: Column) -> Column:
+    """The elements of a JSON array, or null if the text is none. The array may be larger than one VARIANT can be."""
+    one_by_one = F.from_json(F.concat(F.lit('{"text":'), text, F.lit("}")), "text array<variant>", STRICT_GRAMMAR)
+    at_once = parse(text).try_cast("array<variant>")
+    elements = F.when(F.octet_length(text) <= FITS_ONE_VARIANT, at_once).otherwise(one_by_one["text"])
+    return F.when(opener(text) == "[", elements)
+
+
 def one_line(text: Column) -> Column:
     """Valid JSON on a single line. It can hold raw line breaks only between tokens, so no value changes."""
     return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))

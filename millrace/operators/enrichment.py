@@ -21,19 +21,17 @@ def enrich_arrays(documents: DataFrame) -> DataFrame:
 
     A file is taken or rejected whole. A rejected one has a `reason` and no body.
     """
-    body, parsed, objects = F.col("body"), F.col("parsed"), F.col("objects")
+    body, objects = F.col("body"), F.col("objects")
 
     def marked(fields: Column) -> Column:
         mark = F.create_map(F.lit("enriched"), F.lit(True).cast("variant"))
         return F.map_concat(F.map_filter(fields, lambda name, _: name != "enriched"), mark)
 
-    opened = documents.withColumn("parsed", open_json.parse(body)).withColumn(
-        "objects", F.try_variant_get(parsed, "$", "array<map<string, variant>>")
-    )
+    opened = documents.withColumn("objects", F.transform(open_json.parse_elements(body), open_json.members))
     fault = first_true(
-        json=parsed.isNull(),
-        not_array=open_json.opener(body) != "[",
-        not_object=objects.isNull() | F.exists(objects, lambda fields: fields.isNull()),
+        not_array=~open_json.opener(body).eqNullSafe("["),
+        json=objects.isNull(),
+        not_object=F.exists(objects, lambda fields: fields.isNull()),
     )
     is_taken = F.col("reason").isNull()
     return with_column_once(opened, "reason", fault).select(

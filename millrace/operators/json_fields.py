@@ -17,7 +17,7 @@ def json_objects(lines: DataFrame) -> DataFrame:
 
 def array_elements(documents: DataFrame) -> DataFrame:
     """One row per element of each `body` that is a JSON array, with its `position` from 0 and the parsed `record`."""
-    elements = open_json.parse(F.col("body")).try_cast("array<variant>")
+    elements = open_json.parse_elements(F.col("body"))
     return documents.select("object_key", F.posexplode(elements).alias("position", "record"))
 
 

@@ -12,6 +12,8 @@ from millrace.run import Run
 from millrace.sources.lake import Lake
 from millrace.sources.lines import read_lines
 
+ROWS_PER_CORE = 1_000_000
+
 
 @dataclass(frozen=True)
 class DeliveryCounts:
@@ -30,8 +32,12 @@ def deliver_lines(lines: DataFrame, lake: Lake, quarantine: str, downstream: Dow
     the same run id does not repeat those before it.
     """
     curated = curate_lines(lines, lake, quarantine, run)
+    appended, cores = lake.written_by(run.id), lake.spark.sparkContext.defaultParallelism
+    if curated.written < cores * ROWS_PER_CORE:
+        # A modest run lies in a few files, and that of the most frequent type would keep one task busy alone.
+        appended = appended.repartition(cores)
     # A curated event always has a type, so a null partition value was the empty one.
-    enriched = mark_enriched(lake.written_by(run.id).fillna({"event_type": ""}))
+    enriched = mark_enriched(appended.fillna({"event_type": ""}))
     sent = publish(enriched, F.col("event_type"), downstream, run.id)
     return DeliveryCounts(curated.quarantined, curated.written, sent.published, sent.failed_record_count)
 

@@ -1,4 +1,7 @@
-"""Common table expressions that the DuckDB statements share. All statements expect a UTC session."""
+"""Common table expressions that the DuckDB statements share.
+
+All statements expect a UTC session. DuckDB takes trailing commas and NaN for JSON, which the jobs reject.
+"""
 
 DECIMAL = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 ISO_TIME = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?"

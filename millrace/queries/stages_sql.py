@@ -41,10 +41,11 @@ WHERE json_type(doc) = 'ARRAY'
 
 RECORDS_PER_ARRAY = """
 SELECT object_key,
-       CASE WHEN doc IS NULL THEN 'json' WHEN json_type(doc) <> 'ARRAY' THEN 'not_array'
+       CASE WHEN NOT regexp_matches(coalesce(body, ''), '^[[:space:]]*[[]') THEN 'not_array'
+            WHEN doc IS NULL THEN 'json'
             WHEN NOT list_has_all(['OBJECT'], json_type(doc, '$[*]')) THEN 'not_object' END AS reason,
        CASE WHEN reason IS NULL THEN json_array_length(doc)::INT END AS records
-FROM (SELECT object_key, TRY_CAST(body AS JSON) AS doc FROM array_files)"""
+FROM (SELECT *, TRY_CAST(body AS JSON) AS doc FROM array_files)"""
 
 MARKED_RECORDS = f"WITH {REQUESTED} SELECT * REPLACE (true AS enriched) FROM (SELECT record.* FROM requested)"
 

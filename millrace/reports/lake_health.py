@@ -12,6 +12,7 @@ from millrace.operators import screening
 from millrace.operators.lookup import join_lookup
 from millrace.operators.sessions import slot_spans, with_silence
 from millrace.schemas import LAKE_PARTITIONS
+from millrace.session import for_sketching
 
 
 def reconcile(lines: DataFrame, lake: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def delay_quantiles(lake: DataFrame, percents: tuple[int, ...] = (50, 90, 99), a
     """Per type and percent, the seconds from an event's time to its curation, within 1 / `accuracy` in rank."""
     delay = micros_between(F.col("timestamp"), F.col("processed_at")) / 1e6
     estimates = F.percentile_approx(delay, [percent / 100 for percent in percents], accuracy)
-    per_type = lake.where(F.col("timestamp").isNotNull()).groupBy("event_type").agg(
+    per_type = for_sketching(lake.where(F.col("timestamp").isNotNull())).groupBy("event_type").agg(
         F.count("*").alias("events"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("delays")
     )
     rows = per_type.select("event_type", "events", F.explode("delays").alias("percent", "delay_seconds"))

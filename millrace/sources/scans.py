@@ -6,13 +6,13 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.columns import named
 from millrace.functions.csv_text import is_missing, narrowest_type
-from millrace.functions.open_json import parse_object
+from millrace.functions.open_json import STRICT_GRAMMAR, parse_object
 from millrace.operators.reuse import with_column_once
 from millrace.schemas import TEXT, struct
 from millrace.sources.lines import TEXT_OPTIONS, read_lines
 
 CORRUPT = "corrupt_record"
-JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT, "timeZone": "UTC"}
+JSON_OPTIONS = {**STRICT_GRAMMAR, "columnNameOfCorruptRecord": CORRUPT, "timeZone": "UTC"}
 RFC_4180 = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
 
 

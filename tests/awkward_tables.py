@@ -122,7 +122,8 @@ def _lake_events() -> list[dict]:
 
 def _array_files() -> list[dict]:
     bodies = [
-        None, "", "[]", " [\n] ", "{}", "[1]", "[{}, null]", "[{}, []]", '[{"a":', '"[]"', "null", "[{}, {}]", "[][]",
+        None, "", "[]", " [\n] ", "{}", "[1]", "[{}, null]", "[{}, []]", '[{"a":', '"[]"', "null", "[{}, {}]",
+        "[][]", "[{}],[{}]", "[{}, {}", "[{'a': 1}]",
         '[{"event_id": "1", "enriched": null, "x": {"y": [null]}},\n {"event_id": 1.5, "enriched": "no", "z": null}]',
         '[{"event_id": 9223372036854775808}, {"event_id": -9223372036854775807, "Enriched": false, "é": "🙂\\n"}]',
     ]

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.hadoop.fs.viewfs.mounttable.store.link./mounted": tmp_path_factory.mktemp("mounted").as_uri(),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

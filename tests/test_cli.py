@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.cli import main
+from millrace.commands import LAKE_REPORTS
 from millrace.schemas import STREAM_MESSAGE
 from millrace.sources.lake import Lake
 from tests.samples import batch, event, lake_rows, message, put_file
@@ -84,6 +85,22 @@ def test_relay_and_rebuild(spark, tmp_path, run):
     assert run("rebuild-archive @in @rebuilt @dead") == {"archived": 1, "undecodable": 1}
 
 
+def test_stateful_streams(spark, tmp_path, run):
+    table(spark, STREAM_MESSAGE, [message(1, event()), message(2, event())]).write.parquet(f"{tmp_path}/in")
+    run("dedup-messages @in @out --checkpoint @dedup")
+    run("keep-table key-state @in @state --checkpoint @keys")
+    assert column(spark.read.parquet(f"{tmp_path}/out"), "origin.sequence_no") == [1]
+    assert column(spark.read.parquet(f"{tmp_path}/state"), "events") == [2]
+
+
+@pytest.mark.parametrize("name", LAKE_REPORTS)
+def test_reports_run_on_a_partitioned_lake(spark, tmp_path, run, name):
+    visit = [{"event_type": "purchase", "user_id": 1, "timestamp": at(minute), "value": 1.0} for minute in (0, 1, 99)]
+    Lake(spark, f"{tmp_path}/lake").append(lake_rows(spark, *visit, {"day": 2, "user_id": 2}))
+    run(f"report {name} @lake --where day=1 --output @report")
+    assert bag(spark.read.parquet(f"{tmp_path}/report")) == bag(LAKE_REPORTS[name](lake_rows(spark, *visit))) != []
+
+
 def test_csv_commands(tmp_path, run):
     put_file(f"{tmp_path}/uploads/a.csv", "SKU,Price\nx,1\nx,1\n")
     assert run("convert-csv @uploads @converted") == {"rows": 1}

@@ -138,6 +138,12 @@ def test_enriched_files_keep_all_other_fields(spark, folder):
     assert_matches_sql(delivery.enrich_files(spark, folder), delivery_sql.ENRICHED_RECORDS, folder, "record")
 
 
+def test_arrays_too_large_for_one_variant_are_enriched_alike(spark, folder, monkeypatch):
+    monkeypatch.setattr("millrace.functions.open_json.FITS_ONE_VARIANT", 0)
+    assert_matches_sql(delivery.enrich_files(spark, folder), delivery_sql.ENRICHED_RECORDS, folder, "record")
+    assert_matches_sql(stages.enriched_count(spark, folder), stages_sql.RECORDS_PER_ARRAY, folder)
+
+
 def test_array_files_are_read_element_by_element(spark, folder):
     assert_matches_sql(stages.scan_json_array(spark, folder), stages_sql.ARRAY_ELEMENTS, folder, "record")
 

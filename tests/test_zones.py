@@ -86,6 +86,15 @@ def test_single_files_are_read_whatever_their_names(zone, rows):
     assert bag(zone.read_files(names)) == bag(rows.where("number > 0"))
 
 
+def test_a_zone_works_on_a_file_system_with_a_host_name(spark, rows):
+    zone = Zone(spark, f"viewfs://store/mounted/{uuid4().hex}", PAIR, partition_by=("kind",))
+    zone.append(rows, "first")
+    names = zone.files_in(zone.read().where("number > 0").select("_metadata.file_path"))
+    zone.replace_files(names, zone.read_files(names), "second")
+    assert not set(names) & set(zone.files())
+    assert bag(zone.read()) == bag(rows)
+
+
 def test_the_catalog_learns_of_new_partitions(spark, work):
     lake = Lake(spark, work).register(f"events_{uuid4().hex}")
     assert lake.events().count() == 0
