@@ -1,4 +1,4 @@
-"""JSON of any depth as one row per leaf.
+"""Deeply nested JSON as one row per leaf.
 
 Spark expressions cannot recurse, and opening one level per pass would read the data once for each
 level of its deepest record. So each task walks its own lines, in one pass and without a shuffle.

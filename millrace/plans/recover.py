@@ -19,6 +19,8 @@ from millrace.sources import zones
 from millrace.sources.lake import Lake
 from millrace.sources.zone import Zone
 
+LANDED = "_landed"
+
 
 def _ledger(rejects: Zone, *columns: StructType) -> Zone:
     schema = struct(*columns, fingerprint=TEXT, entry=TEXT)
@@ -32,12 +34,13 @@ def outstanding(rejects: Zone) -> DataFrame:
 
 
 def _land_once(recovered: DataFrame, rejects: Zone, target: Zone, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Enter rows in the ledger, then land every entry that the target lacks, also those of interrupted runs."""
+    """Enter rows in the ledger, then land every entry not yet marked as landed, also those of interrupted runs."""
     ledger, entry = _ledger(rejects, recovered.schema), uuid4().hex
     ledger.append(recovered.withColumn("entry", F.lit(entry)), entry)
-    for folder in ledger.folder.children():
-        if folder.startswith("entry=") and not target.has(folder):
-            target.append(shape(ledger.read([folder])), folder)
+    entries = {name for name in ledger.folder.children() if name.startswith("entry=")}
+    for name in sorted(entries - set(ledger.folder.children(LANDED))):
+        target.append(shape(ledger.read([name])), name)
+        ledger.folder.write_text(f"{LANDED}/{name}", target.location)
     return ledger.read().where(F.col("entry") == entry).drop("entry", "fingerprint")
 
 

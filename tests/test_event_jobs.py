@@ -137,6 +137,14 @@ def test_dead_letters_are_recovered_once(spark, work):
     assert column(left, "payload") == ["[]", '{"ts": 1}']
 
 
+def test_recovery_does_not_rely_on_the_targets_old_receipts(spark, work):
+    ingest(batch(spark, '{"type": "view", "ts": "2024-01-01"}'), f"{work}/raw", f"{work}/errors", RUN.id)
+    recover.replay_dead_letters(spark, f"{work}/errors", f"{work}/raw")
+    recover.replay_dead_letters(spark, f"{work}/errors", f"{work}/without receipts")
+    assert data_files(f"{work}/raw")
+    assert not data_files(f"{work}/without receipts")
+
+
 def test_reprocessing_survives_an_interruption_and_adds_nothing_twice(spark, work):
     lake = Lake(spark, f"{work}/lake")
     epoch = event(timestamp=1704067200000)

@@ -56,6 +56,6 @@ def test_a_typed_scan_gives_a_row_per_line_and_keeps_the_corrupt_ones(spark, fol
     assert bag([(row.event_id,) for row in rows if row.corrupt_record is None]) == bag(fitting_ids)
 
 
-def test_leaves_are_found_at_any_depth(spark):
+def test_leaves_are_found_hundreds_of_levels_down(spark):
     deep = '{"a":' * 150 + "[" * 150 + "true" + "]" * 150 + "}" * 150
     assert bag(json_leaves(lines(spark, deep))) == [(0, "/a" * 150 + "/0" * 150, 300, "boolean", "true", None)]
