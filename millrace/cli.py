@@ -61,7 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its counts as JSON."""
-    given = build_parser().parse_args(arguments)
+    parser = build_parser()
+    given = parser.parse_args(arguments)
+    if "checkpoint" in given and not given.checkpoint and (given.interval or given.max_files_per_batch):
+        parser.error("--interval and --max-files-per-batch need --checkpoint")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
 

@@ -220,7 +220,7 @@ def load_csv(
     source, schema = Documents(uploads), schemas.PURCHASE
     if columns:
         schema = infer_columns(source.read(job.spark)) if columns == "infer" else StructType.fromDDL(columns)
-    targets = load.LoadTargets(table, uploads, rejects, notices, schema, (key,))
+    targets = load.LoadTargets(table, source.root(job.spark), rejects, notices, schema, (key,))
     if runner:
         return flows.stream_load_csv(job.spark, source, targets, runner)
     return load.load_csv(job.spark, source, targets, job.run)

@@ -1,6 +1,7 @@
 """Files that only make sense whole, such as a JSON array or a CSV upload, as one row each."""
 
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,16 @@ BINARY_FILE = struct(path=TEXT, modificationTime=INSTANT, length=BIGINT, content
 
 @dataclass(frozen=True)
 class Documents:
-    """The files under a folder or, if `packed`, a Parquet table that holds a file in each row."""
+    """One file, the files under a folder or, if `packed`, a Parquet table that holds a file in each row."""
 
     location: str
     packed: bool = False
 
+    def root(self, spark: SparkSession) -> str:
+        """The folder that the keys of loose files are relative to."""
+        place = Folder(spark, self.location)
+        return dirname(place.qualified) if place.is_file() else place.qualified
+
     def read(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
         """Rows of `file_id`, `object_key`, `uploaded_at` and `body`. A stream reader follows new files."""
         reader = reader or spark.read
@@ -27,7 +33,7 @@ class Documents:
             return reader.schema(DOCUMENT).parquet(self.location)
 
         files = reader.load(self.location, "binaryFile", BINARY_FILE, recursiveFileLookup="true")
-        object_key = F.substr("path", F.lit(len(Folder(spark, self.location).qualified) + 2))
+        object_key = F.substr("path", F.lit(len(self.root(spark)) + 2))
         # Parquet copies are kept beside their sources and are no input.
         return files.where(~F.col("_metadata.file_name").endswith(".parquet")).select(
             F.xxhash64(object_key).alias("file_id"),

@@ -40,6 +40,10 @@ class Folder:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(name))
 
+    def is_file(self, name: str = "") -> bool:
+        """Whether the name is that of a file, not of a folder. It is an error if it is neither."""
+        return self._system.getFileStatus(self._path(name)).isFile()
+
     def create(self, name: str = "") -> None:
         """Make a folder and its parents, unless it is there."""
         self._system.mkdirs(self._path(name))

@@ -25,6 +25,6 @@ def numbered(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_id", line_id).drop("split_start")
 
 
-def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of all files under `location`, with `object_key`, `line_id` and `landed_at`."""
     return numbered(with_origin(spark.read.options(**TEXT_OPTIONS).format("text").load(location)))

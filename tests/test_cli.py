@@ -109,6 +109,18 @@ def test_csv_commands(tmp_path, run):
     assert data_files(tmp_path / "uploads") == {"a.csv", "a.parquet"}
 
 
+def test_a_single_upload_can_be_loaded(tmp_path, run):
+    for name in "ab":
+        put_file(f"{tmp_path}/uploads/{name}.csv", "event_id\n1\n")
+    assert run("load-csv @uploads/a.csv @table @rejects @notices") == {"files": 1, "rejected_rows": 0}
+    assert data_files(tmp_path / "uploads") == {"a.csv", "a.parquet", "b.csv"}
+
+
+def test_stream_options_are_refused_for_a_batch_run(run):
+    with pytest.raises(SystemExit):
+        run("curate-events @raw @lake @bad --max-files-per-batch 1")
+
+
 def test_queries_are_found_by_name(spark, tmp_path, sample_tables, run):
     main(["query", "conversion_funnel", sample_tables, "--output", f"{tmp_path}/funnel"])
     assert column(spark.read.parquet(f"{tmp_path}/funnel"), "step") == [1, 2, 3, 4]
