@@ -1,78 +1,65 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour that ranks first in a fresh pseudo-random order, which
-removes a constant share of the nodes whatever the graph's shape (Łącki, Mirrokni and Włodarczyk,
-"Connected Components at Scale via Local Contractions", 2018). A hub's choice is a pre-aggregated
-minimum, and its edges are relabelled where they lie, so they never meet in one task.
+In each pass every node picks the neighbour that ranks first, and joins that neighbour's pick. With a fresh
+pseudo-random ranking this removes a constant share of the nodes whatever the graph's shape (Łącki, Mirrokni and
+Włodarczyk, "Connected Components at Scale via Local Contractions", 2018), and a star or a clique goes in one
+pass. A hub's pick is a pre-aggregated minimum, and its edges are relabelled where they lie, so they never meet
+in one task.
 """
 
-import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.lookup import frequent_keys, join_lookup
-from millrace.schemas import BIGINT, struct
-from millrace.session import checkpointed
+from millrace.session import Counted, checkpointed_and_counted
 
-# Tasks carry this module's functions with them, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A million pairs of numbers take a few tens of megabytes.
+BROADCAST_LABELS = 1_000_000
 
-# Two million edges are 32 MB, which one task settles faster than the cluster can start a pass.
-RESIDUAL_EDGES = 2_000_000
 
-
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> Counted:
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(ends.distinct())
+    return checkpointed_and_counted(ends.distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _picks(edges: DataFrame, seed: int) -> Counted:
     rank_a, rank_b = (F.xxhash64(end, F.lit(seed)) for end in "ab")
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
         F.least(rank_a, rank_b).alias("rank"),
     )
-    return checkpointed(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("component")))
+    return checkpointed_and_counted(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("component")))
 
 
-def relabel(rows: DataFrame, columns: Sequence[str], components: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, columns: Sequence[str], components: Counted) -> DataFrame:
     """Replace the nodes in some columns by their components. Nodes that have none stay as they are."""
-    hubs = {column: frequent_keys(rows, column) for column in columns}
+    relabelled = rows
     for column in columns:
-        labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
-        labelled = join_lookup(rows, labels, column, "left", hubs[column])
-        rows = labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-    return rows
-
-
-def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph by hooking roots onto smaller roots and shortening the paths."""
-    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not parts:
-        return
-    nodes, (a, b) = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-
-def connected_components(edges: DataFrame, residual_edges: int = RESIDUAL_EDGES) -> DataFrame:
+        labels = components.rows.select(F.col("node").alias(column), F.col("component").alias("_label"))
+        if components.count <= BROADCAST_LABELS:
+            relabelled = relabelled.join(F.broadcast(labels), column, "left")
+        else:
+            relabelled = join_lookup(relabelled, labels, column, "left", frequent_keys(rows, column))
+        relabelled = relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return relabelled.select(rows.columns)
+
+
+def _composed(first: Counted, then: Counted) -> Counted:
+    return checkpointed_and_counted(relabel(first.rows, ["component"], then))
+
+
+def connected_components(edges: DataFrame) -> Counted:
     """For edges between `a` and `b`, each linked `node` with its `component`, which is named after one of its nodes."""
-    edges, contractions = _simplified(edges), []
-    while edges.count() > residual_edges:
-        contractions.append(_leaders(edges, seed=len(contractions)))
-        edges = _simplified(relabel(edges, ["a", "b"], contractions[-1]))
+    remaining, contractions = _simplified(edges), []
+    while remaining.count or not contractions:
+        picks = _picks(remaining.rows, seed=len(contractions))
+        contractions.append(_composed(picks, picks))
+        remaining = _simplified(relabel(remaining.rows, ["a", "b"], contractions[-1]))
 
-    components = checkpointed(edges.coalesce(1).mapInArrow(_settle, struct(node=BIGINT, component=BIGINT)))
+    components = contractions.pop()
     for contraction in reversed(contractions):
-        components = checkpointed(relabel(contraction, ["component"], components).select("node", "component"))
+        components = _composed(contraction, components)
     return components

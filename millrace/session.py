@@ -3,9 +3,11 @@
 import re
 import tempfile
 from collections.abc import Mapping
+from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SETTINGS = {
@@ -37,7 +39,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def limit_listing_tasks(spark: SparkSession) -> None:
     """Unless told otherwise, list many paths in one task per core. Spark's default is a task for each path."""
     if spark.conf.get(LISTING_TASKS, None) is None:
-        spark.conf.set(LISTING_TASKS, max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+        spark.conf.set(LISTING_TASKS, planned_tasks(spark))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -45,9 +47,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def planned_tasks(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. The cores alone would understate it while executors are still starting."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in at most a few tasks per core, so that the sketches to be merged do not multiply with the data."""
-    return rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+    """The rows in a bounded number of tasks, so that the sketches to be merged do not multiply with the data."""
+    return rows.coalesce(4 * planned_tasks(rows.sparkSession))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,3 +79,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@dataclass(frozen=True)
+class Counted:
+    """Rows whose number is known."""
+
+    rows: DataFrame
+    count: int
+
+
+def checkpointed_and_counted(rows: DataFrame) -> Counted:
+    """`checkpointed`, counting the rows on the way."""
+    seen = Observation()
+    kept = checkpointed(rows.observe(seen, F.count("*").alias("rows")))
+    return Counted(kept, seen.get["rows"])

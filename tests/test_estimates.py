@@ -95,13 +95,14 @@ def test_identities_are_the_reachable_groups(spark, folder):
     assert bag(analytics.stitch_identities(spark, folder)) == bag(expected)
 
 
-@pytest.mark.parametrize("residual_edges", [0, 60, 10_000])
-def test_components_of_chains_hubs_and_cycles(spark, residual_edges):
+@pytest.mark.parametrize("broadcast_labels", [0, 1_000_000])
+def test_components_of_chains_hubs_and_cycles(spark, monkeypatch, broadcast_labels):
+    monkeypatch.setattr("millrace.operators.components.BROADCAST_LABELS", broadcast_labels)
     ids = random.Random(3).sample(range(-1000, 1000), 400)
     chain, hub, cycle = ids[:150], ids[150:350], ids[350:]
     edges = [*zip(chain, chain[1:]), *[(node, hub[0]) for node in hub], *zip(cycle, cycle[1:] + cycle[:1])]
     found = defaultdict(list)
-    for node, component in connected_components(table(spark, "a long, b long", edges * 2), residual_edges).collect():
+    for node, component in connected_components(table(spark, "a long, b long", edges * 2)).rows.collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, (chain, hub, cycle)))
     assert all(component in nodes for component, nodes in found.items())
