@@ -28,6 +28,11 @@ class Folder:
         """The location with its scheme, as Spark's file scans spell it."""
         return self._system.makeQualified(self._path("")).toString().rstrip("/")
 
+    @property
+    def resolved(self) -> str:
+        """Where the folder really is, with mounts followed. It must exist."""
+        return self._system.resolvePath(self._path("")).toString().rstrip("/")
+
     @cached_property
     def _prefix(self) -> str:
         return self._system.makeQualified(self._path("")).toUri().getPath().rstrip("/") + "/"
