@@ -53,12 +53,12 @@ class _Merger:
         self._merged = np.append(pairs[:, 2], NO_TOKEN)
         self._byte_ids = pc.index_in([bytes([byte]) for byte in range(256)], tokens).to_numpy().astype(np.int64)
         # A piece that is a token stays whole, whether or not merging would arrive at it.
-        self._known = tokens
-        self._known_ids = Ragged(np.arange(len(tokens), dtype=np.int32), np.arange(len(tokens) + 1)).to_lists()
+        ids = np.flatnonzero(tokens.is_valid()).astype(np.int32)
+        self._known, self._known_ids = tokens.drop_null(), Ragged(ids, np.arange(len(ids) + 1)).to_lists()
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece."""
-        numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode(null_encoding="encode")
+        numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
         new = self._merge(text_bytes(numbered.dictionary[len(self._known) :]))
         ids = pa.concat_arrays([self._known_ids, new.to_lists()])
         if numbered.dictionary.nbytes <= CACHE_BYTES:
