@@ -1,6 +1,6 @@
 """Connected components by repeated contraction.
 
-In each pass every node picks the neighbour that ranks first, and joins that neighbour's pick. With a fresh
+In each pass every node joins the one that ranks first within two steps of it. With a fresh
 pseudo-random ranking this removes a constant share of the nodes whatever the graph's shape (Łącki, Mirrokni and
 Włodarczyk, "Connected Components at Scale via Local Contractions", 2018), and a star or a clique goes in one
 pass. A hub's pick is a pre-aggregated minimum, and its edges are relabelled where they lie, so they never meet
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.lookup import frequent_keys, join_lookup
-from millrace.session import Counted, checkpointed_and_counted
+from millrace.session import Counted, stored_and_counted
 
 # A million pairs of numbers take a few tens of megabytes.
 BROADCAST_LABELS = 1_000_000
@@ -21,17 +21,18 @@ BROADCAST_LABELS = 1_000_000
 
 def _simplified(edges: DataFrame) -> Counted:
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed_and_counted(ends.distinct())
+    return stored_and_counted(ends.distinct())
 
 
 def _picks(edges: DataFrame, seed: int) -> Counted:
+    """For each node among the `ends` of edges, the first in rank of those edges' `a` and `b`."""
     rank_a, rank_b = (F.xxhash64(end, F.lit(seed)) for end in "ab")
     offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
+        F.explode("ends").alias("node"),
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
         F.least(rank_a, rank_b).alias("rank"),
     )
-    return checkpointed_and_counted(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("component")))
+    return stored_and_counted(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("component")))
 
 
 def relabel(rows: DataFrame, columns: Sequence[str], components: Counted) -> DataFrame:
@@ -47,19 +48,15 @@ def relabel(rows: DataFrame, columns: Sequence[str], components: Counted) -> Dat
     return relabelled.select(rows.columns)
 
 
-def _composed(first: Counted, then: Counted) -> Counted:
-    return checkpointed_and_counted(relabel(first.rows, ["component"], then))
-
-
 def connected_components(edges: DataFrame) -> Counted:
     """For edges between `a` and `b`, each linked `node` with its `component`, which is named after one of its nodes."""
     remaining, contractions = _simplified(edges), []
     while remaining.count or not contractions:
-        picks = _picks(remaining.rows, seed=len(contractions))
-        contractions.append(_composed(picks, picks))
+        ended, seed = remaining.rows.withColumn("ends", F.array("a", "b")), len(contractions)
+        contractions.append(_picks(relabel(ended, ["a", "b"], _picks(ended, seed)), seed))
         remaining = _simplified(relabel(remaining.rows, ["a", "b"], contractions[-1]))
 
     components = contractions.pop()
     for contraction in reversed(contractions):
-        components = _composed(contraction, components)
+        components = stored_and_counted(relabel(contraction.rows, ["component"], components))
     return components

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import for_sketching, shuffle_partitions
+from millrace.session import Counted, for_sketching, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 SAMPLE_SHARE = 0.01
+# This many narrow rows take a few tens of megabytes.
+BROADCAST_ROWS = 500_000
 
 
 def frequent_keys(rows: DataFrame, key: str) -> list:
@@ -27,3 +29,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys
     stays = is_hot | F.col(key).isNull()
     in_place = rows.where(stays).join(F.broadcast(lookup.where(is_hot)), key, how)
     return rows.where(~stays).join(lookup, key, how).unionByName(in_place)
+
+
+def join_counted(rows: DataFrame, lookup: Counted, key: str, how: str) -> DataFrame:
+    """`join_lookup`, or just a broadcast if the lookup is known to be small."""
+    if lookup.count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup.rows), key, how)
+    return join_lookup(rows, lookup.rows, key, how)

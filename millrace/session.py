@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -83,14 +83,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Counted:
-    """Rows whose number is known."""
+    """Rows whose number, or whose total of some weight, is known."""
 
     rows: DataFrame
     count: int
 
 
-def checkpointed_and_counted(rows: DataFrame) -> Counted:
-    """`checkpointed`, counting the rows on the way."""
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and keep them as Parquet in the shared folder.
+
+    Spark then plans by their real size. A checkpoint inherits an estimate, which every join of a loop multiplies.
+    """
+    location = scratch_folder(rows.sparkSession)
+    rows.write.parquet(location, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def stored_and_counted(rows: DataFrame, weight: Column | int = 1) -> Counted:
+    """`stored`, counting each row on the way by its `weight`."""
     seen = Observation()
-    kept = checkpointed(rows.observe(seen, F.count("*").alias("rows")))
-    return Counted(kept, seen.get["rows"])
+    kept = stored(rows.observe(seen, F.sum(F.lit(weight)).alias("rows")))
+    return Counted(kept, seen.get["rows"] or 0)
