@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import HashIndex, Ragged, mix, run_bounds, text_bytes
-from millrace.llm.frames import stored
-from millrace.session import shuffle_partitions
+from millrace.session import shuffle_partitions, stored
 
 # The entries that a task gathers before it packs them, and that a bucket is planned to hold.
 BUCKET_ENTRIES = 2**19

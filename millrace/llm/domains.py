@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import ROW_KEY, WHITE_SPACE, broadcast_if_small, labelled_texts, row_key, stored, whole_text
+from millrace.llm.frames import ROW_KEY, WHITE_SPACE, broadcast_if_small, labelled_texts, row_key, whole_text
+from millrace.session import stored
 
 BUCKETS = 2**17
 # Each bucket is counted this many more times, shared among the domains by their size. That makes rare words neutral.

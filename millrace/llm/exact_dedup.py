@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.llm.frames import WHITE_SPACE, broadcast_if_small, join_facts, stored, unused_name, whole_text
-from millrace.session import scratch_folder
+from millrace.llm.frames import WHITE_SPACE, broadcast_if_small, join_facts, unused_name, whole_text
+from millrace.session import scratch_folder, stored
 from millrace.sources.folder import Folder
 from millrace.streaming.runner import StreamRunner
 

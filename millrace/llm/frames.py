@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.lookup import join_lookup
-from millrace.session import scratch_folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 BROADCAST_BYTES = 32 * 2**20
@@ -31,13 +30,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them as Parquet in the shared folder, where they outlive any executor."""
-    location = scratch_folder(rows.sparkSession)
-    rows.write.parquet(location, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
 def _is_small(facts: DataFrame, row_bytes: Column | int) -> bool:
     return (facts.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
 

@@ -1,10 +1,12 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Documents that share a PartEnum signature make a group, and similar documents are always in a group together.
-A family of near copies would have quadratically many pairs, nearly all of them redundant for clustering. So each
-member is first compared with its group's most central member only. After that, just the members that are still
-in different components are compared, in tiles of bounded size. Sizes and bit sketches rule out most pairs, and
-the rest are decided on the words themselves.
+Only one of each set of exact copies goes on. A family of near copies is in many groups with the same most central
+member, and these are merged into one block, so that a pair is not verified once for each signature.
+
+Blocks are verified in tiles of bounded size, which report only enough links to connect what they have found
+similar. Each tile of a large block gets its centre. The members that reach the centre are connected through it and
+are never compared with each other, so only the outsiders have to meet the other tiles.
 
 For all functions here, words are the runs between ASCII white space, with A to Z in lower case. A text with
 fewer words than a shingle is one shingle. Texts that are null or have no words, and rows whose `doc_id` is null,
@@ -12,25 +14,27 @@ link with nothing. Rows with the same `doc_id` are one document, which links thr
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import HashIndex, Ragged, bounds_of, mix, ranges, slices
+from millrace.llm.arrays import HashIndex, bounds_of, mix, ranges, slices
 from millrace.llm.collisions import Shared, report_shared
-from millrace.llm.frames import broadcast_if_small, join_facts, limit_arrow_batches, stored, whole_text
-from millrace.llm.partenum import SKETCH_WORDS, PartEnum, parity_sketches, shingle_sets
+from millrace.llm.frames import broadcast_if_small, join_facts, limit_arrow_batches, whole_text
+from millrace.llm.overlaps import similar_texts, smallest_reached
+from millrace.llm.partenum import PartEnum, shingle_sets
 from millrace.operators.components import connected_components
+from millrace.session import stored
 
 # Shingles in this many texts of one batch count as boilerplate. That guides the choice of signatures only.
 COMMON_IN_BATCH, MOST_COMMON_SHINGLES = 3, 2**19
-TILE_MEMBERS = 512
-SKETCH = "size bigint, bits array<bigint>"
-SKETCH_BYTES = 64 + 8 * SKETCH_WORDS
+TILE_BYTES, TILE_MEMBERS = 2**20, 512
+ROWS_PER_BATCH = 10_000
 
 
 def _batch_boilerplate(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -72,137 +76,108 @@ def _members(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     return stored(report_shared(texts, entries_of, 2, _groups, "group bigint, doc_id bigint").distinct())
 
 
-def _sketch(text: Column, words: int) -> Column:
-    """The `size` of the text's shingle set and its parity `bits`."""
+def _blocks_and_copies(documents: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
+    """Each block's `centre` with each member's `doc_id` and `text`, and each candidate's `doc_id` and `original`."""
+    limit_arrow_batches(documents.sparkSession)
+    worded = documents.where(F.col("text").rlike(r"\S"))
+    texts = worded.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna()
+    members = _members(texts, scheme)
+    candidates = join_facts(texts, stored(members.groupBy("doc_id").count()), "doc_id", "inner", 24)
+    candidates = stored(candidates.withColumn("digest", F.sha2("text", 256)))
+    first = F.min(F.struct("doc_id", "count")).alias("first")
+    originals = stored(candidates.groupBy("digest").agg(first).select("digest", "first.*"))
+    copies = join_facts(candidates, originals.drop("count").toDF("digest", "original"), "digest", "inner", 96)
 
-    def sketch(texts: pa.Array) -> pa.Array:
-        sets = [shingle_sets(texts[part], words) for part in slices(texts)]
-        bits = Ragged(np.concatenate(list(map(parity_sketches, sets))), SKETCH_WORDS * np.arange(len(texts) + 1))
-        sizes = pa.array(np.concatenate([part.sizes for part in sets]))
-        return pa.StructArray.from_arrays([sizes, bits.to_lists()], ["size", "bits"])
+    members = join_facts(members, originals.drop("digest").distinct(), "doc_id", "inner", 24)
+    centres = members.groupBy("group").agg(
+        F.max_by("doc_id", F.struct("count", "doc_id")).alias("centre"), F.count("*").alias("members")
+    )
+    blocks = join_facts(members, stored(centres.where(F.col("members") > 1)), "group", "inner", 32)
+    distinct_texts = copies.where(F.col("doc_id") == F.col("original")).select("doc_id", "text").distinct()
+    blocks = blocks.select("centre", "doc_id").distinct().join(distinct_texts, "doc_id")
+    return stored(blocks), copies.select("doc_id", "original")
 
-    return F.arrow_udf(sketch, SKETCH)(text)
 
+def _tile_counts(members: DataFrame, name: str) -> DataFrame:
+    weight = F.sum(F.greatest(F.length("text"), F.lit(TILE_BYTES // TILE_MEMBERS)))
+    return members.groupBy("centre").agg(F.least(F.ceil(weight / TILE_BYTES), F.count("*")).alias(name))
 
-def _could_link(scheme: PartEnum) -> Column:
-    """False only if `sketch_a` and `sketch_b` prove that their sets are not similar."""
-    (shared, whole), a, b = scheme.ratio, F.col("sketch_a"), F.col("sketch_b")
-    differences = sum(F.bit_count(a["bits"][word].bitwiseXOR(b["bits"][word])) for word in range(SKETCH_WORDS))
-    sizes_fit = F.least(a["size"], b["size"]) * whole >= F.greatest(a["size"], b["size"]) * shared
-    return sizes_fit & (differences.cast("bigint") * (whole + shared) <= (a["size"] + b["size"]) * (whole - shared))
 
+def _one_of(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("text"), tiles)
 
-def _exact_shingles(text: bytes, words: int) -> set[tuple[bytes, ...]]:
-    tokens = text.lower().split()
-    return set(zip(*[tokens[skipped:] for skipped in range(min(words, len(tokens)))]))
 
+def _all_of(tiles: str) -> Column:
+    return F.sequence(F.lit(0), F.col(tiles) - 1)
 
-def _overlaps(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    last_text, shingles = None, set()
-    for batch in batches:
-        counts = np.zeros((2, len(batch)), np.int64)
-        for row, (text, other_text) in enumerate(zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist())):
-            if text != last_text:
-                last_text, shingles = text, _exact_shingles(text, words)
-            others = shingles if other_text == text else _exact_shingles(other_text, words)
-            in_both = len(shingles & others)
-            counts[:, row] = in_both, len(shingles) + len(others) - in_both
-        yield pa.record_batch([batch["a"], batch["b"], *counts], ["a", "b", "in_both", "in_either"])
-
-
-@dataclass(frozen=True)
-class _Candidates:
-    """The groups of documents that may be similar, with those documents' texts and sketches."""
-
-    scheme: PartEnum
-    members: DataFrame
-    texts: DataFrame
-    sketches: DataFrame
-
-    @classmethod
-    def find(cls, documents: DataFrame, scheme: PartEnum) -> "_Candidates":
-        limit_arrow_batches(documents.sparkSession)
-        texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna()
-        members = _members(texts, scheme)
-        wanted = broadcast_if_small(stored(members.select("doc_id").distinct()), 16)
-        found = texts.join(wanted, "doc_id", "semi").distinct()
-        found = stored(found.withColumn("sketch", _sketch(F.col("text"), scheme.words)))
-        return cls(scheme, members, found.drop("sketch"), broadcast_if_small(found.drop("text"), SKETCH_BYTES))
-
-    def around_centres(self) -> DataFrame:
-        """Pairs of each group's centre, the member that is in most groups, with its other members."""
-        degrees = stored(self.members.groupBy("doc_id").count())
-        ranked = join_facts(self.members, degrees, "doc_id", "inner", 24)
-        centres = stored(ranked.groupBy("group").agg(F.max_by("doc_id", F.struct("count", "doc_id")).alias("a")))
-        pairs = join_facts(self.members, centres, "group", "inner", 24).select("a", F.col("doc_id").alias("b"))
-        pairs = pairs.where(F.col("a") != F.col("b")).distinct()
-        for end in "ba":
-            pairs = pairs.join(self.sketches.toDF(end, f"sketch_{end}"), end)
-        return pairs.where(_could_link(self.scheme)).select("a", "b")
-
-    def across(self, members: DataFrame) -> DataFrame:
-        """Pairs of members that have the same `group` and different values of `component_id`."""
-        counts = members.groupBy("group", "component_id").count()
-        tiles = counts.groupBy("group").agg(
-            F.max_by("component_id", F.struct("count", "component_id")).alias("main"),
-            F.ceil((F.sum("count") - F.max("count")) / TILE_MEMBERS).alias("tiles_a"),
-            F.ceil(F.sum("count") / TILE_MEMBERS).alias("tiles_b"),
-        )
-        mixed = join_facts(members, stored(tiles.where(F.col("tiles_a") > 0)), "group", "inner", 48)
-        mixed = mixed.join(self.sketches, "doc_id").withColumn("is_main", F.col("component_id") == F.col("main"))
-
-        def side(rows: DataFrame, end: str, other: str) -> DataFrame:
-            return rows.select(
-                "group",
-                F.pmod(F.xxhash64("doc_id"), f"tiles_{end}").alias(f"tile_{end}"),
-                F.explode(F.sequence(F.lit(0), F.col(f"tiles_{other}") - 1)).alias(f"tile_{other}"),
-                F.col("doc_id").alias(end),
-                F.struct("is_main", "component_id").alias(f"order_{end}"),
-                F.col("sketch").alias(f"sketch_{end}"),
-            )
-
-        # The main component is on one side only, so its members never meet each other.
-        met = side(mixed.where(~F.col("is_main")), "a", "b").join(side(mixed, "b", "a"), ["group", "tile_a", "tile_b"])
-        return met.where((F.col("order_a") < F.col("order_b")) & _could_link(self.scheme)).select("a", "b").distinct()
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs that are similar, as `a`, the larger id `b`, and their `similarity`."""
-        for end in "ab":
-            pairs = pairs.join(self.texts.toDF(end, f"text_{end}"), end)
-        overlap = partial(_overlaps, words=self.scheme.words)
-        counted = pairs.mapInArrow(overlap, "a bigint, b bigint, in_both bigint, in_either bigint")
-        (shared, whole), in_both, in_either = self.scheme.ratio, F.col("in_both"), F.col("in_either")
-        similar = counted.where((in_both > 0) & (in_both * whole >= in_either * shared))
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        return stored(similar.groupBy(*ends).agg(F.max(in_both / in_either).alias("similarity")))
-
-
-def _smallest_ids(links: DataFrame) -> DataFrame:
-    """Each linked `doc_id` with its `component_id`."""
-    nodes = connected_components(links).rows
-    smallest = stored(nodes.groupBy("component").agg(F.min("node").alias("component_id")))
-    named = join_facts(nodes, smallest, "component", "inner", 24)
-    return stored(named.select(F.col("node").alias("doc_id"), "component_id"))
 
+def _verified_rows(batches: Iterable[pa.RecordBatch], scheme: PartEnum, every_pair: bool) -> Iterator[tuple]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (centre, _), members in groupby(rows, itemgetter(0, 1)):
+        _, _, ids, is_probe, texts = zip(*members)
+        first, second, similarity = similar_texts(texts, np.flatnonzero(is_probe), scheme)
+        ids, nodes = np.unique(ids, return_inverse=True)
+        if every_pair:
+            yield from zip(ids[nodes[first]].tolist(), ids[nodes[second]].tolist(), similarity.tolist())
+        else:
+            roots = ids[smallest_reached(len(ids), nodes[first], nodes[second])]
+            reached = dict(zip(ids.tolist(), roots.tolist()))
+            yield from ((a, b, centre, b == reached.get(centre)) for a, b in reached.items())
 
-def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = join_facts(rows, components, "doc_id", "left", 24)
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+def _verified(tiled: DataFrame, scheme: PartEnum, every_pair: bool = False) -> DataFrame:
+    """Compare each tile's probes with its members. By default, each member `a` gets one `b` that it reaches."""
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(_verified_rows(batches, scheme, every_pair), ROWS_PER_BATCH):
+            yield pa.record_batch(dict(zip(columns, zip(*rows))))
+
+    more = {"similarity": "double"} if every_pair else {"centre": "bigint", "reaches_centre": "boolean"}
+    columns = {"a": "bigint", "b": "bigint", **more}
+    dealt = tiled.select("centre", "tile", "doc_id", "is_probe", "text").repartition("centre", "tile")
+    return dealt.sortWithinPartitions("centre", "tile").mapInArrow(verify, ", ".join(map(" ".join, columns.items())))
+
+
+def _against_all(probes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Tiles in which each of the probes meets each member of its block once."""
+    counts = stored(_tile_counts(probes, "rows").join(_tile_counts(blocks, "columns"), "centre"))
+
+    def side(members: DataFrame, own: str, other: str) -> DataFrame:
+        counted = join_facts(members, counts, "centre", "inner", 32).withColumn(other, F.explode(_all_of(other)))
+        placed = counted.withColumn(own, _one_of(own)).withColumn("tile", F.shiftleft("rows", 32) + F.col("columns"))
+        return placed.withColumn("is_probe", F.lit(own == "rows"))
+
+    return side(probes, "rows", "columns").unionByName(side(blocks, "columns", "rows"))
 
 
 def linked_documents(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """Each `doc_id` that is similar to another, with the smallest id that links lead to as `component_id`."""
-    candidates = _Candidates.find(documents, scheme)
-    links = candidates.verified(candidates.around_centres())
-    components = _smallest_ids(links)
-    bridges = candidates.verified(candidates.across(_with_components(candidates.members, components)))
-    return components if bridges.isEmpty() else _smallest_ids(links.union(bridges))
+    blocks, copies = _blocks_and_copies(documents, scheme)
+    counted = join_facts(blocks, stored(_tile_counts(blocks, "tiles")), "centre", "inner", 24)
+    tiles = F.when(F.col("doc_id") == F.col("centre"), _all_of("tiles")).otherwise(F.array(_one_of("tiles")))
+    within = stored(_verified(counted.withColumn("tile", F.explode(tiles)).withColumn("is_probe", F.lit(True)), scheme))
+
+    apart = within.where(~F.col("reaches_centre")).select("centre", F.col("a").alias("doc_id"))
+    outsiders = stored(counted.where(F.col("tiles") > 1).join(apart, ["centre", "doc_id"], "semi").drop("tiles"))
+    links = within.select("a", "b").union(copies)
+    if not outsiders.isEmpty():
+        links = links.union(_verified(_against_all(outsiders, blocks), scheme).select("a", "b"))
+
+    nodes = connected_components(links).rows
+    smallest = stored(nodes.groupBy("component").agg(F.min("node").alias("component_id")))
+    named = join_facts(nodes, smallest, "component", "inner", 24)
+    return stored(named.select(F.col("node").alias("doc_id"), "component_id"))
 
 
 def jaccard_components(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and as `component_id` the smallest id that it reaches, its own included."""
-    sizes = documents.select("doc_id", _sketch(whole_text(), scheme.words)["size"].alias("n_shingles"))
-    return _with_components(sizes, linked_documents(documents, scheme))
+
+    def set_sizes(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([shingle_sets(texts[part], scheme.words).sizes for part in slices(texts)]))
+
+    sizes = documents.select("doc_id", F.arrow_udf(set_sizes, "bigint")(whole_text()).alias("n_shingles"))
+    labelled = join_facts(sizes, linked_documents(documents, scheme), "doc_id", "left", 24)
+    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
@@ -213,9 +188,11 @@ def drop_near_duplicates(documents: DataFrame, scheme: PartEnum = PartEnum()) ->
 
 
 def similar_pairs(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
-    """Every link as `a`, the larger id `b`, and their `similarity`.
+    """Every link between different texts as `a`, the larger id `b`, and their `similarity`.
 
-    Unlike the components, this result grows with the square of a family's size. Remove exact copies first.
+    The smallest id of each set of exact copies stands for it, and is paired with each of the others. Unlike the
+    components, this result grows with the square of the size of a family of near copies.
     """
-    candidates = _Candidates.find(documents, scheme)
-    return candidates.verified(candidates.across(candidates.members.withColumn("component_id", F.col("doc_id"))))
+    blocks, copies = _blocks_and_copies(documents, scheme)
+    pairs = _verified(_against_all(blocks, blocks), scheme, every_pair=True)
+    return pairs.union(copies.select("original", "doc_id", F.lit(1.0))).where(F.col("a") < F.col("b")).distinct()

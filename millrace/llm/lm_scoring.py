@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import Ragged, bounds_of, slices, text_bytes
-from millrace.llm.frames import limit_arrow_batches, row_key, stored
+from millrace.llm.frames import limit_arrow_batches, row_key
 from millrace.llm.maxent import BRANCHES, LEAVES, WORD_LEAVES, Features, Network, leaves_of, tokens_of
 from millrace.operators.lookup import join_lookup
+from millrace.session import stored
 
 # Added to the count of every known word, and the count of the unknown word of each shared leaf.
 SMOOTHING = 0.5
@@ -72,6 +73,10 @@ class LanguageModel:
     features: Features
     weights: np.ndarray
 
+    def network(self) -> Network:
+        """The part that predicts leaves, for a look at single contexts."""
+        return Network(self.features, self.frequent, self.leaf_counts, self.weights)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_tokens`, those seen in training as `n_known`, and two log10 probabilities.
 

@@ -23,7 +23,6 @@ from millrace.llm.arrays import SLICE_ROWS, Ragged, bounds_of, mix, ranges, run_
 HASH_BITS = 64 - (SLICE_ROWS - 1).bit_length()
 # How many times the necessary number of parts a band has.
 SPARE_PARTS = 1.5
-SKETCH_WORDS = 16
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Ragged:
@@ -42,14 +41,6 @@ def shingle_sets(texts: pa.Array, words: int) -> Ragged:
     return Ragged(mix(tagged & (2**HASH_BITS - 1)), np.append(np.searchsorted(tagged, rows), len(tagged)))
 
 
-def parity_sketches(sets: Ragged) -> np.ndarray:
-    """For each set, bits that every element toggles one of. Sets have at least as many differences as their bits."""
-    sketches = np.zeros(len(sets.sizes) * SKETCH_WORDS, np.uint64)
-    word = sets.rows * SKETCH_WORDS + ((sets.values >> 6) % SKETCH_WORDS).view(np.int64)
-    np.bitwise_xor.at(sketches, word, 1 << (sets.values & 63))
-    return sketches.view(np.int64)
-
-
 def _bands(sizes: np.ndarray) -> np.ndarray:
     """Band b holds the sizes above half of 2 ** b, up to 2 ** b."""
     return np.frexp(sizes - 1)[1].astype(np.int64)

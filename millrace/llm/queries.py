@@ -10,7 +10,7 @@ from millrace.llm import jaccard_join
 from millrace.llm.bpe import BytePairEncoding, read_ranks
 from millrace.llm.domains import fit_domains
 from millrace.llm.exact_dedup import Deduplicator
-from millrace.llm.frames import stored, whole_text
+from millrace.llm.frames import whole_text
 from millrace.llm.lm_scoring import train_language_model
 from millrace.llm.mixing import Mixture, fit_mixture
 from millrace.llm.repeats import remove_repeats
@@ -19,7 +19,7 @@ from millrace.llm.top_k import quantise, top_k
 from millrace.llm.toxicity import ToxicityModel, score_toxicity
 from millrace.llm.toxicity_fit import fit_toxicity
 from millrace.llm.warc import read_warc, resolve_revisits, write_warc
-from millrace.session import scratch_folder
+from millrace.session import scratch_folder, stored
 from millrace.sources.tables import read_for_parsing, read_table, table_location
 
 SHARDS = 16

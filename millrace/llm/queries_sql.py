@@ -45,7 +45,8 @@ WITH RECURSIVE split AS MATERIALIZED (
 ),
 sets AS MATERIALIZED (
     SELECT n, doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))), lambda i: array_to_string(words[i + 1:i + 5], ' ')
+        list_zip(words, words[2:], words[3:], words[4:], words[5:])[:greatest(len(words) - 4, 1)],
+        lambda five: concat_ws(' ', five[1], five[2], five[3], five[4], five[5])
     )) AS shingles
     FROM split
 ),

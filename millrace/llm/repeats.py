@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from millrace.llm.anchors import LONGEST_WINDOW, Stretches, anchor_length, stretches_of, unpack_stretches
 from millrace.llm.arrays import Ragged, bounds_of, ranges, slices, text_bytes, true_runs
 from millrace.llm.collisions import Shared, report_shared
-from millrace.llm.frames import ROW_KEY, broadcast_if_small, limit_arrow_batches, row_key, stored, whole_text
+from millrace.llm.frames import ROW_KEY, broadcast_if_small, limit_arrow_batches, row_key, whole_text
 from millrace.llm.suffix_array import suffix_array
+from millrace.session import stored
 
 STRETCH = "row_id bigint, row_check bigint, stretch bigint"
 SPANS = "row_id bigint, row_check bigint, spans array<struct<start: bigint, end: bigint>>"

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import named
-from millrace.llm.frames import stored, unused_name
+from millrace.llm.frames import unused_name
+from millrace.session import stored
 
 # The algorithm's 64-bit linear congruential generator. Decimals hold its product, on which integers would overflow.
 MULTIPLIER, MODULUS, STATE = Decimal(2862933555777941757), Decimal(2**64), "decimal(20, 0)"

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import ranges
-from millrace.llm.frames import stored
-from millrace.session import planned_tasks
+from millrace.session import planned_tasks, stored
 
 DIMENSIONS_PER_STEP = 16
 # A block holds at most about this many components, and at least this many rows are worth a task.
@@ -46,7 +45,7 @@ def _columns(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return columns
 
 
-def _remaining_norms(columns: np.ndarray) -> np.ndarray:
+def remaining_norms(columns: np.ndarray) -> np.ndarray:
     """For each step, the norm of each vector over the dimensions of that step and the later ones; then zeros."""
     squares = np.square(columns, dtype=float).reshape(-1, DIMENSIONS_PER_STEP, columns.shape[1]).sum(axis=1)
     return np.sqrt(np.cumulative_sum(squares[::-1], axis=0, include_initial=True)[::-1])
@@ -56,7 +55,7 @@ def contenders(
     query: np.ndarray, columns: np.ndarray, norms: np.ndarray, alive: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Those of the `alive` candidates that no bound keeps out of the top k, with their scores."""
-    query_norms = _remaining_norms(query[:, None])[:, 0]
+    query_norms = remaining_norms(query[:, None])[:, 0]
     tolerance = SAFETY * query_norms[0] * norms[0].max()
     scores, to_beat = np.zeros(len(alive), columns.dtype), -np.inf
     for step, start in enumerate(range(0, len(query), DIMENSIONS_PER_STEP), 1):
@@ -80,8 +79,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: b
         longest = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates))
         dimensions = DIMENSIONS_PER_STEP * max(1, math.ceil(longest / DIMENSIONS_PER_STEP))
         vectors, columns = (_columns(side["vector"], dimensions) for side in (queries, candidates))
-        ids, norms = candidates["vec_id"].to_numpy(), _remaining_norms(columns)
-        if norms.max() * _remaining_norms(vectors).max() < EXACT_IN_DOUBLE:
+        ids, norms = candidates["vec_id"].to_numpy(), remaining_norms(columns)
+        if norms.max() * remaining_norms(vectors).max() < EXACT_IN_DOUBLE:
             vectors, columns = vectors.astype(float), columns.astype(float)
         for query_id, query in zip(queries["vec_id"].to_pylist(), np.ascontiguousarray(vectors.T)):
             eligible = np.flatnonzero(ids != query_id) if skip_own_id else np.arange(len(ids))

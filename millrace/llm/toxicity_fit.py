@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from millrace.llm.abuse_grammar import ENGLISH, Factor, Role
 from millrace.llm.arrays import run_bounds, slices
-from millrace.llm.frames import labelled_texts, limit_arrow_batches, stored
+from millrace.llm.frames import labelled_texts, limit_arrow_batches
 from millrace.llm.partenum import shingle_sets
 from millrace.llm.toxicity import ANALYSIS_BYTES, Matcher, ToxicityModel, factor_flags, terms_of, tokenise
+from millrace.session import stored
 
 # The share of toxic texts among those that have a real insult.
 INSULT_PURITY = 0.98
