@@ -1,7 +1,7 @@
 """Small helpers for building expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,3 +30,8 @@ def first_true(**conditions: Column) -> Column:
     for name, condition in others:
         choice = choice.when(condition, name)
     return choice
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]

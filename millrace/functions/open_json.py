@@ -1,7 +1,8 @@
 """JSON whose fields are not known in advance, held as Spark's VARIANT.
 
 Unlike a parsed struct, a VARIANT keeps unknown fields and tells an absent name (SQL null) from a
-name whose value is JSON null.
+name whose value is JSON null. It does not keep how numbers were spelt, so records are only looked
+at in this form. Whatever is passed on is cut from their text.
 """
 
 import json
@@ -11,53 +12,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, TimestampType
 
-from millrace.functions.columns import any_of
+from millrace.functions import json_text
+from millrace.functions.columns import any_of, bound
+from millrace.functions.json_text import opener
 from millrace.functions.numbers import parse_decimal, parse_integer, parse_number
 from millrace.functions.times import parse_iso_time
 
-WHITE_SPACE = " \t\r\n"
-# How deep Spark lets JSON nest, and how much of that is safe to work with.
-PARSER_DEPTH, MAX_DEPTH = 1000, 500
-# A VARIANT holds 128 MB and can be several times the size of its text.
-FITS_ONE_VARIANT = 16 * 2**20
 STRICT_GRAMMAR = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The JSON escapes for the halves of a surrogate pair.
 HIGH_HALF, LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
-LONE_SURROGATE = f"{HIGH_HALF}(?!{LOW_HALF})|(?<!{HIGH_HALF}){LOW_HALF}"
+ANY_HALF = f"(?:{HIGH_HALF}|{LOW_HALF})"
+UP_TO_LONE_HALF = rf"\G((?:[^\\]++|{HIGH_HALF}{LOW_HALF}|(?!{ANY_HALF})\\.)*+){ANY_HALF}"
 
 
-def opener(text: Column) -> Column:
-    """The first character that is no white space. In valid JSON it tells the kind of the value."""
-    return F.substring(F.ltrim(text, F.lit(WHITE_SPACE)), 1, 1)
-
-
-def _balanced(depth: int) -> str:
-    """A pattern for one pair of brackets or braces, nested at most `depth` deep."""
-    between = r"[^{}\[\]]*+"
-    inner = f"(?:{_balanced(depth - 1)}{between})*+" if depth > 1 else ""
-    return r"[{\[]" + between + inner + r"[}\]]"
-
-
-def may_escape_surrogates(text: Column) -> Column:
-    """A quick test that holds for all JSON text with an escaped half of a surrogate pair."""
-    return text.contains(r"\ud") | text.contains(r"\uD")
+def _parse_shallow(text: Column) -> Column:
+    # Spark turns half a surrogate pair into `?` only after it has checked for repeated names, and fails on them later.
+    may_have_halves = text.contains(r"\ud") | text.contains(r"\uD")
+    return F.try_parse_json(F.when(may_have_halves, F.regexp_replace(text, UP_TO_LONE_HALF, "$1?")).otherwise(text))
 
 
 def parse(text: Column) -> Column:
-    """JSON text as a VARIANT, or null if it is none.
+    """JSON text of any depth as a VARIANT, or null if it is not exactly one value.
 
-    Spark's parser lets three faults through. It ignores text after the first value, such as a second
-    event on the line. It turns half a surrogate pair into `?`, so that names can collide and fail the job
-    later. And it takes nesting so deep that writing it out overflows the stack. Unless the text is
-    plainly free of all three, it is first parsed in a form in which they are errors.
+    Spark's parser ignores text after the first value, and it recurses. So text that is not plainly one shallow
+    value is cut into layers, which must all parse. The top layer stands for it, with the deeper containers empty.
     """
-    is_plain = text.rlike(rf"\A{_balanced(5)}\s*\z") & ~may_escape_surrogates(text)
-    padding = F.when(F.octet_length(text) > 2 * MAX_DEPTH, PARSER_DEPTH - MAX_DEPTH - 1).otherwise(1)
-    as_read = F.regexp_replace(text, LONE_SURROGATE, r"\\u003f")
-    opening, closing = (F.repeat(F.lit(bracket), padding) for bracket in "[]")
-    enclosed = F.concat(opening, F.lit('{"text":'), as_read, F.lit("}"), closing)
-    return F.when(is_plain | F.try_parse_json(enclosed).isNotNull(), F.try_parse_json(text))
+    layers = F.transform(json_text.layers(text), lambda part: F.when(json_text.is_shallow(part), _parse_shallow(part)))
+    top_layer = bound(layers, lambda parsed: F.when(F.forall(parsed, F.isnotnull), parsed[0]))
+    return F.when(json_text.is_shallow(text), _parse_shallow(text)).otherwise(top_layer)
 
 
 def parse_object(text: Column) -> Column:
@@ -66,16 +49,11 @@ def parse_object(text: Column) -> Column:
 
 
 def parse_elements(text: Column) -> Column:
-    """The elements of a JSON array, or null if the text is none. The array may be larger than one VARIANT can be."""
-    one_by_one = F.from_json(F.concat(F.lit('{"text":'), text, F.lit("}")), "text array<variant>", STRICT_GRAMMAR)
-    at_once = parse(text).try_cast("array<variant>")
-    elements = F.when(F.octet_length(text) <= FITS_ONE_VARIANT, at_once).otherwise(one_by_one["text"])
-    return F.when(opener(text) == "[", elements)
-
-
-def one_line(text: Column) -> Column:
-    """Valid JSON on a single line. It can hold raw line breaks only between tokens, so no value changes."""
-    return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    """The `text` and the parsed `record` of each element of a JSON array of any size, or null if the text is none."""
+    parts = json_text.parts(text)
+    elements = F.transform(parts, lambda part: F.struct(part.alias("text"), parse(part).alias("record")))
+    sound = bound(elements, lambda found: F.when(F.forall(found["record"], F.isnotnull), found))
+    return F.when((opener(text) == "[") & json_text.trimmed(text).endswith("]"), sound)
 
 
 def _path(names: tuple[str, ...]) -> str:
@@ -97,6 +75,11 @@ def members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
+def field_in_any_case(record: Column, name: str) -> Column:
+    """The value under the first name that differs from this one in case at most."""
+    return F.get(F.map_values(F.map_filter(members(record), lambda key, _: F.lower(key) == name.lower())), 0)
+
+
 def is_given(value: Column) -> Column:
     """Whether the value is neither absent nor JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
@@ -153,19 +136,28 @@ def as_type(value: Column, target: DataType) -> Column:
     return value.try_cast(target)
 
 
+def as_sent(value: Column, spelling: Column) -> Column:
+    """`as_text`, but with any value other than a string in the `spelling` of its sender."""
+    return F.when(type_name(value) == "STRING", as_text(value)).when(is_given(value), spelling)
+
+
+def field_as_sent(text: Column, record: Column, name: str) -> Column:
+    """`as_sent` for a top-level field of an object, of which `record` is the `text` parsed."""
+    return as_sent(field(record, name), json_text.value_named(json_text.members(text), name))
+
+
 def with_fields(text: Column, record: Column, fields: Mapping[str, Column]) -> Column:
     """An object's JSON line with top-level `fields` set, each given as JSON text or as null to leave it alone.
 
-    `record` is `text` parsed. New names are spliced into the text, which is faster than
-    writing the object out again; that is only done where an existing value has to go.
+    `record` is `text` parsed. All other members keep their text, which is only cut up if one of them has to go.
     """
 
-    def is_kept(name: Column, _: Column) -> Column:
-        return ~any_of((name == new_name) & value.isNotNull() for new_name, value in fields.items())
+    def is_kept(member: Column) -> Column:
+        return ~any_of((json_text.name_of(member) == name) & value.isNotNull() for name, value in fields.items())
 
     clashes = any_of(field(record, name).isNotNull() & value.isNotNull() for name, value in fields.items())
-    others = F.when(clashes, F.to_json(F.map_filter(members(record), is_kept))).otherwise(one_line(text))
-    added = [F.concat(F.lit(json.dumps(name) + ":"), value) for name, value in fields.items()]
     # The existing members run from the first quote to the last brace; an empty object has none.
-    existing = F.regexp_extract_all(others, F.lit(r'(?s)(".*)\}'), 1)
-    return F.concat(F.lit("{"), F.concat_ws(",", existing, *added), F.lit("}"))
+    all_members = F.regexp_extract_all(text, F.lit(r'(?s)(".*)\}'), 1)
+    existing = F.when(clashes, F.filter(json_text.parts(text), is_kept)).otherwise(all_members)
+    added = [F.concat(F.lit(json.dumps(name) + ":"), value) for name, value in fields.items()]
+    return json_text.one_line(F.concat(F.lit("{"), F.concat_ws(",", existing, *added), F.lit("}")))

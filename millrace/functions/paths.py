@@ -9,6 +9,8 @@ from millrace.functions.times import date_parts
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Most file systems stop at 255 bytes per name, and the column's name takes some of them.
 LONGEST_FOLDER_VALUE = 240
+# What the folder of a value that cannot name one is called, followed by the value's digest.
+STAND_IN = "sha256~"
 # The characters that Spark writes as three bytes in the name of a partition folder.
 ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]"""
 
@@ -31,9 +33,14 @@ def fits_folder_name(text: Column) -> Column:
     size = F.octet_length(text)
     is_short = 3 * size <= LONGEST_FOLDER_VALUE
     fits_escaped = size + 2 * F.regexp_count(text, F.lit(ESCAPED_IN_FOLDERS)) <= LONGEST_FOLDER_VALUE
-    return (is_short | fits_escaped) & ~text.contains("\0") & (text != NULL_FOLDER)
+    return (is_short | fits_escaped) & ~text.contains("\0") & (text != NULL_FOLDER) & ~text.startswith(STAND_IN)
+
+
+def stand_in(text: Column) -> Column:
+    """A name that any text can be filed under."""
+    return F.concat(F.lit(STAND_IN), F.sha2(text, 256))
 
 
 def folder_value(text: Column) -> Column:
-    """The text itself if a folder can be named after it, or else its digest."""
-    return F.when(fits_folder_name(text), text).otherwise(F.sha2(text, 256))
+    """The text itself if a folder can be named after it, or else its stand-in."""
+    return F.when(fits_folder_name(text), text).otherwise(stand_in(text))

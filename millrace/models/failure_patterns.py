@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import open_json
+from millrace.functions import json_text, open_json
 from millrace.functions.columns import first_true
 from millrace.functions.payloads import base64_bytes
 from millrace.operators.lookup import frequent_keys, join_lookup
@@ -16,7 +16,7 @@ WILDCARD = "<*>"
 
 def _unreadable_because(reason: Column, payload: Column) -> Column:
     """What keeps a payload from being JSON; null for free text, whose pattern has to be learnt."""
-    starts_like_json = open_json.opener(payload).isin("{", "[")
+    starts_like_json = json_text.opener(payload).isin("{", "[")
     opened, closed = (F.regexp_count(payload, F.lit(brackets)) for brackets in (r"[{\[]", r"[}\]]"))
     causes = {
         "no data": payload.isNull(),
@@ -42,7 +42,7 @@ def _no_event_because(payload: Column, record: Column) -> Column:
     hints = [F.when(has(old) & ~has(new), f"has {old} instead") for old, new in FORMER_NAMES]
     other_kind = F.format_string("JSON %s instead of an object", open_json.kind_of(record))
     return (
-        F.when(open_json.opener(payload) != "{", other_kind)
+        F.when(json_text.opener(payload) != "{", other_kind)
         .when(payload.rlike(r"\A\s*\{\s*\}"), "empty object")
         .otherwise(F.concat_ws(", ", F.format_string("object without %s", lacking), *hints))
     )

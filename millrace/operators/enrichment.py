@@ -1,14 +1,18 @@
 """Adding fields to records while keeping all that they already have, known or not."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import open_json
+from millrace.functions import json_text, open_json
 from millrace.functions.columns import first_true
 from millrace.functions.numbers import finite
 from millrace.functions.payloads import utf8_text
 from millrace.functions.times import utc_text
+from millrace.operators.lookup import join_counted
 from millrace.operators.reuse import with_column_once
+from millrace.session import Counted
 
 
 def mark_enriched(rows: DataFrame) -> DataFrame:
@@ -16,29 +20,28 @@ def mark_enriched(rows: DataFrame) -> DataFrame:
     return rows.withColumn("enriched", F.lit(True))
 
 
-def enrich_arrays(documents: DataFrame) -> DataFrame:
+def enrich_arrays(documents: DataFrame, *also: str) -> DataFrame:
     """Set `enriched` to true in every object of each JSON array `body`, and count the `records`.
 
-    A file is taken or rejected whole. A rejected one has a `reason` and no body.
+    A file is taken or rejected whole. A rejected one has a `reason` and no body. `also` are columns to keep.
     """
-    body, objects = F.col("body"), F.col("objects")
+    body, elements = F.col("body"), F.col("elements")
 
-    def marked(fields: Column) -> Column:
-        mark = F.create_map(F.lit("enriched"), F.lit(True).cast("variant"))
-        return F.map_concat(F.map_filter(fields, lambda name, _: name != "enriched"), mark)
+    def marked(element: Column) -> Column:
+        return open_json.with_fields(element["text"], element["record"], {"enriched": F.lit("true")})
 
-    opened = documents.withColumn("objects", F.transform(open_json.parse_elements(body), open_json.members))
     fault = first_true(
-        not_array=~open_json.opener(body).eqNullSafe("["),
-        json=objects.isNull(),
-        not_object=F.exists(objects, lambda fields: fields.isNull()),
+        not_array=~json_text.opener(body).eqNullSafe("["),
+        json=elements.isNull(),
+        not_object=F.exists(elements, lambda element: ~element["text"].startswith("{")),
     )
-    is_taken = F.col("reason").isNull()
-    return with_column_once(opened, "reason", fault).select(
+    is_taken, objects = F.col("reason").isNull(), F.array_join(F.transform(elements, marked), ",")
+    return with_column_once(documents.withColumn("elements", open_json.parse_elements(body)), "reason", fault).select(
         "object_key",
         "reason",
-        F.when(is_taken, F.size(objects)).alias("records"),
-        F.when(is_taken, F.to_json(F.transform(objects, marked))).alias("body"),
+        F.when(is_taken, F.size(elements)).alias("records"),
+        F.when(is_taken, F.concat(F.lit("["), objects, F.lit("]"))).alias("body"),
+        *also,
     )
 
 
@@ -47,22 +50,57 @@ def squared(value: Column) -> Column:
     return F.when(open_json.type_name(value) != "STRING", F.pow(F.try_variant_get(value, "$", "double"), 2))
 
 
+def _parsed_payloads(messages: DataFrame) -> DataFrame:
+    text, record = F.col("text"), F.col("record")
+    decoded = messages.withColumn("text", utf8_text(F.col("payload"))).withColumn("record", open_json.parse(text))
+    fault = first_true(utf8=text.isNull(), json=record.isNull(), not_object=json_text.opener(text) != "{")
+    return with_column_once(decoded, "reason", fault)
+
+
+def _with_lines(parsed: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    is_sound = F.col("reason").isNull()
+    outcome = {
+        "line": F.when(is_sound, open_json.with_fields(F.col("text"), F.col("record"), fields)),
+        "payload": F.when(~is_sound, F.col("payload")),
+    }
+    return parsed.withColumns(outcome).drop("text", "record")
+
+
+def _json_number(number: Column) -> Column:
+    """The number as JSON text, in which it is `null` if it has overflowed."""
+    return F.coalesce(finite(number).cast("string"), F.lit("null"))
+
+
 def enrich_messages(messages: DataFrame, clock: Column) -> DataFrame:
     """Add `line`: the payload as one JSON line with `processed_at` and, for a numeric value, `value_squared`.
 
     A payload that is no UTF-8 JSON object gets a `reason` instead. Only such messages keep their `payload`.
     """
-    text, record, square, reason = F.col("text"), F.col("record"), F.col("square"), F.col("reason")
-    decoded = messages.withColumn("text", utf8_text(F.col("payload"))).withColumn("record", open_json.parse(text))
-    fault = first_true(utf8=text.isNull(), json=record.isNull(), not_object=open_json.opener(text) != "{")
-    checked = with_column_once(decoded, "reason", fault).withColumn("square", squared(open_json.field(record, "value")))
+    square = F.col("square")
+    parsed = _parsed_payloads(messages).withColumn("square", squared(open_json.field(F.col("record"), "value")))
     fields = {
         "processed_at": F.concat(F.lit('"'), utc_text(clock), F.lit('"')),
-        # JSON cannot spell a square that overflows.
-        "value_squared": F.when(square.isNotNull(), F.coalesce(finite(square).cast("string"), F.lit("null"))),
+        "value_squared": F.when(square.isNotNull(), _json_number(square)),
     }
-    outcome = {
-        "line": F.when(reason.isNull(), open_json.with_fields(text, record, fields)),
-        "payload": F.when(reason.isNotNull(), F.col("payload")),
+    return _with_lines(parsed, fields).drop("square")
+
+
+def purchase_profiles(records: DataFrame) -> DataFrame:
+    """For each `user_id`, the number of `purchases`, the `total_spent` of the finite totals and the `last_purchase`."""
+    return records.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count("*").alias("purchases"),
+        F.sum(finite(F.col("total"))).alias("total_spent"),
+        F.max("date").alias("last_purchase"),
+    )
+
+
+def with_profiles(messages: DataFrame, profiles: Counted) -> DataFrame:
+    """Like `enrich_messages`, but `line` gets the three fields of the profile that its `user.id` has, if any."""
+    user = open_json.as_integer(open_json.field(F.col("record"), "user", "id"), quoted=True)
+    matched = join_counted(with_column_once(_parsed_payloads(messages), "user_id", user), profiles, "user_id", "left")
+    fields = {
+        "purchases": F.zeroifnull("purchases").cast("string"),
+        "total_spent": _json_number(F.col("total_spent")),
+        "last_purchase": F.coalesce(F.concat(F.lit('"'), utc_text(F.col("last_purchase")), F.lit('Z"')), F.lit("null")),
     }
-    return checked.withColumns(outcome).drop("text", "record", "square")
+    return _with_lines(matched, fields).drop("user_id", *fields)

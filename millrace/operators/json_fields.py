@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import open_json
@@ -16,9 +16,9 @@ def json_objects(lines: DataFrame) -> DataFrame:
 
 
 def array_elements(documents: DataFrame) -> DataFrame:
-    """One row per element of each `body` that is a JSON array, with its `position` from 0 and the parsed `record`."""
-    elements = open_json.parse_elements(F.col("body"))
-    return documents.select("object_key", F.posexplode(elements).alias("position", "record"))
+    """One row per element of each `body` that is a JSON array, with its `position` from 0, `text` and `record`."""
+    elements = F.posexplode(open_json.parse_elements(F.col("body"))).alias("position", "element")
+    return documents.select("object_key", elements).select("object_key", "position", "element.*")
 
 
 def top_level_fields(objects: DataFrame) -> DataFrame:
@@ -27,6 +27,18 @@ def top_level_fields(objects: DataFrame) -> DataFrame:
     return fields.drop("record").withColumn("children", open_json.members(F.col("value")))
 
 
+def flattened_names(record: Column) -> Column:
+    """The names of an object's non-null values when it is flattened one level."""
+
+    def names_under(member: Column) -> Column:
+        itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), member["value"].alias("value")))
+        children = F.coalesce(F.map_entries(open_json.members(member["value"])), itself)
+        given = F.filter(children, lambda child: open_json.is_given(child["value"]))
+        return F.transform(given, lambda child: F.concat_ws("_", member["key"], child["key"]))
+
+    return F.flatten(F.transform(F.map_entries(open_json.members(record)), names_under))
+
+
 def flattened_fields(objects: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
     """One row per `column_name` and non-null `value` of each `record` flattened one level, less `skip`."""
     fields = top_level_fields(objects).where(~F.col("name").isin(list(skip)))

@@ -1,10 +1,11 @@
-"""Deeply nested JSON as one row per leaf.
+"""Nested JSON as one row per leaf, without a shuffle.
 
-Spark expressions cannot recurse, and opening one level per pass would read the data once for each
-level of its deepest record. So each task walks its own lines, in one pass and without a shuffle.
+Spark opens lines of ordinary depth, one level after another in a single pass. Its expressions cannot loop, so
+the rare deeper lines are walked token by token in Python, with a stack instead of recursion.
 """
 
 import json
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import batched
@@ -15,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.functions.open_json import may_escape_surrogates
+from millrace.functions import json_text, open_json
 from millrace.operators.json_fields import json_objects
+from millrace.operators.reuse import with_column_once
+from millrace.session import stored_and_counted
 
 # Tasks carry this module's functions with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,40 +34,76 @@ LEAF = pa.schema(
         "number_value": pa.float64(),
     }
 )
-LEAVES_PER_BATCH = 20_000
-
-
-def _leaves(line_id: int, record: dict) -> Iterator[tuple]:
-    unopened = [("", 1, record)]
-    while unopened:
-        parent, depth, container = unopened.pop()
-        is_object = isinstance(container, dict)
-        for step, value in container.items() if is_object else enumerate(container):
-            path = f"{parent}/{step.replace('~', '~0').replace('/', '~1') if is_object else step}"
-            if isinstance(value, str):
-                yield line_id, path, depth, "string", value, None
-            elif isinstance(value, float):
-                yield line_id, path, depth, "number", None, value
-            elif isinstance(value, bool):
-                yield line_id, path, depth, "boolean", json.dumps(value), None
-            elif value is None:
-                yield line_id, path, depth, "null", None, None
-            elif value:
-                unopened.append((path, depth + 1, value))
-            else:
-                yield line_id, path, depth, "object" if value == {} else "array", None, None
+ORDINARY_DEPTH = 5
+LEAVES_PER_BATCH = 2_000
+TOKEN = re.compile(rf"{json_text.STRING}\s*:?|{{\s*}}|\[\s*\]|[{{}}\[\],]|[^\s{{}}\[\],]+")
+
+
+def _opened_one_level(nodes: DataFrame) -> DataFrame:
+    """Replace each container that has content by its children. Leaves pass as they are."""
+    value, name, position = F.col("value"), F.col("name"), F.col("position")
+    children = nodes.select("*", F.explode_outer(open_json.members(value)).alias("name", "member"))
+    children = children.select("*", F.posexplode_outer(value.try_cast("array<variant>")).alias("position", "element"))
+    escaped = F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    return children.select(
+        "line_id",
+        F.concat_ws("/", "path", escaped, position).alias("path"),
+        (F.col("depth") + (name.isNotNull() | position.isNotNull()).cast("int")).alias("depth"),
+        F.coalesce("member", "element", value).alias("value"),
+    )
+
+
+def _ordinary_leaves(objects: DataFrame) -> DataFrame:
+    value, kind = F.col("value"), F.col("kind")
+    nodes = objects.select("line_id", F.lit("").alias("path"), F.lit(0).alias("depth"), F.col("record").alias("value"))
+    for _ in range(ORDINARY_DEPTH):
+        nodes = _opened_one_level(nodes)
+    leaves = with_column_once(nodes.where(F.col("depth") > 0), "kind", open_json.kind_of(value))
+    values = {
+        "text_value": F.when(kind.isin("string", "boolean"), open_json.as_text(value)),
+        "number_value": F.when(kind.isin("integer", "number"), value.cast("double")),
+    }
+    return leaves.withColumns(values).replace("integer", "number", "kind").select(LEAF.names)
+
+
+def _content(token: str) -> str:
+    """A JSON string's text. Half a surrogate pair becomes `?`, as it does in Spark."""
+    return json.loads(token).encode(errors="replace").decode()
+
+
+def _described(token: str) -> tuple[str, str | None, float | None]:
+    if token.startswith('"'):
+        return "string", _content(token), None
+    if token in ("true", "false"):
+        return "boolean", token, None
+    kind = {"{": "object", "[": "array", "n": "null"}.get(token[0])
+    return (kind, None, None) if kind else ("number", None, float(token))
+
+
+def _leaves(line_id: int, text: str) -> Iterator[tuple]:
+    steps: list[str | int] = []
+    for token in TOKEN.findall(text):
+        if token in ("{", "["):
+            steps.append(0)
+        elif token in ("}", "]"):
+            steps.pop()
+        elif token.endswith(":"):
+            steps[-1] = _content(token[:-1]).replace("~", "~0").replace("/", "~1")
+        elif token != ",":
+            yield line_id, "/" + "/".join(map(str, steps)), len(steps), *_described(token)
+        elif isinstance(steps[-1], int):
+            steps[-1] += 1
 
 
 def _walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = json.JSONDecoder(parse_int=float).decode
     lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-    leaves = (leaf for line_id, text in lines for leaf in _leaves(line_id, decode(text)))
-    for rows in batched(leaves, LEAVES_PER_BATCH):
+    for rows in batched((leaf for line in lines for leaf in _leaves(*line)), LEAVES_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(LEAF)))
 
 
 def json_leaves(lines: DataFrame) -> DataFrame:
     """The scalars, empty objects and empty arrays of each line that is a JSON object, by JSON Pointer."""
-    # Half a surrogate pair is no text that Arrow could hold, so such lines are passed as Spark has read them.
-    text = F.when(may_escape_surrogates(F.col("line")), F.to_json("record")).otherwise(F.col("line"))
-    return json_objects(lines).select("line_id", text.alias("text")).mapInArrow(_walk, from_arrow_schema(LEAF))
+    is_ordinary = json_text.is_shallow(F.col("line"), ORDINARY_DEPTH)
+    leaves = _ordinary_leaves(json_objects(lines.where(is_ordinary)))
+    deep = stored_and_counted(json_objects(lines.where(~is_ordinary)).select("line_id", "line"))
+    return leaves.union(deep.rows.mapInArrow(_walk, from_arrow_schema(LEAF))) if deep.count else leaves

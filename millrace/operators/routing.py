@@ -1,13 +1,14 @@
 """The front door: pushed batches become messages, and each message gets exactly one route."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import open_json
-from millrace.functions.columns import any_of, first_true
-from millrace.functions.paths import folder_value
+from millrace.functions import json_text, open_json
+from millrace.functions.columns import any_of, bound, first_true
+from millrace.functions.paths import STAND_IN, folder_value
 from millrace.functions.payloads import base64_bytes, utf8_text
 from millrace.operators.reuse import with_column_once
 from millrace.operators.unnest import unnest
@@ -37,6 +38,10 @@ def lacks_a_name(record: Column, required: Sequence[str] = REQUIRED_NAMES) -> Co
     return any_of(open_json.field(record, name).isNull() for name in required)
 
 
+def _raw_type(text: Column, record: Column) -> Column:
+    return F.coalesce(open_json.field_as_sent(text, record, "event_type"), F.lit("unknown"))
+
+
 def route_messages(messages: DataFrame, required: Sequence[str] = REQUIRED_NAMES) -> DataFrame:
     """Replace `data` by the message's `route`, `reason`, `raw_type` and `payload`.
 
@@ -48,12 +53,12 @@ def route_messages(messages: DataFrame, required: Sequence[str] = REQUIRED_NAMES
         base64=content.isNull(),
         utf8=text.isNull(),
         json=record.isNull(),
-        not_object=~open_json.opener(text).isin("{", "[", '"'),
+        not_object=~json_text.opener(text).isin("{", "[", '"'),
         schema=lacks_a_name(record, required),
     )
     outcome = {
         "route": F.when(reason.isNull(), "raw").when(reason == "schema", "invalid").otherwise("error"),
-        "raw_type": F.when(reason.isNull(), F.coalesce(open_json.as_text(record, "event_type"), F.lit("unknown"))),
+        "raw_type": F.when(reason.isNull(), _raw_type(text, record)),
         "payload": F.coalesce(text, "data"),
     }
     checked = with_column_once(decode_messages(messages), "reason", fault)
@@ -65,13 +70,42 @@ def route_batches(batches: DataFrame, required: Sequence[str] = REQUIRED_NAMES)
     return route_messages(unnest_batches(batches), required)
 
 
+def route_requests(documents: DataFrame, required: Sequence[str] = REQUIRED_NAMES) -> DataFrame:
+    """Every message of request documents like `{"Records": [{"kinesis": {"data": ...}}]}`, routed.
+
+    A document is the batch with its `file_id`. One that is no object, or whose `Records` is neither a list nor
+    null, takes the route `error` as a whole, with the reason `request`.
+    """
+    request, messages, damaged = F.col("request"), F.col("messages"), F.col("damaged")
+    listed = open_json.field(request, "Records")
+    data = F.transform(listed.try_cast("array<variant>"), lambda record: open_json.as_text(record, "kinesis", "data"))
+    is_damaged = request.isNull() | (messages.isNull() & open_json.is_given(listed))
+    parsed = with_column_once(documents, "request", open_json.parse_object(F.col("body")))
+    lists = with_column_once(parsed, "messages", data).select(
+        F.col("file_id").alias("batch_id"),
+        F.col("uploaded_at").alias("received_at"),
+        F.when(is_damaged, F.coalesce("body", F.lit(""))).alias("damaged"),
+        F.when(is_damaged, F.array(F.lit(None))).otherwise(messages).alias("messages"),
+    )
+    routed = route_messages(unnest(lists, "batch_id", "messages", "position", "data"), required)
+    reason = F.when(damaged.isNotNull(), "request").otherwise(F.col("reason"))
+    return routed.withColumns({"reason": reason, "payload": F.coalesce(damaged, "payload")}).drop("damaged")
+
+
 def raw_events(routed: DataFrame) -> DataFrame:
     """The accepted messages as the raw zone stores them: the sender's own text on one line."""
     return routed.where(F.col("route") == "raw").select(
-        open_json.one_line(F.col("payload")).alias("line"), folder_value(F.col("raw_type")).alias("raw_type")
+        json_text.one_line(F.col("payload")).alias("line"), folder_value(F.col("raw_type")).alias("raw_type")
     )
 
 
+def with_true_types(stored: DataFrame) -> DataFrame:
+    """Raw events as they are read back, with `raw_type` as it was sent, also where that could name no folder."""
+    line, filed_under = F.col("line"), F.coalesce("raw_type", F.lit(""))
+    from_line = bound(open_json.parse(line), lambda record: _raw_type(line, record))
+    return stored.withColumn("raw_type", F.when(filed_under.startswith(STAND_IN), from_line).otherwise(filed_under))
+
+
 def dead_letters(routed: DataFrame) -> DataFrame:
     """The rejected messages with all that is needed to inspect them and send them again."""
     return routed.where(F.col("route") != "raw").select(*DEAD_LETTER.names)
@@ -79,16 +113,19 @@ def dead_letters(routed: DataFrame) -> DataFrame:
 
 def reroute_renamed(letters: DataFrame, renames: Sequence[tuple[str, str]] = FORMER_NAMES) -> DataFrame:
     """Route the objects that lacked a name again, after applying each rename whose new name is absent."""
-    fields = F.col("fields")
+    members = F.col("members")
 
     def renamed(old: str, new: str) -> Column:
-        with_new_name = F.transform_keys(fields, lambda name, _: F.when(name == old, new).otherwise(name))
-        return F.when(F.map_contains_key(fields, new), fields).otherwise(with_new_name)
+        def with_new_name(member: Column) -> Column:
+            respelt = F.concat(F.lit(json.dumps(new) + ":"), json_text.value_of(member))
+            return F.when(json_text.name_of(member) == old, respelt).otherwise(member)
+
+        is_taken = F.exists(members, lambda member: json_text.name_of(member) == new)
+        return F.when(is_taken, members).otherwise(F.transform(members, with_new_name))
 
-    objects = with_column_once(
-        letters.where(F.col("reason") == "schema"), "fields", open_json.members(open_json.parse(F.col("payload")))
-    ).where(fields.isNotNull())
+    objects = letters.where((F.col("reason") == "schema") & (json_text.opener(F.col("payload")) == "{"))
+    objects = with_column_once(objects, "members", json_text.parts(F.col("payload")))
     for old, new in renames:
-        objects = objects.withColumn("fields", renamed(old, new))
-    resent = F.base64(F.to_json(fields).cast("binary"))
-    return route_messages(objects.withColumn("data", resent).drop("fields"))
+        objects = objects.withColumn("members", renamed(old, new))
+    resent = F.base64(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).cast("binary"))
+    return route_messages(objects.withColumn("data", resent).drop("members"))

@@ -6,20 +6,20 @@ is null for a well-formed event, and else the first of `corrupt`, `missing_field
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions import open_json
-from millrace.functions.columns import any_of, first_true, named
-from millrace.functions.paths import fits_folder_name
+from millrace.functions import json_text, open_json
+from millrace.functions.columns import any_of, bound, first_true, named
 from millrace.functions.payloads import encode_json, utf8_text
 from millrace.functions.times import date_parts, from_epoch_millis, parse_iso_time
 from millrace.operators.reuse import with_column_once
 from millrace.operators.shape import conformed_columns, flatten_structs, match_columns
 from millrace.run import Run
-from millrace.schemas import DATE_PARTS, EVENT, RAW_LINE, REQUIRED_NAMES, STAMPS
+from millrace.schemas import DATE_PARTS, EVENT, RAW_LINE, REQUIRED_NAMES, STAMPS, TEXT
 
 TimeReader = Callable[[Column], Column]
 
@@ -40,9 +40,30 @@ def producer_columns(target: StructType) -> StructType:
 
 
 def flattened_field(record: Column, name: str) -> Column:
-    """What a column would hold after flattening one level: `user_id` is that name, or `id` within `user`."""
-    nestings = [(name[:cut], name[cut + 1 :]) for cut in range(1, len(name) - 1) if name[cut] == "_"]
-    return F.coalesce(*[open_json.field(record, *names) for names in [(name,), *nestings]])
+    """What a column would hold after flattening one level: `user_id` is that name, or `id` within `user`.
+
+    The standard columns go by their exact names. Catalogs often fold the others to lower case, so for those a
+    name in another case does if the exact one is absent.
+    """
+    nestings = [(name,), *[(name[:cut], name[cut + 1 :]) for cut in range(1, len(name) - 1) if name[cut] == "_"]]
+    candidates = [open_json.field(record, *names) for names in nestings]
+    if name not in EVENT.names:
+        candidates += [reduce(open_json.field_in_any_case, names, record) for names in nestings]
+    return F.coalesce(*candidates)
+
+
+def _texts_as_sent(line: Column, given: Column, names: list[str]) -> Column:
+    """A struct of the given fields as text. Only if one of them is no string is the line cut up for its spelling."""
+
+    def from_line(members: Column) -> Column:
+        def spelling(name: str) -> Column:
+            return F.coalesce(*[json_text.value_named(members, name, any_case=loose) for loose in (False, True)])
+
+        return F.struct(*[open_json.as_sent(given[name], spelling(name)).alias(name) for name in names])
+
+    has_other_kind = any_of(~open_json.type_name(given[name]).isin("STRING", "VOID") for name in names)
+    strings = F.struct(*[open_json.as_text(given[name]).alias(name) for name in names])
+    return F.when(has_other_kind, bound(json_text.flattened_members(line), from_line)).otherwise(strings)
 
 
 def _first_fault(is_corrupt: Column, is_given: dict[str, Column]) -> Column:
@@ -58,17 +79,19 @@ def _first_fault(is_corrupt: Column, is_given: dict[str, Column]) -> Column:
 def screen_lines(lines: DataFrame, target: StructType = EVENT, read_time: TimeReader = iso_time) -> DataFrame:
     """Screen the JSON text in `line`. Null and blank lines are no events and give no row."""
     columns = producer_columns(target)
-    record, given = F.col("record"), F.col("given")
+    line, record, given, texts = F.col("line"), F.col("record"), F.col("given"), F.col("texts")
     fields = [flattened_field(record, name).alias(name) for name in columns.names]
+    text_names = [column.name for column in columns if column.dataType == TEXT]
     converted = {column.name: open_json.as_type(given[column.name], column.dataType) for column in columns}
-    converted["timestamp"] = read_time(given["timestamp"])
+    converted |= {name: texts[name] for name in text_names} | {"timestamp": read_time(given["timestamp"])}
 
-    screened = lines.where(F.col("line").rlike(r"\S")).withColumn("record", open_json.parse_object(F.col("line")))
+    screened = lines.where(line.rlike(r"\S")).withColumn("record", open_json.parse_object(line))
     screened = with_column_once(screened, "given", F.struct(*fields))
+    screened = screened.withColumn("texts", _texts_as_sent(line, given, sorted({*text_names, *REQUIRED_NAMES})))
     screened = with_column_once(screened, "event", F.struct(*[converted[name].alias(name) for name in columns.names]))
     fault = _first_fault(record.isNull(), {name: open_json.is_given(given[name]) for name in columns.names})
-    as_sent = {name: open_json.as_text(given[name]) for name in REQUIRED_NAMES}
-    return with_column_once(screened, "reason", fault).withColumns(as_sent).drop("record", "given")
+    as_sent = {name: texts[name] for name in REQUIRED_NAMES}
+    return with_column_once(screened, "reason", fault).withColumns(as_sent).drop("record", "given", "texts")
 
 
 def screen_table(rows: DataFrame, target: StructType = EVENT) -> DataFrame:
@@ -88,18 +111,9 @@ def screen_table(rows: DataFrame, target: StructType = EVENT) -> DataFrame:
     return with_column_once(screened, "reason", fault).withColumns(as_sent).drop("row", "given")
 
 
-def _also_reject(screened: DataFrame, **faults: Column) -> DataFrame:
-    return screened.withColumn("reason", F.coalesce("reason", first_true(**faults)))
-
-
 def require_id(screened: DataFrame) -> DataFrame:
     """Also reject events that cannot be matched with the lake, giving the reason `missing_id`."""
-    return _also_reject(screened, missing_id=F.col("event.event_id").isNull())
-
-
-def require_storable_type(screened: DataFrame) -> DataFrame:
-    """Also reject events whose type can name no folder and would fail the whole write, as `unstorable_type`."""
-    return _also_reject(screened, unstorable_type=~fits_folder_name(F.col("event.event_type")))
+    return screened.withColumn("reason", F.coalesce("reason", first_true(missing_id=F.col("event.event_id").isNull())))
 
 
 def without_accepted_text(screened: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from millrace.sources.lines import TEXT_OPTIONS, read_lines
 
 CORRUPT = "corrupt_record"
 JSON_OPTIONS = {**STRICT_GRAMMAR, "columnNameOfCorruptRecord": CORRUPT, "timeZone": "UTC"}
+# Unlike schema inference, a typed read steps over deep fields without recursion.
+ANY_DEPTH = {"maxNestingDepth": str(2**31 - 1)}
 RFC_4180 = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
 
 
@@ -26,7 +28,8 @@ def scan_json(spark: SparkSession, location: str, schema: StructType | None = No
         schema = spark.read.options(**JSON_OPTIONS, **TEXT_OPTIONS).json(location).schema
     line, is_object = F.col("line"), F.col("is_object")
     lines = read_lines(spark, location).where(line.rlike(r"\S")).withColumn("is_object", parse_object(line).isNotNull())
-    typed = F.from_json(F.when(is_object, line).otherwise("{}"), struct(schema, **{CORRUPT: TEXT}), JSON_OPTIONS)
+    text, options = F.when(is_object, line).otherwise("{}"), JSON_OPTIONS | ANY_DEPTH
+    typed = F.from_json(text, struct(schema, **{CORRUPT: TEXT}), options)
     row = F.col("row").withField(CORRUPT, F.when(is_object, F.col("row")[CORRUPT]).otherwise(line))
     return with_column_once(lines, "row", typed).select(row.alias("row")).select("row.*")
 

@@ -5,7 +5,6 @@ import io
 import json
 from datetime import UTC, datetime
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -73,9 +72,7 @@ def test_a_stray_quote_and_a_huge_cell_are_plain_text(spark):
     assert evaluate(spark, split_csv, expected) == expected
 
 
-@pytest.mark.parametrize("fits_one_variant", [0, open_json.FITS_ONE_VARIANT])
-def test_arrays_follow_the_strict_grammar_at_any_size(spark, monkeypatch, fits_one_variant):
-    monkeypatch.setattr(open_json, "FITS_ONE_VARIANT", fits_one_variant)
+def test_arrays_follow_the_strict_grammar(spark):
     expected = {"[{}, null]": 2, " []": 0} | dict.fromkeys(["[{},]", '[{"a": 1,}]', "[NaN]", "[01]", "{}", "[] x"])
     assert evaluate(spark, lambda text: F.array_size(open_json.parse_elements(text)), expected) == expected
 
