@@ -44,6 +44,7 @@ PUSHED_BATCH = struct(
     records=ArrayType(struct(kinesis=struct(partition_key=TEXT, data=TEXT))),
 )
 RAW_EVENT = struct(line=TEXT, raw_type=TEXT)
+LANDING = struct(batch_id=BIGINT, position=INT, route=TEXT, raw_type=TEXT)
 DEAD_LETTER = struct(batch_id=BIGINT, position=INT, received_at=INSTANT, route=TEXT, reason=TEXT, payload=TEXT)
 
 RAW_LINE = struct(object_key=TEXT, line_id=BIGINT, landed_at=INSTANT, line=TEXT)
@@ -52,11 +53,12 @@ QUARANTINED_LINE = struct(RAW_LINE, STAMPS, reason=TEXT, event_type=TEXT, timest
 STREAM_POSITION = struct(shard=INT, sequence_no=BIGINT, arrived_at=INSTANT)
 STREAM_MESSAGE = struct(STREAM_POSITION, partition_key=TEXT, payload=BYTES)
 UNDECODABLE_MESSAGE = struct(STREAM_MESSAGE, reason=TEXT)
-OUTGOING_MESSAGE = struct(key=TEXT, value=BYTES, origin=STREAM_POSITION)
+REQUEST_POSITION = struct(object_key=TEXT, position=INT)
+OUTGOING_MESSAGE = struct(key=TEXT, value=BYTES, origin=STREAM_POSITION, request=REQUEST_POSITION)
 UNSENT_MESSAGE = struct(key=TEXT, body=TEXT, reason=TEXT)
 
 # The columns of an uploaded purchases file, by cleaned name.
 PURCHASE = struct(
     event_id=BIGINT, user_id=BIGINT, date=INSTANT, quantity=BIGINT, price=DOUBLE, note=TEXT, promo__code=TEXT
 )
-NOTICE = struct(object_key=TEXT, parquet_key=TEXT, subject=TEXT, message=TEXT, rows_read=BIGINT)
+NOTICE = struct(object_key=TEXT, parquet_key=TEXT, subject=TEXT, message=TEXT, rows_read=BIGINT, uploaded_at=INSTANT)

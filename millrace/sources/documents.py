@@ -1,43 +1,55 @@
 """Files that only make sense whole, such as a JSON array or a CSV upload, as one row each."""
 
 from dataclasses import dataclass
-from posixpath import dirname
+from posixpath import split
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from millrace.schemas import BIGINT, BYTES, INSTANT, TEXT, struct
+from millrace.schemas import BIGINT, INSTANT, TEXT, struct
 from millrace.sources.folder import Folder
+from millrace.sources.named_files import read_text_files
+from millrace.sources.task_files import list_files, task_folder
 
-DOCUMENT = struct(file_id=BIGINT, object_key=TEXT, uploaded_at=INSTANT, body=TEXT)
-BINARY_FILE = struct(path=TEXT, modificationTime=INSTANT, length=BIGINT, content=BYTES)
+LISTED = struct(object_key=TEXT, uploaded_at=INSTANT)
+DOCUMENT = struct(struct(file_id=BIGINT), LISTED, body=TEXT)
+
+# What Hadoop and Millrace themselves keep beside the documents: checksums, markers, drafts, copies and work folders.
+OWN_FILES = r"(\A|/)(\.[^/]+\.crc|_SUCCESS|[._]draft-\p{XDigit}{32}|[^/]*\.parquet)\z"
+OWN_FOLDERS = r"(\A|/)_(temporary|staging|receipts|replaced|enrichment)/"
 
 
 @dataclass(frozen=True)
 class Documents:
-    """One file, the files under a folder or, if `packed`, a Parquet table that holds a file in each row."""
+    """One file, the files under a folder or, if `packed`, a Parquet table that holds a file in each row.
+
+    Tasks read loose files through `filesystem`, if one is given that is rooted at their folder.
+    """
 
     location: str
     packed: bool = False
+    filesystem: FileSystem | None = None
 
     def root(self, spark: SparkSession) -> str:
         """The folder that the keys of loose files are relative to."""
+        return self._root_and_key(spark)[0]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Rows of `file_id`, `object_key`, `uploaded_at` and `body`."""
+        return spark.read.schema(DOCUMENT).parquet(self.location) if self.packed else self.fetch(self.listing(spark))
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The `object_key` and `uploaded_at` of the loose files, also of empty and hidden ones."""
+        root, key = self._root_and_key(spark)
+        files = list_files(spark, task_folder(spark, root, self.filesystem), key).toDF(*LISTED.names)
+        return files.where(~F.col("object_key").rlike(f"{OWN_FILES}|{OWN_FOLDERS}"))
+
+    def fetch(self, listed: DataFrame) -> DataFrame:
+        """The rows that `read` gives for a part of the `listing`."""
+        folder = task_folder(listed.sparkSession, self.root(listed.sparkSession), self.filesystem)
+        return read_text_files(listed, folder).select(F.xxhash64("object_key").alias("file_id"), *LISTED.names, "body")
+
+    def _root_and_key(self, spark: SparkSession) -> tuple[str, str]:
         place = Folder(spark, self.location)
-        return dirname(place.qualified) if place.is_file() else place.qualified
-
-    def read(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
-        """Rows of `file_id`, `object_key`, `uploaded_at` and `body`. A stream reader follows new files."""
-        reader = reader or spark.read
-        if self.packed:
-            return reader.schema(DOCUMENT).parquet(self.location)
-
-        files = reader.load(self.location, "binaryFile", BINARY_FILE, recursiveFileLookup="true")
-        object_key = F.substr("path", F.lit(len(self.root(spark)) + 2))
-        # Parquet copies are kept beside their sources and are no input.
-        return files.where(~F.col("_metadata.file_name").endswith(".parquet")).select(
-            F.xxhash64(object_key).alias("file_id"),
-            object_key.alias("object_key"),
-            F.col("modificationTime").alias("uploaded_at"),
-            F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("body"),
-        )
+        return split(place.qualified) if place.is_file() else (place.qualified, "")

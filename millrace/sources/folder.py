@@ -1,16 +1,12 @@
 """Folders on any file system that Spark can reach."""
 
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+import re
 from functools import cached_property
 from posixpath import dirname
-from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-PARALLEL_MOVES = 16
-
 
 class Folder:
     """A folder, reached through the session's Hadoop settings. Names are relative to it."""
@@ -18,6 +14,8 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._system = self._new_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _path(self, name: str):
@@ -33,14 +31,6 @@ class Folder:
         """Where the folder really is, with mounts followed. It must exist."""
         return self._system.resolvePath(self._path("")).toString().rstrip("/")
 
-    @cached_property
-    def _prefix(self) -> str:
-        return self._system.makeQualified(self._path("")).toUri().getPath().rstrip("/") + "/"
-
-    def name_of(self, uri: str) -> str:
-        """The relative name of a file that Spark reports by its URI."""
-        return unquote(urlsplit(uri).path).removeprefix(self._prefix)
-
     def exists(self, name: str = "") -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(name))
@@ -59,9 +49,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(name)))
 
-    def count(self, name: str) -> int:
-        """The number of `children`, without fetching their names."""
-        return len(self._system.listStatus(self._path(name))) if self.exists(name) else 0
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted names that a glob pattern matches. The empty pattern matches the folder itself."""
+        if not pattern:
+            return [""]
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.qualified)
+        paths = self._paths_of(self._system.globStatus(self._new_path(f"{literal}/{pattern}")))
+        # Fetching them as one text saves a round trip to the JVM for each.
+        found = self._as_sequence(paths).mkString("\0").split("\0") if paths else []
+        return sorted(path[len(self.qualified) + 1 :] for path in found)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -82,7 +78,7 @@ class Folder:
         self.move(draft, name)
 
     def move(self, source: str, target: str) -> None:
-        """Move a file. A move that has happened already counts as done."""
+        """Move a file or a folder. A move that has happened already counts as done."""
         origin, destination = self._path(source), self._path(target)
         self.create(dirname(target))
         if self._system.exists(origin) and self._system.rename(origin, destination):
@@ -90,11 +86,6 @@ class Folder:
         if self._system.exists(origin) or not self._system.exists(destination):
             raise OSError(f"Could not move {source} to {target} in {self.location}")
 
-    def move_all(self, targets: Mapping[str, str]) -> None:
-        """Move each file to its target, several at a time."""
-        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-            list(pool.map(self.move, targets, targets.values()))
-
     def scratch(self, parent: str) -> "ScratchFolder":
         """A new folder with a random name inside `parent`."""
         return ScratchFolder(self, f"{parent}/{uuid4().hex}")

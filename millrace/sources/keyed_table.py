@@ -1,28 +1,33 @@
-"""A key-value table on plain Parquet."""
+"""A key-value table on plain Parquet, partitioned by a hash of the key."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.columns import named
 from millrace.operators.keyed import last_per_key
+from millrace.operators.reuse import cached
 from millrace.operators.shape import conform
-from millrace.schemas import TEXT, struct
+from millrace.schemas import INT, struct
+from millrace.session import shuffle_partitions
 from millrace.sources.zone import Zone
 
-LAYER, MERGED, RECENT = "table_layer", "merged", "recent"
+PART, RECENT, PARTS_FILE = "key_part", -1, "_parts"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """For each key, the record with the greatest `order` holds, whenever and however often it was put.
 
-    A stream should not rewrite the table for every small batch. So `put` only adds recent files, which
-    `read` takes into account. They are merged once they outnumber both the merged files and `max_recent_files`.
-    Files are sorted by `cluster_by`, so that filters on those columns skip most of them.
+    A merge rewrites only the `parts` that its keys fall in. Their number is fixed by the first write and defaults
+    to that of the shuffle partitions; aim at a gigabyte each. A stream's small batches would still touch them all,
+    so `put` only sets them aside, where `read` takes them into account, until they outnumber both the parts and
+    `max_recent_puts`. Files are sorted by `cluster_by`, so that filters on those columns skip most row groups.
     """
 
     spark: SparkSession
@@ -31,12 +36,19 @@ class KeyedTable:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cluster_by: tuple[str, ...] = ()
-    max_recent_files: int = 256
+    parts: int | None = None
+    max_recent_puts: int = 30
 
     @cached_property
     def _zone(self) -> Zone:
-        schema = struct(self.schema, **{LAYER: TEXT})
-        return Zone(self.spark, self.location, schema, partition_by=(LAYER,), rebalance=False).create()
+        schema = struct(self.schema, **{PART: INT})
+        return Zone(self.spark, self.location, schema, partition_by=(PART,), rebalance=False).create()
+
+    @cached_property
+    def _parts(self) -> int:
+        if not self._zone.folder.exists(PARTS_FILE):
+            self._zone.folder.write_text(PARTS_FILE, str(self.parts or shuffle_partitions(self.spark)))
+        return int(self._zone.folder.read_text(PARTS_FILE))
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One record per key.
@@ -44,36 +56,51 @@ class KeyedTable:
         `narrow` filters the stored records before they are compared. Wherever it keeps a record, it
         must keep the newer ones of that key too.
         """
-        stored = self._zone.read().drop(LAYER)
+        stored = self._zone.read().drop(PART)
         records = narrow(stored) if narrow else stored
-        is_merged = not self._file_count(RECENT) and self._zone.is_settled()
-        return records if is_merged else last_per_key(records, self.keys, self.order)
+        is_merged = not self._changes_in({RECENT}) and self._zone.is_settled()
+        return records if is_merged else self._newest(records)
 
     def restore(self, records: DataFrame) -> None:
         """Fill a new table from a copy that has one record per key. Columns that the copy lacks are null."""
-        if self._file_count(MERGED) or self._file_count(RECENT):
+        if self._zone.recover().changes():
             raise ValueError(f"The table at {self.location} is not empty")
-        self._zone.append(conform(records, self.schema).withColumn(LAYER, F.lit(MERGED)))
+        self._zone.append(self._in_parts(conform(records, self.schema)))
 
     def put(self, records: DataFrame, token: str) -> None:
         """Store records at a cost that follows their number, not the table's size."""
-        self._zone.append(self._as_layer(records, RECENT), token)
-        recent_files = self._file_count(RECENT)
-        if recent_files > self.max_recent_files and recent_files > self._file_count(MERGED):
+        newest = self._newest(conform(records, self.schema)).withColumn(PART, F.lit(RECENT))
+        self._zone.append(newest.sortWithinPartitions(PART, *self.cluster_by), token)
+        if len(self._changes_in({RECENT})) > max(self.max_recent_puts, self._parts):
             self.merge(records.limit(0), f"{token}-merge")
 
-    def merge(self, records: DataFrame, token: str) -> int:
-        """Store records, rewrite the table as one record per key, and return the number of keys."""
-        stored = self._zone.recover().read()
-        everything = stored.drop(LAYER).unionByName(conform(records, self.schema))
-        files = [self._zone.folder.name_of(uri) for uri in stored.inputFiles()]
-        if files and (lost := set(self.spark.read.parquet(self.location).columns) - set(stored.columns)):
-            raise ValueError(f"Merging would drop the stored columns {', '.join(sorted(lost))}")
-        return self._zone.replace_files(files, self._as_layer(everything, MERGED), token)
-
-    def _as_layer(self, records: DataFrame, layer: str) -> DataFrame:
-        current = last_per_key(conform(records, self.schema), self.keys, self.order).withColumn(LAYER, F.lit(layer))
-        return current.sortWithinPartitions(LAYER, *self.cluster_by) if self.cluster_by else current
-
-    def _file_count(self, layer: str) -> int:
-        return self._zone.folder.count(f"{LAYER}={layer}")
+    def merge(self, records: DataFrame, token: str) -> None:
+        """Store records and all recent puts, leaving one record per key. Only the records of their keys compete."""
+        self._refuse_to_drop_columns()
+        recent = self._changes_in({RECENT})
+        with cached(self._newest(conform(records, self.schema).union(self._zone.read(recent).drop(PART)))) as puts:
+            touched = self._changes_in({part for (part,) in puts.select(self._part()).distinct().collect()})
+            # The puts are cached by now, so Spark decides by their real size whether to broadcast their keys.
+            stored, key = self._zone.read(touched).drop(PART), F.struct(*map(named, self.keys))
+            keys, is_put = puts.select(key.alias("_put")), key == F.col("_put")
+            winners = self._newest(stored.join(keys, is_put, "semi").union(puts))
+            merged = stored.join(keys, is_put, "anti").union(winners)
+            self._zone.replace(self._in_parts(merged), token, recent + touched)
+
+    def _refuse_to_drop_columns(self) -> None:
+        for change in self._zone.recover().changes()[:1]:
+            if lost := set(self.spark.read.parquet(f"{self.location}/{change}").columns) - set(self.schema.names):
+                raise ValueError(f"Merging would drop the stored columns {', '.join(sorted(lost))}")
+
+    def _newest(self, records: DataFrame) -> DataFrame:
+        return last_per_key(records, self.keys, self.order)
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*map(named, self.keys)), F.lit(self._parts)).cast("int")
+
+    def _in_parts(self, records: DataFrame) -> DataFrame:
+        dealt = records.withColumn(PART, self._part()).hint("rebalance", PART)
+        return dealt.sortWithinPartitions(PART, *self.cluster_by)
+
+    def _changes_in(self, parts: set[int]) -> list[str]:
+        return [name for name in self._zone.changes() if int(dirname(name).removeprefix(f"{PART}=")) in parts]

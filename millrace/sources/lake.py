@@ -1,4 +1,11 @@
-"""The lake: curated events as Parquet, partitioned by type and event date."""
+"""The lake: curated events as Parquet, partitioned by type and event date.
+
+Catalogs expect a partition's files directly in its folder. So unlike other zones, the lake is changed file by
+file. The files are named in tables and moved by tasks, and the application itself only handles partitions.
+
+A type that can name no folder, such as a very long one, is filed under a digest. Its text is kept in the column
+`event_type_in_full` and put back on reading.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
@@ -8,16 +15,22 @@ from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import quoted
-from millrace.functions.paths import NULL_FOLDER
-from millrace.schemas import EVENT, LAKE_PARTITIONS
-from millrace.sources.zone import Zone
-
+from millrace.functions.paths import NULL_FOLDER, STAND_IN, folder_value, stand_in
+from millrace.schemas import EVENT, LAKE_PARTITIONS, TEXT, struct
+from millrace.session import Counted
+from millrace.sources.task_files import move_files
+from millrace.sources.zone import REPLACED, STAGING, Receipt, Zone
+
+TYPE, FULL_TYPE, FILE = "event_type", "event_type_in_full", "_file"
+FILE_TABLES = "_receipts/files"
 PARTITIONS_PER_STATEMENT = 500
+# This many names of files take a few tens of megabytes.
+BROADCAST_FILES = 100_000
 
 
 def _identifier(table: str) -> str:
@@ -37,16 +50,20 @@ def _partition_clause(folder: str) -> str:
 
 @dataclass(frozen=True)
 class Lake(Zone):
-    """An empty event type reads back as null. With a catalog `table`, every change is made known to the catalog."""
+    """With a catalog `table`, every change is made known to the catalog.
+
+    An empty event type reads back as null, unless the lake is told to `keep_empty_type` and files it like a long one.
+    """
 
     schema: StructType = field(default_factory=lambda: EVENT)
     partition_by: tuple[str, ...] = LAKE_PARTITIONS
     table: str | None = None
+    keep_empty_type: bool = False
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, location: str, table: str) -> Self:
         """The lake whose column names, order and types are those of its catalog table."""
-        return cls(spark, location, spark.table(_identifier(table)).schema, table=table)
+        return cls(spark, location, spark.table(_identifier(table)).drop(FULL_TYPE).schema, table=table)
 
     def register(self, table: str) -> Self:
         """The lake as an external catalog table, which is created unless it exists."""
@@ -55,11 +72,11 @@ class Lake(Zone):
             f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))}) LOCATION {_literal(self.folder.qualified)}"
         )
         self.create().spark.catalog.recoverPartitions(_identifier(table))
-        return replace(self, schema=self.spark.table(_identifier(table)).schema, table=table)
+        return replace(self, schema=self.from_catalog(self.spark, self.location, table).schema, table=table)
 
     def with_columns(self, columns: StructType) -> Self:
         """The lake with those of `columns` that it lacks. Existing files stay as they are and read as null there."""
-        known = {name.lower() for name in self.schema.names}
+        known = {name.lower() for name in (*self.schema.names, FULL_TYPE)}
         new = StructType([column for column in columns if column.name.lower() not in known])
         if self.table and new.names:
             self.spark.sql(f"ALTER TABLE {_identifier(self.table)} ADD COLUMNS ({new.toDDL()})")
@@ -67,17 +84,26 @@ class Lake(Zone):
 
     def with_stored_columns(self) -> Self:
         """The lake with every column that one of its files has. This reads all their footers."""
-        if not self.create().files():
+        if not self.create().read().inputFiles():
             return self
         return self.with_columns(self.spark.read.parquet(self.location, mergeSchema=True).schema)
 
     def append(self, rows: DataFrame, token: str | None = None) -> int:
-        """As for any zone. A catalog table always gets a token, since its new partitions are read off the receipt."""
-        return super().append(rows, uuid4().hex if token is None and self.table else token)
+        """As for any zone. Without a token and a table it is Spark's plain append, which must be the only one."""
+        return super().append(rows, token) if token or self.table else self._write(rows, self.location, uuid4().hex)
 
-    def events(self) -> DataFrame:
-        """All rows; through the catalog if there is a table, so that only the partitions used are even listed."""
-        return self.spark.table(_identifier(self.table)) if self.table else self.read()
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, or those in some partition `folders`."""
+        return self._restored(self._filed(folders))
+
+    def events(self, where: Column | str = "true") -> DataFrame:
+        """The rows that meet a condition, in which a type is what its folder is called.
+
+        A catalog table spares even listing the other partitions, but it cannot spell out the types under digests.
+        """
+        if self.table and not self._has_stand_ins():
+            return self.spark.table(_identifier(self.table)).where(where).drop(FULL_TYPE)
+        return self._restored(self._filed().where(where))
 
     def scan(self, event_types: Sequence[str], first: date, last: date) -> DataFrame:
         """The events of these types from the `first` day to the `last`. No other partition is opened."""
@@ -86,17 +112,86 @@ class Lake(Zone):
         from_first = (year > first.year) | (month > first.month) | ((month == first.month) & (day >= first.day))
         up_to_last = (year < last.year) | (month < last.month) | ((month == last.month) & (day <= last.day))
         is_dated = year.between(first.year, last.year) & month.isNotNull() & day.isNotNull()
-        return self.events().where(F.col("event_type").isin(list(event_types)) & is_dated & from_first & up_to_last)
-
-    def written_by(self, run_id: str) -> DataFrame:
-        """The rows that a finished run has stamped, read from just the partitions that it wrote to."""
-        folders = self.receipt(run_id).folders
-        return self.read(folders).where(F.col("processing_id") == run_id) if folders else self.read().limit(0)
-
-    def _announce(self, folders: Sequence[str]) -> None:
-        if not self.table:
-            return
-        for some in batched(folders, PARTITIONS_PER_STATEMENT):
+        is_wanted = F.col(TYPE).isin([self._folder_value(F.lit(name)) for name in event_types])
+        return self.events(is_wanted & is_dated & from_first & up_to_last)
+
+    def written_by(self, token: str) -> DataFrame:
+        """The rows that a finished change has added. No other file is opened.
+
+        It is an error if some of its files have since been rewritten, so that their rows can no longer be told.
+        """
+        receipt = self.receipt(token)
+        rows, prefix = self.read(receipt.folders), f"part-{receipt.change}"
+        own = rows.where(F.col("_metadata.file_name").startswith(prefix)) if receipt.folders else rows
+        if self.folder.exists(REPLACED) and own.count() != receipt.rows:
+            raise LookupError(f"Files of {token} in {self.location} have been rewritten")
+        return own
+
+    def files(self, where: str | None = None) -> DataFrame:
+        """Each file's partition, name as `_file`, and row `count`. A condition thus picks whole files, never rows."""
+        files = self._filed().groupBy(*self.partition_by, self.file_name()).count()
+        return files.where(where) if where else files
+
+    def file_name(self) -> Column:
+        """For rows read from the lake, the name there of their file, as `_file`."""
+        escaped = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
+        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias(FILE)
+
+    def read_files(self, files: Counted) -> DataFrame:
+        """The rows of the files in a table, each with its file's row there and its `_row` in that file."""
+        folders = files.rows.select(F.substring_index(FILE, "/", len(self.partition_by))).distinct().collect()
+        rows = self.read([name for (name,) in folders] or None)
+        placed = rows.select("*", self.file_name(), F.col("_metadata.row_index").alias("_row"))
+        return placed.join(F.broadcast(files.rows) if files.count <= BROADCAST_FILES else files.rows, FILE)
+
+    def replace_files(self, files: Counted, rows: DataFrame, token: str) -> int:
+        """Put `rows`, which may be read from the lake, in the place of the files in a table."""
+        return self._commit(rows, token, lambda _: [self._noted(files.rows)] if files.count else [])
+
+    def refresh(self) -> None:
+        """Make the catalog forget which files it has seen."""
+        if self.table:
+            self.spark.catalog.refreshTable(_identifier(self.table))
+
+    def _folder_value(self, text: Column) -> Column:
+        return F.when((text == "") & self.keep_empty_type, stand_in(text)).otherwise(folder_value(text))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        filed = super()._as_stored(rows).withColumns({FULL_TYPE: F.col(TYPE), TYPE: self._folder_value(F.col(TYPE))})
+        return filed.withColumn(FULL_TYPE, F.nullif(FULL_TYPE, TYPE))
+
+    def _filed(self, folders: Sequence[str] | None = None) -> DataFrame:
+        return Zone(self.spark, self.location, struct(self.schema, **{FULL_TYPE: TEXT})).read(folders)
+
+    def _has_stand_ins(self) -> bool:
+        return bool(self.folder.matches(f"{TYPE}={STAND_IN}*"))
+
+    def _restored(self, filed: DataFrame) -> DataFrame:
+        # Filters on the type prune partitions only as long as it is the partition column itself.
+        spelt_out = filed.withColumn(TYPE, F.coalesce(FULL_TYPE, TYPE)) if self._has_stand_ins() else filed
+        return spelt_out.drop(FULL_TYPE)
+
+    def _names_under(self, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self.location}/{name}" for name in folders]
+        return self.spark.read.load(paths, "binaryFile", recursiveFileLookup="true").select(self.file_name())
+
+    def _noted(self, files: DataFrame) -> str:
+        name = f"{FILE_TABLES}/{uuid4().hex}"
+        files.select(FILE).write.parquet(f"{self.location}/{name}")
+        return name
+
+    def _content(self, folders: list[str] | None) -> list[str]:
+        stored = [""] if folders is None else list(filter(self.folder.exists, folders))
+        return [self._noted(self._names_under(stored))] if stored else []
+
+    def _publish(self, receipt: Receipt) -> None:
+        if receipt.folders:
+            staging = f"{STAGING}/{receipt.change}"
+            move_files(self._names_under([staging]), self.location, staging, "")
+        for name in receipt.replaced:
+            files = self.spark.read.schema(struct(**{FILE: TEXT})).parquet(f"{self.location}/{name}")
+            move_files(files, self.location, "", f"{REPLACED}/{receipt.change}")
+        for some in batched(receipt.folders if self.table else (), PARTITIONS_PER_STATEMENT):
             clauses = " ".join(map(_partition_clause, some))
             self.spark.sql(f"ALTER TABLE {_identifier(self.table)} ADD IF NOT EXISTS {clauses}")
-        self.spark.catalog.refreshTable(_identifier(self.table))
+        self.refresh()

@@ -1,64 +1,33 @@
 """Files whose names come from the data, written and read by the executors.
 
-Spark's writers choose their own file names, and its readers skip names that start with `_` or `.`.
-Here each task opens its files itself, so the number of files never burdens a single process. A file
-appears whole or not at all, and a retried task writes the same file again.
+Spark's writers choose their own file names, and its readers skip empty files and names that start with `_` or
+`.`. Here each task opens its files itself. A file appears whole or not at all, and a retried task writes the same
+file again.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from posixpath import dirname
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import named
 from millrace.schemas import TEXT, struct
-from millrace.sources.folder import Folder
+from millrace.sources.task_files import Batches, TaskFolder, run_tasks, spread
 
 # Tasks carry this module's functions with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Batches = Iterable[pa.RecordBatch]
 
-# Steps that an object key may hold, but that would lead a path to another place, even out of its folder.
-SPELT_OUT = {"": "%", ".": "%2E", "..": "%2E%2E"}
-
-
-class _Root:
-    """The folder that keys are relative to, as a task sees it."""
-
-    def __init__(self, uri: str):
-        if uri.startswith("file:"):
-            self.system, self._base = LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            self.system, self._base = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-    def path(self, key: str) -> str:
-        return "/".join([self._base, *(SPELT_OUT.get(step, step) for step in key.split("/"))])
-
-    @contextmanager
-    def create(self, key: str) -> Iterator[pa.NativeFile]:
-        path = self.path(key)
-        draft = f"{dirname(path)}/.draft-{uuid4().hex}"
-        self.system.create_dir(dirname(path))
-        with self.system.open_output_stream(draft, compression=None) as stream:
-            yield stream
-        self.system.move(draft, path)
-
-
-def key_runs(batches: Batches) -> Iterator[tuple[str | None, Batches]]:
+def key_runs(batches: Batches) -> Iterator[tuple[str | None, Iterator[pa.RecordBatch]]]:
     """Group adjacent rows by their first column, without holding more than one batch."""
 
     def slices() -> Iterator[tuple[str | None, pa.RecordBatch]]:
@@ -72,76 +41,54 @@ def key_runs(batches: Batches) -> Iterator[tuple[str | None, Batches]]:
         yield key, map(itemgetter(1), pairs)
 
 
-def _spread(keys: DataFrame) -> DataFrame:
-    """Each key once, over all cores: keys are too small for Spark to see the work behind them."""
-    return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, *keys.columns).distinct()
-
-
-def _created(spark: SparkSession, location: str) -> str:
-    folder = Folder(spark, location)
-    folder.create()
-    return folder.qualified
-
-
-def _run_tasks(rows: DataFrame, task: Callable[[Batches], Batches]) -> None:
-    rows.mapInArrow(task, struct(key=TEXT)).write.format("noop").save(mode="append")
-
-
-def write_text_files(rows: DataFrame, location: str, key: Column, text: Column) -> None:
+def write_text_files(rows: DataFrame, folder: TaskFolder, key: Column, text: Column) -> None:
     """Write each key's text, replacing an earlier file. Rows of one key must be adjacent and are concatenated."""
-    uri = _created(rows.sparkSession, location)
 
-    def write(batches: Batches) -> Batches:
-        root = _Root(uri)
+    def write(batches: Batches) -> None:
         for name, runs in key_runs(batches):
-            with root.create(name) as stream:
+            with folder.create(name) as stream:
                 for run in runs:
                     stream.write(b"".join(run["content"].to_pylist()))
-        return iter(())
 
-    _run_tasks(rows.select(key.alias("key"), text.cast("binary").alias("content")), write)
+    run_tasks(rows.select(key.alias("key"), text.cast("binary").alias("content")), write)
 
 
-def write_parquet_files(rows: DataFrame, location: str, key: str, all_keys: DataFrame) -> None:
+def write_parquet_files(rows: DataFrame, folder: TaskFolder, key: str, all_keys: DataFrame) -> None:
     """Write the rows of each value of `key`, replacing an earlier file. Those of `all_keys` without rows are empty."""
-    uri = _created(rows.sparkSession, location)
     columns = rows.drop(key).schema
     schema = to_arrow_schema(struct(columns))
 
-    def write(batches: Batches) -> Batches:
-        root = _Root(uri)
+    def write(batches: Batches) -> None:
         for name, runs in key_runs(batches):
-            with root.create(name) as stream, pq.ParquetWriter(stream, schema) as writer:
+            with folder.create(name) as stream, pq.ParquetWriter(stream, schema) as writer:
                 for run in runs:
                     writer.write_batch(pa.RecordBatch.from_struct_array(run["row"].drop_null()).cast(schema))
-        return iter(())
 
     keyed = rows.select(key, F.struct(*map(named, columns.names)).alias("row"))
-    _run_tasks(keyed.unionByName(all_keys, allowMissingColumns=True).repartition(key).sortWithinPartitions(key), write)
+    run_tasks(keyed.unionByName(all_keys, allowMissingColumns=True).repartition(key).sortWithinPartitions(key), write)
 
 
-def read_text_files(keys: DataFrame, location: str) -> DataFrame:
-    """The files named in a one-column table, as `object_key` and `body`."""
-    uri = Folder(keys.sparkSession, location).qualified
+def read_text_files(keys: DataFrame, folder: TaskFolder) -> DataFrame:
+    """Add the `body` of the file that the first column names."""
 
-    def read(batches: Batches) -> Batches:
-        root = _Root(uri)
-        for name, _ in key_runs(batches):
-            with root.system.open_input_file(root.path(name)) as file:
-                yield pa.record_batch({"object_key": [name], "body": pa.array([file.read()], pa.string())})
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for name in (name for names in batches for name in names.to_pylist()):
+            with folder.open(name) as file:
+                yield pa.array([file.read()], pa.binary())
 
-    return _spread(keys).mapInArrow(read, struct(object_key=TEXT, body=TEXT))
+    # Marked so, the function is not copied into filters, which would read each file again.
+    content = F.arrow_udf(read, "binary").asNondeterministic()(keys.columns[0]).cast("string")
+    return spread(keys).withColumn("body", F.ltrim(content, F.lit("\N{BYTE ORDER MARK}")))
 
 
-def read_parquet_files(keys: DataFrame, location: str, columns: StructType) -> DataFrame:
+def read_parquet_files(keys: DataFrame, folder: TaskFolder, columns: StructType) -> DataFrame:
     """The rows of the files named in a one-column table, with that column added."""
-    uri, (key,) = Folder(keys.sparkSession, location).qualified, keys.columns
+    (key,) = keys.columns
 
     def read(batches: Batches) -> Batches:
-        root = _Root(uri)
         for name, _ in key_runs(batches):
-            with pq.ParquetFile(root.path(name), filesystem=root.system) as file:
-                for batch in file.iter_batches(columns=columns.names, use_threads=False):
+            with folder.open(name) as file:
+                for batch in pq.ParquetFile(file).iter_batches(columns=columns.names, use_threads=False):
                     yield batch.append_column(key, pa.repeat(name, batch.num_rows))
 
-    return _spread(keys).mapInArrow(read, struct(columns, **{key: TEXT}))
+    return spread(keys).distinct().mapInArrow(read, struct(columns, **{key: TEXT}))

@@ -13,7 +13,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(folder, name))
 
 
-def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table whose rows take long to process. Only if it is too small to occupy all cores is it spread over them."""
-    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Rows that take long to process. Only if they are too few to occupy all cores are they spread over them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table with this name, `over_all_cores`."""
+    return over_all_cores(read_table(spark, folder, name))

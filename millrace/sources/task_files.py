@@ -4,31 +4,42 @@ Python tasks cannot use Hadoop's file systems, so they use PyArrow's. A location
 session's Hadoop settings, mounts included, and is tried once before any task starts.
 """
 
+import logging
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from posixpath import dirname
+from functools import partial
+from itertools import batched
+from posixpath import dirname, join
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem, SubTreeFileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem, SubTreeFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.session import checkpointed, planned_tasks
+from millrace.session import checkpointed
 from millrace.sources.folder import Folder
 
 # Tasks carry this module's functions with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
+Batches = Iterable[pa.RecordBatch]
+
 # Steps that an object key may hold, but that would lead a path to another place, even out of its folder.
 SPELT_OUT = {"": "%", ".": "%2E", "..": "%2E%2E"}
-ENTRY = pa.schema(
-    {"key": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
-)
+ENTRY = pa.schema({"key": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")})
+ENTRIES_PER_BATCH = 10_000
+
+
+class Unreachable(OSError):
+    """PyArrow has no access to a location that Spark can reach."""
 
 
 @dataclass(frozen=True)
@@ -39,8 +50,13 @@ class TaskFolder:
 
     @staticmethod
     def path(key: str) -> str:
+        """Where the file with this key lies."""
         return "/".join(SPELT_OUT.get(step, step) for step in key.split("/"))
 
+    def exists(self, key: str) -> bool:
+        """Whether there is such a file."""
+        return self.system.get_file_info(self.path(key)).is_file
+
     def open(self, key: str) -> pa.NativeFile:
         """A file to read."""
         return self.system.open_input_file(self.path(key))
@@ -48,45 +64,104 @@ class TaskFolder:
     @contextmanager
     def create(self, key: str) -> Iterator[pa.NativeFile]:
         """A file to write, which appears whole or not at all and replaces an earlier one."""
-        path = self.path(key)
-        draft = f"{dirname(path)}/.draft-{uuid4().hex}".lstrip("/")
-        if dirname(path):
-            self.system.create_dir(dirname(path))
-        with self.system.open_output_stream(draft, compression=None) as stream:
-            yield stream
-        self.system.move(draft, path)
-
-    def entries(self, key: str) -> pa.Table:
-        """What is directly inside a folder, in the columns of `ENTRY`."""
-        found = self.system.get_file_info(FileSelector(key, allow_not_found=True))
-        rows = [(entry.path, entry.type == FileType.Directory, entry.size, entry.mtime) for entry in found]
-        return pa.Table.from_pylist([dict(zip(ENTRY.names, row)) for row in rows], ENTRY)
+        draft = join(self._parent_made(key), f".draft-{uuid4().hex}")
+        try:
+            with self.system.open_output_stream(draft, compression=None) as stream:
+                yield stream
+        except Exception:
+            self.system.delete_file(draft)
+            raise
+        self.system.move(draft, self.path(key))
+
+    def move(self, source: str, target: str) -> None:
+        """Move a file. A move that has happened already counts as done."""
+        self._parent_made(target)
+        try:
+            self.system.move(self.path(source), self.path(target))
+        except OSError:
+            if self.exists(source) or not self.exists(target):
+                raise
+
+    def _parent_made(self, key: str) -> str:
+        if parent := dirname(self.path(key)):
+            self.system.create_dir(parent)
+        return parent
+
+
+def _default_access(uri: str) -> FileSystem:
+    if uri.startswith("file:"):
+        return SubTreeFileSystem(uri.removeprefix("file:"), LocalFileSystem())
+    system, root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return SubTreeFileSystem(root, system)
 
 
 def task_folder(spark: SparkSession, location: str, filesystem: FileSystem | None = None) -> TaskFolder:
     """The folder at a location, created if need be. `filesystem`, rooted there, replaces the default access."""
     folder = Folder(spark, location)
     folder.create()
-    if filesystem is None:
-        uri = folder.resolved
-        if uri.startswith("file:"):
-            filesystem = SubTreeFileSystem(uri.removeprefix("file:"), LocalFileSystem())
-        else:
-            filesystem = SubTreeFileSystem(*reversed(FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))))
+    try:
+        filesystem = filesystem or _default_access(folder.resolved)
+        if filesystem.get_file_info("").type != FileType.Directory:
+            raise FileNotFoundError(location)
+    except (OSError, pa.ArrowException) as error:
+        raise Unreachable(f"Tasks cannot reach {location}; pass a PyArrow file system that is rooted there") from error
     return TaskFolder(filesystem)
 
 
-def list_files(spark: SparkSession, folder: TaskFolder) -> DataFrame:
-    """The `key`, `size` and `modified_at` of every file, whatever its name. Tasks list the folders level by level."""
+def run_tasks(rows: DataFrame, task: Callable[[Batches], None]) -> None:
+    """Hand each partition to a function that acts on it."""
+
+    def acting(batches: Batches) -> Batches:
+        task(batches)
+        return iter(())
+
+    rows.mapInArrow(acting, "key string").write.format("noop").save(mode="append")
+
+
+def spread(keys: DataFrame) -> DataFrame:
+    """The rows over all cores by their first column: keys are too small for Spark to see the work behind them."""
+    return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, keys.columns[0])
+
+
+def move_files(names: DataFrame, location: str, source: str, target: str) -> None:
+    """Move the files of a one-column table from one folder under `location` to another, keeping their names."""
+
+    def move(batches: Batches) -> None:
+        for name in (name for batch in batches for name in batch.column(0).to_pylist()):
+            folder.move(join(source, name), join(target, name))
+
+    try:
+        folder = task_folder(names.sparkSession, location)
+    except Unreachable:
+        log.warning("Tasks cannot reach %s, so its files are moved one by one", location)
+        through_hadoop = Folder(names.sparkSession, location)
+        for (name,) in names.toLocalIterator():
+            through_hadoop.move(join(source, name), join(target, name))
+    else:
+        run_tasks(spread(names), move)
+
+
+def _entries(found: Iterable[FileInfo]) -> Iterator[pa.RecordBatch]:
+    rows = ((entry.path, entry.type == FileType.Directory, entry.mtime) for entry in found)
+    return (pa.record_batch(list(zip(*some)), ENTRY) for some in batched(rows, ENTRIES_PER_BATCH))
+
+
+def _opened(batches: Batches, folder: TaskFolder, recursive: bool) -> Batches:
+    """Replace each folder by what is in it."""
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"])).cast(ENTRY)
+        for key in batch.filter(batch["is_folder"])["key"].to_pylist():
+            yield from _entries(folder.system.get_file_info(FileSelector(key, True, recursive)))
+
 
-    def children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key in batch["key"].to_pylist():
-                yield from folder.entries(key).to_batches()
+def list_files(spark: SparkSession, folder: TaskFolder, key: str = "") -> DataFrame:
+    """The `key` and `modified_at` of the file at a key or of all under it, whatever their names and sizes.
 
-    top, schema = spark.range(1, numPartitions=1).select(F.lit("").alias("key")), from_arrow_schema(ENTRY)
-    found = level = checkpointed(top.mapInArrow(children, schema))
-    while not (folders := level.where("is_folder")).isEmpty():
-        level = checkpointed(folders.repartition(planned_tasks(spark)).mapInArrow(children, schema))
-        found = found.union(level)
-    return found.where(~F.col("is_folder")).drop("is_folder")
+    The folders of the top two levels are dealt out to tasks, which list the rest.
+    """
+    schema = from_arrow_schema(ENTRY)
+    entries = spark.createDataFrame(pa.Table.from_batches(_entries([folder.system.get_file_info(key)])), schema)
+    entries = entries.mapInArrow(partial(_opened, folder=folder, recursive=False), schema)
+    for recursive in (False, True):
+        entries = spread(entries).mapInArrow(partial(_opened, folder=folder, recursive=recursive), schema)
+    return checkpointed(entries.where(~F.col("is_folder")).drop("is_folder"))

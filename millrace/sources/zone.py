@@ -1,53 +1,49 @@
 """A folder of data files that jobs can write to again after a failure without doubling or losing rows.
 
-A zone is a plain Spark dataset that any tool can read. Spark writes each change to a hidden folder;
-a receipt then records its files, and only then are they moved into place. A retry with the same token
-finds the receipt and just finishes the moves. Replaced files are never deleted: they are kept under
-`_replaced/`, and go there only after their successors have arrived.
+A zone is a plain Spark dataset that any tool can read. Each partition holds one folder for each change that has
+added to it. Spark writes a change to a hidden folder, a receipt records it, and only then are its folders
+renamed into place, so no step handles single files. A retry with the same token finds the receipt and just
+finishes the renames. What is replaced is never deleted: it is kept under `_replaced/`, and goes there only after
+its successor has arrived.
 """
 
 import json
-import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
-from posixpath import basename, dirname
+from posixpath import basename, dirname, join
 from typing import Self
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import named
 from millrace.functions.payloads import LOSSLESS_JSON
+from millrace.operators.shape import conform
 from millrace.sources.folder import Folder
 
 STAGING, OPEN, DONE, REPLACED = "_staging", "_receipts/open", "_receipts/done", "_replaced"
+CHANGE = "zone_change"
 FORMAT_OPTIONS = {"parquet": {}, "json": LOSSLESS_JSON, "text": {"lineSep": "\n"}}
 
-# Spark spells one and the same file both `file:/a` and `file:///a`.
-URI_SCHEME = r"\A[^/]*/+"
-
 
 @dataclass(frozen=True)
 class Receipt:
-    """One change of a zone: the rows written, where they were staged, and the files that come and go."""
+    """One change of a zone: its name, its number of rows, the partitions that it adds to, and what it replaces."""
 
+    change: str
     rows: int
-    staging: str
-    added: list[str]
+    folders: list[str]
     replaced: list[str]
 
-    @property
-    def folders(self) -> list[str]:
-        """The partition folders that the change adds to."""
-        return sorted(set(map(dirname, self.added)))
-
 
 @dataclass(frozen=True)
 class Zone:
-    """Any number of jobs may append to a zone at once; only one at a time may replace files."""
+    """Any number of jobs may append to a zone at once; only one at a time may replace content."""
 
     spark: SparkSession
     location: str
@@ -67,56 +63,35 @@ class Zone:
         self.folder.create()
         return self
 
-    def read(self, folders: Sequence[str] = ()) -> DataFrame:
-        """The stored rows. Naming partition `folders` spares listing the others."""
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, or those in some `folders`, which spares listing the others."""
+        paths = [self.location] if folders is None else [f"{self.location}/{name}" for name in folders]
+        # With no folders to learn from, the text reader would take the partition columns for content.
+        if not paths or (self.format == "text" and not self.folder.matches("*=*")):
+            return conform(self.spark.range(0), self.schema)
         reader = self.spark.read.schema(self.schema).options(basePath=self.location, **FORMAT_OPTIONS[self.format])
-        paths = [f"{self.location}/{name}" for name in folders] or [self.location]
-        rows = reader.load(paths, self.format)
-        if self.format == "text" and not rows.inputFiles():
-            # With no folders to learn from, the text reader would take the partition columns for content.
-            rows = reader.load(paths, "parquet")
-        return rows.select(*map(named, self.schema.names))
+        return reader.load(paths, self.format).select(*map(named, self.schema.names))
 
-    def files(self, folders: Sequence[str] = ()) -> list[str]:
-        """The relative names of all data files, or of those in some partition `folders`."""
-        return [self.folder.name_of(uri) for uri in self.read(folders).inputFiles()]
+    def follow(self, reader: DataStreamReader) -> DataFrame:
+        """The rows of a zone without partitions as they arrive."""
+        options = {"recursiveFileLookup": "true", **FORMAT_OPTIONS[self.format]}
+        return reader.load(self.create().location, self.format, self.schema, **options)
 
-    def files_in(self, file_paths: DataFrame) -> list[str]:
-        """The relative names for a one-column table of `_metadata.file_path` values."""
-        return [self.folder.name_of(uri) for (uri,) in file_paths.distinct().collect()]
-
-    def read_files(self, names: Iterable[str]) -> DataFrame:
-        """The rows of these files; no other file is opened."""
-        rows = self.read()
-        uris = {self.folder.name_of(uri): re.sub(URI_SCHEME, "", uri) for uri in rows.inputFiles()}
-        return rows.where(F.regexp_replace("_metadata.file_path", URI_SCHEME, "").isin([uris[name] for name in names]))
+    def changes(self) -> list[str]:
+        """The folders that changes have added to the partitions."""
+        return self.folder.matches(join(self._any_partition, f"{CHANGE}=*"))
 
     def append(self, rows: DataFrame, token: str | None = None) -> int:
         """Add rows and return their number. With a token they are added once, however often this is called."""
-        if token is None:
-            return self._write(rows, self.location)
-        return self._commit(rows, token, lambda added: ())
-
-    def replace_files(self, names: Iterable[str], rows: DataFrame, token: str) -> int:
-        """Put `rows`, which may be read from this zone, in the place of these files."""
-        return self._commit(rows, token, lambda added: names)
+        return self._commit(rows, token or uuid4().hex, lambda _: [])
 
     def replace_partitions(self, rows: DataFrame, token: str) -> int:
         """Make `rows` the whole content of the partitions that they fall in."""
+        return self.recover()._commit(rows, token, self._content)
 
-        def in_same_folders(added: list[str]) -> list[str]:
-            folders = list(filter(self.folder.exists, set(map(dirname, added))))
-            return self.files(folders) if folders else []
-
-        return self.recover()._commit(rows, token, in_same_folders)
-
-    def replace(self, rows: DataFrame, token: str) -> int:
-        """Make `rows` the whole content of the zone. Files that Spark has not named are not taken for content."""
-
-        def spark_files(_: list[str]) -> list[str]:
-            return [name for name in self.files() if basename(name).startswith("part-")]
-
-        return self.recover()._commit(rows, token, spark_files)
+    def replace(self, rows: DataFrame, token: str, changes: list[str] | None = None) -> int:
+        """Put `rows`, which may be read from this zone, in the place of its whole content or of some `changes`."""
+        return self.recover()._commit(rows, token, lambda _: self._content(None) if changes is None else changes)
 
     def has(self, token: str) -> bool:
         """Whether the change with this token is complete."""
@@ -127,20 +102,27 @@ class Zone:
         return self._read_receipt(f"{DONE}/{_receipt_name(token)}")
 
     def is_settled(self) -> bool:
-        """Whether no change is halfway through moving its files."""
+        """Whether no change is halfway through being published."""
         return not self.folder.children(OPEN)
 
     def recover(self) -> Self:
         """Finish interrupted changes. Jobs that decide by a zone's content call this before they read it."""
         for name in self.folder.children(OPEN):
-            self._finish(name, self._read_receipt(f"{OPEN}/{name}"))
+            self._finish(name)
         return self
 
+    @property
+    def _any_partition(self) -> str:
+        return "/".join(["*=*"] * len(self.partition_by))
+
     def _read_receipt(self, path: str) -> Receipt:
         return Receipt(**json.loads(self.folder.read_text(path)))
 
-    def _write(self, rows: DataFrame, location: str) -> int:
-        rows = rows.select(*map(named, self.schema.names))
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(named, self.schema.names))
+
+    def _write(self, rows: DataFrame, location: str, change: str) -> int:
+        rows = self._as_stored(rows)
         if self.rebalance:
             # Adaptive execution packs small partitions into one task and splits a hot one over many.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -148,37 +130,44 @@ class Zone:
         writer = rows.observe(written, F.count("*").alias("rows")).write.options(**FORMAT_OPTIONS[self.format])
         if self.rows_per_file:
             writer.option("maxRecordsPerFile", self.rows_per_file)
+        writer.option("mapreduce.output.basename", f"part-{change}")
         writer.partitionBy(*self.partition_by).save(location, self.format, "append")
         return written.get["rows"]
 
-    def _commit(self, rows: DataFrame, token: str, replaced_by: Callable[[list[str]], Iterable[str]]) -> int:
+    def _commit(self, rows: DataFrame, token: str, replaced_in: Callable[[list[str]], list[str]]) -> int:
         name = _receipt_name(token)
         if self.folder.exists(f"{OPEN}/{name}"):
-            self._finish(name, self._read_receipt(f"{OPEN}/{name}"))
+            self._finish(name)
         if self.has(token):
             return self.receipt(token).rows
 
         staging = self.folder.scratch(STAGING)
         try:
-            count = self._write(rows, staging.location)
-            added = Zone(self.spark, staging.location, self.schema).files() if count else []
-            receipt = Receipt(count, staging.name, added, sorted(replaced_by(added)))
+            count = self._write(rows, staging.location, basename(staging.name))
+            folders = Folder(self.spark, staging.location).matches(self._any_partition) if count else []
+            receipt = Receipt(basename(staging.name), count, folders, replaced_in(folders))
         except Exception:
             staging.remove()
             raise
         self.folder.write_text(f"{OPEN}/{name}", json.dumps(asdict(receipt)))
-        self._finish(name, receipt)
+        self._finish(name)
         staging.remove()
         return count
 
-    def _finish(self, name: str, receipt: Receipt) -> None:
-        self.folder.move_all({f"{receipt.staging}/{file}": file for file in receipt.added})
-        self.folder.move_all({file: f"{REPLACED}/{basename(receipt.staging)}/{file}" for file in receipt.replaced})
-        self._announce(receipt.folders)
+    def _finish(self, name: str) -> None:
+        self._publish(self._read_receipt(f"{OPEN}/{name}"))
         self.folder.move(f"{OPEN}/{name}", f"{DONE}/{name}")
 
-    def _announce(self, folders: Sequence[str]) -> None:
-        """Called when files have arrived in these folders. A plain zone has nobody to tell."""
+    def _content(self, folders: list[str] | None) -> list[str]:
+        """What a receipt must name to replace these partitions, or all."""
+        wanted = set(folders or ())
+        return [name for name in self.changes() if folders is None or dirname(name) in wanted]
+
+    def _publish(self, receipt: Receipt) -> None:
+        for folder in receipt.folders:
+            self.folder.move(join(STAGING, receipt.change, folder), join(folder, f"{CHANGE}={receipt.change}"))
+        for name in receipt.replaced:
+            self.folder.move(name, join(REPLACED, receipt.change, name))
 
 
 def _receipt_name(token: str) -> str:

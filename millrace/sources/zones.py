@@ -14,6 +14,11 @@ def raw_zone(spark: SparkSession, location: str) -> Zone:
     return Zone(spark, location, schemas.RAW_EVENT, "text", ("raw_type",))
 
 
+def landing_journal(spark: SparkSession, location: str) -> Zone:
+    """Which messages of which batches have landed in the raw zone, and under what type."""
+    return Zone(spark, location, schemas.LANDING, rebalance=False)
+
+
 def dead_letter_zone(spark: SparkSession, location: str) -> Zone:
     """Messages that ingestion rejected, as JSON in a folder per route."""
     return Zone(spark, location, schemas.DEAD_LETTER, "json", ("route",))
@@ -36,7 +41,7 @@ def undecodable_zone(spark: SparkSession, location: str) -> Zone:
 
 
 def outbox(spark: SparkSession, location: str) -> Zone:
-    """An outgoing stream as files of `key` and `value`, which consumers follow with a file stream."""
+    """An outgoing stream as files of `key` and `value`, which consumers can `follow`."""
     return Zone(spark, location, schemas.OUTGOING_MESSAGE, rebalance=False)
 
 

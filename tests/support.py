@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.sources.folder import Folder
+from millrace.sources.task_files import move_files
+from millrace.sources.zone import CHANGE
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -63,8 +65,8 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def canonical_json(text: str) -> str:
-    """JSON in one fixed spelling."""
-    return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+    """JSON in one fixed spelling. Integers keep every digit and differ from other numbers."""
+    return json.dumps(json.loads(text), sort_keys=True)
 
 
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -72,7 +74,8 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for file in Path(folder).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {file.stem} AS FROM read_parquet('{file}')")
+            files = file / "*.parquet" if file.is_dir() else file
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM read_parquet('{files}')")
         relation = connection.sql(statement)
         return list(relation.columns), relation.fetchall()
 
@@ -94,6 +97,11 @@ def data_files(location) -> set[str]:
     return {str(name) for name in names if not any(part.startswith(("_", ".")) for part in name.parts)}
 
 
+def partition_of(name: str) -> str:
+    """The partition folder of a data file, without the folder of its change."""
+    return "/".join(part for part in Path(name).parent.parts if not part.startswith(CHANGE))
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan with which the rows were really computed."""
     rows.collect()
@@ -104,16 +112,26 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def failing_move(location, after: int = 0, towards: str = "") -> Iterator[None]:
-    """Break off the job inside once it has moved `after` data files within `location`, and expect it to fail."""
+    """Break off the job inside after so many moves of data within `location`, and expect it to fail."""
     move, moves = Folder.move, itertools.count()
 
     def move_or_fail(folder: Folder, source: str, target: str) -> None:
-        is_watched = folder.location == str(location) and "part-" in target and target.startswith(towards)
+        is_watched = folder.location == str(location) and CHANGE in target and target.startswith(towards)
         if is_watched and next(moves) >= after:
             raise OSError("the store went away")
         move(folder, source, target)
 
-    with patch.object(Folder, "move", move_or_fail), pytest.raises(Exception, match="the store went away"):
+    def move_some_files(names: DataFrame, lake: str, source: str, target: str) -> None:
+        is_watched = lake == str(location) and target.startswith(towards)
+        move_files(names.limit(after) if is_watched else names, lake, source, target)
+        if is_watched:
+            raise OSError("the store went away")
+
+    with (
+        patch.object(Folder, "move", move_or_fail),
+        patch("millrace.sources.lake.move_files", move_some_files),
+        pytest.raises(Exception, match="the store went away"),
+    ):
         yield
 
 

@@ -3,14 +3,17 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.schemas import BIGINT, TEXT, struct
+from millrace.schemas import BIGINT, EVENT, TEXT, struct
+from millrace.session import stored_and_counted
+from millrace.sources.folder import Folder
 from millrace.sources.keyed_table import KeyedTable
-from millrace.sources.lake import Lake
+from millrace.sources.lake import FILE, Lake
 from millrace.sources.zone import Zone
 from tests.samples import lake_rows, put_file
 from tests.support import bag, column, data_files, failing_move, table
@@ -79,19 +82,43 @@ def test_a_replacement_leaves_foreign_files_alone(spark, work, rows):
     assert "notes.txt" in data_files(work)
 
 
-def test_single_files_are_read_whatever_their_names(zone, rows):
-    zone.append(rows)
-    names = zone.files_in(zone.read().where("number > 0").select("_metadata.file_path"))
-    assert set(names) < data_files(zone.location)
-    assert bag(zone.read_files(names)) == bag(rows.where("number > 0"))
+def test_a_change_costs_the_same_few_moves_however_many_files_it_has(spark, work):
+    lake, zone = Lake(spark, f"{work}/lake", rows_per_file=1), Zone(spark, f"{work}/zone", EVENT, rows_per_file=1)
+    for store in (lake, zone):
+        store.append(lake_rows(spark, *[{}] * 40), "first")
+        with patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
+            assert store.replace(store.read(), "second") == len(data_files(store.location)) == 40
+        assert move.call_count <= 4
+        assert all(receipt.stat().st_size < 200 for receipt in Path(store.location, "_receipts/done").iterdir())
+
+
+@pytest.mark.parametrize("place", ["local", "mounted", "unreachable"])
+def test_single_files_of_the_lake_are_replaced_whatever_their_names(spark, work, monkeypatch, place):
+    if place == "unreachable":
+        monkeypatch.setattr(Folder, "resolved", "unknown://store")
+    lake = Lake(spark, f"viewfs://store/mounted/{uuid4().hex}" if place == "mounted" else work)
+    events = lake_rows(spark, *[{"event_id": number, "event_type": kind} for number, kind in enumerate(ODD_KINDS)])
+    lake.append(events, "first")
+    files = stored_and_counted(lake.read().where("event_id > 0").select(lake.file_name()))
+    assert lake.replace_files(files, lake.read_files(files), "second") == len(ODD_KINDS) - 1
+    assert lake.files().join(files.rows, FILE).isEmpty()
+    assert bag(lake.read()) == bag(events)
+
+
+def test_an_interrupted_append_to_the_lake_is_finished(spark, work):
+    lake, events = Lake(spark, work), lake_rows(spark, *[{"event_type": kind} for kind in ODD_KINDS])
+    with failing_move(work, after=3):
+        lake.append(events, "run")
+    lake.append(events.limit(0), "run")
+    assert bag(lake.written_by("run")) == bag(lake.read()) == bag(events)
 
 
 def test_a_zone_works_on_a_file_system_with_a_host_name(spark, rows):
     zone = Zone(spark, f"viewfs://store/mounted/{uuid4().hex}", PAIR, partition_by=("kind",))
     zone.append(rows, "first")
-    names = zone.files_in(zone.read().where("number > 0").select("_metadata.file_path"))
-    zone.replace_files(names, zone.read_files(names), "second")
-    assert not set(names) & set(zone.files())
+    before = zone.changes()
+    zone.replace(zone.read(before[1:]), "second", before[1:])
+    assert set(before) & set(zone.changes()) == {before[0]}
     assert bag(zone.read()) == bag(rows)
 
 
@@ -116,7 +143,7 @@ def test_a_scan_opens_no_other_partition(spark, work, in_catalog):
 
 @pytest.fixture
 def keyed(spark, work) -> KeyedTable:
-    return KeyedTable(spark, work, PAIR, keys=("kind",), order=("number",), max_recent_files=3)
+    return KeyedTable(spark, work, PAIR, keys=("kind",), order=("number",), parts=1, max_recent_puts=3)
 
 
 def test_puts_add_files_until_these_are_merged(spark, keyed):
@@ -128,6 +155,14 @@ def test_puts_add_files_until_these_are_merged(spark, keyed):
     assert bag(keyed.read()) == bag([(4, "a"), *[(number, f"only {number}") for number in range(5)]])
 
 
+def test_one_put_rewrites_one_part_of_the_table(spark, keyed):
+    replace(keyed, parts=10).restore(table(spark, PAIR, [(0, str(number)) for number in range(300)] + [(0, None)]))
+    before = data_files(keyed.location)
+    keyed.merge(table(spark, PAIR, [(1, None)]), "run")
+    assert (len(before), len(before & data_files(keyed.location))) == (10, 9)
+    assert (keyed.read().count(), bag(keyed.read().where("number > 0"))) == (301, [(1, None)])
+
+
 def test_a_failed_merge_leaves_the_table_readable(spark, keyed):
     keyed.restore(table(spark, PAIR, [(0, "a"), (0, "b")]))
     newer = table(spark, PAIR, [(1, "a")])
