@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import schemas
-from millrace.plans import arrays, curate, deliver, ingest, load, maintain, publish, recover, relay
+from millrace.plans import arrays, curate, deliver, erase, ingest, load, maintain, publish, recover, relay
 from millrace.queries.catalogue import all_queries
 from millrace.reports import audience, journeys, lake_health, summaries
 from millrace.reports.csv_quality import infer_columns
@@ -100,6 +100,12 @@ def ingest_batches(job: Invocation, batches: str, raw: str, errors: str, runner:
     return flows.stream_ingest(rows, raw, errors, runner) if runner else ingest.ingest(rows, raw, errors, job.run.id)
 
 
+@command
+def ingest_documents(job: Invocation, requests: str, raw: str, errors: str, output: str | None = None) -> None:
+    """Ingest batches that come as JSON request documents, and show the counts of each or write them as Parquet."""
+    _hand_over(ingest.ingest_requests(Documents(requests).read(job.spark), raw, errors, job.run.id), output)
+
+
 @command
 def curate_events(
     job: Invocation, raw: str, lake: str, quarantine: str, table: str | None = None, runner: StreamRunner | None = None
@@ -155,6 +161,13 @@ def publish_requests(job: Invocation, requests: str, outbox: str, unsent: str, m
     return publish.publish_requests(rows, job.downstream(outbox, unsent, max_bytes), job.run.id)
 
 
+@command
+def publish_documents(job: Invocation, requests: str, outbox: str, unsent: str, max_bytes: int | None = None) -> object:
+    """Publish the open records of JSON request documents under their event types."""
+    documents = Documents(requests).read(job.spark)
+    return publish.publish_documents(documents, job.downstream(outbox, unsent, max_bytes), job.run.id)
+
+
 @command
 def publish_table(
     job: Invocation, records: str, outbox: str, unsent: str, key: str = "event_type", max_bytes: int | None = None
@@ -175,6 +188,15 @@ def relay_messages(
     return relay.relay(rows, stream, archive, dead_letters, job.run)
 
 
+@command
+def enrich_profiles(
+    job: Invocation, messages: str, table: str, outbox: str, dead_letters: str, runner: StreamRunner
+) -> None:
+    """Publish stream messages again with their users' purchases from a table loaded with --columns purchases."""
+    rows, records = job.rows(messages, schemas.STREAM_MESSAGE, runner), load.loaded_table(job.spark, table)
+    flows.stream_profiles(rows, records, zones.outbox(job.spark, outbox), dead_letters, runner)
+
+
 @command
 def dedup_messages(job: Invocation, messages: str, outbox: str, runner: StreamRunner) -> None:
     """Forward stream messages, holding back those that were sent again within an hour."""
@@ -194,9 +216,20 @@ def rebuild_archive(job: Invocation, messages: str, archive: str, dead_letters:
 
 
 @command
-def enrich_files(job: Invocation, source: str, target: str, packed: bool = False) -> object:
-    """Mark every record of each JSON array file as enriched."""
-    return arrays.enrich_files(job.spark, Documents(source, packed), target, job.run.id)
+def enrich_files(
+    job: Invocation, source: str, target: str, target_key: str = "object_key", packed: bool = False
+) -> object:
+    """Mark every record of each JSON array file as enriched. --target-key is a SQL expression over object_key."""
+    return arrays.enrich_files(job.spark, Documents(source, packed), target, job.run.id, F.expr(target_key))
+
+
+@command
+def deliver_files(
+    job: Invocation, source: str, target: str, outbox: str, unsent: str, target_key: str = "object_key"
+) -> object:
+    """Enrich JSON array files, then publish their records by event type."""
+    downstream = job.downstream(outbox, unsent, None)
+    return arrays.deliver_files(job.spark, Documents(source), target, downstream, job.run.id, F.expr(target_key))
 
 
 @command
@@ -216,10 +249,15 @@ def load_csv(
     key: str = "event_id",
     runner: StreamRunner | None = None,
 ) -> object:
-    """Load CSV uploads into a key-value table. --columns is a list like 'id bigint, note string', or 'infer'."""
-    source, schema = Documents(uploads), schemas.PURCHASE
-    if columns:
-        schema = infer_columns(source.read(job.spark)) if columns == "infer" else StructType.fromDDL(columns)
+    """Load CSV uploads with whatever columns each has into a key-value table.
+
+    For a typed table, --columns is 'purchases', 'infer' or a list like 'id bigint, note string'.
+    """
+    source = Documents(uploads)
+    if columns == "infer":
+        schema = infer_columns(source.read(job.spark))
+    else:
+        schema = schemas.PURCHASE if columns == "purchases" else columns and StructType.fromDDL(columns)
     targets = load.LoadTargets(table, source.root(job.spark), rejects, notices, schema, (key,))
     if runner:
         return flows.stream_load_csv(job.spark, source, targets, runner)
@@ -274,7 +312,7 @@ def backfill(
 @command
 def dedup_lake(job: Invocation, lake: str, table: str | None = None, where: str | None = None) -> object:
     """Remove the copies that retries left in the lake. --where picks partitions, like 'year = 2024'."""
-    return {"rows": maintain.deduplicate(job.whole_lake(lake, table), job.run.id, where)}
+    return {"rows": maintain.deduplicate(job.whole_lake(lake, table), job.run.id, where).rows}
 
 
 @command
@@ -290,6 +328,12 @@ def compact_lake(
     return {"partitions_rewritten": partitions.where(F.col("files") > F.col("files_needed")).count()}
 
 
+@command
+def erase_users(job: Invocation, users: str, lake: str, raw: str, records: str, table: str | None = None) -> object:
+    """Erase for good all that belongs to a `user_id` of a Parquet table from the three stores."""
+    return erase.erase_users(job.spark.read.parquet(users), job.lake(lake, table), raw, records)
+
+
 @command
 def replay_dead_letters(job: Invocation, errors: str, raw: str) -> object:
     """Land the dead letters that pass once former field names are renamed."""

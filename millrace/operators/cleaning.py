@@ -10,7 +10,6 @@ from pyspark.sql.types import DataType, NumericType, StructType, TimestampType
 from millrace.functions.columns import named
 from millrace.functions.csv_text import clean_name, is_missing, split_cells, split_records
 from millrace.functions.numbers import parse_number
-from millrace.functions.paths import parquet_sibling
 from millrace.functions.times import date_parts, parse_iso_time
 from millrace.operators.reuse import with_column_once
 from millrace.operators.shape import conform, normalize_names
@@ -84,14 +83,14 @@ def clean_table(rows: DataFrame, clock: datetime) -> DataFrame:
     return with_derived_columns(filled.distinct(), clock)
 
 
-def completion_notices(files: DataFrame) -> DataFrame:
-    """One audit row per file that says where its copy went and how many rows it had."""
+def completion_notices(files: DataFrame, target: Column) -> DataFrame:
+    """One audit row per file that says how many rows it had, and that its copy went to `target`."""
     source = F.col("object_key")
-    target = parquet_sibling(source)
     return files.select(
         source,
         target.alias("parquet_key"),
         F.format_string("File %s processed", source).alias("subject"),
         F.format_string("CSV file %s processed and stored as %s.", source, target).alias("message"),
         F.greatest(F.size(split_records(F.col("body"))) - 1, F.lit(0)).cast("bigint").alias("rows_read"),
+        "uploaded_at",
     )

@@ -2,11 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from millrace.functions import json_text, open_json
 from millrace.functions.columns import first_true
 from millrace.functions.payloads import encode_json, routing_key
+from millrace.operators.reuse import with_column_once
 from millrace.operators.unnest import unnest
-from millrace.schemas import STREAM_POSITION
+from millrace.schemas import REQUEST_POSITION, STREAM_POSITION
 
 
 def requested_records(requests: DataFrame) -> DataFrame:
@@ -27,11 +30,37 @@ def address(records: DataFrame, key: Column, max_bytes: int | None = None) -> Da
     return drafts.withColumn("reason", send_fault(F.col("key"), F.col("body"), max_bytes))
 
 
+def address_documents(requests: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """`address` for the open `records` in each JSON `body`, with its `object_key` and their `position` from 0.
+
+    An element that is no object has the reason `not_object`. A document that is no object, or whose `records` is
+    neither a list nor null, gives one row with the reason `request`.
+    """
+    body, request, record, is_damaged = F.col("body"), F.col("request"), F.col("record"), F.col("is_damaged")
+    kind = F.coalesce(open_json.kind_of(open_json.field(request, "records")), F.lit("null"))
+    listed = F.when(kind == "array", json_text.value_named(json_text.members(body), "records"))
+    parsed = with_column_once(requests, "request", open_json.parse_object(body))
+    parsed = with_column_once(parsed, "listed", listed)
+    parsed = parsed.withColumn("is_damaged", request.isNull() | ~kind.isin("array", "null"))
+    texts = F.when(is_damaged, F.array(body)).otherwise(json_text.parts(F.col("listed")))
+    lists = with_column_once(parsed, "texts", texts).select("object_key", is_damaged, "texts")
+    elements = unnest(lists, "object_key", "texts", "position", "body")
+
+    key = routing_key(open_json.field_as_sent(body, record, "event_type"))
+    keyed = with_column_once(elements.withColumn("record", open_json.parse_object(body)), "key", key)
+    fault = first_true(request=is_damaged, not_object=record.isNull())
+    reason = F.coalesce(fault, send_fault(F.col("key"), body, max_bytes))
+    return keyed.select("object_key", "position", "key", body, reason.alias("reason"))
+
+
 def outgoing(rows: DataFrame, key: Column, body: Column) -> DataFrame:
-    """Messages as key and bytes. Rows that came from a stream name their place in it as `origin`."""
-    is_relayed = set(STREAM_POSITION.names) <= set(rows.columns)
-    origin = F.struct(*STREAM_POSITION.names) if is_relayed else F.lit(None).cast(STREAM_POSITION)
-    return rows.select(key.alias("key"), body.cast("binary").alias("value"), origin.alias("origin"))
+    """Messages as key and bytes. Rows from a stream or a request name their place in it as `origin` or `request`."""
+
+    def place(kind: StructType) -> Column:
+        return F.struct(*kind.names) if set(kind.names) <= set(rows.columns) else F.lit(None).cast(kind)
+
+    places = place(STREAM_POSITION).alias("origin"), place(REQUEST_POSITION).alias("request")
+    return rows.select(key.alias("key"), body.cast("binary").alias("value"), *places)
 
 
 def take_oldest(messages: DataFrame, limit: int = 100) -> DataFrame:

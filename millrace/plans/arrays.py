@@ -1,24 +1,28 @@
-"""JSON array files: handing the lake over as such files, and enriching them."""
+"""JSON array files: handing the lake over as such files, enriching them, and publishing their records."""
 
 import logging
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.payloads import encode_json
 from millrace.operators.enrichment import enrich_arrays
 from millrace.operators.reuse import cached
+from millrace.plans.publish import Downstream, publish_documents
+from millrace.run import token
 from millrace.schemas import INT, TEXT, struct
 from millrace.sources.documents import Documents
-from millrace.sources.named_files import key_runs, write_text_files
+from millrace.sources.named_files import read_text_files, write_text_files
+from millrace.sources.tables import over_all_cores
+from millrace.sources.task_files import task_folder
 from millrace.sources.zone import Zone
 
 log = logging.getLogger(__name__)
 
+OUTCOME = struct(object_key=TEXT, reason=TEXT, records=INT, target_key=TEXT)
+
 
 @dataclass(frozen=True)
 class EnrichCounts:
@@ -28,40 +32,87 @@ class EnrichCounts:
     rejected_files: int
 
 
-def enrichment_listing(spark: SparkSession, target: str) -> Zone:
-    """Each source file of the last enrichment with its number of `records`, or the `reason` for rejecting it."""
-    return Zone(spark, f"{target}/_enrichment/files", struct(object_key=TEXT, reason=TEXT, records=INT), "json")
+@dataclass(frozen=True)
+class ArrayDeliveryCounts(EnrichCounts):
+    """Also what became of the enriched records."""
 
+    published: int
+    failed_record_count: int
 
-def enrich_files(spark: SparkSession, source: Documents, target: str, run_id: str) -> EnrichCounts:
-    """Write each array file to the same key under `target` with every record marked as enriched."""
-    with cached(enrich_arrays(source.read(spark))) as files:
-        write_text_files(files.where(F.col("reason").isNull()), target, F.col("object_key"), F.col("body"))
-        enrichment_listing(spark, target).replace(files, run_id)
+
+def enrichment_listing(spark: SparkSession, target: str) -> Zone:
+    """Each source of the last enrichment with its `records` and `target_key`, or the `reason` for rejecting it."""
+    return Zone(spark, f"{target}/_enrichment/files", OUTCOME, "json")
+
+
+def _with_targets(documents: DataFrame, target_key: Column | None) -> DataFrame:
+    if target_key is None:
+        return documents.withColumn("target_key", F.col("object_key"))
+    aimed = documents.withColumn("target_key", target_key)
+    if clash := aimed.groupBy("target_key").count().where("count > 1 OR target_key IS NULL").first():
+        raise ValueError(f"Each source needs a target key of its own, but {clash['count']} have {clash.target_key!r}")
+    return aimed
+
+
+def enrich_files(
+    spark: SparkSession,
+    source: Documents,
+    target: str,
+    run_id: str,
+    target_key: Column | None = None,
+    filesystem: FileSystem | None = None,
+) -> EnrichCounts:
+    """Write each array file under `target` with every record marked as enriched.
+
+    A file keeps its key, unless `target_key` makes another of its `file_id`, `object_key` or `uploaded_at`.
+    Tasks write through `filesystem`, if one is given that is rooted at `target`.
+    """
+    folder, documents = task_folder(spark, target, filesystem), _with_targets(source.read(spark), target_key)
+    with cached(enrich_arrays(over_all_cores(documents), "target_key")) as files:
+        write_text_files(files.where(F.col("reason").isNull()), folder, F.col("target_key"), F.col("body"))
+        enrichment_listing(spark, target).replace(files, token("enrich", run_id))
         counts = EnrichCounts(*files.agg(F.coalesce(F.sum("records"), F.lit(0)), F.count("reason")).first())
     log.info("Run %s: %s", run_id, counts)
     return counts
 
 
+def deliver_files(
+    spark: SparkSession,
+    source: Documents,
+    target: str,
+    downstream: Downstream,
+    run_id: str,
+    target_key: Column | None = None,
+    filesystem: FileSystem | None = None,
+) -> ArrayDeliveryCounts:
+    """Enrich the array files, then publish each written array as a request that is named after its target key."""
+    enriched = enrich_files(spark, source, target, token("deliver-files", run_id), target_key, filesystem)
+    keys = enrichment_listing(spark, target).read().where(F.col("reason").isNull()).select("target_key")
+    arrays = read_text_files(keys.toDF("object_key"), task_folder(spark, target, filesystem))
+    requests = arrays.withColumn("body", F.concat(F.lit('{"records":'), "body", F.lit("}")))
+    sent = publish_documents(requests, downstream, token("deliver-files", run_id))
+    return ArrayDeliveryCounts(enriched.processed, enriched.rejected_files, sent.published, sent.failed_record_count)
+
+
 def array_export(spark: SparkSession, target: str) -> Zone:
     """An export: every file is one row, whose `body` is a JSON array."""
     return Zone(spark, target, struct(body=TEXT), "text", rebalance=False, rows_per_file=1)
 
 
-def export_arrays(events: DataFrame, target: str, run_id: str, max_records: int = 5000) -> int:
-    """Replace the export by array files of one event type and at most `max_records`, and return their number.
+def packed_arrays(events: DataFrame, max_records: int) -> DataFrame:
+    """The events as JSON arrays of one type and at most `max_records`.
 
-    Each task packs the rows that it has read, so nothing is shuffled and a frequent type is no burden.
+    Each task numbers the rows that it has read, so a frequent type is no burden and only whole arrays are shuffled.
     """
+    objects = events.select("event_type", encode_json(F.struct("*")).alias("object"))
+    # A full order makes a retried task cut the same arrays.
+    in_order = objects.sortWithinPartitions("event_type", "object")
+    chunked = in_order.withColumn("chunk", F.call_function("div", F.monotonically_increasing_id(), F.lit(max_records)))
+    body = F.concat(F.lit("["), F.array_join(F.collect_list("object"), ","), F.lit("]"))
+    return chunked.groupBy("event_type", "chunk").agg(body.alias("body")).select("body")
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in key_runs(batches):
-            objects = (text for run in runs for text in run["object"].to_pylist())
-            for chunk in batched(objects, max_records):
-                yield pa.record_batch({"body": pa.array([b"[" + b",".join(chunk) + b"]"], pa.string())})
 
-    objects = events.sortWithinPartitions("event_type").select(
-        "event_type", encode_json(F.struct("*")).cast("binary").alias("object")
-    )
+def export_arrays(events: DataFrame, target: str, run_id: str, max_records: int = 5000) -> int:
+    """Replace the export by array files of one event type and at most `max_records`, and return their number."""
     export = array_export(events.sparkSession, target)
-    return export.replace(objects.mapInArrow(pack, export.schema), run_id)
+    return export.replace(packed_arrays(events, max_records), token("export", run_id))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import screening
 from millrace.operators.reuse import cached
-from millrace.run import Run
+from millrace.run import Run, token
 from millrace.sources import zones
 from millrace.sources.lake import Lake
 from millrace.sources.lines import read_lines
@@ -24,33 +24,35 @@ class CurateCounts:
     quarantined: int
 
 
-def store_screened(screened: DataFrame, store: Callable[[DataFrame], int], quarantine: str, run: Run) -> CurateCounts:
-    """Hand the accepted events to `store` and quarantine the rest, screening the input only once."""
-    rejects = zones.quarantine_zone(screened.sparkSession, quarantine)
-    with cached(screening.without_accepted_text(screening.require_storable_type(screened))) as rows:
+def store_screened(
+    screened: DataFrame, store: Callable[[DataFrame, str], int], quarantine: str, run: Run, job: str
+) -> CurateCounts:
+    """Hand the accepted events and the job's token to `store` and quarantine the rest, screening only once."""
+    rejects, change = zones.quarantine_zone(screened.sparkSession, quarantine), token(job, run.id)
+    with cached(screening.without_accepted_text(screened)) as rows:
         counts = CurateCounts(
-            written=store(screening.accepted(rows)),
-            quarantined=rejects.append(screening.quarantine_rows(rows, run), run.id),
+            written=store(screening.accepted(rows), change),
+            quarantined=rejects.append(screening.quarantine_rows(rows, run), change),
         )
-    log.info("Run %s: %s", run.id, counts)
+    log.info("Run %s: %s", change, counts)
     return counts
 
 
-def _append_screened(screened: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
-    def append(events: DataFrame) -> int:
-        return lake.append(screening.lake_rows(events, lake.schema, run), run.id)
+def _append_screened(screened: DataFrame, lake: Lake, quarantine: str, run: Run, job: str) -> CurateCounts:
+    def append(events: DataFrame, change: str) -> int:
+        return lake.append(screening.lake_rows(events, lake.schema, run), change)
 
-    return store_screened(screened, append, quarantine, run)
+    return store_screened(screened, append, quarantine, run, job)
 
 
-def curate_lines(lines: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
+def curate_lines(lines: DataFrame, lake: Lake, quarantine: str, run: Run, job: str = "curate") -> CurateCounts:
     """Append each non-blank line to the lake, under its own date however late, or quarantine it with a reason."""
-    return _append_screened(screening.screen_lines(lines, lake.schema), lake, quarantine, run)
+    return _append_screened(screening.screen_lines(lines, lake.schema), lake, quarantine, run, job)
 
 
 def curate_table(events: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
     """Append each row of a typed, possibly nested table to the lake, or quarantine it with a reason."""
-    return _append_screened(screening.screen_table(events, lake.schema), lake, quarantine, run)
+    return _append_screened(screening.screen_table(events, lake.schema), lake, quarantine, run, "curate-table")
 
 
 def curate(spark: SparkSession, raw: str, processed: str, quarantine: str, table: str, run: Run) -> CurateCounts:
@@ -61,7 +63,7 @@ def curate(spark: SparkSession, raw: str, processed: str, quarantine: str, table
 def backfill(events: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
     """Make a typed event table the whole content of the partitions that it covers, so a rerun adds nothing."""
 
-    def replace(accepted: DataFrame) -> int:
-        return lake.replace_partitions(screening.lake_rows(accepted, lake.schema, run), run.id)
+    def replace(accepted: DataFrame, change: str) -> int:
+        return lake.replace_partitions(screening.lake_rows(accepted, lake.schema, run), change)
 
-    return store_screened(screening.screen_table(events, lake.schema), replace, quarantine, run)
+    return store_screened(screening.screen_table(events, lake.schema), replace, quarantine, run, "backfill")

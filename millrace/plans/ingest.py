@@ -4,9 +4,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.operators.reuse import cached
-from millrace.operators.routing import dead_letters, raw_events, route_batches
+from millrace.operators.routing import dead_letters, raw_events, route_batches, route_requests
+from millrace.run import token
+from millrace.session import checkpointed
 from millrace.sources import zones
 
 log = logging.getLogger(__name__)
@@ -20,13 +23,34 @@ class IngestCounts:
     failed: int
 
 
-def ingest(batches: DataFrame, raw_zone: str, error_zone: str, run_id: str) -> IngestCounts:
-    """Store every message exactly once. A bad message never stops the run; a failed write does."""
-    spark = batches.sparkSession
+def _store(routed: DataFrame, raw_zone: str, error_zone: str, change: str) -> IngestCounts:
+    counts = IngestCounts(
+        processed=zones.raw_zone(routed.sparkSession, raw_zone).append(raw_events(routed), change),
+        failed=zones.dead_letter_zone(routed.sparkSession, error_zone).append(dead_letters(routed), change),
+    )
+    log.info("Run %s: %s", change, counts)
+    return counts
+
+
+def ingest(batches: DataFrame, raw_zone: str, error_zone: str, run_id: str, journal: str | None = None) -> IngestCounts:
+    """Store every message exactly once. A bad message never stops the run; a failed write does.
+
+    Raw events are stored as they were sent. A `journal` keeps the batch and position that each came from.
+    """
+    change = token("ingest", run_id)
     with cached(route_batches(batches)) as routed:
-        counts = IngestCounts(
-            processed=zones.raw_zone(spark, raw_zone).append(raw_events(routed), run_id),
-            failed=zones.dead_letter_zone(spark, error_zone).append(dead_letters(routed), run_id),
-        )
-    log.info("Run %s: %s", run_id, counts)
+        counts = _store(routed, raw_zone, error_zone, change)
+        if journal:
+            zones.landing_journal(batches.sparkSession, journal).append(routed.where(F.col("route") == "raw"), change)
     return counts
+
+
+def ingest_requests(documents: DataFrame, raw_zone: str, error_zone: str, run_id: str) -> DataFrame:
+    """`ingest` for batches that come as JSON documents. Returns each `object_key` with its `processed` and `failed`."""
+    is_raw = F.col("route") == "raw"
+    with cached(route_requests(documents)) as routed:
+        _store(routed, raw_zone, error_zone, token("ingest-requests", run_id))
+        counts = routed.groupBy(F.col("batch_id").alias("file_id")).agg(
+            F.count_if(is_raw).alias("processed"), F.count_if(~is_raw).alias("failed")
+        )
+        return checkpointed(documents.select("file_id", "object_key").join(counts, "file_id", "left").fillna(0))

@@ -1,56 +1,66 @@
 """Loading: CSV uploads and single puts go into key-value tables."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import named
 from millrace.functions.paths import parquet_sibling
-from millrace.operators import cleaning
+from millrace.operators import cleaning, own_types
 from millrace.operators.reuse import cached
 from millrace.operators.shape import conform, split_on_required
-from millrace.run import Run
+from millrace.reports.csv_quality import infer_csv_types
+from millrace.run import Run, token
 from millrace.schemas import BIGINT, INSTANT, INT, PURCHASE, TEXT, struct
+from millrace.session import stored_and_counted
 from millrace.sources import zones
 from millrace.sources.documents import Documents
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.named_files import read_parquet_files, write_parquet_files
+from millrace.sources.own_columns import write_own_columns
 from millrace.sources.scans import scan_csv
+from millrace.sources.task_files import TaskFolder, task_folder
 from millrace.sources.zone import Zone
 
 log = logging.getLogger(__name__)
 
 # Where a loaded record came from. Keeping this lets a file that is found late lose against newer data.
 PLACE_IN_UPLOADS = struct(uploaded_at=INSTANT, file_id=BIGINT, row_in_file=INT)
+WHOLE_ROW = struct(key=TEXT, record=TEXT, processed_at=INSTANT)
 
 
 @dataclass(frozen=True)
 class LoadTargets:
-    """Where a load writes, and the CSV `columns` by cleaned name, of which `keys` identify a record.
+    """Where a load writes, and the cleaned names of the `keys` that identify a record.
 
-    To keep the Parquet copies beside their sources, give the uploads' folder as `copies`.
+    With `columns`, the table and all copies have just these. Without, each copy has the columns and types of its
+    own file, and the table holds each row whole as a JSON `record` under the text of its one `key`.
+
+    To keep the Parquet copies beside their sources, give the uploads' folder as `copies`. Tasks write them through
+    `filesystem`, if one is given that is rooted there.
     """
 
     table: str
     copies: str
     rejects: str
     notices: str
-    columns: StructType = field(default_factory=lambda: PURCHASE)
+    columns: StructType | None = None
     keys: tuple[str, ...] = ("event_id",)
+    filesystem: FileSystem | None = None
 
     def records(self, spark: SparkSession) -> KeyedTable:
-        """The key-value table, in which the last row of the latest upload holds."""
-        schema = struct(_cleaned_schema(spark, self.columns), PLACE_IN_UPLOADS, source_key=TEXT)
-        return KeyedTable(spark, self.table, schema, self.keys, order=(*PLACE_IN_UPLOADS.names, "processed_at"))
+        """The key-value table."""
+        return loaded_table(spark, self.table, self.columns, self.keys)
 
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """Files loaded and rows rejected for lacking a key."""
+    """Files loaded for the first time, and their rows that were rejected for lacking a key."""
 
     files: int
     rejected_rows: int
@@ -60,6 +70,15 @@ def _cleaned_schema(spark: SparkSession, columns: StructType) -> StructType:
     return cleaning.with_derived_columns(conform(spark.range(0), columns), F.current_timestamp()).schema
 
 
+def loaded_table(
+    spark: SparkSession, location: str, columns: StructType | None = PURCHASE, keys: tuple[str, ...] = ("event_id",)
+) -> KeyedTable:
+    """The table that loads with these columns fill, in which the last row of the latest upload holds."""
+    content, keys = (_cleaned_schema(spark, columns), keys) if columns else (WHOLE_ROW, ("key",))
+    schema = struct(content, PLACE_IN_UPLOADS, source_key=TEXT)
+    return KeyedTable(spark, location, schema, keys, order=(*PLACE_IN_UPLOADS.names, "processed_at"))
+
+
 def _with_copy_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("parquet_key", parquet_sibling(F.col("object_key")))
 
@@ -67,14 +86,11 @@ def _with_copy_key(rows: DataFrame) -> DataFrame:
 def apply_puts(puts: DataFrame, table: KeyedTable, rejects: str, run_id: str, *, merge: bool = True) -> int:
     """Put whole records into the table, keep those without a key as JSON, and return how many these were.
 
-    Streams turn `merge` off, so that a small batch does not rewrite the table.
+    Streams turn `merge` off, so that a small batch rewrites nothing.
     """
-    keyed, keyless = split_on_required(puts, table.keys)
-    rejected = Zone(puts.sparkSession, rejects, keyless.schema, "json").append(keyless, run_id)
-    if merge:
-        table.merge(keyed, run_id)
-    else:
-        table.put(keyed, run_id)
+    (keyed, keyless), change = split_on_required(puts, table.keys), token("puts", run_id)
+    rejected = Zone(puts.sparkSession, rejects, keyless.schema, "json").append(keyless, change)
+    (table.merge if merge else table.put)(keyed, change)
     return rejected
 
 
@@ -83,7 +99,7 @@ def cleaned_files(files: DataFrame, clock: datetime, columns: StructType = PURCH
     return cleaning.with_derived_columns(cleaning.distinct_clean_rows(files, columns), clock)
 
 
-def write_copies(files: DataFrame, cleaned: DataFrame, folder: str) -> None:
+def write_copies(files: DataFrame, cleaned: DataFrame, folder: TaskFolder) -> None:
     """Write each file's cleaned rows to the Parquet sibling of its key, replacing an earlier copy.
 
     Rows name their source in `object_key`, since `a.csv` and `a.txt` share the copy `a.parquet`.
@@ -92,32 +108,62 @@ def write_copies(files: DataFrame, cleaned: DataFrame, folder: str) -> None:
     write_parquet_files(rows, folder, "parquet_key", _with_copy_key(files).select("parquet_key"))
 
 
-def read_copies(files: DataFrame, folder: str, columns: StructType = PURCHASE) -> DataFrame:
+def read_copies(files: DataFrame, folder: TaskFolder, columns: StructType = PURCHASE) -> DataFrame:
     """The rows of the Parquet copies of these files, with their `object_key` and `parquet_key`."""
     content = _cleaned_schema(files.sparkSession, columns)
     rows = read_parquet_files(_with_copy_key(files).select("parquet_key"), folder, struct(content, object_key=TEXT))
     return rows.select("object_key", "parquet_key", *map(named, content.names))
 
 
-def load_files(files: DataFrame, targets: LoadTargets, run: Run, *, merge: bool = True) -> LoadCounts:
-    """Clean the files, store their Parquet copies, put their rows, and only then record their notices."""
-    spark = files.sparkSession
-    with cached(cleaned_files(files, run.clock, targets.columns)) as cleaned:
-        write_copies(files, cleaned, targets.copies)
-        puts = cleaned.withColumnRenamed("object_key", "source_key")
-        rejected = apply_puts(puts, targets.records(spark), targets.rejects, run.id, merge=merge)
-    noticed = zones.notice_table(spark, targets.notices).append(cleaning.completion_notices(files), run.id)
+def _append_for_new_uploads(zone: Zone, rows: DataFrame, source: str, change: str) -> int:
+    """Append the rows of the uploads, told by their `source` and time, of which the zone has none yet."""
+    known = zone.create().recover().read().select(source, "uploaded_at").distinct()
+    return zone.append(rows.join(known, known.columns, "anti"), change)
+
+
+def _put_uploads(
+    cleaned: DataFrame, files: DataFrame, table: KeyedTable, targets: LoadTargets, change: str, merge: bool
+) -> LoadCounts:
+    """Put the cleaned rows, and only then record the notices of the files, which have a `parquet_key`."""
+    keyed, keyless = split_on_required(cleaned.withColumnRenamed("object_key", "source_key"), table.keys)
+    rejects = Zone(table.spark, targets.rejects, keyless.schema, "json")
+    rejected = _append_for_new_uploads(rejects, keyless, "source_key", change)
+    (table.merge if merge else table.put)(keyed, change)
+    notices = cleaning.completion_notices(files, F.col("parquet_key"))
+    noticed = _append_for_new_uploads(zones.notice_table(table.spark, targets.notices), notices, "object_key", change)
     counts = LoadCounts(noticed, rejected)
-    log.info("Run %s: %s", run.id, counts)
+    log.info("Run %s: %s", change, counts)
     return counts
 
 
+def own_layouts(files: DataFrame) -> DataFrame:
+    """For each `file_id`, the `columns` that its own cells suggest and the `parquet_key` of its copy."""
+    return own_types.file_layouts(files, infer_csv_types(files))
+
+
+def load_files(files: DataFrame, targets: LoadTargets, run: Run, *, merge: bool = True) -> LoadCounts:
+    """Clean the files, store their Parquet copies, put their rows, and only then record their notices."""
+    spark, change = files.sparkSession, token("load", run.id)
+    copies, table = task_folder(spark, targets.copies, targets.filesystem), targets.records(spark)
+    if targets.columns:
+        with cached(cleaned_files(files, run.clock, targets.columns)) as cleaned:
+            write_copies(files, cleaned, copies)
+            return _put_uploads(cleaned, _with_copy_key(files), table, targets, change, merge)
+
+    (key,), layouts = targets.keys, stored_and_counted(own_layouts(files), weight=F.size("columns"))
+    with cached(own_types.distinct_own_rows(files, layouts, key, run.clock)) as cleaned:
+        write_own_columns(layouts.rows, cleaned, copies, cleaning.ROW)
+        records = cleaned.drop("parquet_key", "cells").withColumn("processed_at", F.lit(run.clock))
+        described = files.join(layouts.rows, "file_id")
+        return _put_uploads(records, described, table, targets, change, merge)
+
+
 def load_csv(spark: SparkSession, uploads: Documents, targets: LoadTargets, run: Run) -> LoadCounts:
-    """Load all uploads at a location. Loading them again changes no record but for its `processed_at`."""
+    """Load all uploads at a location. Loading them again adds nothing, and only renews their `processed_at`."""
     return load_files(uploads.read(spark), targets, run)
 
 
 def convert_csv(spark: SparkSession, source: str, target: str, run: Run) -> int:
     """Replace the Parquet dataset `target` by the cleaned rows of CSV files that share a header, however large."""
     cleaned = cleaning.clean_table(scan_csv(spark, source), run.clock)
-    return Zone(spark, target, cleaned.schema, rebalance=False).replace(cleaned, run.id)
+    return Zone(spark, target, cleaned.schema, rebalance=False).replace(cleaned, token("convert", run.id))

@@ -1,8 +1,8 @@
 """Keeping the lake free of copies, stale rows and small files."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators import screening
@@ -10,13 +10,22 @@ from millrace.operators.keyed import first_copies, first_per_key, last_per_key
 from millrace.operators.lookup import frequent_keys, join_lookup
 from millrace.operators.reuse import cached, measured
 from millrace.plans.curate import CurateCounts, store_screened
-from millrace.run import Run
-from millrace.session import checkpointed, shuffle_partitions
-from millrace.sources.lake import Lake
+from millrace.run import Run, token
+from millrace.session import Counted, checkpointed, shuffle_partitions, stored_and_counted
+from millrace.sources.lake import FILE, Lake
 
 ID = "event_id"
 ARRIVAL_ORDER = ("landed_at", "line_id", "object_key")
 ROWS_PER_FILE = 2_000_000
+APPEND_NEW = "append-new"
+
+
+@dataclass(frozen=True)
+class Deduplicated:
+    """The number of `rows` left in the rewritten partitions, and those that were `repeated` with their `copies`."""
+
+    rows: int
+    repeated: DataFrame
 
 
 def _screen_with_ids(lines: DataFrame, lake: Lake) -> DataFrame:
@@ -34,13 +43,13 @@ def append_new_events(lines: DataFrame, lake: Lake, quarantine: str, run: Run) -
     """
     stored_ids = lake.create().recover().read().select(ID).distinct()
 
-    def append_unknown(events: DataFrame) -> int:
+    def append_unknown(events: DataFrame, change: str) -> int:
         earliest = first_per_key(_by_id(events), [ID], ARRIVAL_ORDER)
         with measured(screening.lake_rows(earliest, lake.schema, run)) as candidates:
             known_ids = stored_ids.join(candidates.select(ID), ID, "left_semi")
-            return lake.append(candidates.join(known_ids, ID, "left_anti"), run.id)
+            return lake.append(candidates.join(known_ids, ID, "left_anti"), change)
 
-    return store_screened(_screen_with_ids(lines, lake), append_unknown, quarantine, run)
+    return store_screened(_screen_with_ids(lines, lake), append_unknown, quarantine, run, APPEND_NEW)
 
 
 def merge_corrections(lines: DataFrame, lake: Lake, quarantine: str, run: Run) -> CurateCounts:
@@ -48,33 +57,29 @@ def merge_corrections(lines: DataFrame, lake: Lake, quarantine: str, run: Run) -
 
     A scan of the id column finds the files that hold such rows, and only those are rewritten.
     """
-    stored_ids = lake.create().recover().read().select(ID, "_metadata.file_path")
+    stored_ids = lake.create().recover().read().select(ID, lake.file_name())
     hot_ids = frequent_keys(stored_ids, ID)
 
-    def merge(events: DataFrame) -> int:
+    def merge(events: DataFrame, change: str) -> int:
         newest = last_per_key(_by_id(events), [ID], ARRIVAL_ORDER)
         with measured(screening.lake_rows(newest, lake.schema, run)) as winners:
             stale_rows = join_lookup(stored_ids, winners.select(ID), ID, "left_semi", hot_ids)
-            stale_files = lake.files_in(stale_rows.select("file_path"))
+            stale_files = stored_and_counted(stale_rows.select(FILE).distinct())
             survivors = join_lookup(lake.read_files(stale_files), winners.select(ID), ID, "left_anti", hot_ids)
-            return lake.replace_files(stale_files, survivors.unionByName(winners), run.id)
-
-    return store_screened(_screen_with_ids(lines, lake), merge, quarantine, run)
-
+            return lake.replace_files(stale_files, survivors.unionByName(winners, allowMissingColumns=True), change)
 
-def _data_files(lake: Lake, where: str | None) -> DataFrame:
-    """Each file's partition, `file_path` and row `count`. The condition thus picks whole files, never single rows."""
-    files = lake.recover().read().groupBy(*lake.partition_by, "_metadata.file_path").count()
-    return files.where(where) if where else files
+    return store_screened(_screen_with_ids(lines, lake), merge, quarantine, run, "merge-corrections")
 
 
-def deduplicate(lake: Lake, run_id: str, where: str | None = None) -> int:
-    """Keep only the first one written of each set of copies, and return the rows left in the rewritten partitions.
+def deduplicate(lake: Lake, run_id: str, where: str | None = None) -> Deduplicated:
+    """Keep only the first one written of each set of copies.
 
     `where` is a condition on the partition columns that limits the work, say to recent days.
     """
-    files = lake.files_in(_data_files(lake, where).select("file_path"))
-    return lake.replace_files(files, first_copies(lake.read_files(files)), run_id)
+    files = stored_and_counted(lake.recover().files(where).select(FILE))
+    with cached(first_copies(lake.read_files(files).drop(FILE, "_row"))) as kept:
+        repeated = checkpointed(kept.where(F.col("copies") > 1))
+        return Deduplicated(lake.replace_files(files, kept, token("deduplicate", run_id)), repeated)
 
 
 def compact(lake: Lake, run_id: str, rows_per_file: int = ROWS_PER_FILE, where: str | None = None) -> DataFrame:
@@ -83,18 +88,16 @@ def compact(lake: Lake, run_id: str, rows_per_file: int = ROWS_PER_FILE, where:
     A large partition is spread over one task per new file, and files appended meanwhile are left alone.
     Returns each partition looked at with its `rows`, the `files` that it had and the `files_needed`.
     """
-    partition = F.struct(*lake.partition_by).alias("_partition")
-    files = checkpointed(_data_files(lake, where).select(partition, "file_path", "count"))
-    sizes = files.groupBy("_partition").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
-    sizes = sizes.withColumn("files_needed", F.ceil(F.col("rows") / rows_per_file))
-    # Once cached, the list of partitions has a known size, by which Spark decides whether to broadcast it.
-    with cached(sizes.where(F.col("files") > F.col("files_needed"))) as crowded:
-        (total_rows,) = crowded.agg(F.sum("rows")).first()
-        if total_rows:
-            small_files = lake.files_in(files.join(crowded, "_partition").select("file_path"))
-            place = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place")
-            rows = lake.read_files(small_files).select("*", partition, place).join(crowded, "_partition")
-            tasks = max(shuffle_partitions(lake.spark), total_rows // rows_per_file)
-            packed = rows.repartition(tasks, *lake.partition_by, F.pmod("_place", F.col("files_needed")))
-            replace(lake, rebalance=False).replace_files(small_files, packed, run_id)
-    return sizes.select("_partition.*", "rows", "files", "files_needed")
+    in_partition = Window.partitionBy(*lake.partition_by)
+    totals = {"files": F.count("*").over(in_partition), "rows": F.sum("count").over(in_partition)}
+    files = lake.recover().files(where).withColumns(totals)
+    files = checkpointed(files.withColumn("files_needed", F.ceil(F.col("rows") / rows_per_file)))
+    crowded = files.where(F.col("files") > F.col("files_needed"))
+    total_files, total_rows = crowded.agg(F.count("*"), F.sum("count")).first()
+    if total_files:
+        small_files = Counted(crowded.select(FILE, F.col("files_needed").alias("_needed")), total_files)
+        tasks = max(shuffle_partitions(lake.spark), total_rows // rows_per_file)
+        new_file = F.pmod(F.xxhash64(FILE, "_row"), F.col("_needed"))
+        packed = lake.read_files(small_files).repartition(tasks, *lake.partition_by, new_file)
+        replace(lake, rebalance=False).replace_files(small_files, packed, token("compact", run_id))
+    return files.select(*lake.partition_by, "rows", "files", "files_needed").distinct()

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.messages import address, outgoing, requested_records
+from millrace.operators.messages import address, address_documents, outgoing, requested_records
 from millrace.operators.reuse import cached
+from millrace.run import token
 from millrace.sources import zones
 from millrace.sources.broker import MessageSink
 
@@ -32,22 +33,30 @@ class PublishCounts:
     failed_record_count: int
 
 
+def _send(drafts: DataFrame, downstream: Downstream, change: str) -> PublishCounts:
+    unsent, is_sendable = zones.unsent_zone(drafts.sparkSession, downstream.rejects), F.col("reason").isNull()
+    counts = PublishCounts(
+        published=downstream.stream.append(outgoing(drafts.where(is_sendable), F.col("key"), F.col("body")), change),
+        failed_record_count=unsent.append(drafts.where(~is_sendable), change),
+    )
+    log.info("Run %s: %s", change, counts)
+    return counts
+
+
 def publish(records: DataFrame, key: Column, downstream: Downstream, run_id: str) -> PublishCounts:
     """Send each row, with all its columns, under `key` or the default key. Messages are not shuffled by key."""
-    unsent = zones.unsent_zone(records.sparkSession, downstream.rejects)
-    is_sendable = F.col("reason").isNull()
     # Without a size limit the key alone tells the rejects, and a second look costs less than keeping all bodies.
     shared = nullcontext if downstream.max_bytes is None else cached
     with shared(address(records, key, downstream.max_bytes)) as drafts:
-        messages = outgoing(drafts.where(is_sendable), F.col("key"), F.col("body"))
-        counts = PublishCounts(
-            published=downstream.stream.append(messages, run_id),
-            failed_record_count=unsent.append(drafts.where(~is_sendable), run_id),
-        )
-    log.info("Run %s: %s", run_id, counts)
-    return counts
+        return _send(drafts, downstream, token("publish", run_id))
 
 
 def publish_requests(requests: DataFrame, downstream: Downstream, run_id: str) -> PublishCounts:
     """Send every record of the requests under its event type."""
-    return publish(requested_records(requests), F.col("event_type"), downstream, run_id)
+    return publish(requested_records(requests), F.col("event_type"), downstream, token("requests", run_id))
+
+
+def publish_documents(requests: DataFrame, downstream: Downstream, run_id: str) -> PublishCounts:
+    """Send every record of JSON documents like `{"records": [...]}` as it stands, under its event type."""
+    with cached(address_documents(requests, downstream.max_bytes)) as drafts:
+        return _send(drafts, downstream, token("publish-documents", run_id))

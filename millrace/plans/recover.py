@@ -57,6 +57,6 @@ def reprocess_quarantine(quarantine: str, lake: Lake, run: Run) -> DataFrame:
     """Append the quarantined events whose only fault is a time in epoch milliseconds, and return them."""
     rejects = zones.quarantine_zone(lake.spark, quarantine)
     lines = outstanding(rejects).where(F.col("reason") == "bad_timestamp").select(*RAW_LINE.names, "fingerprint")
-    screened = screening.require_storable_type(screening.screen_lines(lines, lake.schema, screening.epoch_millis_time))
+    screened = screening.screen_lines(lines, lake.schema, screening.epoch_millis_time)
     events = screening.lake_rows(screening.accepted(screened), lake.schema, run, "object_key", "line_id", "fingerprint")
     return _land_once(events, rejects, lake, lambda entered: entered)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.paths import date_folders
 from millrace.functions.payloads import routing_key
-from millrace.operators.enrichment import enrich_messages
+from millrace.operators.enrichment import enrich_messages, with_profiles
 from millrace.operators.messages import outgoing
 from millrace.operators.reuse import cached
-from millrace.run import Run
+from millrace.run import Run, token
+from millrace.session import Counted
 from millrace.sources import zones
 from millrace.sources.broker import MessageSink
 
@@ -38,23 +39,34 @@ def _undecodable(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("reason").isNotNull()).withColumns(date_folders(F.col("arrived_at")))
 
 
+def _republish(enriched: DataFrame, stream: MessageSink, dead_letters: str, change: str) -> int:
+    """Publish the decodable messages under their own keys, and return the number of the others."""
+    stream.append(outgoing(_decodable(enriched), routing_key(F.col("partition_key")), F.col("line")), change)
+    return zones.undecodable_zone(enriched.sparkSession, dead_letters).append(_undecodable(enriched), change)
+
+
 def relay(messages: DataFrame, stream: MessageSink, archive: str, dead_letters: str, run: Run) -> RelayCounts:
     """Archive the enriched payloads under the run's date, then publish the very same ones."""
-    spark, clock = messages.sparkSession, F.lit(run.clock)
+    spark, clock, change = messages.sparkSession, F.lit(run.clock), token("relay", run.id)
     with cached(enrich_messages(messages, clock)) as enriched:
-        archived = zones.dated_archive(spark, archive).append(_archive_rows(enriched, clock), run.id)
-        stream.append(outgoing(_decodable(enriched), routing_key(F.col("partition_key")), F.col("line")), run.id)
-        undecodable = zones.undecodable_zone(spark, dead_letters).append(_undecodable(enriched), run.id)
-    counts = RelayCounts(archived, undecodable)
-    log.info("Run %s: %s", run.id, counts)
+        archived = zones.dated_archive(spark, archive).append(_archive_rows(enriched, clock), change)
+        counts = RelayCounts(archived, _republish(enriched, stream, dead_letters, change))
+    log.info("Run %s: %s", change, counts)
     return counts
 
 
+def relay_profiles(messages: DataFrame, profiles: Counted, stream: MessageSink, dead_letters: str, run: Run) -> None:
+    """Publish the messages again, each with its user's purchase profile."""
+    with cached(with_profiles(messages, profiles)) as enriched:
+        undecodable = _republish(enriched, stream, dead_letters, token("profiles", run.id))
+    log.info("Run %s: %d undecodable", run.id, undecodable)
+
+
 def rebuild_archive(messages: DataFrame, archive: str, dead_letters: str, run_id: str) -> RelayCounts:
     """Replace the days on which the messages arrived, using each arrival as the clock. Other days stay."""
-    spark, clock = messages.sparkSession, F.col("arrived_at")
+    spark, clock, change = messages.sparkSession, F.col("arrived_at"), token("rebuild", run_id)
     with cached(enrich_messages(messages, clock)) as enriched:
         return RelayCounts(
-            zones.dated_archive(spark, archive).replace_partitions(_archive_rows(enriched, clock), run_id),
-            zones.undecodable_zone(spark, dead_letters).replace_partitions(_undecodable(enriched), run_id),
+            zones.dated_archive(spark, archive).replace_partitions(_archive_rows(enriched, clock), change),
+            zones.undecodable_zone(spark, dead_letters).replace_partitions(_undecodable(enriched), change),
         )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.models.event_types import predict_types
 from millrace.models.field_mappings import suggest_mappings
-from millrace.operators import screening, shape
+from millrace.operators import shape
 from millrace.operators.json_leaves import json_leaves
 from millrace.plans import recover
-from millrace.plans.curate import curate
+from millrace.plans.curate import curate, curate_lines
 from millrace.queries import replay
 from millrace.queries.replay import RUN
 from millrace.reports import lake_health, raw_zone, summaries
@@ -28,10 +28,12 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_for_parsing(spark, folder, "raw_lines")
 
 
-def _stored_quarantine(spark: SparkSession, folder: str) -> Zone:
-    quarantine = zones.quarantine_zone(spark, scratch_folder(spark))
-    quarantine.append(screening.quarantine_rows(screening.screen_lines(_lines(spark, folder)), RUN))
-    return quarantine
+def _curated(spark: SparkSession, folder: str) -> tuple[Lake, Zone]:
+    """The lake and the quarantine after curating all lines."""
+    work = scratch_folder(spark)
+    lake, quarantine = Lake(spark, f"{work}/lake"), zones.quarantine_zone(spark, f"{work}/quarantine")
+    curate_lines(_lines(spark, folder), lake, quarantine.location, RUN)
+    return lake, quarantine
 
 
 def curate_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,23 +54,21 @@ def stream_curate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the lines that curation rejects and read them back."""
-    quarantine = _stored_quarantine(spark, folder)
+    """Curate the lines, and read back those that were rejected."""
+    _, quarantine = _curated(spark, folder)
     return quarantine.read().select("object_key", "reason", *REQUIRED_NAMES, "line", "processing_id")
 
 
 def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Move the quarantined events that carry epoch milliseconds to a lake, and list them."""
-    lake = Lake(spark, scratch_folder(spark))
-    recovered = recover.reprocess_quarantine(_stored_quarantine(spark, folder).location, lake, RUN)
+    lake, quarantine = _curated(spark, folder)
+    recovered = recover.reprocess_quarantine(quarantine.location, lake, RUN)
     return recovered.replace("", None, "event_type").select("line_id", *EVENT_ESSENTIALS)
 
 
 def daily_event_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the well-formed events to a lake, and total it per type and day."""
-    lake = Lake(spark, scratch_folder(spark))
-    events = screening.accepted(screening.require_storable_type(screening.screen_lines(_lines(spark, folder))))
-    lake.append(screening.lake_rows(events, lake.schema, RUN))
+    """Curate the lines, and total the lake per type and day."""
+    lake, _ = _curated(spark, folder)
     return summaries.daily_totals(lake.read())
 
 

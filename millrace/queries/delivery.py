@@ -1,6 +1,6 @@
 """Runs that hand records on: enrichment of array files, exports and publishing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -19,7 +19,8 @@ from millrace.session import scratch_folder
 from millrace.sources import zones
 from millrace.sources.documents import Documents
 from millrace.sources.named_files import read_text_files
-from millrace.sources.tables import read_for_parsing, read_table, table_location
+from millrace.sources.tables import over_all_cores, read_for_parsing, read_table, table_location
+from millrace.sources.task_files import task_folder
 from millrace.sources.zone import Zone
 from millrace.streaming import flows
 
@@ -39,19 +40,42 @@ def _received_events(outbox: Zone, lake: Zone) -> DataFrame:
     return _received(outbox, body).drop("field_count")
 
 
-def enrich_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich the array files, and list the records of the written ones."""
-    target = scratch_folder(spark)
-    arrays.enrich_files(spark, Documents(table_location(folder, "array_files"), packed=True), target, RUN.id)
-    written = arrays.enrichment_listing(spark, target).read().where(F.col("reason").isNull()).select("object_key")
+def _array_files(folder: str) -> Documents:
+    return Documents(table_location(folder, "array_files"), packed=True)
+
+
+def _enriched_record() -> list[Column]:
+    """What shows that a parsed `record` and its `text` have been enriched and are otherwise whole."""
     record = F.col("record")
-    return array_elements(read_text_files(written, target)).select(
-        "object_key",
-        "position",
+    return [
         open_json.as_integer(open_json.field(record, "event_id")).alias("event_id"),
         open_json.field(record, "enriched").cast("boolean").alias("enriched"),
         F.size(open_json.members(record)).alias("field_count"),
-        F.to_json(record).alias("record"),
+        F.col("text").alias("record"),
+    ]
+
+
+def enrich_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich the array files, and list the records of the written ones."""
+    target = scratch_folder(spark)
+    arrays.enrich_files(spark, _array_files(folder), target, RUN.id)
+    written = arrays.enrichment_listing(spark, target).read().where(F.col("reason").isNull()).select("object_key")
+    elements = array_elements(read_text_files(written, task_folder(spark, target)))
+    return elements.select("object_key", "position", *_enriched_record())
+
+
+def deliver_array_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich each array file to a key made of its id, publish its records, and read the outgoing stream back."""
+    work, target_key = scratch_folder(spark), F.format_string("enriched/%d.json", "file_id")
+    outbox = zones.outbox(spark, f"{work}/outbox")
+    downstream = Downstream(outbox, f"{work}/unsent")
+    arrays.deliver_files(spark, _array_files(folder), f"{work}/target", downstream, RUN.id, target_key)
+    received = over_all_cores(outbox.read()).withColumn("text", F.col("value").cast("string"))
+    return received.withColumn("record", open_json.parse(F.col("text"))).select(
+        F.col("request.object_key").alias("target_key"),
+        "request.position",
+        F.col("key").alias("partition_key"),
+        *_enriched_record(),
     )
 
 

@@ -52,3 +52,9 @@ SELECT event_type AS partition_key, event_id, timestamp, user_id, device_id, val
 FROM well_formed WHERE event_type <> ''"""
 
 STREAMED_MESSAGES = f"SELECT * EXCLUDE (processing_id) FROM ({CURATED_MESSAGES})"
+
+# `record` is equal as JSON; its spelling may differ.
+DELIVERED_RECORDS = f"""
+SELECT 'enriched/' || file_id || '.json' AS target_key, position,
+       coalesce(record ->> 'event_type', 'default') AS partition_key, event_id, enriched, field_count, record
+FROM ({ENRICHED_RECORDS}) JOIN array_files USING (object_key) WHERE partition_key <> ''"""

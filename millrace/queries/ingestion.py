@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.open_json import as_text
+from millrace.functions import open_json
 from millrace.functions.payloads import decode_json
 from millrace.models.failure_patterns import failure_patterns
 from millrace.operators import routing
@@ -27,16 +27,18 @@ def _batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_dead_letters(spark: SparkSession, folder: str) -> Zone:
-    letters = zones.dead_letter_zone(spark, scratch_folder(spark))
-    letters.append(routing.dead_letters(routing.route_batches(_batches(spark, folder))))
-    return letters
+    work = scratch_folder(spark)
+    ingest(_batches(spark, folder), f"{work}/raw", f"{work}/errors", RUN.id)
+    return zones.dead_letter_zone(spark, f"{work}/errors")
 
 
 def ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest all batches, and list where each message went."""
-    batches, work = _batches(spark, folder), scratch_folder(spark)
-    ingest(batches, f"{work}/raw", f"{work}/errors", RUN.id)
-    return routing.route_batches(batches).select("batch_id", "position", "route", "reason", "raw_type")
+    """Ingest all batches, and read from the journal and the dead letters where each message went."""
+    work = scratch_folder(spark)
+    journal, letters = zones.landing_journal(spark, f"{work}/journal"), zones.dead_letter_zone(spark, f"{work}/errors")
+    ingest(_batches(spark, folder), f"{work}/raw", letters.location, RUN.id, journal.location)
+    stored = journal.read().unionByName(letters.read(), allowMissingColumns=True)
+    return stored.select("batch_id", "position", "route", "reason", "raw_type")
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +50,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
         flows.stream_ingest(stream, raw.location, errors.location, runner)
 
     replay.with_restart(batches, replay.drawn_early("batch_id"), work, job)
-    landed = raw.read().select(F.lit("raw").alias("route"), "raw_type").fillna("")
+    landed = routing.with_true_types(raw.read()).select(F.lit("raw").alias("route"), "raw_type")
     stored = errors.read().select("route", "reason").unionByName(landed, allowMissingColumns=True)
     return stored.groupBy("route", "reason", "raw_type").agg(F.count("*").alias("messages"))
 
@@ -81,7 +83,7 @@ def ingest_to_downstream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the messages that ingestion rejects and read them back."""
+    """Ingest all batches, and read back the messages that were rejected."""
     return _stored_dead_letters(spark, folder).read().drop("received_at")
 
 
@@ -90,11 +92,11 @@ def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     letters = _stored_dead_letters(spark, folder)
     landed = recover.replay_dead_letters(spark, letters.location, scratch_folder(spark))
     left = routing.reroute_renamed(recover.outstanding(letters)).select(*landed.columns)
-    return landed.union(left).withColumn("record", F.parse_json("payload")).select(
+    return landed.union(left).withColumn("record", open_json.parse(F.col("payload"))).select(
         "batch_id",
         "position",
         (F.col("route") == "raw").alias("recovered"),
-        *[as_text(F.col("record"), name).alias(name) for name in REQUIRED_NAMES],
+        *[open_json.field_as_sent(F.col("payload"), F.col("record"), name).alias(name) for name in REQUIRED_NAMES],
     )
 
 

@@ -1,17 +1,22 @@
 """Runs and reports over `csv_files`, `record_puts` and the key-value table `stored_records`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.functions.paths import parquet_sibling
 from millrace.operators.cleaning import completion_notices
 from millrace.plans import load
 from millrace.queries import replay
 from millrace.queries.replay import RUN
 from millrace.reports import csv_quality, record_changes
+from millrace.schemas import PURCHASE
 from millrace.session import scratch_folder
 from millrace.sources import zones
 from millrace.sources.documents import Documents
 from millrace.sources.keyed_table import KeyedTable
+from millrace.sources.own_columns import read_own_columns
 from millrace.sources.tables import read_table, table_location
+from millrace.sources.task_files import task_folder
 from millrace.streaming import flows
 from millrace.streaming.runner import StreamRunner
 
@@ -31,8 +36,12 @@ def _puts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "record_puts")
 
 
+def _outputs(work: str) -> list[str]:
+    return [f"{work}/{name}" for name in ("records", "copies", "rejects", "notices")]
+
+
 def _load_targets(stored: DataFrame, work: str) -> load.LoadTargets:
-    targets = load.LoadTargets(f"{work}/records", f"{work}/copies", f"{work}/rejects", f"{work}/notices")
+    targets = load.LoadTargets(*_outputs(work), columns=PURCHASE)
     targets.records(stored.sparkSession).restore(stored)
     return targets
 
@@ -52,6 +61,14 @@ def load_csv(spark: SparkSession, folder: str) -> DataFrame:
     return targets.records(spark).read().select(*stored.columns)
 
 
+def load_any_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV files by their own columns and types, and list every cell of their Parquet copies."""
+    targets = load.LoadTargets(*_outputs(scratch_folder(spark)))
+    load.load_csv(spark, Documents(table_location(folder, "csv_files"), packed=True), targets, RUN)
+    noticed = zones.notice_table(spark, targets.notices).read().join(_files(spark, folder), "object_key")
+    return read_own_columns(noticed, task_folder(spark, targets.copies))
+
+
 def stream_load_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV files as they appear, out of order and with a restart, and read the table back."""
     work = scratch_folder(spark)
@@ -64,7 +81,7 @@ def stream_load_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Write a cleaned Parquet copy of each CSV file, and read the copies back."""
-    files, copies = _files(spark, folder), scratch_folder(spark)
+    files, copies = _files(spark, folder), task_folder(spark, scratch_folder(spark))
     load.write_copies(files, load.cleaned_files(files, RUN.clock), copies)
     rows = load.read_copies(files, copies)
     return rows.select("object_key", "parquet_key", *rows.drop("object_key", "parquet_key").columns)
@@ -73,8 +90,8 @@ def csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 def load_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Append each file's completion notice to an audit table and read it back."""
     notices = zones.notice_table(spark, scratch_folder(spark))
-    notices.append(completion_notices(_files(spark, folder)), RUN.id)
-    return notices.read()
+    notices.append(completion_notices(_files(spark, folder), parquet_sibling(F.col("object_key"))), RUN.id)
+    return notices.read().drop("uploaded_at")
 
 
 def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:

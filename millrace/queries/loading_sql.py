@@ -149,3 +149,38 @@ changes AS (
 SELECT event_id, row_number() OVER in_order AS version, user_id, quantity, price, note, valid_from,
        lead(valid_from) OVER in_order AS valid_to
 FROM changes WINDOW in_order AS (PARTITION BY event_id ORDER BY put_seq NULLS FIRST)"""
+
+CELLS_BY_OWN_TYPES = f"""
+WITH {CELLS},
+typed AS (
+    SELECT file_id, row_no, name, if(name = 'date', 'timestamp', inferred_type) AS kind,
+           CASE WHEN NOT is_missing THEN text WHEN inferred_type = 'string' THEN '' ELSE '0' END AS text
+    FROM cells JOIN ({COLUMN_TYPES}) USING (file_id, position)
+),
+dates AS (SELECT file_id, row_no, {instant("text")} AS date FROM typed WHERE name = 'date'),
+added(file_id, row_no, name, kind, text) AS (
+    SELECT file_id, row_no, unnest(['year', 'month', 'day']), 'int', unnest([year(date), month(date), day(date)])::TEXT
+    FROM dates
+    UNION ALL
+    SELECT file_id, row_no, 'total', 'double', ({number("q.text")} * {number("p.text")})::TEXT
+    FROM typed AS q JOIN typed AS p USING (file_id, row_no) WHERE q.name = 'quantity' AND p.name = 'price'
+    UNION ALL
+    SELECT DISTINCT file_id, row_no, 'processed_at', 'timestamp', '2024-02-01' FROM typed
+),
+valued AS MATERIALIZED (
+    SELECT file_id, row_no, name AS column_name, kind AS column_type,
+           CASE WHEN kind LIKE '%int' THEN {integer("text")} END AS integer_value,
+           CASE WHEN kind = 'double' THEN {number("text")} + 0 END AS double_value,
+           CASE WHEN kind = 'string' THEN text END AS text_value,
+           CASE WHEN kind = 'timestamp' THEN {instant("text")} END AS time_value
+    FROM (FROM added UNION ALL FROM typed ANTI JOIN added USING (file_id, name))
+),
+contents AS (
+    SELECT file_id, row_no, list((integer_value, double_value, text_value, time_value) ORDER BY column_name) AS content
+    FROM valued GROUP BY ALL
+),
+firsts AS (
+    SELECT file_id, min(row_no) AS row_no, row_number() OVER (PARTITION BY file_id ORDER BY min(row_no)) - 1 AS position
+    FROM contents GROUP BY file_id, content
+)
+SELECT * EXCLUDE (row_no) FROM firsts JOIN valued USING (file_id, row_no)"""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite
-from millrace.operators.keyed import first_copies
+from millrace.functions.paths import folder_value
 from millrace.plans import curate, maintain
 from millrace.queries import replay
 from millrace.queries.replay import RUN
-from millrace.run import Run
+from millrace.run import Run, token
 from millrace.schemas import BIGINT, DATE_PARTS, TEXT, struct
-from millrace.session import checkpointed, scratch_folder
+from millrace.session import scratch_folder
 from millrace.sources.lake import Lake
 from millrace.sources.tables import read_for_parsing, read_table
 
@@ -31,7 +31,7 @@ def append_new_events(spark: SparkSession, folder: str) -> DataFrame:
     work, run = scratch_folder(spark), Run(clock=RUN.clock)
     lake = replay.restored_lake(spark, folder, work)
     maintain.append_new_events(read_for_parsing(spark, folder, "raw_lines"), lake, f"{work}/quarantine", run)
-    return lake.written_by(run.id).select(*EVENT_CONTENT, *DATE_PARTS.names)
+    return lake.written_by(token(maintain.APPEND_NEW, run.id)).select(*EVENT_CONTENT, *DATE_PARTS.names)
 
 
 def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,11 +43,14 @@ def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the lake without its copies, and list each row kept with the number of `copies` it stood for."""
+    """Remove the copies from the lake, and read back each row with the number of `copies` that it stood for."""
     events = read_table(spark, folder, "lake_events")
-    kept = checkpointed(first_copies(events))
-    Lake(spark, scratch_folder(spark), events.schema).append(kept)
-    return kept
+    lake = Lake(spark, scratch_folder(spark), events.schema, keep_empty_type=True)
+    lake.append(events)
+    row = F.struct(*events.columns).alias("row")
+    repeated = maintain.deduplicate(lake, RUN.id).repeated.select(row, "copies")
+    kept = lake.read().select("*", row).join(repeated, "row", "left")
+    return kept.drop("row").fillna({"copies": 1})
 
 
 def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +62,15 @@ def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
 
     partition = F.struct(*lake.partition_by).alias("partition")
     before = maintain.compact(lake, RUN.id).select(partition, F.col("files").alias("files_before"))
-    after = lake.read().groupBy(partition).agg(
+    filed_under = partition.withField("event_type", folder_value(F.col("event_type"))).alias("partition")
+    after = lake.read().groupBy(*lake.partition_by, filed_under).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("processing_id").alias("runs"),
         F.sum(finite(F.col("value"))).alias("total_value"),
         F.count_distinct("_metadata.file_name").alias("files_after"),
     )
     described = after.join(before, "partition")
-    return described.select("partition.*", "row_count", "runs", "total_value", "files_before", "files_after")
+    return described.select(*lake.partition_by, "row_count", "runs", "total_value", "files_before", "files_after")
 
 
 def backfill_from_table(spark: SparkSession, folder: str) -> DataFrame:

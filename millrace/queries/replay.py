@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.run import Run
+from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.lake import Lake
 from millrace.sources.named_files import write_text_files
 from millrace.sources.tables import read_table
+from millrace.sources.task_files import task_folder
 from millrace.streaming.runner import StreamRunner
 
 # A fixed id and clock make every replay give the same rows.
@@ -30,6 +32,14 @@ def restored_lake(spark: SparkSession, folder: str, work: str) -> Lake:
     return lake
 
 
+def restored_records(spark: SparkSession, folder: str, work: str) -> KeyedTable:
+    """A key-value table that holds `stored_records`."""
+    stored = read_table(spark, folder, "stored_records")
+    table = KeyedTable(spark, f"{work}/records", stored.schema, keys=("event_id",), order=("processed_at",))
+    table.restore(stored)
+    return table
+
+
 def in_catalog(lake: Lake) -> Lake:
     """The lake as a catalog table with a name of its own."""
     return lake.register(f"events_{uuid4().hex}")
@@ -68,7 +78,8 @@ def landing_raw_files(spark: SparkSession, folder: str, work: str) -> Iterator[s
     name = F.format_string("%s-%d.jsonl", F.md5("object_key"), F.spark_partition_id())
     text = F.concat_ws("", "line", F.lit("\n"))
     for lines in two_deliveries(read_table(spark, folder, "raw_lines"), drawn_early("object_key")):
-        write_text_files(lines.repartitionByRange(*order).sortWithinPartitions(*order), location, name, text)
+        in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+        write_text_files(in_order, task_folder(spark, location), name, text)
         yield location
 
 

@@ -50,7 +50,7 @@ def write_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a raw zone that holds the accepted messages, with the type that they are filed under."""
     zone = zones.raw_zone(spark, scratch_folder(spark))
     zone.append(routing.raw_events(route_messages(spark, folder)))
-    return zone.read().fillna({"raw_type": ""})
+    return routing.with_true_types(zone.read())
 
 
 def scan_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,7 @@ def write_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_json_array(spark: SparkSession, folder: str) -> DataFrame:
     """Every element of the files that hold a JSON array, as JSON text."""
-    return array_elements(read_table(spark, folder, "array_files")).withColumn("record", F.to_json("record"))
+    return array_elements(read_table(spark, folder, "array_files")).drop("record").withColumnRenamed("text", "record")
 
 
 def enriched_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import open_json
 from millrace.functions.payloads import utf8_text
+from millrace.functions.times import parse_iso_time
 from millrace.operators import messages
 from millrace.plans.relay import rebuild_archive
 from millrace.queries import replay
@@ -34,7 +35,7 @@ def _replayed[T](spark: SparkSession, folder: str, job: Callable[..., T], *outpu
 
 
 def _text(name: str) -> Column:
-    return open_json.as_text(F.col("record"), name).alias(name)
+    return open_json.field_as_sent(F.col("line"), F.col("record"), name).alias(name)
 
 
 def _number(name: str) -> Column:
@@ -46,15 +47,31 @@ def stream_relay(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_folder(spark)
     outbox = zones.outbox(spark, f"{work}/outbox")
     _replayed(spark, folder, flows.stream_relay, outbox, f"{work}/archive", f"{work}/dead_letters")
-    payload = F.col("value").cast("string")
-    return outbox.read().withColumn("record", F.parse_json(payload)).select(
+    published = outbox.read().withColumn("line", F.col("value").cast("string"))
+    return published.withColumn("record", open_json.parse(F.col("line"))).select(
         "origin.shard",
         "origin.sequence_no",
         F.col("key").alias("partition_key"),
         _text("processed_at"),
         _number("value_squared"),
-        F.size(F.json_object_keys(payload)).alias("field_count"),
-        payload.alias("payload"),
+        F.size(open_json.members(F.col("record"))).alias("field_count"),
+        F.col("line").alias("payload"),
+    )
+
+
+def stream_enrich_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the stream again with each user's purchases from `stored_records`, and read the outgoing one back."""
+    work, record = scratch_folder(spark), F.col("record")
+    records, outbox = replay.restored_records(spark, folder, work), zones.outbox(spark, f"{work}/outbox").create()
+    _replayed(spark, folder, flows.stream_profiles, records, outbox, f"{work}/dead_letters")
+    return outbox.read().withColumn("record", open_json.parse(F.col("value").cast("string"))).select(
+        "origin.shard",
+        "origin.sequence_no",
+        F.col("key").alias("partition_key"),
+        open_json.as_integer(open_json.field(record, "user", "id"), quoted=True).alias("user_id"),
+        open_json.as_integer(open_json.field(record, "purchases")).alias("purchases"),
+        _number("total_spent"),
+        parse_iso_time(open_json.as_text(record, "last_purchase")).alias("last_purchase"),
     )
 
 
@@ -64,7 +81,7 @@ def rebuild_dated_archive(spark: SparkSession, folder: str) -> DataFrame:
     archive = zones.dated_archive(spark, f"{work}/archive")
     retained = read_for_parsing(spark, folder, "stream_messages")
     rebuild_archive(retained, archive.location, f"{work}/dead_letters", RUN.id)
-    return archive.read().withColumn("record", F.parse_json("line")).select(
+    return archive.read().withColumn("record", open_json.parse(F.col("line"))).select(
         F.concat_ws("/", *archive.partition_by).alias("date_path"),
         _text("processed_at"),
         _text("event_id"),

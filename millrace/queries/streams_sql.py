@@ -98,3 +98,13 @@ SELECT shard, sequence_no, partition_key, arrived_at, octet_length(payload)::INT
 FROM stream_messages
 WINDOW copies AS (PARTITION BY partition_key, payload ORDER BY arrived_at, shard, sequence_no)
 QUALIFY coalesce(arrived_at > lag(arrived_at) OVER copies + INTERVAL 1 HOUR, true)"""
+
+MESSAGES_WITH_PROFILES = f"""
+WITH {MESSAGES},
+profiles AS (
+    SELECT user_id, count(*) AS purchases, sum(total) FILTER (isfinite(total)) AS spent, max(date) AS last_purchase
+    FROM stored_records GROUP BY user_id
+)
+SELECT shard, sequence_no, coalesce(partition_key, 'default') AS partition_key, user_id,
+       coalesce(purchases, 0) AS purchases, spent AS total_spent, last_purchase
+FROM screened LEFT JOIN profiles USING (user_id) WHERE doc IS NOT NULL"""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 class Run:
     """One id and one instant, shared by everything that an execution writes.
 
-    Each output takes a run id once. Starting a job again with the same id finishes what is missing
-    and repeats nothing, so new input needs a new id.
+    Each output takes a run id once from each job. Starting a job again with the same id finishes what is
+    missing and repeats nothing, so new input needs a new id. The different jobs of a workflow may share one.
     """
 
     id: str = field(default_factory=lambda: str(uuid4()))
@@ -22,3 +22,8 @@ class Run:
     def stamps(self) -> dict[str, Column]:
         """The columns that tie a stored row to this run."""
         return {"processing_id": F.lit(self.id), "processed_at": F.lit(self.clock)}
+
+
+def token(job: str, run_id: str) -> str:
+    """What a job's writes in a run are known by."""
+    return f"{job}/{run_id}"

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.operators.enrichment import purchase_profiles
 from millrace.plans.curate import curate_lines
 from millrace.plans.deliver import deliver_lines
 from millrace.plans.ingest import ingest
 from millrace.plans.load import LoadTargets, apply_puts, load_files
 from millrace.plans.publish import Downstream
-from millrace.plans.relay import relay
+from millrace.plans.relay import relay, relay_profiles
+from millrace.run import Run
+from millrace.session import stored_and_counted
 from millrace.sources import lines, zones
 from millrace.sources.broker import MessageSink
-from millrace.sources.documents import Documents
+from millrace.sources.documents import DOCUMENT, LISTED, Documents
 from millrace.sources.keyed_table import KeyedTable
 from millrace.sources.lake import Lake
-from millrace.streaming.runner import Stage, StreamRunner
+from millrace.sources.zone import Zone
+from millrace.streaming.runner import Handler, Stage, StreamRunner
 
 
 def arriving_lines(spark: SparkSession, raw: str, runner: StreamRunner) -> DataFrame:
@@ -70,10 +74,38 @@ def stream_relay(
     runner.run(messages, lambda batch, run: relay(batch, stream, archive, dead_letters, run))
 
 
+def stream_profiles(
+    messages: DataFrame, records: KeyedTable, stream: MessageSink, dead_letters: str, runner: StreamRunner
+) -> None:
+    """Publish every message again with its user's purchases, as the table has them when the stream starts."""
+    profiles = stored_and_counted(purchase_profiles(records.read()))
+    runner.run(messages, lambda batch, run: relay_profiles(batch, profiles, stream, dead_letters, run))
+
+
+def follow_documents(spark: SparkSession, source: Documents, handle: Handler, runner: StreamRunner) -> None:
+    """Hand over each document once, and again whenever it is replaced.
+
+    Spark's file stream overlooks empty and hidden files. So one stream notes the loose files that it has not seen
+    before, and a second follows these notes.
+    """
+    if source.packed:
+        return runner.run(runner.follow(spark, source.location, DOCUMENT), handle)
+    seen = Zone(spark, f"{runner.checkpoint}/seen", LISTED, rows_per_file=runner.max_files_per_batch and 1)
+
+    def discover(_: DataFrame, __: Run) -> None:
+        new = source.listing(spark).join(seen.recover().read(), LISTED.names, "anti")
+        if not new.isEmpty():
+            seen.append(new)
+
+    return runner.run_stages(
+        discover=Stage(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), discover),
+        main=Stage(seen.follow(runner.reader(spark)), lambda listed, run: handle(source.fetch(listed), run)),
+    )
+
+
 def stream_load_csv(spark: SparkSession, uploads: Documents, targets: LoadTargets, runner: StreamRunner) -> None:
     """Load each CSV upload once, as it appears. A file that is found late never overwrites newer data."""
-    files = uploads.read(spark, runner.reader(spark))
-    runner.run(files, lambda batch, run: load_files(batch, targets, run, merge=False))
+    follow_documents(spark, uploads, lambda batch, run: load_files(batch, targets, run, merge=False), runner)
 
 
 def stream_upsert(puts: DataFrame, table: KeyedTable, rejects: str, runner: StreamRunner) -> None:

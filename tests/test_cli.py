@@ -79,6 +79,26 @@ def test_requests_and_puts(spark, tmp_path, run):
     assert column(spark.read.parquet(f"{tmp_path}/table"), "version") == [2]
 
 
+def test_json_documents_are_ingested_delivered_and_erased(spark, tmp_path, run):
+    records = batch(spark, event(user={"id": 1}), event(uid=2)).first().asDict(recursive=True)["records"]
+    put_file(f"{tmp_path}/asked/a.json", json.dumps({"Records": records, "records": [{}]}))
+    run("ingest-documents @asked @raw @errors --output @counts")
+    assert column(spark.read.parquet(f"{tmp_path}/counts"), "processed") == [2]
+    assert run("publish-documents @asked @out @unsent") == {"published": 1, "failed_record_count": 0}
+    put_file(f"{tmp_path}/arrays/a.json", "[{}]")
+    assert run("deliver-files @arrays @enriched @out @unsent --target-key upper(object_key)")["published"] == 1
+    assert data_files(tmp_path / "enriched") == {"A.JSON"}
+
+    put_file(f"{tmp_path}/uploads/a.csv", "event_id,user_id\n1,1\n2,2\n")
+    run("load-csv @uploads @table @rejects @notices --columns purchases")
+    table(spark, STREAM_MESSAGE, [message(1, '{"user": {"id": "1"}}')]).write.parquet(f"{tmp_path}/in")
+    run("enrich-profiles @in @table @profiled @dead --checkpoint @progress")
+    assert json.loads(spark.read.parquet(f"{tmp_path}/profiled").first().value)["purchases"] == 1
+    run("curate-events @raw @lake @bad")
+    table(spark, "user_id bigint", [(1,)]).write.parquet(f"{tmp_path}/users")
+    assert run("erase-users @users @lake @raw @table") == {"lake": 1, "raw": 1, "records": 1}
+
+
 def test_relay_and_rebuild(spark, tmp_path, run):
     table(spark, STREAM_MESSAGE, [message(1, "{}"), message(2, "")]).write.parquet(f"{tmp_path}/in")
     assert run("relay-messages @in @out @archive @dead") == {"archived": 1, "undecodable": 1}

@@ -1,6 +1,7 @@
 """What ingestion, curation, delivery and recovery leave in storage. All damaged input is made up."""
 
 import json
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 from uuid import uuid4
@@ -8,24 +9,28 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.plans import recover
+from millrace.operators.routing import with_true_types
+from millrace.plans import maintain, recover
 from millrace.plans.curate import CurateCounts, backfill, curate, curate_lines, curate_table
 from millrace.plans.deliver import DeliveryCounts, deliver_lines
-from millrace.plans.ingest import IngestCounts, ingest
-from millrace.plans.publish import Downstream, PublishCounts, publish
+from millrace.plans.ingest import IngestCounts, ingest, ingest_requests
+from millrace.plans.publish import Downstream, PublishCounts, publish, publish_documents
+from millrace.reports.raw_zone import file_outcomes
+from millrace.reports.summaries import daily_totals
 from millrace.schemas import BIGINT, EVENT, TEXT, struct
 from millrace.sources import zones
 from millrace.sources.broker import Broker
+from millrace.sources.documents import Documents
 from millrace.sources.lake import Lake
 from millrace.sources.lines import read_lines
 from tests.samples import NEXT_RUN, RUN, batch, event, lake_rows, lines, put_file
-from tests.support import at, bag, column, data_files, settings, table
+from tests.support import at, bag, column, data_files, partition_of, settings, table
 
 
 def stored_lines(location: str) -> dict[str, list[str]]:
     found = {}
     for name in sorted(data_files(location)):
-        found.setdefault(str(Path(name).parent), []).extend(Path(location, name).read_text().splitlines())
+        found.setdefault(partition_of(name), []).extend(Path(location, name).read_text().splitlines())
     return found
 
 
@@ -48,12 +53,57 @@ def test_a_failed_write_stops_ingestion(spark, work):
         ingest(batch(spark, event()), f"{work}/raw", f"{work}/errors", RUN.id)
 
 
-def test_a_type_that_can_name_no_folder_stops_nothing(spark, work):
-    events = [event(event_type=name) for name in ("x" * 240, "x" * 300, "/" * 100, "a\0")]
-    assert ingest(batch(spark, *events), f"{work}/raw", f"{work}/errors", RUN.id).processed == 4
-    lake = Lake(spark, f"{work}/lake")
-    assert curate_lines(read_lines(spark, f"{work}/raw"), lake, f"{work}/bad", RUN) == CurateCounts(1, 3)
-    assert column(zones.quarantine_zone(spark, f"{work}/bad").read(), "reason") == ["unstorable_type"] * 3
+def test_a_type_that_can_name_no_folder_comes_back_unchanged(spark, work):
+    types = sorted(["x" * 240, "x" * 300, "/" * 100, "a\0", "__HIVE_DEFAULT_PARTITION__", "sha256~0"])
+    ingest(batch(spark, *[event(event_type=name) for name in types]), f"{work}/raw", f"{work}/errors", RUN.id)
+    assert column(with_true_types(zones.raw_zone(spark, f"{work}/raw").read()), "raw_type") == types
+
+    lake, raw = Lake(spark, f"{work}/lake").register(f"events_{uuid4().hex}"), read_lines(spark, f"{work}/raw")
+    for run in (RUN, NEXT_RUN):
+        assert curate_lines(raw, lake, f"{work}/bad", run) == CurateCounts(6, 0)
+    assert sum(column(file_outcomes(raw), "accepted")) == 6
+    maintain.compact(lake, RUN.id)
+    assert bag(daily_totals(lake.events()).select("event_type", "events")) == [(name, 2) for name in types]
+    assert column(lake.scan(["x" * 300], date(2024, 1, 1), date(2024, 1, 1)), "event_type") == ["x" * 300] * 2
+
+
+def test_request_documents_are_ingested_whatever_their_layout(spark, work):
+    message = {"more": 1, "kinesis": {"data": batch(spark, event()).first().records[0].kinesis.data}}
+    records = [message, None, {"kinesis": {}}, message]
+    bodies = {"_a": json.dumps({"Records": records}, indent=1), "b": '{"records": [1]}', "c": '{"Records": 1}', "d": ""}
+    for name, body in bodies.items():
+        put_file(f"{work}/in/{name}", body)
+    counts = ingest_requests(Documents(f"{work}/in").read(spark), f"{work}/raw", f"{work}/errors", RUN.id)
+    assert bag(counts.drop("file_id")) == [("_a", 2, 2), ("b", 0, 0), ("c", 0, 1), ("d", 0, 1)]
+    assert stored_lines(f"{work}/raw") == {"raw_type=view": [event(), event()]}
+    letters = zones.dead_letter_zone(spark, f"{work}/errors").read().select("reason", "payload")
+    assert bag(letters) == [("base64", None), ("base64", None), ("request", ""), ("request", bodies["c"])]
+
+
+def test_open_records_are_published_as_they_stand(spark, work):
+    records = ['{"event_type": 1.50, "x": {"y": null}}', "{}", '{"event_type": ""}', "7"]
+    bodies = [f'{{"other": [1], "records": [{", ".join(records)}]}}', "{}", '{"records": null}', '{"records": {}}', "["]
+    requests, outbox = table(spark, "object_key string, body string", list(zip("abcde", bodies))), f"{work}/out"
+    downstream = Downstream(zones.outbox(spark, outbox), f"{work}/unsent")
+    assert publish_documents(requests, downstream, RUN.id) == PublishCounts(published=2, failed_record_count=4)
+    sent = downstream.stream.read().select("key", "value", "request")
+    assert bag(sent) == [("1.50", records[0].encode(), ("a", 0)), ("default", b"{}", ("a", 1))]
+    unsent = zones.unsent_zone(spark, f"{work}/unsent").read()
+    assert column(unsent, "reason") == ["empty_key", "not_object", "request", "request"]
+
+
+def test_added_catalog_columns_match_in_any_case_but_standard_ones_do_not(spark, work):
+    lake = Lake(spark, f"{work}/lake", struct(EVENT, sessionid=TEXT, props_pageno=BIGINT))
+    raw = lines(spark, event(sessionId=1.5, Props={"pageNo": 2}, Campaign="x"), event(SessionID="a", sessionid="b"))
+    curate_lines(raw, lake, f"{work}/bad", RUN)
+    assert bag(lake.read().select("sessionid", "props_pageno", "campaign")) == [("1.5", 2, None), ("b", None, None)]
+
+
+def test_a_lake_without_run_stamps_publishes_only_its_new_rows(spark, work):
+    lake = Lake(spark, f"{work}/lake", lake_rows(spark).drop("processing_id", "processed_at").schema)
+    downstream = Downstream(zones.outbox(spark, f"{work}/out"), f"{work}/unsent")
+    for run in (RUN, NEXT_RUN):
+        assert deliver_lines(lines(spark, event()), lake, f"{work}/bad", downstream, run).published == 1
 
 
 def test_line_ids_rise_within_a_file_that_is_read_in_splits(spark, work):
@@ -165,8 +215,8 @@ def test_hostile_json_stops_no_job(spark, work):
     def renamed(value: str) -> str:
         return '{"event_type": "view", "ts": "2024-01-01", "value": ' + value + "}"
 
-    deep, too_deep = ('{"a":' * depth + "1" + "}" * depth for depth in (499, 990))
-    damaged = [renamed(too_deep), renamed('{"\\udc00": 1, "\\udc01": 2}'), renamed("1") + renamed("2")]
+    deep, broken_deep_down = ('{"a":' * 990 + core + "}" * 990 for core in ("1", "1,"))
+    damaged = [renamed(broken_deep_down), renamed('{"\\udc00": 1, "\\udc01": 2}'), renamed("1") + renamed("2")]
     sound = [renamed(deep), renamed('"\\ud83d\\ude42 \\\\ud800"')]
     ingest(batch(spark, *damaged, *sound), f"{work}/raw", f"{work}/errors", RUN.id)
     assert column(zones.dead_letter_zone(spark, f"{work}/errors").read(), "reason") == ["json"] * 3 + ["schema"] * 2

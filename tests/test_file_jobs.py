@@ -3,21 +3,25 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from millrace.plans import arrays, load
+from millrace.plans.publish import Downstream
 from millrace.plans.relay import RelayCounts, rebuild_archive, relay
 from millrace.reports.csv_quality import infer_columns
-from millrace.schemas import STREAM_MESSAGE
+from millrace.schemas import PURCHASE, STREAM_MESSAGE
 from millrace.sources import zones
 from millrace.sources.documents import Documents
 from millrace.sources.named_files import write_text_files
 from millrace.sources.scans import scan_json
+from millrace.sources.task_files import Unreachable, task_folder
 from tests.samples import NEXT_RUN, RUN, lake_rows, message, put_file
-from tests.support import at, bag, column, data_files, settings, table
+from tests.support import at, bag, column, data_files, partition_of, table
 
 
 def json_files(location: str) -> dict:
@@ -34,23 +38,45 @@ def test_each_array_file_is_enriched_under_its_own_name(spark, work):
     assert arrays.enrich_files(spark, Documents(f"{work}/in"), f"{work}/out", RUN.id) == arrays.EnrichCounts(2, 1)
     assert json_files(f"{work}/out") == expected
     rejected = arrays.enrichment_listing(spark, f"{work}/out").read().dropna(subset="reason")
-    assert bag(rejected) == [("cut.json", "json", None)]
+    assert bag(rejected) == [("cut.json", "json", None, "cut.json")]
 
     arrays.enrich_files(spark, Documents(f"{work}/out"), f"{work}/again", NEXT_RUN.id)
     assert json_files(f"{work}/again") == expected
 
 
+def test_enriched_files_go_to_the_keys_that_the_caller_picks(spark, work):
+    for name in "ab":
+        put_file(f"{work}/in/{name}", f'[{{"event_type": "{name}"}}, {{"event_type": ""}}]')
+    source, target = Documents(f"{work}/in"), f"viewfs://store/mounted/{uuid4().hex}"
+    downstream = Downstream(zones.outbox(spark, f"{work}/out"), f"{work}/unsent")
+    with pytest.raises(ValueError, match="2 have 'same'"):
+        arrays.enrich_files(spark, source, target, RUN.id, F.lit("same"))
+    counts = arrays.deliver_files(spark, source, target, downstream, RUN.id, F.format_string("x/%s.json", "object_key"))
+    assert counts == arrays.ArrayDeliveryCounts(processed=4, rejected_files=0, published=2, failed_record_count=2)
+    assert bag(downstream.stream.read().select("key", "request")) == [("a", ("x/a.json", 0)), ("b", ("x/b.json", 0))]
+    assert spark.read.json(f"{target}/x").where("enriched").count() == 4
+
+
+def test_a_given_file_system_is_used_and_is_checked_before_any_task(spark, work):
+    put_file(f"{work}/in/a", "[]")
+    given = SubTreeFileSystem(f"{work}/elsewhere", LocalFileSystem())
+    with pytest.raises(Unreachable):
+        arrays.enrich_files(spark, Documents(f"{work}/in"), f"{work}/out", RUN.id, filesystem=given)
+    Path(work, "elsewhere").mkdir()
+    arrays.enrich_files(spark, Documents(f"{work}/in"), f"{work}/out", RUN.id, filesystem=given)
+    assert json_files(f"{work}/elsewhere") == {"a": []}
+
+
 def test_a_key_cannot_lead_out_of_its_folder(spark, work):
     rows = table(spark, "key string", [("../outside",), ("/outside",), ("outside",)])
-    write_text_files(rows, f"{work}/target", F.col("key"), F.col("key"))
+    write_text_files(rows, task_folder(spark, f"{work}/target"), F.col("key"), F.col("key"))
     assert len(data_files(f"{work}/target")) == len(data_files(work)) == 3
 
 
 def test_an_export_replaces_the_one_before(spark, work):
     arrays.export_arrays(lake_rows(spark, {"event_id": -1}), work, RUN.id)
     events = lake_rows(spark, *[{"event_id": n, "event_type": ["view", "", None][n % 3]} for n in range(40)])
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        count = arrays.export_arrays(events, work, NEXT_RUN.id, max_records=4)
+    count = arrays.export_arrays(events, work, NEXT_RUN.id, max_records=4)
     files = list(json_files(work).values())
     assert count == len(files)
     assert max(map(len, files)) == 4
@@ -75,7 +101,7 @@ def test_the_relay_squares_only_numbers_and_booleans(spark, work):
     assert counts == RelayCounts(archived=6, undecodable=1)
     published = [json.loads(row.value) for row in outbox.read().orderBy("origin").collect()]
     assert published == [sent | added | {"processed_at": "2024-02-01T00:00:00.000000"} for sent, added in cases]
-    assert {str(Path(name).parent) for name in data_files(f"{work}/archive")} == {"year=2024/month=02/day=01"}
+    assert set(map(partition_of, data_files(f"{work}/archive"))) == {"year=2024/month=02/day=01"}
     undecodable = zones.undecodable_zone(spark, f"{work}/dead").read()
     assert bag(undecodable.select("payload", "reason")) == [(b"[]", "not_object")]
 
@@ -90,7 +116,7 @@ def test_a_rebuild_replaces_only_its_own_days(spark, work):
 
 @pytest.fixture
 def targets(work) -> load.LoadTargets:
-    return load.LoadTargets(f"{work}/table", f"{work}/uploads", f"{work}/rejects", f"{work}/notices")
+    return load.LoadTargets(f"{work}/table", f"{work}/uploads", f"{work}/rejects", f"{work}/notices", PURCHASE)
 
 
 def test_a_load_stores_copies_records_rejects_and_notices(spark, work, targets):
@@ -99,9 +125,8 @@ def test_a_load_stores_copies_records_rejects_and_notices(spark, work, targets):
     put_file(f"{work}/uploads/none.csv", "event_id\n")
     put_file(f"{work}/uploads/none.parquet", "an earlier copy")
 
-    for run in (RUN, NEXT_RUN):
-        counts = load.load_csv(spark, Documents(targets.copies), targets, run)
-        assert counts == load.LoadCounts(files=3, rejected_rows=1)
+    for run, expected in ((RUN, load.LoadCounts(files=3, rejected_rows=1)), (NEXT_RUN, load.LoadCounts(0, 0))):
+        assert load.load_csv(spark, Documents(targets.copies), targets, run) == expected
         records = targets.records(spark).read()
         assert bag(records.select("event_id", "total", "note")) == [(1, 6.0, None), (2, None, "old")]
 
@@ -109,7 +134,38 @@ def test_a_load_stores_copies_records_rejects_and_notices(spark, work, targets):
     rows = {name: pq.read_metadata(f"{targets.copies}/{name}").num_rows for name in copies}
     assert rows == {"v1.2/Old Orders.parquet": 3, "new.parquet": 2, "none.parquet": 0}
     assert column(spark.read.parquet(f"{targets.copies}/new.parquet"), "processed_at") == [NEXT_RUN.clock] * 2
-    assert column(spark.read.json(targets.rejects), "note") == ["x", "x"]
+    assert column(spark.read.json(targets.rejects), "note") == ["x"]
+    assert zones.notice_table(spark, targets.notices).read().count() == 3
+
+
+def test_hidden_and_empty_uploads_are_loaded_too(spark, work, targets):
+    names = [".c.csv", "_b.csv", "_d/e/f/.g", "a.csv", "empty.csv"]
+    for number, name in enumerate([*names, "_SUCCESS", ".a.csv.crc"]):
+        put_file(f"{work}/uploads/{name}", "" if name == "empty.csv" else f"event_id\n{number}\n")
+    load.load_csv(spark, Documents(targets.copies), targets, RUN)
+    assert column(zones.notice_table(spark, targets.notices).read(), "object_key") == names
+    assert column(targets.records(spark).read(), "event_id") == [0, 1, 2, 3]
+
+
+def test_without_declared_columns_each_file_keeps_its_own(spark, work, targets):
+    put_file(f"{work}/uploads/a.csv", "Event ID,Region,Total,region\n1,north,x,\n1,north,x,0\n2,NA,y,1\n", at(0))
+    put_file(f"{work}/uploads/a.txt", "event_id,quantity,price,total\n2.0,3,.5,old\n3.5,two,1,old\n", at(1))
+    put_file(f"{work}/uploads/keyless", "Date\n2024-01-31T23:30:00-05:00\n")
+    targets = replace(targets, columns=None)
+    assert load.load_csv(spark, Documents(targets.copies), targets, RUN) == load.LoadCounts(files=3, rejected_rows=1)
+
+    notices = zones.notice_table(spark, targets.notices).read().orderBy("object_key").collect()
+    assert [spark.read.parquet(f"{targets.copies}/{row.parquet_key}").schema.simpleString() for row in notices] == [
+        "struct<event_id:bigint,region:string,total:string,region.3:bigint,processed_at:timestamp>",
+        "struct<event_id:double,quantity:string,price:double,total:double,processed_at:timestamp>",
+        "struct<date:timestamp,year:int,month:int,day:int,processed_at:timestamp>",
+    ]
+    stamp = {"processed_at": "2024-02-01T00:00:00.000000Z"}
+    assert {row.key: json.loads(row.record) for row in targets.records(spark).read().collect()} == {
+        "1": {"event_id": 1, "region": "north", "total": "x", "region.3": 0, **stamp},
+        "2": {"event_id": 2.0, "quantity": "3", "price": 0.5, "total": 1.5, **stamp},
+        "3.5": {"event_id": 3.5, "quantity": "two", "price": 1.0, "total": None, **stamp},
+    }
 
 
 def test_a_failed_load_records_no_notice(spark, work, targets):

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from millrace.plans import maintain
-from millrace.plans.curate import CurateCounts
+from millrace.plans.curate import CurateCounts, curate_lines
+from millrace.run import token
 from millrace.sources import zones
 from millrace.sources.lake import Lake
 from tests.samples import NEXT_RUN, RUN, event, lake_rows, lines
@@ -30,7 +31,7 @@ def test_only_unknown_ids_are_appended(spark, work, lake):
     assert maintain.append_new_events(raw, lake, f"{work}/bad", RUN) == CurateCounts(1, 1)
     assert maintain.append_new_events(raw, lake, f"{work}/bad", NEXT_RUN).written == 0
     assert before < data_files(lake.location)
-    assert bag(lake.written_by(RUN.id).select("event_id", "value")) == [(4, 1.0)]
+    assert bag(lake.written_by(token(maintain.APPEND_NEW, RUN.id)).select("event_id", "value")) == [(4, 1.0)]
     assert set(column(zones.quarantine_zone(spark, f"{work}/bad").read(), "reason")) == {"missing_id"}
 
 
@@ -43,11 +44,19 @@ def test_a_correction_moves_its_event_and_leaves_nothing_stale(spark, work, lake
     assert files_per_day(data_files(lake.location) & before) == {3: 1}
 
 
+def test_the_jobs_of_a_workflow_may_share_a_run_id(spark, work):
+    lake = Lake(spark, f"{work}/lake")
+    curate_lines(lines(spark, event(value=1), "junk"), lake, f"{work}/bad", RUN)
+    maintain.merge_corrections(lines(spark, event(value=2), "more junk"), lake, f"{work}/bad", RUN)
+    assert column(lake.read(), "value") == [2.0]
+    assert column(zones.quarantine_zone(spark, f"{work}/bad").read(), "line") == ["junk", "more junk"]
+
+
 def test_deduplication_keeps_the_first_copy(spark, lake):
     original, retry = bag(lake.read()), {"event_id": 1, "processing_id": "a retry", "processed_at": at(1)}
     lake.append(lake_rows(spark, retry, retry))
     for run in (RUN, NEXT_RUN):
-        assert maintain.deduplicate(lake, run.id) == len(original)
+        assert maintain.deduplicate(lake, run.id).rows == len(original)
         assert bag(lake.read()) == original
 
 

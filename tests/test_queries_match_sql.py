@@ -61,6 +61,8 @@ STATEMENTS = {
     streams.stream_sessions: streams_sql.SENDER_SESSIONS,
     streams.stream_click_to_purchase: streams_sql.PURCHASES_WITH_CLICKS,
     streams.stream_dedup: streams_sql.FORWARDED_MESSAGES,
+    streams.stream_enrich_profiles: streams_sql.MESSAGES_WITH_PROFILES,
+    loading.load_any_csv: loading_sql.CELLS_BY_OWN_TYPES,
     loading.load_csv: loading_sql.LOADED_RECORDS,
     loading.stream_load_csv: loading_sql.LOADED_RECORDS_WITH_SOURCE,
     loading.csv_to_parquet: loading_sql.PARQUET_COPIES,
@@ -138,10 +140,8 @@ def test_enriched_files_keep_all_other_fields(spark, folder):
     assert_matches_sql(delivery.enrich_files(spark, folder), delivery_sql.ENRICHED_RECORDS, folder, "record")
 
 
-def test_arrays_too_large_for_one_variant_are_enriched_alike(spark, folder, monkeypatch):
-    monkeypatch.setattr("millrace.functions.open_json.FITS_ONE_VARIANT", 0)
-    assert_matches_sql(delivery.enrich_files(spark, folder), delivery_sql.ENRICHED_RECORDS, folder, "record")
-    assert_matches_sql(stages.enriched_count(spark, folder), stages_sql.RECORDS_PER_ARRAY, folder)
+def test_delivered_records_keep_all_other_fields(spark, folder):
+    assert_matches_sql(delivery.deliver_array_files(spark, folder), delivery_sql.DELIVERED_RECORDS, folder, "record")
 
 
 def test_array_files_are_read_element_by_element(spark, folder):

@@ -13,7 +13,7 @@ from millrace.plans import recover
 from millrace.plans.load import LoadTargets
 from millrace.plans.publish import Downstream
 from millrace.queries import streams_sql
-from millrace.schemas import BIGINT, STREAM_MESSAGE, struct
+from millrace.schemas import BIGINT, PURCHASE, STREAM_MESSAGE, struct
 from millrace.sources import zones
 from millrace.sources.broker import Broker
 from millrace.sources.documents import Documents
@@ -95,7 +95,7 @@ def test_with_an_interval_the_stages_run_until_one_is_stopped(spark, work, runne
         running = pool.submit(event_path, spark, work, batches, replace(runner, interval="200 milliseconds"))
         deadline = time.monotonic() + 60
         outbox = zones.outbox(spark, f"{work}/out").create()
-        while not outbox.files() and not running.done() and time.monotonic() < deadline:
+        while not outbox.changes() and not running.done() and time.monotonic() < deadline:
             time.sleep(0.2)
         spark.streams.active[0].stop()
         running.result(60)
@@ -124,16 +124,16 @@ def test_a_brokers_records_can_be_relayed(spark, work, runner):
 
 
 def test_an_upload_found_late_loses_and_each_gets_one_notice(spark, work, runner):
-    targets = LoadTargets(f"{work}/table", f"{work}/uploads", f"{work}/rejects", f"{work}/notices")
+    targets = LoadTargets(f"{work}/table", f"{work}/uploads", f"{work}/rejects", f"{work}/notices", PURCHASE)
     put_file(f"{work}/uploads/new.csv", "event_id,note\n1,new\n")
     with failing_move(targets.notices):
         flows.stream_load_csv(spark, Documents(targets.copies), targets, runner)
-    put_file(f"{work}/uploads/old.csv", "event_id,note\n1,old\n2,old\n", modified=at())
+    put_file(f"{work}/uploads/_old.csv", "event_id,note\n1,old\n2,old\n", modified=at())
     for _ in range(2):
         flows.stream_load_csv(spark, Documents(targets.copies), targets, runner)
-    assert bag(targets.records(spark).read().select("event_id", "source_key")) == [(1, "new.csv"), (2, "old.csv")]
-    assert column(zones.notice_table(spark, targets.notices).read(), "object_key") == ["new.csv", "old.csv"]
-    assert data_files(targets.copies) == {"new.csv", "new.parquet", "old.csv", "old.parquet"}
+    assert bag(targets.records(spark).read().select("event_id", "source_key")) == [(1, "new.csv"), (2, "_old.csv")]
+    assert column(zones.notice_table(spark, targets.notices).read(), "object_key") == ["_old.csv", "new.csv"]
+    assert data_files(targets.copies) == {"new.csv", "new.parquet", "_old.csv", "_old.parquet"}
 
 
 def test_a_late_put_undoes_nothing_and_rejects_are_kept_once(spark, work, runner, arrive):
