@@ -1,24 +1,24 @@
 """Proposing a type for events that lack one, by naive Bayes over their other fields."""
 
-import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import open_json
 from millrace.operators.json_fields import flattened_fields, json_objects
+from millrace.operators.lookup import BROADCAST_ROWS
 from millrace.operators.reuse import with_column_once
+from millrace.session import Counted, checkpointed, stored_and_counted
 
 TYPE_FIELDS = ("event_type", "type")
 
-# The model is a table of at most this many features by this many types, about 6 MB, and is broadcast.
-MAX_FEATURES, MAX_TYPES = 20_000, 32
-# A feature is believed once it has been seen about this often; until then it leans on the prior.
-PRIOR_WEIGHT = 10
-MIN_OCCURRENCES = 5
-# Weights are whole multiples of this, so that their sums do not depend on the order of adding.
-WEIGHT_UNIT = 1e-6
+TYPE = "predicted_type"
+# A feature is believed once it has been seen about this often; until then it leans on the prior. One sighting says
+# little even for a rare type, and a feature that has been seen only once is taken for an id.
+PRIOR_WEIGHT, RARE_TYPE_WEIGHT = 10, 0.0
+# Weights are whole multiples of this and odds are decimals, so that sums do not depend on the order of adding.
+UNIT, EXACT = 1e-6, "decimal(20, 18)"
 
 
 def _typed_objects(lines: DataFrame) -> DataFrame:
@@ -36,48 +36,40 @@ def _features(objects: DataFrame) -> DataFrame:
     return with_column_once(measured, "feature", F.xxhash64("column_name", text, magnitude))
 
 
-def _priors(examples: DataFrame) -> dict[str, float]:
-    """The most frequent types with their shares."""
-    sizes = dict(examples.groupBy("event_type").count().orderBy(F.desc("count"), "event_type").take(MAX_TYPES))
-    return {name: size / sum(sizes.values()) for name, size in sizes.items()}
-
-
-def _weights(examples: DataFrame, priors: dict[str, float]) -> DataFrame:
-    """Per feature, the log of how much more likely it makes each type."""
-    event_type, seen = F.col("event_type"), F.col("seen")
-    by_type = _features(examples.where(event_type.isin(*priors))).groupBy("feature", event_type).count()
-    counts = by_type.groupBy("feature").agg(
-        F.sum("count").alias("seen"),
-        F.array(*[F.sum(F.when(event_type == name, F.col("count")).otherwise(0)) for name in priors]).alias("counts"),
-    )
-    common = counts.where(seen >= MIN_OCCURRENCES).orderBy(seen.desc(), "feature").limit(MAX_FEATURES)
-    lifts = [
-        (F.col("counts")[index] / prior + PRIOR_WEIGHT) / (seen + PRIOR_WEIGHT)
-        for index, prior in enumerate(priors.values())
-    ]
-    return common.select("feature", F.array(*[F.floor(F.log(lift) / WEIGHT_UNIT) for lift in lifts]).alias("weights"))
+def _weights(examples: DataFrame, priors: DataFrame) -> Counted:
+    """For each feature and each type that it was seen with, the log of how much it favours that type."""
+    together = checkpointed(_features(examples).groupBy("feature", "event_type").count())
+    recurring = together.groupBy("feature").agg(F.sum("count").alias("seen")).where(F.col("seen") > 1)
+    lift = F.log1p(F.col("count") / (F.col("prior") * PRIOR_WEIGHT + RARE_TYPE_WEIGHT))
+    weighed = together.join(recurring, "feature", "semi").withColumnRenamed("event_type", TYPE).join(priors, TYPE)
+    return stored_and_counted(weighed.select("feature", TYPE, "prior", F.floor(lift / UNIT).alias("weight")))
 
 
 def predict_types(lines: DataFrame, split: datetime) -> DataFrame:
-    """Learn from the typed lines that landed before `split`, and give each later one a type and a confidence."""
+    """Learn from the typed lines that landed before `split`, and give each later one a type and a confidence.
+
+    The model is a table with a row for each feature and type that were seen together, however many there are. A
+    line is only scored for those types and the most frequent one, since all others are left at their prior.
+    """
     examples = _typed_objects(lines.where(F.col("landed_at") < split)).where(F.col("event_type").isNotNull())
     targets = _typed_objects(lines.where(F.col("landed_at") >= split))
-    priors = _priors(examples)
-    if not priors:
-        nothing_learnt = {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
-        return targets.drop("record").withColumns(nothing_learnt)
-
-    evidence = _features(targets).join(F.broadcast(_weights(examples, priors)), "feature")
-    every_line = targets.drop("record").unionByName(evidence, allowMissingColumns=True)
-    log_odds = [
-        math.log(prior) + F.zeroifnull(F.sum(F.col("weights")[index])) * WEIGHT_UNIT
-        for index, prior in enumerate(priors.values())
-    ]
-    scored = every_line.groupBy("line_id", "event_type").agg(F.array(*log_odds).alias("scores"))
-    best = F.col("best")
-    return scored.withColumn("best", F.array_max("scores")).select(
-        "line_id",
-        "event_type",
-        F.lit(list(priors))[F.array_position("scores", best) - 1].alias("predicted_type"),
-        (1 / sum(F.exp(F.col("scores")[index] - best) for index in range(len(priors)))).alias("confidence"),
+    sizes = checkpointed(examples.groupBy(F.col("event_type").alias(TYPE)).count())
+    total, usual = sizes.agg(F.sum("count"), F.min(F.struct(-F.col("count"), TYPE, "count"))).first()
+    if not total:
+        return targets.drop("record").withColumns({TYPE: F.lit(None).cast("string"), "confidence": F.lit(0.0)})
+
+    weights = _weights(examples, sizes.select(TYPE, (F.col("count") / total).alias("prior")))
+    model = F.broadcast(weights.rows) if weights.count <= BROADCAST_ROWS else weights.rows
+    fallback = targets.drop("record").withColumns({TYPE: F.lit(usual[TYPE]), "prior": F.lit(usual["count"] / total)})
+    evidence = fallback.unionByName(_features(targets).join(model, "feature"), allowMissingColumns=True)
+    log_odds = F.log("prior") + F.zeroifnull(F.sum("weight")) * UNIT
+    scored = evidence.groupBy("line_id", "event_type", TYPE, "prior").agg(log_odds.alias("score"))
+
+    score, best = F.col("score"), F.col("best")
+    scored_odds, scored_priors = (F.sum(part.cast(EXACT)) for part in (F.exp(score - best), F.col("prior")))
+    ranked = scored.withColumn("best", F.max(score).over(Window.partitionBy("line_id")))
+    chosen = ranked.groupBy("line_id", "event_type", best).agg(
+        F.min(F.struct(-score, TYPE))[TYPE].alias(TYPE),
+        (1 / (scored_odds + F.greatest(1 - scored_priors, F.lit(0)) * F.exp(-best))).alias("confidence"),
     )
+    return chosen.drop("best")

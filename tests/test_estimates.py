@@ -179,6 +179,12 @@ def test_predicted_types_beat_the_most_frequent_one(spark, sample_tables):
     assert bag(predict_types(shuffled, datetime(2024, 1, 31, tzinfo=UTC))) == bag(predictions)
 
 
+def test_hundreds_of_types_are_all_learnt(spark):
+    examples = [event(event_type=f"type {number}", page=f"/{number}") for number in range(200)]
+    rows = lines(spark, *examples * 3).union(lines(spark, *examples).withColumn("landed_at", F.lit(at(1))))
+    assert predict_types(rows, at(1)).where("event_type = predicted_type").count() == 200
+
+
 def test_the_type_fields_are_no_features(spark):
     examples = [event(event_type=name, type=name, page=f"/{name}") for name in ["a"] * 30 + ["b"] * 20]
     later = [event(event_type="b", type="b"), event(event_type=None, page="/b"), "{}", "not json"]
