@@ -6,6 +6,7 @@ its key. Where the cuts fall changes the balance of work, never the result.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -17,6 +18,7 @@ from millrace.session import for_sketching, shuffle_partitions
 SLICE = "slice"
 SLICES_PER_TASK = 4
 MAX_SLICES = 4096
+EXACT_DOUBLES = 2**53
 
 Aggregate = Callable[[Column], Column]
 
@@ -24,11 +26,15 @@ Aggregate = Callable[[Column], Column]
 COMBINE = {F.min: F.least, F.max: F.greatest, F.sum: lambda one, other: F.coalesce(one + other, one, other)}
 
 
-def slice_cuts(rows: DataFrame, position: Column) -> list[float]:
-    """Values of a numeric `position` that cut the rows into a few slices per shuffle task."""
+def _quantiles(rows: DataFrame, position: Column) -> list[float]:
     slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     positions = for_sketching(rows.select(position.cast("double").alias("position")))
-    return sorted(set(positions.approxQuantile("position", [cut / slices for cut in range(1, slices)], 0.25 / slices)))
+    return positions.approxQuantile("position", [cut / slices for cut in range(1, slices)], 0.25 / slices)
+
+
+def slice_cuts(rows: DataFrame, position: Column) -> list[float]:
+    """Values of a numeric `position` that cut the rows into a few slices per shuffle task."""
+    return sorted(set(_quantiles(rows, position)))
 
 
 def with_slices(rows: DataFrame, position: Column, cuts: Sequence[float]) -> DataFrame:
@@ -39,6 +45,24 @@ def with_slices(rows: DataFrame, position: Column, cuts: Sequence[float]) -> Dat
     return sliced.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(0))).drop("_position")
 
 
+def with_fine_slices(rows: DataFrame, like: DataFrame, position: Column, tie_break: Column) -> DataFrame:
+    """`with_slices` for an integer `position`, with cuts taken from a similar table.
+
+    The rows at a position that would fill several slices are cut again by a numeric `tie_break`, nulls last.
+    """
+    quantiles = Counter(_quantiles(like, position))
+    sliced = with_slices(rows, position, sorted(quantiles))
+    floods = [int(cut) for cut, uses in quantiles.items() if uses > 1 and abs(cut) < EXACT_DOUBLES]
+    if not floods:
+        return sliced
+    in_flood, tie_break = position.isin(floods), F.coalesce(tie_break.cast("double"), F.lit(math.inf))
+    cuts = [cut for cut in slice_cuts(like.where(in_flood), tie_break) if cut < math.inf]
+    sliced = with_slices(sliced.withColumnRenamed(SLICE, "_coarse"), tie_break, cuts)
+    # A flood lies on a cut, so all other rows of its slice come after it.
+    within = F.when(in_flood, F.col(SLICE)).otherwise(MAX_SLICES)
+    return sliced.withColumn(SLICE, F.col("_coarse") * (MAX_SLICES + 1) + within).drop("_coarse")
+
+
 def with_previous(sliced: DataFrame, key: str, order: Sequence[Column], value: Column) -> DataFrame:
     """Add `previous`: the `value` of the row just before within the key, or null for the key's first row."""
     in_slice = Window.partitionBy(key, SLICE).orderBy(*order)

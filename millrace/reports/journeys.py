@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite
 from millrace.functions.times import micros, micros_between
-from millrace.operators.ordered import SLICE, slice_cuts, with_previous, with_running, with_slices
+from millrace.operators.ordered import SLICE, slice_cuts, with_fine_slices, with_previous, with_running, with_slices
 from millrace.operators.sessions import VISIT_GAP, slot_spans, with_session_start
 from millrace.reports.audience import user_events
 
@@ -109,7 +109,8 @@ def event_transitions(lake: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     timestamp, event_type, previous = F.col("timestamp"), F.col("event_type"), F.col("previous")
     events = user_events(lake).where(event_type.isNotNull()).select("user_id", timestamp, "event_id", event_type)
     order = [timestamp, F.asc_nulls_last("event_id"), event_type]
-    pairs = with_previous(_time_slices(events.distinct(), events), "user_id", order, F.struct(timestamp, event_type))
+    sliced = with_fine_slices(events.distinct(), events, F.unix_micros(timestamp), F.col("event_id"))
+    pairs = with_previous(sliced, "user_id", order, F.struct(timestamp, event_type))
     in_visit = pairs.where(micros_between(previous["timestamp"], timestamp) <= micros(gap))
     counts = in_visit.groupBy(previous["event_type"].alias("from_type"), event_type.alias("to_type")).agg(
         F.count("*").alias("transitions")

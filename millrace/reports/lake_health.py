@@ -9,7 +9,6 @@ from pyspark.sql.types import StructField
 from millrace.functions.columns import named
 from millrace.functions.times import DAY, HOUR, hours_after, micros, micros_between, periods_since, utc_date
 from millrace.operators import screening
-from millrace.operators.lookup import join_lookup
 from millrace.operators.sessions import slot_spans, with_silence
 from millrace.schemas import LAKE_PARTITIONS
 from millrace.session import for_sketching
@@ -33,15 +32,11 @@ def reconcile(lines: DataFrame, lake: DataFrame) -> DataFrame:
     return per_id.where(raw_rows > 0).select("event_id", raw_rows, lake_rows, status.alias("status"))
 
 
-def _repeats_per_run(lake: DataFrame) -> DataFrame:
-    first, last = F.col("first_written"), F.col("last_written")
-    rows = lake.where(F.col("event_id").isNotNull()).select("event_id", "processing_id", "processed_at")
-    ids = rows.groupBy("event_id").agg(
-        F.min("processed_at").alias("first_written"), F.max("processed_at").alias("last_written")
-    )
-    # Few ids were written at more than one time, and only their rows can be repeats.
-    repeats = join_lookup(rows, ids.where(first < last), "event_id", "inner").where(F.col("processed_at") > first)
-    return repeats.groupBy("processing_id").agg(F.count("*").alias("repeated_rows"))
+def _first_writes_per_run(lake: DataFrame) -> DataFrame:
+    """Per run the `fresh` rows, whose id no row has from an earlier time."""
+    writes = lake.where(F.col("event_id").isNotNull()).groupBy("event_id", "processed_at", "processing_id").count()
+    ranked = writes.withColumn("rank", F.rank().over(Window.partitionBy("event_id").orderBy("processed_at")))
+    return ranked.where(F.col("rank") == 1).groupBy("processing_id").agg(F.sum("count").alias("fresh"))
 
 
 def run_audit(lake: DataFrame) -> DataFrame:
@@ -55,9 +50,10 @@ def run_audit(lake: DataFrame) -> DataFrame:
         F.count("*").alias("partitions"),
         F.sum("identified").alias("identified"),
     )
-    repeated = F.col("repeated_rows")
-    audited = runs.join(_repeats_per_run(lake), "processing_id", "left").fillna({"repeated_rows": 0})
-    return audited.withColumn("is_retry", (repeated > 0) & (repeated == F.col("identified"))).drop("identified")
+    identified, fresh = F.col("identified"), F.zeroifnull("fresh")
+    findings = {"repeated_rows": identified - fresh, "is_retry": (identified > 0) & (fresh == 0)}
+    audited = runs.join(_first_writes_per_run(lake), "processing_id", "left")
+    return audited.withColumns(findings).drop("identified", "fresh")
 
 
 def late_arrivals(lake: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 
 from millrace.functions import open_json
 from millrace.functions.times import utc_date
-from millrace.operators.json_fields import flattened_fields, json_objects, top_level_fields
+from millrace.operators.json_fields import flattened_names, json_objects, top_level_fields
 from millrace.operators.screening import screen_lines
 from millrace.schemas import EVENT
+from millrace.session import checkpointed
 
 # Column types, narrowest first, with the kinds of JSON value that each can hold. Text holds any mix.
 KINDS_BY_TYPE = {
@@ -59,8 +60,11 @@ def schema_drift(lines: DataFrame, target: StructType) -> DataFrame:
     """Per landing date and flattened field: how common it is, whether the lake keeps it, and whether it is new."""
     date, name = F.col("landed_date"), F.col("column_name")
     objects = json_objects(lines.select(utc_date(F.col("landed_at")).alias("landed_date"), "line"))
-    seen = flattened_fields(objects).groupBy(date, name).agg(F.count("*").alias("lines"))
-    return seen.join(objects.groupBy(date).count(), "landed_date").select(
+    # Every line also gets a null name, which counts the lines of its date in the same pass.
+    names = F.explode(F.array_append(flattened_names(F.col("record")), F.lit(None).cast("string"))).alias("column_name")
+    seen = checkpointed(objects.select(date, names).groupBy(date, name).agg(F.count("*").alias("lines")))
+    per_date = seen.where(name.isNull()).select(date, F.col("lines").alias("count"))
+    return seen.where(name.isNotNull()).join(per_date, "landed_date").select(
         date,
         name,
         "lines",

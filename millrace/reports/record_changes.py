@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.ordered import SLICE, slice_cuts, with_slices
+from millrace.session import checkpointed
 
 
 def change_feed(stored: DataFrame, puts: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -63,7 +64,8 @@ def key_history(stored: DataFrame, puts: DataFrame, key: str, values: Sequence[s
     entries = distinct_puts.select(key, "put_seq", record, F.col("put_at").alias("valid_from")).unionByName(
         stored.select(key, record, F.col("processed_at").alias("valid_from")), allowMissingColumns=True
     )
-    changes = _changes_in_slices(with_slices(entries, F.col("put_seq"), slice_cuts(puts, F.col("put_seq"))), key)
+    sliced = with_slices(entries, F.col("put_seq"), slice_cuts(puts, F.col("put_seq")))
+    changes = checkpointed(_changes_in_slices(sliced, key))
     versions = changes.join(_slice_borders(changes, key), [key, SLICE]).where(~(F.col("continues") & (number == 1)))
     valid_to = F.coalesce("valid_to", "next_change").alias("valid_to")
     return versions.select(key, (number + F.col("offset")).alias("version"), "record.*", "valid_from", valid_to)

@@ -4,7 +4,9 @@ Spark's session windows need a watermark that drops late events, and merge a hot
 Here the stored table is the state: each batch merges its spans with the stored sessions of its keys.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from millrace.sources.keyed_table import KeyedTable
 from millrace.streaming.runner import StreamRunner
 
 KEY = "partition_key"
-MAX_DAYS_IN_FILTER = 32
+MAX_RANGES_IN_FILTER = 32
 SESSION = struct(partition_key=TEXT, session_start=INSTANT, session_end=INSTANT, events=BIGINT, superseded=BOOLEAN)
 
 
@@ -39,14 +41,22 @@ def read_sessions(spark: SparkSession, location: str) -> DataFrame:
     return _standing(_table(spark, location).read())
 
 
+def covering_ranges(days: Iterable[int], most: int) -> list[tuple[int, int]]:
+    """The first and last days of at most so many ranges that cover the days. Only the widest gaps stay open."""
+    days = sorted(days)
+    widest = sorted(range(1, len(days)), key=lambda place: days[place - 1] - days[place])[: most - 1]
+    return [(days[start], days[end - 1]) for start, end in pairwise(sorted({0, *widest, len(days)}))]
+
+
 def _within_reach(stored: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions of the spans' keys; if the spans fall on few days, just those around these days."""
-    days = spans.select(slot_number(F.col("start"), DAY)).distinct().take(MAX_DAYS_IN_FILTER + 1)
-    if len(days) <= MAX_DAYS_IN_FILTER:
-        epoch, start, end = F.lit(EPOCH), F.col("session_start"), F.col("session_end")
-        reaches = [(shifted(epoch, day * DAY - gap), shifted(epoch, day * DAY + DAY + 2 * gap)) for (day,) in days]
-        stored = stored.where(any_of((end >= first) & (start <= last) for first, last in reaches))
-    return stored.join(spans.select(KEY).distinct(), KEY, "left_semi")
+    """The stored sessions of the spans' keys around the spans' days."""
+    days = [day for (day,) in spans.select(slot_number(F.col("start"), DAY)).distinct().collect()]
+    epoch, start, end = F.lit(EPOCH), F.col("session_start"), F.col("session_end")
+    is_near = any_of(
+        (end >= shifted(epoch, first * DAY - gap)) & (start <= shifted(epoch, last * DAY + DAY + 2 * gap))
+        for first, last in covering_ranges(days, MAX_RANGES_IN_FILTER)
+    )
+    return stored.where(is_near).join(spans.select(KEY).distinct(), KEY, "left_semi")
 
 
 def session_changes(stored: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from millrace import session
 from millrace.operators import cleaning, enrichment, messages, routing, screening
 from millrace.operators.lookup import frequent_keys, join_lookup
-from millrace.operators.ordered import SLICE, slice_cuts, with_previous, with_running, with_slices
+from millrace.operators.ordered import SLICE, slice_cuts, with_fine_slices, with_previous, with_running, with_slices
 from millrace.operators.unnest import SPLITS_PER_LARGEST_ROW, unnest
+from millrace.plans.arrays import packed_arrays
 from millrace.queries import analytics, streams
 from millrace.schemas import PURCHASE
 from millrace.sources.tables import read_table, table_location
 from millrace.sources.zone import Zone
+from millrace.streaming.sessions import covering_ranges
 from tests.support import bag, column, data_files, final_plan, settings, table
 
 ROW_BY_ROW = {
@@ -45,8 +47,22 @@ def test_on_large_input_row_steps_parse_once_and_use_no_shuffle_or_python(spark,
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_size)}):
         plan = final_plan(ROW_BY_ROW[name](read_table(spark, sample_tables, name)))
     assert not re.search("Exchange|Python|Arrow", plan)
-    # The check for trailing text, which only unusual rows reach, parses a concatenation.
-    assert len(re.findall(r"parseJson\((?!concat)", plan)) <= 1
+    # Pieces of a row, such as an array's elements or the layers of a deep value, are parsed inside lambdas.
+    assert len(re.findall(r"parseJson\(CASE WHEN \(Contains\((?!lambda)", plan)) <= 1
+
+
+def test_arrays_are_packed_without_python_and_an_audit_scans_twice(spark, sample_tables):
+    assert not re.search("Python|Arrow", final_plan(packed_arrays(read_table(spark, sample_tables, "lake_events"), 99)))
+    assert final_plan(analytics.run_audit(spark, sample_tables)).count("FileScan") == 2
+
+
+def test_a_flood_at_one_position_is_spread_and_stays_in_order(skewed):
+    number, time = F.when(F.col("id") % 99 > 0, F.col("id")), F.when(F.col("key") == 0, 7).otherwise(F.col("time"))
+    rows = skewed.dropna().withColumns({"time": time, "key": F.col("key") % 2, "number": number})
+    sliced, order = with_fine_slices(rows, rows, F.col("time"), F.col("number")), ["time", F.asc_nulls_last("number")]
+    assert max(column(sliced.groupBy("key", SLICE).count(), "count")) < rows.count() / 25
+    plain = rows.select("id", F.lag("id").over(Window.partitionBy("key").orderBy(*order, "id")))
+    assert bag(with_previous(sliced, "key", [*order, "id"], F.col("id")).select("id", "previous")) == bag(plain)
 
 
 @pytest.mark.parametrize(
@@ -111,6 +127,11 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, skewed, work):
     assert sum(name.startswith("is_hot=true/") for name in data_files(work)) > 1
 
 
+def test_stray_days_do_not_widen_the_range_around_the_usual_ones():
+    assert covering_ranges([0, *range(19_000, 19_100, 2), 50_000], most=3) == [(0, 0), (19_000, 19_098), (50_000,) * 2]
+    assert covering_ranges([], most=3) == []
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     assert session.scratch_folder(spark).startswith(session.shared_folder(spark))
     assert session.shared_folder(spark) in spark.sparkContext.getCheckpointDir()
