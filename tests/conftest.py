@@ -37,6 +37,8 @@ def work(tmp_path) -> str:
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
