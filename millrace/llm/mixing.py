@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import named
 from millrace.llm.domains import DomainClassifier
-from millrace.llm.frames import ROW_KEY, broadcast_if_small, row_key, stored, unused_name
+from millrace.llm.frames import ROW_KEY, broadcast_if_small, row_key, unused_name
+from millrace.session import stored
 
 STEPS_BETWEEN_WRITES = 8
 
 
-def _expected_tokens(rates: DataFrame, domains: Sequence[str]) -> list[float]:
-    taken = F.col("rows") * F.col("n_tokens") * F.col("rate")
-    sums = [F.sum(taken * F.col("posteriors")[number]) for number in range(len(domains))]
-    return [total or 0.0 for total in rates.agg(*sums).first()] if domains else []
+def _after_step(rates: DataFrame, new_rate: Column, domains: Sequence[str]) -> list[float]:
+    """The tokens that new rates move, followed by those that each domain can then expect."""
+    tokens = F.col("rows") * F.col("n_tokens")
+    shares = [F.abs(new_rate - F.col("rate")), *[new_rate * F.col("posteriors")[n] for n in range(len(domains))]]
+    return [total or 0.0 for total in rates.agg(*[F.sum(tokens * share) for share in shares]).first()]
 
 
 def _repeated(rows: DataFrame, times: Column) -> DataFrame:
@@ -72,7 +74,7 @@ def fit_mixture(
 
     The total defaults to what the scarcest domain can supply. Domains without a weight are to get nothing, and
     the weights of domains that the classifier or the corpus lacks go to the others. If that leaves no weight, every
-    row keeps the rate 1. Fitting ends when a step changes no domain by more than `tolerance` of the total.
+    row keeps the rate 1. Fitting ends when a step moves no more than `tolerance` of the total.
 
     A null or empty text adds no tokens and is rated by the priors. Rows with the same `doc_id` and `text` each add
     their tokens, and share a rate and a draw. Other columns are ignored.
@@ -80,7 +82,7 @@ def fit_mixture(
     if max_rate <= 0 or min(weights.values(), default=0) < 0:
         raise ValueError("max_rate must be positive, and no weight negative")
     domains, rates = classifier.domains, stored(classifier.memberships(documents)).withColumn("rate", F.lit(1.0))
-    supply = _expected_tokens(rates, domains)
+    _, *supply = _after_step(rates, F.col("rate"), domains)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")) - 1
     present = {number for (number,) in rates.where(F.col("n_tokens") > 0).select(likeliest).distinct().collect()}
     wanted = [weights.get(domain, 0) if number in present else 0 for number, domain in enumerate(domains)]
@@ -98,9 +100,10 @@ def fit_mixture(
         # curvature is at most 1. A whole step is then safe, and exact if no document is in two domains.
         errors = [(have - want) / tokens if tokens else 0.0 for have, want, tokens in zip(expected, targets, supply)]
         gradient = sum(F.col("posteriors")[number] * error for number, error in enumerate(errors))
-        rates = rates.withColumn("rate", F.least(F.greatest(F.col("rate") - gradient, F.lit(0)), F.lit(max_rate)))
-        rates = rates if step % STEPS_BETWEEN_WRITES else stored(rates)
-        before, expected = expected, _expected_tokens(rates, domains)
-        if max(abs(new - old) for new, old in zip(expected, before)) <= tolerance * total_tokens:
+        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0)), F.lit(max_rate))
+        moved, *expected = _after_step(rates, projected, domains)
+        rates = rates.withColumn("rate", projected)
+        if moved <= tolerance * total_tokens:
             break
+        rates = rates if step % STEPS_BETWEEN_WRITES else stored(rates)
     return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, expected)))
