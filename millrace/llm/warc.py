@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.llm.frames import join_facts, limit_arrow_batches, stored
+from millrace.llm.frames import join_facts, limit_arrow_batches
 from millrace.llm.warc_format import Record, digest_field, encode_record, read_records
-from millrace.session import planned_tasks
-from millrace.sources.task_files import list_files, task_folder
+from millrace.session import planned_tasks, stored
+from millrace.sources.folder import Folder
+from millrace.sources.task_files import list_files, run_tasks, task_folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -87,8 +88,8 @@ def write_warc(
     spark = pages.sparkSession
     limit_arrow_batches(spark)
     folder, date = task_folder(spark, location, filesystem), fetched_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    if not list_files(spark, folder).isEmpty():
-        raise FileExistsError(f"{location} is not empty")
+    if Folder(spark, location).matches("*.warc.gz"):
+        raise FileExistsError(f"{location} has archives already")
 
     page_id, url, content = F.col("page_id"), F.col("url"), F.col("content")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -100,14 +101,13 @@ def write_warc(
     rows = join_facts(rows, repeated, "content", "left", 200 + F.coalesce(F.octet_length("original.url"), F.lit(0)))
     rows = rows.withColumn("original", F.when(~F.col("original.page_id").eqNullSafe(page_id), F.col("original")))
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterable[pa.RecordBatch]) -> None:
         records = (_page_record(page, date, level) for batch in batches for page in batch.to_pylist())
         if first := next(records, None):
             with folder.create(f"part-{TaskContext.get().partitionId():06}.warc.gz") as stream:
                 stream.writelines(chain([first], records))
-        return iter(())
 
-    rows.drop("content").mapInArrow(write, "archive string").write.format("noop").save(mode="append")
+    run_tasks(rows.drop("content"), write)
 
 
 def _as_batches(archive: str, records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
