@@ -1,5 +1,6 @@
 """Streams under restarts, failures between their writes, and awkward cuts. All input is made up."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -23,7 +24,7 @@ from millrace.sources.tables import read_table
 from millrace.streaming import flows, lookback, sessions, totals
 from millrace.streaming.runner import StreamRunner
 from tests.samples import batch, event, message, put_file
-from tests.support import assert_matches_sql, at, bag, column, data_files, failing_move, table
+from tests.support import assert_matches_sql, at, bag, column, failing_move, table
 
 
 @pytest.fixture
@@ -133,7 +134,7 @@ def test_an_upload_found_late_loses_and_each_gets_one_notice(spark, work, runner
         flows.stream_load_csv(spark, Documents(targets.copies), targets, runner)
     assert bag(targets.records(spark).read().select("event_id", "source_key")) == [(1, "new.csv"), (2, "_old.csv")]
     assert column(zones.notice_table(spark, targets.notices).read(), "object_key") == ["_old.csv", "new.csv"]
-    assert data_files(targets.copies) == {"new.csv", "new.parquet", "_old.csv", "_old.parquet"}
+    assert set(os.listdir(targets.copies)) == {"new.csv", "new.parquet", "_old.csv", "_old.parquet"}
 
 
 def test_a_late_put_undoes_nothing_and_rejects_are_kept_once(spark, work, runner, arrive):
