@@ -24,6 +24,8 @@ from millrace.session import stored
 
 # The share of toxic texts among those that have a real insult.
 INSULT_PURITY = 0.98
+# A term in a smaller share of the toxic texts may stem from one passage, and has to earn its strength.
+TRUSTED_SHARE = 0.02
 # How many attacks' worth of weight the expected strength of a term, and the usual value of a factor, have.
 TERM_INERTIA, FACTOR_INERTIA = 2.0, 2.0
 FITTING_STEPS, NEGLIGIBLE_STRENGTH = 40, 1e-3
@@ -64,7 +66,9 @@ def _nominated(examples: DataFrame, max_terms: int) -> dict[str, float]:
     evidence = toxic * math.log(INSULT_PURITY / usual) + clean * math.log((1 - INSULT_PURITY) / (1 - usual))
     best = counts.where((toxic > 1) & (evidence > 0)).orderBy(evidence.desc(), "term").limit(max_terms)
     # The more terms there are, the more of them look guilty by chance.
-    return {term: 1 / (1 + 10 * terms * math.exp(-weight)) for term, weight in best.select("term", evidence).collect()}
+    guilt = 1 / (1 + 10 * terms * F.exp(-evidence))
+    trust = F.least(toxic / (TRUSTED_SHARE * examples.where("is_toxic").count()), F.lit(1))
+    return dict(best.select("term", guilt * trust**2).collect())
 
 
 def _attacks(batches: Iterable[pa.RecordBatch], matcher: Matcher) -> Iterator[pa.RecordBatch]:
