@@ -26,6 +26,8 @@ STATE_SETTINGS = {
         "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "rocksdb.boundedMemoryUsage": "true",
         "rocksdb.maxMemoryUsageMB": "256",
+        # Otherwise each state partition reserves megabytes of disk, however little it holds.
+        "rocksdb.allowFAllocate": "false",
     }.items()
 }
 # The copies of one text are compared in portions of about this many characters.
