@@ -32,14 +32,14 @@ def deliver_lines(lines: DataFrame, lake: Lake, quarantine: str, downstream: Dow
     Publishing reads the lake, not the lines. So a failed stage stops those after it, and a retry with
     the same run id does not repeat those before it.
     """
-    curated, change = curate_lines(lines, lake, quarantine, run, JOB), token(JOB, run.id)
-    appended, cores = lake.written_by(change), lake.spark.sparkContext.defaultParallelism
+    curated = curate_lines(lines, lake, quarantine, run, JOB)
+    appended, cores = lake.written_by(JOB, run.id), lake.spark.sparkContext.defaultParallelism
     if curated.written < cores * ROWS_PER_CORE:
         # A modest run lies in a few files, and that of the most frequent type would keep one task busy alone.
         appended = appended.repartition(cores)
     # A curated event always has a type, so a null partition value was the empty one.
     enriched = mark_enriched(appended.fillna({"event_type": ""}))
-    sent = publish(enriched, F.col("event_type"), downstream, change)
+    sent = publish(enriched, F.col("event_type"), downstream, token(JOB, run.id))
     return DeliveryCounts(curated.quarantined, curated.written, sent.published, sent.failed_record_count)
 
 

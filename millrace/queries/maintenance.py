@@ -10,7 +10,7 @@ from millrace.functions.paths import folder_value
 from millrace.plans import curate, maintain
 from millrace.queries import replay
 from millrace.queries.replay import RUN
-from millrace.run import Run, token
+from millrace.run import Run
 from millrace.schemas import BIGINT, DATE_PARTS, TEXT, struct
 from millrace.session import scratch_folder
 from millrace.sources.lake import Lake
@@ -31,7 +31,7 @@ def append_new_events(spark: SparkSession, folder: str) -> DataFrame:
     work, run = scratch_folder(spark), Run(clock=RUN.clock)
     lake = replay.restored_lake(spark, folder, work)
     maintain.append_new_events(read_for_parsing(spark, folder, "raw_lines"), lake, f"{work}/quarantine", run)
-    return lake.written_by(token(maintain.APPEND_NEW, run.id)).select(*EVENT_CONTENT, *DATE_PARTS.names)
+    return lake.written_by(maintain.APPEND_NEW, run.id).select(*EVENT_CONTENT, *DATE_PARTS.names)
 
 
 def merge_corrections(spark: SparkSession, folder: str) -> DataFrame:

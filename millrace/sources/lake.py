@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.columns import quoted
 from millrace.functions.paths import NULL_FOLDER, STAND_IN, folder_value, stand_in
+from millrace.run import token
 from millrace.schemas import EVENT, LAKE_PARTITIONS, TEXT, struct
 from millrace.session import Counted
 from millrace.sources.task_files import move_files
@@ -115,17 +116,16 @@ class Lake(Zone):
         is_wanted = F.col(TYPE).isin([self._folder_value(F.lit(name)) for name in event_types])
         return self.events(is_wanted & is_dated & from_first & up_to_last)
 
-    def written_by(self, token: str) -> DataFrame:
-        """The rows that a finished change has added. No other file is opened.
-
-        It is an error if some of its files have since been rewritten, so that their rows can no longer be told.
-        """
-        receipt = self.receipt(token)
+    def written_by(self, job: str, run_id: str) -> DataFrame:
+        """The rows that a job has added in a finished run, told by their files or, once rewritten, by their stamp."""
+        receipt = self.receipt(token(job, run_id))
         rows, prefix = self.read(receipt.folders), f"part-{receipt.change}"
         own = rows.where(F.col("_metadata.file_name").startswith(prefix)) if receipt.folders else rows
-        if self.folder.exists(REPLACED) and own.count() != receipt.rows:
-            raise LookupError(f"Files of {token} in {self.location} have been rewritten")
-        return own
+        if not self.folder.exists(REPLACED) or own.count() == receipt.rows:
+            return own
+        if "processing_id" not in rows.columns:
+            raise LookupError(f"The files of run {run_id} have been rewritten, and the lake has no processing_id")
+        return rows.where(F.col("processing_id") == run_id)
 
     def files(self, where: str | None = None) -> DataFrame:
         """Each file's partition, name as `_file`, and row `count`. A condition thus picks whole files, never rows."""

@@ -7,7 +7,6 @@ import pytest
 
 from millrace.plans import maintain
 from millrace.plans.curate import CurateCounts, curate_lines
-from millrace.run import token
 from millrace.sources import zones
 from millrace.sources.lake import Lake
 from tests.samples import NEXT_RUN, RUN, event, lake_rows, lines
@@ -31,7 +30,9 @@ def test_only_unknown_ids_are_appended(spark, work, lake):
     assert maintain.append_new_events(raw, lake, f"{work}/bad", RUN) == CurateCounts(1, 1)
     assert maintain.append_new_events(raw, lake, f"{work}/bad", NEXT_RUN).written == 0
     assert before < data_files(lake.location)
-    assert bag(lake.written_by(token(maintain.APPEND_NEW, RUN.id)).select("event_id", "value")) == [(4, 1.0)]
+    for _ in ("before compaction", "after it"):
+        assert bag(lake.written_by(maintain.APPEND_NEW, RUN.id).select("event_id", "value")) == [(4, 1.0)]
+        maintain.compact(lake, RUN.id)
     assert set(column(zones.quarantine_zone(spark, f"{work}/bad").read(), "reason")) == {"missing_id"}
 
 

@@ -9,6 +9,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.run import token
 from millrace.schemas import BIGINT, EVENT, TEXT, struct
 from millrace.session import stored_and_counted
 from millrace.sources.folder import Folder
@@ -108,9 +109,9 @@ def test_single_files_of_the_lake_are_replaced_whatever_their_names(spark, work,
 def test_an_interrupted_append_to_the_lake_is_finished(spark, work):
     lake, events = Lake(spark, work), lake_rows(spark, *[{"event_type": kind} for kind in ODD_KINDS])
     with failing_move(work, after=3):
-        lake.append(events, "run")
-    lake.append(events.limit(0), "run")
-    assert bag(lake.written_by("run")) == bag(lake.read()) == bag(events)
+        lake.append(events, token("job", "run"))
+    lake.append(events.limit(0), token("job", "run"))
+    assert bag(lake.written_by("job", "run")) == bag(lake.read()) == bag(events)
 
 
 def test_a_zone_works_on_a_file_system_with_a_host_name(spark, rows):
