@@ -14,9 +14,9 @@ from millrace.session import Counted, checkpointed, stored_and_counted
 TYPE_FIELDS = ("event_type", "type")
 
 TYPE = "predicted_type"
-# A feature is believed once it has been seen about this often; until then it leans on the prior. One sighting says
-# little even for a rare type, and a feature that has been seen only once is taken for an id.
-PRIOR_WEIGHT, RARE_TYPE_WEIGHT = 10, 0.0
+# A feature is believed once it has been seen about this often; until then it leans on the prior.
+# One that has been seen only once is taken for an id.
+PRIOR_WEIGHT = 10
 # Weights are whole multiples of this and odds are decimals, so that sums do not depend on the order of adding.
 UNIT, EXACT = 1e-6, "decimal(20, 18)"
 
@@ -40,7 +40,7 @@ def _weights(examples: DataFrame, priors: DataFrame) -> Counted:
     """For each feature and each type that it was seen with, the log of how much it favours that type."""
     together = checkpointed(_features(examples).groupBy("feature", "event_type").count())
     recurring = together.groupBy("feature").agg(F.sum("count").alias("seen")).where(F.col("seen") > 1)
-    lift = F.log1p(F.col("count") / (F.col("prior") * PRIOR_WEIGHT + RARE_TYPE_WEIGHT))
+    lift = F.log1p(F.col("count") / (F.col("prior") * PRIOR_WEIGHT))
     weighed = together.join(recurring, "feature", "semi").withColumnRenamed("event_type", TYPE).join(priors, TYPE)
     return stored_and_counted(weighed.select("feature", TYPE, "prior", F.floor(lift / UNIT).alias("weight")))
 
