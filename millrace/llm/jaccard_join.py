@@ -83,19 +83,20 @@ def _blocks_and_copies(documents: DataFrame, scheme: PartEnum) -> tuple[DataFram
     texts = worded.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna()
     members = _members(texts, scheme)
     candidates = join_facts(texts, stored(members.groupBy("doc_id").count()), "doc_id", "inner", 24)
-    candidates = stored(candidates.withColumn("digest", F.sha2("text", 256)))
-    first = F.min(F.struct("doc_id", "count")).alias("first")
-    originals = stored(candidates.groupBy("digest").agg(first).select("digest", "first.*"))
-    copies = join_facts(candidates, originals.drop("count").toDF("digest", "original"), "digest", "inner", 96)
+    identity = {"digest": F.unhex(F.sha2("text", 256)), "row": F.monotonically_increasing_id()}
+    candidates = stored(candidates.withColumns(identity))
+    originals = stored(candidates.groupBy("digest").agg(F.min(F.struct("doc_id", "count", "row")).alias("first")))
+    copies = join_facts(candidates, originals, "digest", "inner", 96)
 
-    members = join_facts(members, originals.drop("digest").distinct(), "doc_id", "inner", 24)
+    members = join_facts(members, originals.select("first.doc_id", "first.count").distinct(), "doc_id", "inner", 24)
     centres = members.groupBy("group").agg(
         F.max_by("doc_id", F.struct("count", "doc_id")).alias("centre"), F.count("*").alias("members")
     )
     blocks = join_facts(members, stored(centres.where(F.col("members") > 1)), "group", "inner", 32)
-    distinct_texts = copies.where(F.col("doc_id") == F.col("original")).select("doc_id", "text").distinct()
-    blocks = blocks.select("centre", "doc_id").distinct().join(distinct_texts, "doc_id")
-    return stored(blocks), copies.select("doc_id", "original")
+    blocks = broadcast_if_small(stored(blocks.select("centre", "doc_id").distinct()), 24)
+    distinct_texts = copies.where(F.col("row") == F.col("first.row")).select("doc_id", "text")
+    links = copies.select("doc_id", F.col("first.doc_id").alias("original"))
+    return stored(distinct_texts.join(blocks, "doc_id")), links
 
 
 def _tile_counts(members: DataFrame, name: str) -> DataFrame:
