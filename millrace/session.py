@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams build their plans anew for every batch; noting each expression's Python call site slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has the application to itself, and a class loader for each session only slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
