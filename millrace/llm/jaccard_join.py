@@ -154,14 +154,16 @@ def _against_all(probes: DataFrame, blocks: DataFrame) -> DataFrame:
 def linked_documents(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """Each `doc_id` that is similar to another, with the smallest id that links lead to as `component_id`."""
     blocks, copies = _blocks_and_copies(documents, scheme)
-    counted = join_facts(blocks, stored(_tile_counts(blocks, "tiles")), "centre", "inner", 24)
+    counts = stored(_tile_counts(blocks, "tiles"))
+    counted = join_facts(blocks, counts, "centre", "inner", 24)
     tiles = F.when(F.col("doc_id") == F.col("centre"), _all_of("tiles")).otherwise(F.array(_one_of("tiles")))
     within = stored(_verified(counted.withColumn("tile", F.explode(tiles)).withColumn("is_probe", F.lit(True)), scheme))
 
     apart = within.where(~F.col("reaches_centre")).select("centre", F.col("a").alias("doc_id"))
-    outsiders = stored(counted.where(F.col("tiles") > 1).join(apart, ["centre", "doc_id"], "semi").drop("tiles"))
+    apart = stored(join_facts(apart, counts.where(F.col("tiles") > 1), "centre", "semi", 24))
     links = within.select("a", "b").union(copies)
-    if not outsiders.isEmpty():
+    if not apart.isEmpty():
+        outsiders = stored(blocks.join(broadcast_if_small(apart, 24), ["centre", "doc_id"], "semi"))
         links = links.union(_verified(_against_all(outsiders, blocks), scheme).select("a", "b"))
 
     nodes = connected_components(links).rows
