@@ -1,5 +1,6 @@
 """DataFrame helpers that let operators work on small facts about documents and leave the texts where they are."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 BROADCAST_BYTES = 32 * 2**20
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 ROW_KEY = ["row_id", "row_check"]
+# Counts are tallied in this many classes for each power of two, which makes about 500 classes at most.
+CLASSES_PER_DOUBLING = 8
 
 
 def whole_text() -> Column:
@@ -46,6 +49,25 @@ def join_facts(rows: DataFrame, facts: DataFrame, key: str, how: str, row_bytes:
     return join_lookup(rows, facts, key, how)
 
 
+def count_floor(counts: DataFrame, limit: int) -> int:
+    """A `count` that the `limit` highest of some positive ones all reach, less than a tenth below the last of them."""
+    size_class = F.floor(CLASSES_PER_DOUBLING * F.log2("count"))
+    for _, least, rows in sorted(counts.groupBy(size_class).agg(F.min("count"), F.count("*")).collect(), reverse=True):
+        limit -= rows
+        if limit <= 0:
+            return least
+    return 0
+
+
+def most_frequent(counts: DataFrame, key: str, limit: int) -> pa.Table:
+    """The `limit` rows of a stored table that have the highest `count`, in that order and then by their key.
+
+    Sorting alone would send that many rows from every partition to one task, so those too rare to matter stay behind.
+    """
+    contenders = counts.where(F.col("count") >= count_floor(counts, limit))
+    return contenders.orderBy(F.desc("count"), key).limit(limit).toArrow()
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """`text` and `label` for at most `max_rows` labelled ids, picked by hash. Null ids and labels are ignored."""
     known = labels.select("doc_id", F.col(label).alias("label")).dropna().distinct()

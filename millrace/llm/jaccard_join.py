@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import HashIndex, bounds_of, mix, ranges, slices
 from millrace.llm.collisions import Shared, report_shared
-from millrace.llm.frames import broadcast_if_small, join_facts, limit_arrow_batches, whole_text
+from millrace.llm.frames import broadcast_if_small, join_facts, limit_arrow_batches, most_frequent, whole_text
 from millrace.llm.overlaps import similar_texts, smallest_reached
 from millrace.llm.partenum import PartEnum, shingle_sets
 from millrace.operators.components import connected_components
@@ -47,8 +47,8 @@ def _batch_boilerplate(batches: Iterable[pa.RecordBatch], words: int) -> Iterato
 
 def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
     seen = texts.mapInArrow(partial(_batch_boilerplate, words=words), "shingle bigint, texts bigint")
-    ranked = seen.groupBy("shingle").agg(F.sum("texts").alias("texts")).orderBy(F.desc("texts"), "shingle")
-    return ranked.limit(MOST_COMMON_SHINGLES).toArrow()["shingle"].to_numpy().view(np.uint64)
+    counts = stored(seen.groupBy("shingle").agg(F.sum("texts").alias("count")))
+    return most_frequent(counts, "shingle", MOST_COMMON_SHINGLES)["shingle"].to_numpy().view(np.uint64)
 
 
 def _groups(shared: Shared) -> pa.Table:

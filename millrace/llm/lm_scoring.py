@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import Ragged, bounds_of, slices, text_bytes
-from millrace.llm.frames import limit_arrow_batches, row_key
+from millrace.llm.frames import limit_arrow_batches, most_frequent, row_key
 from millrace.llm.maxent import BRANCHES, LEAVES, WORD_LEAVES, Features, Network, leaves_of, tokens_of
 from millrace.operators.lookup import join_lookup
 from millrace.session import stored
@@ -130,7 +130,7 @@ def _counted(texts: DataFrame, features: Features, frequent_words: int) -> Langu
     """The model of the counts alone."""
     counts = texts.mapInArrow(_word_counts, "word bigint, spelling bigint, count bigint")
     vocabulary = stored(counts.groupBy("word").agg(F.min("spelling").alias("spelling"), F.sum("count").alias("count")))
-    frequent = vocabulary.orderBy(F.desc("count"), "word").limit(max(frequent_words, WORD_LEAVES)).toArrow()
+    frequent = most_frequent(vocabulary, "word", max(frequent_words, WORD_LEAVES))
     words, spellings, word_counts = (column.to_numpy() for column in frequent.columns)
 
     by_spelling = vocabulary.groupBy("spelling").agg(F.count("*"), F.sum("count")).toArrow()
