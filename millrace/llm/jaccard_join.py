@@ -6,15 +6,17 @@ member, and these are merged into one block, so that a pair is not verified once
 
 Blocks are verified in tiles of bounded size, which report only enough links to connect what they have found
 similar. Each tile of a large block gets its centre. The members that reach the centre are connected through it and
-are never compared with each other, so only the outsiders have to meet the other tiles.
+are never compared with each other, so only the outsiders have to meet the other tiles. Jaccard distance obeys the
+triangle inequality, so an outsider that is more than twice the allowed distance from the centre cannot link with the
+core, the members within that distance. Texts that merely quote a large family thus meet only its fringe.
 
 For all functions here, words are the runs between ASCII white space, with A to Z in lower case. A text with
 fewer words than a shingle is one shingle. Texts that are null or have no words, and rows whose `doc_id` is null,
 link with nothing. Rows with the same `doc_id` are one document, which links through any of its texts.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import HashIndex, bounds_of, mix, ranges, slices
 from millrace.llm.collisions import Shared, report_shared
 from millrace.llm.frames import broadcast_if_small, join_facts, limit_arrow_batches, most_frequent, whole_text
-from millrace.llm.overlaps import similar_texts, smallest_reached
+from millrace.llm.overlaps import overlaps_of, smallest_reached
 from millrace.llm.partenum import PartEnum, shingle_sets
 from millrace.operators.components import connected_components
 from millrace.session import stored
@@ -35,6 +37,11 @@ from millrace.session import stored
 COMMON_IN_BATCH, MOST_COMMON_SHINGLES = 3, 2**19
 TILE_BYTES, TILE_MEMBERS = 2**20, 512
 ROWS_PER_BATCH = 10_000
+# A text's ring: within the allowed distance of its block's centre, within twice that distance, or beyond.
+CORE, NEAR, FAR = range(3)
+PAIRS = {"a": "bigint", "b": "bigint", "similarity": "double"}
+LINKS = {"a": "bigint", "b": "bigint"}
+PLACED_LINKS = LINKS | {"centre": "bigint", "reaches_centre": "boolean", "ring": "bigint"}
 
 
 def _batch_boilerplate(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -112,29 +119,52 @@ def _all_of(tiles: str) -> Column:
     return F.sequence(F.lit(0), F.col(tiles) - 1)
 
 
-def _verified_rows(batches: Iterable[pa.RecordBatch], scheme: PartEnum, every_pair: bool) -> Iterator[tuple]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (centre, _), members in groupby(rows, itemgetter(0, 1)):
-        _, _, ids, is_probe, texts = zip(*members)
-        first, second, similarity = similar_texts(texts, np.flatnonzero(is_probe), scheme)
-        ids, nodes = np.unique(ids, return_inverse=True)
-        if every_pair:
-            yield from zip(ids[nodes[first]].tolist(), ids[nodes[second]].tolist(), similarity.tolist())
-        else:
-            roots = ids[smallest_reached(len(ids), nodes[first], nodes[second])]
-            reached = dict(zip(ids.tolist(), roots.tolist()))
-            yield from ((a, b, centre, b == reached.get(centre)) for a, b in reached.items())
+class _Tile:
+    """A bounded part of a block, with each of its probes compared to each of its texts."""
 
+    def __init__(self, members: Iterable[tuple], scheme: PartEnum):
+        (self._centre, *_), _, ids, is_probe, self._texts = zip(*members)
+        self._ids, self._probes, self._ratio = np.array(ids), np.flatnonzero(is_probe), scheme.ratio
+        self._overlaps = overlaps_of(self._texts, self._probes, scheme.words)
+        self._is_similar = self._overlaps.at_least(*self._ratio)
 
-def _verified(tiled: DataFrame, scheme: PartEnum, every_pair: bool = False) -> DataFrame:
-    """Compare each tile's probes with its members. By default, each member `a` gets one `b` that it reaches."""
+    def pairs(self) -> Iterator[tuple]:
+        """Every probe with every text that it is similar to, as `PAIRS`."""
+        rows, others = np.nonzero(self._is_similar)
+        similarity = self._overlaps.in_both[rows, others] / self._overlaps.in_either[rows, others]
+        return zip(self._ids[self._probes[rows]].tolist(), self._ids[others].tolist(), similarity.tolist())
+
+    def links(self) -> Iterator[tuple]:
+        """Each id that reaches a smaller one with the smallest of them, as `LINKS`."""
+        return ((a, b) for a, b in self._reached().items() if a != b)
+
+    def placed_links(self) -> Iterator[tuple]:
+        """Each text as `PLACED_LINKS`. All must be probes, and all texts of the centre must be among them."""
+        (shared, whole), reached = self._ratio, self._reached()
+        # If the centre has several texts, every tile measures from the same one.
+        pivot = min(np.flatnonzero(self._ids == self._centre), key=self._texts.__getitem__)
+        is_near = self._overlaps.at_least(2 * shared - whole, whole)[pivot]
+        rings = np.select([self._is_similar[pivot], is_near], [CORE, NEAR], FAR)
+        for a, ring in zip(self._ids.tolist(), rings.tolist()):
+            yield a, reached[a], self._centre, reached[a] == reached[self._centre], ring
+
+    def _reached(self) -> dict[int, int]:
+        (ids, nodes), (rows, others) = np.unique(self._ids, return_inverse=True), np.nonzero(self._is_similar)
+        roots = ids[smallest_reached(len(ids), nodes[self._probes[rows]], nodes[others])]
+        return dict(zip(ids.tolist(), roots.tolist()))
+
+
+def _verified(
+    tiled: DataFrame, scheme: PartEnum, report: Callable[[_Tile], Iterator[tuple]], columns: dict[str, str]
+) -> DataFrame:
+    """The rows that `report` makes of each tile."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(_verified_rows(batches, scheme, every_pair), ROWS_PER_BATCH):
+        members = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        found = (row for _, tile in groupby(members, itemgetter(0, 1)) for row in report(_Tile(tile, scheme)))
+        for rows in batched(found, ROWS_PER_BATCH):
             yield pa.record_batch(dict(zip(columns, zip(*rows))))
 
-    more = {"similarity": "double"} if every_pair else {"centre": "bigint", "reaches_centre": "boolean"}
-    columns = {"a": "bigint", "b": "bigint", **more}
     dealt = tiled.select("centre", "tile", "doc_id", "is_probe", "text").repartition("centre", "tile")
     return dealt.sortWithinPartitions("centre", "tile").mapInArrow(verify, ", ".join(map(" ".join, columns.items())))
 
@@ -151,20 +181,31 @@ def _against_all(probes: DataFrame, blocks: DataFrame) -> DataFrame:
     return side(probes, "rows", "columns").unionByName(side(blocks, "columns", "rows"))
 
 
+def _outsider_links(blocks: DataFrame, fringe: DataFrame, scheme: PartEnum) -> Iterator[DataFrame]:
+    """The links of the members that have not reached their centre, given all those outside the core as `fringe`."""
+
+    def with_texts(members: DataFrame) -> DataFrame:
+        return stored(blocks.join(broadcast_if_small(members, 24), ["centre", "doc_id"], "semi"))
+
+    outsiders = fringe.where(~F.col("reaches_centre"))
+    for (ring,) in outsiders.select("ring").distinct().collect():
+        probes = with_texts(outsiders.where(F.col("ring") == ring))
+        partners = with_texts(fringe) if ring == FAR else blocks
+        yield _verified(_against_all(probes, partners), scheme, _Tile.links, LINKS)
+
+
 def linked_documents(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """Each `doc_id` that is similar to another, with the smallest id that links lead to as `component_id`."""
     blocks, copies = _blocks_and_copies(documents, scheme)
     counts = stored(_tile_counts(blocks, "tiles"))
     counted = join_facts(blocks, counts, "centre", "inner", 24)
     tiles = F.when(F.col("doc_id") == F.col("centre"), _all_of("tiles")).otherwise(F.array(_one_of("tiles")))
-    within = stored(_verified(counted.withColumn("tile", F.explode(tiles)).withColumn("is_probe", F.lit(True)), scheme))
+    tiled = counted.withColumn("tile", F.explode(tiles)).withColumn("is_probe", F.lit(True))
+    within = stored(_verified(tiled, scheme, _Tile.placed_links, PLACED_LINKS))
 
-    apart = within.where(~F.col("reaches_centre")).select("centre", F.col("a").alias("doc_id"))
-    apart = stored(join_facts(apart, counts.where(F.col("tiles") > 1), "centre", "semi", 24))
-    links = within.select("a", "b").union(copies)
-    if not apart.isEmpty():
-        outsiders = stored(blocks.join(broadcast_if_small(apart, 24), ["centre", "doc_id"], "semi"))
-        links = links.union(_verified(_against_all(outsiders, blocks), scheme).select("a", "b"))
+    fringe = within.where(F.col("ring") != CORE).select("centre", F.col("a").alias("doc_id"), "reaches_centre", "ring")
+    fringe = stored(join_facts(fringe, counts.where(F.col("tiles") > 1), "centre", "semi", 24))
+    links = reduce(DataFrame.union, _outsider_links(blocks, fringe, scheme), within.select("a", "b").union(copies))
 
     nodes = connected_components(links).rows
     smallest = stored(nodes.groupBy("component").agg(F.min("node").alias("component_id")))
@@ -197,5 +238,5 @@ def similar_pairs(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFr
     components, this result grows with the square of the size of a family of near copies.
     """
     blocks, copies = _blocks_and_copies(documents, scheme)
-    pairs = _verified(_against_all(blocks, blocks), scheme, every_pair=True)
+    pairs = _verified(_against_all(blocks, blocks), scheme, _Tile.pairs, PAIRS)
     return pairs.union(copies.select("original", "doc_id", F.lit(1.0))).where(F.col("a") < F.col("b")).distinct()

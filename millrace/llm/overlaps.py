@@ -2,14 +2,24 @@
 
 from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-from millrace.llm.partenum import PartEnum
-
 SHINGLES_PER_PRODUCT = 2**11
 
 
+class Overlaps(NamedTuple):
+    """The sizes of intersections and of unions, with a row for each probe and a column for each text."""
+
+    in_both: np.ndarray
+    in_either: np.ndarray
+
+    def at_least(self, shared: int, whole: int) -> np.ndarray:
+        """Which similarities reach this fraction."""
+        return self.in_both * whole >= self.in_either * shared
+
+
 def _numbered_shingles(texts: Sequence[bytes], words: int) -> list[np.ndarray]:
     numbers, fresh, sets = {}, count(), []
     for text in texts:
@@ -19,9 +29,9 @@ def _numbered_shingles(texts: Sequence[bytes], words: int) -> list[np.ndarray]:
     return sets
 
 
-def similar_texts(texts: Sequence[bytes], probes: np.ndarray, scheme: PartEnum) -> tuple[np.ndarray, ...]:
-    """Which of the texts at the places `probes` are similar to which texts, themselves included, and how much."""
-    sets = _numbered_shingles(texts, scheme.words)
+def overlaps_of(texts: Sequence[bytes], probes: np.ndarray, words: int) -> Overlaps:
+    """How the shingles of the texts at the places `probes` overlap with those of all texts, themselves included."""
+    sets = _numbered_shingles(texts, words)
     sizes, shingles = np.array([len(numbers) for numbers in sets]), np.concatenate(sets)
     recurs = np.bincount(shingles) > 1
     owners = np.repeat(np.arange(len(sets)), sizes)[recurs[shingles]]
@@ -33,10 +43,7 @@ def similar_texts(texts: Sequence[bytes], probes: np.ndarray, scheme: PartEnum)
         has[owners[now], columns[now]] = 1
         in_both += (has[probes] @ has.T).astype(np.int64)
     in_both[np.arange(len(probes)), probes] = sizes[probes]
-
-    (shared, whole), in_either = scheme.ratio, sizes[probes, None] + sizes - in_both
-    rows, others = np.nonzero(in_both * whole >= in_either * shared)
-    return probes[rows], others, in_both[rows, others] / in_either[rows, others]
+    return Overlaps(in_both, sizes[probes, None] + sizes - in_both)
 
 
 def smallest_reached(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

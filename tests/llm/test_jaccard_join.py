@@ -3,17 +3,18 @@
 import math
 from collections import defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.llm import queries, queries_sql
+from millrace.llm import jaccard_join, queries, queries_sql
 from millrace.llm.arrays import Ragged, bounds_of
 from millrace.llm.jaccard_join import similar_pairs
 from millrace.llm.partenum import PartEnum, shingle_sets
 from tests.llm.corpus import documents, edited, odd_rows, prose
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, column
 
 
 def signature_sets(scheme: PartEnum, sets: Ragged, is_common: np.ndarray) -> dict[int, set]:
@@ -66,6 +67,20 @@ def test_components_of_families_and_odd_rows(spark, tmp_path, monkeypatch, rows)
     assert_matches_sql(queries.jaccard_components(spark, str(tmp_path)), queries_sql.JACCARD_COMPONENTS, str(tmp_path))
 
 
+def test_texts_that_quote_a_family_find_each_other_without_meeting_its_core(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("millrace.llm.jaccard_join.TILE_MEMBERS", 8)
+    monkeypatch.setattr("millrace.llm.jaccard_join.MOST_COMMON_SHINGLES", 1)
+    family = [edited(prose(1, 300), seed, 1) for seed in range(60)]
+    quoting = [" ".join([*prose(1, 300).split()[:200], prose(seed, 100)]) for seed in range(10, 30)]
+    texts = [*family, *quoting, *[edited(text, 0, 1) for text in quoting]]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    with patch.object(jaccard_join, "_against_all", wraps=jaccard_join._against_all) as against_all:
+        found = queries.jaccard_components(spark, str(tmp_path))
+    assert_matches_sql(found, queries_sql.JACCARD_COMPONENTS, str(tmp_path))
+    for side in against_all.call_args_list[0].args:
+        assert min(column(side.where(f"centre < {len(family)}"), "doc_id")) >= len(family)
+
+
 def test_every_similar_pair_can_be_listed(spark, without_broadcasts):
     texts = families()[50:]
     sets = [set(zip(words, words[1:])) or {tuple(words)} for words in (text.encode().lower().split() for text in texts)]
