@@ -1,6 +1,7 @@
 """Spark sessions and the shared scratch space."""
 
 import re
+import sys
 import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -27,12 +28,21 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has the application to itself, and a class loader for each session only slows down code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Streams and loops repeat their plans. Code that stays in this cache is compiled and warmed up only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
+# Without its native library, Hadoop runs `chmod` for every local file and folder. This spares each a helper process.
+LOCAL_LINUX_SETTINGS = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
+
+
+def _is_local(master: str | None) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", master or ""))
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("millrace").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_LINUX_SETTINGS if _is_local(master) and sys.platform == "linux" else {}
+    builder = SparkSession.builder.appName("millrace").config(map={**SETTINGS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     limit_listing_tasks(spark)
     return spark
@@ -64,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="millrace-")
     if context.getCheckpointDir() is None:
