@@ -7,6 +7,7 @@ at in this form. Whatever is passed on is cut from their text.
 
 import json
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ def parse(text: Column) -> Column:
     return F.when(json_text.is_shallow(text), _parse_shallow(text)).otherwise(top_layer)
 
 
+@lru_cache
+def parse_column(name: str) -> Column:
+    """`parse` for the column with this name. The expression is large, so it is built once and not for every batch."""
+    return parse(F.col(name))
+
+
 def parse_object(text: Column) -> Column:
     """The text as a VARIANT if it is a JSON object, else null."""
     return F.when(opener(text) == "{", parse(text))

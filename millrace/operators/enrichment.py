@@ -52,9 +52,9 @@ def squared(value: Column) -> Column:
 
 def _parsed_payloads(messages: DataFrame) -> DataFrame:
     text, record = F.col("text"), F.col("record")
-    decoded = messages.withColumn("text", utf8_text(F.col("payload"))).withColumn("record", open_json.parse(text))
+    decoded = messages.withColumn("text", utf8_text(F.col("payload")))
     fault = first_true(utf8=text.isNull(), json=record.isNull(), not_object=json_text.opener(text) != "{")
-    return with_column_once(decoded, "reason", fault)
+    return with_column_once(decoded.withColumn("record", open_json.parse_column("text")), "reason", fault)
 
 
 def _with_lines(parsed: DataFrame, fields: Mapping[str, Column]) -> DataFrame:

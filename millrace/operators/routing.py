@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumn("content", base64_bytes(F.col("data")))
         .withColumn("text", utf8_text(F.col("content")))
-        .withColumn("record", open_json.parse(F.col("text")))
+        .withColumn("record", open_json.parse_column("text"))
     )
 
 
@@ -42,6 +43,11 @@ def _raw_type(text: Column, record: Column) -> Column:
     return F.coalesce(open_json.field_as_sent(text, record, "event_type"), F.lit("unknown"))
 
 
+@cache
+def _type_of_decoded() -> Column:
+    return _raw_type(F.col("text"), F.col("record"))
+
+
 def route_messages(messages: DataFrame, required: Sequence[str] = REQUIRED_NAMES) -> DataFrame:
     """Replace `data` by the message's `route`, `reason`, `raw_type` and `payload`.
 
@@ -58,7 +64,7 @@ def route_messages(messages: DataFrame, required: Sequence[str] = REQUIRED_NAMES
     )
     outcome = {
         "route": F.when(reason.isNull(), "raw").when(reason == "schema", "invalid").otherwise("error"),
-        "raw_type": F.when(reason.isNull(), _raw_type(text, record)),
+        "raw_type": F.when(reason.isNull(), _type_of_decoded()),
         "payload": F.coalesce(text, "data"),
     }
     checked = with_column_once(decode_messages(messages), "reason", fault)

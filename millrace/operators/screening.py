@@ -6,11 +6,12 @@ is null for a well-formed event, and else the first of `corrupt`, `missing_field
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from millrace.functions import json_text, open_json
 from millrace.functions.columns import any_of, bound, first_true, named
@@ -76,22 +77,44 @@ def _first_fault(is_corrupt: Column, is_given: dict[str, Column]) -> Column:
     )
 
 
+class _LineSteps(NamedTuple):
+    """The columns that lead from a `line` to its verdict. Each refers to those before it by name."""
+
+    record: Column
+    given: Column
+    texts: Column
+    event: Column
+    reason: Column
+
+
+@lru_cache
+def _line_steps(columns: tuple[tuple[str, DataType], ...], read_time: TimeReader) -> _LineSteps:
+    """Building these takes thousands of calls to the JVM, which a stream should not repeat for every batch."""
+    line, record, given, texts = F.col("line"), F.col("record"), F.col("given"), F.col("texts")
+    names, text_names = [name for name, _ in columns], [name for name, kind in columns if kind == TEXT]
+
+    def converted(name: str, kind: DataType) -> Column:
+        if name == "timestamp":
+            return read_time(given[name])
+        return texts[name] if kind == TEXT else open_json.as_type(given[name], kind)
+
+    return _LineSteps(
+        record=open_json.parse_object(line),
+        given=F.struct(*[flattened_field(record, name).alias(name) for name in names]),
+        texts=_texts_as_sent(line, given, sorted({*text_names, *REQUIRED_NAMES})),
+        event=F.struct(*[converted(name, kind).alias(name) for name, kind in columns]),
+        reason=_first_fault(record.isNull(), {name: open_json.is_given(given[name]) for name in names}),
+    )
+
+
 def screen_lines(lines: DataFrame, target: StructType = EVENT, read_time: TimeReader = iso_time) -> DataFrame:
     """Screen the JSON text in `line`. Null and blank lines are no events and give no row."""
-    columns = producer_columns(target)
-    line, record, given, texts = F.col("line"), F.col("record"), F.col("given"), F.col("texts")
-    fields = [flattened_field(record, name).alias(name) for name in columns.names]
-    text_names = [column.name for column in columns if column.dataType == TEXT]
-    converted = {column.name: open_json.as_type(given[column.name], column.dataType) for column in columns}
-    converted |= {name: texts[name] for name in text_names} | {"timestamp": read_time(given["timestamp"])}
-
-    screened = lines.where(line.rlike(r"\S")).withColumn("record", open_json.parse_object(line))
-    screened = with_column_once(screened, "given", F.struct(*fields))
-    screened = screened.withColumn("texts", _texts_as_sent(line, given, sorted({*text_names, *REQUIRED_NAMES})))
-    screened = with_column_once(screened, "event", F.struct(*[converted[name].alias(name) for name in columns.names]))
-    fault = _first_fault(record.isNull(), {name: open_json.is_given(given[name]) for name in columns.names})
-    as_sent = {name: texts[name] for name in REQUIRED_NAMES}
-    return with_column_once(screened, "reason", fault).withColumns(as_sent).drop("record", "given", "texts")
+    steps = _line_steps(tuple((column.name, column.dataType) for column in producer_columns(target)), read_time)
+    screened = lines.where(F.col("line").rlike(r"\S")).withColumn("record", steps.record)
+    screened = with_column_once(screened, "given", steps.given).withColumn("texts", steps.texts)
+    screened = with_column_once(screened, "event", steps.event)
+    as_sent = {name: F.col("texts")[name] for name in REQUIRED_NAMES}
+    return with_column_once(screened, "reason", steps.reason).withColumns(as_sent).drop("record", "given", "texts")
 
 
 def screen_table(rows: DataFrame, target: StructType = EVENT) -> DataFrame:
