@@ -2,7 +2,9 @@
 
 Documents that share a PartEnum signature make a group, and similar documents are always in a group together.
 Only one of each set of exact copies goes on. A family of near copies is in many groups with the same most central
-member, and these are merged into one block, so that a pair is not verified once for each signature.
+member, and these are merged into one block, so that a pair is not verified once for each signature. Copies that
+differ from the centre in the same place also make groups without it, the more the larger the family is. These join
+the block that most of their members are in anyway. A group always stays whole, so no candidate pair is lost.
 
 Blocks are verified in tiles of bounded size, which report only enough links to connect what they have found
 similar. Each tile of a large block gets its centre. The members that reach the centre are connected through it and
@@ -36,6 +38,8 @@ from millrace.session import stored
 # Shingles in this many texts of one batch count as boilerplate. That guides the choice of signatures only.
 COMMON_IN_BATCH, MOST_COMMON_SHINGLES = 3, 2**19
 TILE_BYTES, TILE_MEMBERS = 2**20, 512
+# Where texts meet in a grid of tiles, each is sent to a whole row or column of it. Longer sides mean fewer copies.
+GRID_SIDE_IN_TILES = 2
 ROWS_PER_BATCH = 10_000
 # A text's ring: within the allowed distance of its block's centre, within twice that distance, or beyond.
 CORE, NEAR, FAR = range(3)
@@ -83,6 +87,28 @@ def _members(texts: DataFrame, scheme: PartEnum) -> DataFrame:
     return stored(report_shared(texts, entries_of, 2, _groups, "group bigint, doc_id bigint").distinct())
 
 
+def _homes(placed: DataFrame) -> DataFrame:
+    """Each `doc_id` with the centre of the largest block that it is in as its `home`."""
+    blocks = stored(placed.select("centre", "doc_id").distinct())
+    sized = join_facts(blocks, stored(blocks.groupBy("centre").count()), "centre", "inner", 24)
+    return stored(sized.groupBy("doc_id").agg(F.max_by("centre", F.struct("count", "centre")).alias("home")))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """`centre` and `doc_id` for blocks of whole groups and their centre, given each member's `count` of groups."""
+    centres = members.groupBy("group").agg(
+        F.max_by("doc_id", F.struct("count", "doc_id")).alias("centre"), F.count("*").alias("members")
+    )
+    centres = stored(centres.where(F.col("members") > 1))
+    placed = stored(join_facts(members.drop("count"), centres, "group", "inner", 32))
+
+    votes = join_facts(placed, _homes(placed), "doc_id", "inner", 24).groupBy("group", "centre", "members", "home")
+    majority = F.max(F.when(2 * F.col("count") > F.col("members"), F.col("home")))
+    chosen = stored(votes.count().groupBy("group").agg(F.coalesce(majority, F.max("centre")).alias("centre")))
+    moved = join_facts(placed.select("group", "doc_id"), chosen, "group", "inner", 32)
+    return stored(moved.select("centre", F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct())
+
+
 def _blocks_and_copies(documents: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
     """Each block's `centre` with each member's `doc_id` and `text`, and each candidate's `doc_id` and `original`."""
     limit_arrow_batches(documents.sparkSession)
@@ -96,19 +122,15 @@ def _blocks_and_copies(documents: DataFrame, scheme: PartEnum) -> tuple[DataFram
     copies = join_facts(candidates, originals, "digest", "inner", 96)
 
     members = join_facts(members, originals.select("first.doc_id", "first.count").distinct(), "doc_id", "inner", 24)
-    centres = members.groupBy("group").agg(
-        F.max_by("doc_id", F.struct("count", "doc_id")).alias("centre"), F.count("*").alias("members")
-    )
-    blocks = join_facts(members, stored(centres.where(F.col("members") > 1)), "group", "inner", 32)
-    blocks = broadcast_if_small(stored(blocks.select("centre", "doc_id").distinct()), 24)
+    blocks = broadcast_if_small(_blocks(members), 24)
     distinct_texts = copies.where(F.col("row") == F.col("first.row")).select("doc_id", "text")
     links = copies.select("doc_id", F.col("first.doc_id").alias("original"))
     return stored(distinct_texts.join(blocks, "doc_id")), links
 
 
-def _tile_counts(members: DataFrame, name: str) -> DataFrame:
+def _tile_counts(members: DataFrame, name: str, scale: int = 1) -> DataFrame:
     weight = F.sum(F.greatest(F.length("text"), F.lit(TILE_BYTES // TILE_MEMBERS)))
-    return members.groupBy("centre").agg(F.least(F.ceil(weight / TILE_BYTES), F.count("*")).alias(name))
+    return members.groupBy("centre").agg(F.least(F.ceil(weight / (scale * TILE_BYTES)), F.count("*")).alias(name))
 
 
 def _one_of(tiles: str) -> Column:
@@ -171,7 +193,8 @@ def _verified(
 
 def _against_all(probes: DataFrame, blocks: DataFrame) -> DataFrame:
     """Tiles in which each of the probes meets each member of its block once."""
-    counts = stored(_tile_counts(probes, "rows").join(_tile_counts(blocks, "columns"), "centre"))
+    rows = _tile_counts(probes, "rows", GRID_SIDE_IN_TILES)
+    counts = stored(rows.join(_tile_counts(blocks, "columns", GRID_SIDE_IN_TILES), "centre"))
 
     def side(members: DataFrame, own: str, other: str) -> DataFrame:
         counted = join_facts(members, counts, "centre", "inner", 32).withColumn(other, F.explode(_all_of(other)))

@@ -1,12 +1,17 @@
 """Deciding exactly which of a bounded number of texts are similar, on their words and without hashes."""
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-SHINGLES_PER_PRODUCT = 2**11
+from millrace.llm.arrays import Ragged, bounds_of, ranges, run_bounds, split_words
+
+SHINGLES_PER_PRODUCT, PAIRS_PER_TALLY = 2**11, 2**18
+# A shingle in at most one of so many texts is cheaper to count pair by pair than as a column of a matrix product.
+RARE_ONE_IN = 32
 
 
 class Overlaps(NamedTuple):
@@ -20,28 +25,70 @@ class Overlaps(NamedTuple):
         return self.in_both * whole >= self.in_either * shared
 
 
-def _numbered_shingles(texts: Sequence[bytes], words: int) -> list[np.ndarray]:
-    numbers, fresh, sets = {}, count(), []
-    for text in texts:
-        tokens = text.lower().split()
-        shingles = set(zip(*[tokens[skipped:] for skipped in range(min(words, len(tokens)))]))
-        sets.append(np.fromiter(map(numbers.setdefault, shingles, fresh), np.int64, len(shingles)))
-    return sets
+def _numbered_words(texts: Sequence[bytes]) -> Ragged:
+    """Each text's words as numbers from 1, which are equal only for equal words."""
+    data, starts, ends, bounds = split_words(pa.array(texts, pa.large_binary()))
+    letters = np.frombuffer(data.tobytes().translate(None, b" \t\n\v\f\r"), np.uint8)
+    spelt = Ragged(letters, bounds_of(ends - starts)).to_binary()
+    return Ragged(spelt.dictionary_encode().indices.to_numpy() + 1, bounds)
+
+
+def _numbered_shingles(texts: Sequence[bytes], words: int) -> Ragged:
+    """Each text's shingles as numbers, which are equal only for equal shingles. Zeros fill up a short text."""
+    numbers = _numbered_words(texts)
+    sizes = numbers.sizes
+    counts, firsts = np.maximum(sizes - words + 1, sizes > 0), bounds_of(sizes + words)
+    padded = np.zeros(firsts[-1], np.int32)
+    padded[ranges(firsts[:-1], sizes)] = numbers.values
+    windows = np.ndarray(len(padded) - words + 1, f"V{words * padded.itemsize}", padded, strides=padded.strides)
+    picked = windows[ranges(firsts[:-1], counts)]
+    shingles = pa.Array.from_buffers(pa.binary(picked.itemsize), len(picked), [None, pa.py_buffer(picked)])
+    return Ragged(shingles.dictionary_encode().indices.to_numpy(), bounds_of(counts))
+
+
+def _holders(shingles: Ragged) -> Ragged:
+    """For each distinct shingle, the texts that have it."""
+    held = shingles.values.astype(np.int64) << 32 | shingles.rows
+    held.sort()
+    held = held[run_bounds(held)[:-1]]
+    return Ragged(held & (2**32 - 1), run_bounds(held >> 32))
+
+
+def _only(holders: Ragged, is_kept: np.ndarray) -> Ragged:
+    sizes = holders.sizes
+    return Ragged(holders.values[np.repeat(is_kept, sizes)], bounds_of(sizes[is_kept]))
+
+
+def _add_by_product(in_both: np.ndarray, holders: Ragged, probes: np.ndarray) -> None:
+    for first in range(0, len(holders.bounds) - 1, SHINGLES_PER_PRODUCT):
+        bounds = holders.bounds[first : first + SHINGLES_PER_PRODUCT + 1]
+        part = Ragged(holders.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+        has = np.zeros((len(bounds) - 1, in_both.shape[1]), np.float32)
+        has[part.rows, part.values] = 1
+        in_both += (has.take(probes, axis=1).T @ has).astype(np.int64)
+
+
+def _add_by_pairs(in_both: np.ndarray, holders: Ragged, probes: np.ndarray) -> None:
+    row_of = np.full(in_both.shape[1], -1)
+    row_of[probes] = np.arange(len(probes))
+    rows = row_of[holders.values]
+    rows, shingles = rows[rows >= 0], holders.rows[rows >= 0]
+    firsts, sizes = holders.bounds[shingles], holders.sizes[shingles]
+    for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // PAIRS_PER_TALLY)):
+        others = holders.values[ranges(firsts[start:end], sizes[start:end])]
+        np.add.at(in_both.ravel(), np.repeat(rows[start:end] * len(row_of), sizes[start:end]) + others, 1)
 
 
 def overlaps_of(texts: Sequence[bytes], probes: np.ndarray, words: int) -> Overlaps:
     """How the shingles of the texts at the places `probes` overlap with those of all texts, themselves included."""
-    sets = _numbered_shingles(texts, words)
-    sizes, shingles = np.array([len(numbers) for numbers in sets]), np.concatenate(sets)
-    recurs = np.bincount(shingles) > 1
-    owners = np.repeat(np.arange(len(sets)), sizes)[recurs[shingles]]
-    rounds, columns = np.divmod(np.cumsum(recurs)[shingles[recurs[shingles]]] - 1, SHINGLES_PER_PRODUCT)
-
-    in_both = np.zeros((len(probes), len(sets)), np.int64)
-    for now in (rounds == number for number in range(rounds.max(initial=-1) + 1)):
-        has = np.zeros((len(sets), columns[now].max() + 1), np.float32)
-        has[owners[now], columns[now]] = 1
-        in_both += (has[probes] @ has.T).astype(np.int64)
+    holders = _holders(_numbered_shingles(texts, words))
+    sizes, counts = np.bincount(holders.values, minlength=len(texts)), holders.sizes
+    rare = max(len(texts) // RARE_ONE_IN, 1)
+
+    in_both = np.zeros((len(probes), len(texts)), np.int64)
+    _add_by_product(in_both, _only(holders, counts > rare), probes)
+    if rare > 1:
+        _add_by_pairs(in_both, _only(holders, (counts > 1) & (counts <= rare)), probes)
     in_both[np.arange(len(probes)), probes] = sizes[probes]
     return Overlaps(in_both, sizes[probes, None] + sizes - in_both)
 

@@ -12,6 +12,7 @@ import pytest
 from millrace.llm import jaccard_join, queries, queries_sql
 from millrace.llm.arrays import Ragged, bounds_of
 from millrace.llm.jaccard_join import similar_pairs
+from millrace.llm.overlaps import overlaps_of
 from millrace.llm.partenum import PartEnum, shingle_sets
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support import assert_matches_sql, assert_same_rows, column
@@ -81,6 +82,30 @@ def test_texts_that_quote_a_family_find_each_other_without_meeting_its_core(spar
         assert min(column(side.where(f"centre < {len(family)}"), "doc_id")) >= len(family)
 
 
+def test_copies_that_lack_the_same_words_are_verified_with_their_family_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("millrace.llm.jaccard_join.TILE_MEMBERS", 32)
+    draw, words = np.random.default_rng(0), np.array(prose(1, 150).split())
+    texts = [" ".join(np.delete(words, draw.choice(len(words), 1 + number % 6))) for number in range(300)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    with patch.object(jaccard_join, "_verified", wraps=jaccard_join._verified) as verified:
+        found = queries.jaccard_components(spark, str(tmp_path))
+    assert_matches_sql(found, queries_sql.JACCARD_COMPONENTS, str(tmp_path))
+    assert verified.call_args_list[0].args[0].count() < 1.5 * len(texts)
+
+
+@pytest.mark.parametrize("words", [1, 2, 5])
+def test_overlaps_count_rare_and_frequent_shingles_alike(monkeypatch, words):
+    monkeypatch.setattr("millrace.llm.overlaps.SHINGLES_PER_PRODUCT", 50)
+    monkeypatch.setattr("millrace.llm.overlaps.PAIRS_PER_TALLY", 10)
+    texts = [text.encode() for text in [*families(), "\vx\fy\r\n", "x\0 y", "x\xa0y", "x x x x x x x"]]
+    split = [text.lower().split() for text in texts]
+    sets = [{tuple(text[at : at + words]) for at in range(max(len(text) - words + 1, 1))} for text in split]
+    probes = np.arange(1, len(texts), 2)
+    found = overlaps_of(texts, probes, words)
+    assert found.in_both.tolist() == [[len(sets[probe] & other) for other in sets] for probe in probes]
+    assert found.in_either.tolist() == [[len(sets[probe] | other) for other in sets] for probe in probes]
+
+
 def test_every_similar_pair_can_be_listed(spark, without_broadcasts):
     texts = families()[50:]
     sets = [set(zip(words, words[1:])) or {tuple(words)} for words in (text.encode().lower().split() for text in texts)]
